@@ -51,7 +51,8 @@ AGE_BAND_EDGES = (27, 40, 50, 65, 99)
 
 # Two combinations of the outside credit scores.
 OUTSIDE_SCORE_PRODUCT = product("ext_source_1", "ext_source_2", "ext_source_3")
-OUTSIDE_SCORE_WEIGHTED = weighted_sum({"ext_source_2": 3, "ext_source_3": 4})
+OUTSIDE_SCORE_WEIGHTS = {"ext_source_2": 3, "ext_source_3": 4}
+OUTSIDE_SCORE_WEIGHTED = weighted_sum(OUTSIDE_SCORE_WEIGHTS)
 
 
 def stack_applications(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -116,7 +117,9 @@ def derived_columns(applications: DataFrame, true_age_bands: bool = False) -> di
 
 def application_details(applications: DataFrame, true_age_bands: bool = False) -> DataFrame:
     """Blank the unknown start of employment and add the derived columns."""
-    known = with_columns(applications, {"days_employed": sentinel_to_null("days_employed", UNKNOWN_DAY)})
+    known = with_columns(
+        applications, {"days_employed": sentinel_to_null("days_employed", UNKNOWN_DAY)}
+    )
     return with_columns(known, derived_columns(known, true_age_bands))
 
 
@@ -131,7 +134,9 @@ def application_block(
     This works row by row, so it serves training, batch scoring and streams alike.
     """
     detailed = application_details(eligible(applications), true_age_bands)
-    coded = with_columns(detailed, {name: integer_code(name, codes[name]) for name in CODED_COLUMNS})
+    coded = with_columns(
+        detailed, {name: integer_code(name, codes[name]) for name in CODED_COLUMNS}
+    )
     identity = [name for name in IDENTITY_COLUMNS if name in coded.columns]
     measures = numeric_columns(coded, exclude=NON_FEATURES)
     encoded = one_hot(coded, indicator_columns(coded), vocabulary)

@@ -42,7 +42,9 @@ class CreditMerge:
     def __init__(self, credits: DataFrame, updates: DataFrame) -> None:
         self._credits = with_origin(credits)
         reports = require_values(updates, [BUREAU_CREDIT])
-        newest = reports.groupBy(BUREAU_CREDIT).agg(F.max_by(F.struct("*"), F.expr(_RECENCY)).alias("_new"))
+        newest = reports.groupBy(BUREAU_CREDIT).agg(
+            F.max_by(F.struct("*"), F.expr(_RECENCY)).alias("_new")
+        )
         newest = checkpointed(newest.select("_new.*"))
         reported = Lookup(newest.select(BUREAU_CREDIT), [BUREAU_CREDIT]).restrict(self._credits)
         stored = {"_stored": _RECENCY, "_former_applicant": APPLICANT, "_former_outcome": OUTCOME}
@@ -67,7 +69,7 @@ class CreditMerge:
 
 
 def merge_updates(stored: StoredTable, updates: DataFrame, quarantine: StoredTable) -> DataFrame:
-    """Merge reports into a stored table of credits, set aside those without an id, and return it."""
+    """Merge reports into a stored table of credits and return it; set aside those without an id."""
     quarantine.replace(keep_value(updates, BUREAU_CREDIT, None))
     stored.upsert(CreditMerge(stored.read(), updates).changed_credits(), [BUREAU_CREDIT])
     return stored.read()
@@ -76,7 +78,9 @@ def merge_updates(stored: StoredTable, updates: DataFrame, quarantine: StoredTab
 def store_bureau_features(folder: OutputFolder, credits: DataFrame, balances: DataFrame) -> Block:
     """Build the bureau block from scratch and store it with its levels, ready to be refreshed."""
     levels = _levels_of(credits, balances)
-    return bureau_block(credits, balances, *levels).save(folder, levels=[x.to_json() for x in levels])
+    return bureau_block(credits, balances, *levels).save(
+        folder, levels=[x.to_json() for x in levels]
+    )
 
 
 def refresh_bureau_features(
@@ -91,17 +95,23 @@ def refresh_bureau_features(
     touched = checkpointed(merge.touched_applicants())
     merged = merge.merged_credits().drop(UPDATE_ID, OUTCOME)
     their_credits = checkpointed(Lookup(touched, [APPLICANT]).restrict(merged))
-    their_months = checkpointed(Lookup(their_credits.select(BUREAU_CREDIT), [BUREAU_CREDIT]).restrict(balances))
+    their_months = checkpointed(
+        Lookup(their_credits.select(BUREAU_CREDIT), [BUREAU_CREDIT]).restrict(balances)
+    )
 
     features = folder[BLOCK]
     known = [Vocabulary.from_json(stored) for stored in features.notes()["levels"]]
-    levels = [old.extended_by(new) for old, new in zip(known, _levels_of(their_credits, their_months))]
+    levels = [
+        old.extended_by(new) for old, new in zip(known, _levels_of(their_credits, their_months))
+    ]
     fresh = bureau_block(their_credits, their_months, *levels)
     notes = fresh.layout() | {"levels": [vocabulary.to_json() for vocabulary in levels]}
     if levels != known:
         features.replace(_with_new_shares(features.read(), fresh), notes)
 
-    without_credits = touched.join(their_credits.select(APPLICANT).distinct(), APPLICANT, "left_anti")
+    without_credits = touched.join(
+        their_credits.select(APPLICANT).distinct(), APPLICANT, "left_anti"
+    )
     features.upsert(fresh.frame, [APPLICANT], without_credits, notes)
     return features.read()
 
@@ -114,7 +124,7 @@ def _levels_of(credits: DataFrame, balances: DataFrame) -> list[Vocabulary]:
 def _with_new_shares(stored: DataFrame, fresh: Block) -> DataFrame:
     """Stored features in the wider layout of ``fresh``.
 
-    No stored credit or month is at a new level, so its share is 0, or NULL where there are no months.
+    Nothing stored is at a new level, so its share is 0, or NULL where there are no months.
     """
     zero = {"bureau": "0D", "bureau_balance": "if(buro_months_balance_size_sum > 0, 0D, NULL)"}
     known = set(stored.columns)

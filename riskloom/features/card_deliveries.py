@@ -10,7 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.features.credit_card import FUNCTIONS, PREFIX, ROW_COUNT, card_details, measured_columns
+from riskloom.features.credit_card import (
+    FUNCTIONS,
+    PREFIX,
+    ROW_COUNT,
+    card_details,
+    measured_columns,
+)
 from riskloom.functions.aggregates import indicator_aggregate, merged_aggregates
 from riskloom.functions.sql import quote
 from riskloom.operators.columns import project, string_columns, with_columns
@@ -32,7 +38,9 @@ def add_card_delivery(features: StoredTable, months: DataFrame, delivery: str) -
         return features.read()
 
     known = Vocabulary.from_json(notes.get("levels", []))
-    vocabulary = known.extended_by(fit_vocabulary(months, string_columns(months), missing_level=True))
+    vocabulary = known.extended_by(
+        fit_vocabulary(months, string_columns(months), missing_level=True)
+    )
     columns = measured_columns(months)
     state = roll_up(
         card_details(months),
@@ -62,11 +70,16 @@ def _level_aggregates(ones: dict[str, str], total: str) -> dict[str, str]:
     }
 
 
-def _merged(earlier: DataFrame, later: DataFrame, columns: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
+def _merged(
+    earlier: DataFrame, later: DataFrame, columns: Sequence[str], vocabulary: Vocabulary
+) -> DataFrame:
     """The state of the applicants in ``later`` over the months of both sides."""
 
     def side(alias: str, column: str) -> dict[str, str]:
-        return {function: f"{alias}.{quote(feature_name(PREFIX, column, function))}" for function in _STATE}
+        return {
+            function: f"{alias}.{quote(feature_name(PREFIX, column, function))}"
+            for function in _STATE
+        }
 
     def added(name: str) -> str:
         return f"coalesce(earlier.{quote(name)}, 0) + later.{quote(name)}"
@@ -74,7 +87,9 @@ def _merged(earlier: DataFrame, later: DataFrame, columns: Sequence[str], vocabu
     outputs = {
         feature_name(PREFIX, column, function): expression
         for column in columns
-        for function, expression in merged_aggregates(side("earlier", column), side("later", column)).items()
+        for function, expression in merged_aggregates(
+            side("earlier", column), side("later", column)
+        ).items()
     }
     outputs[ROW_COUNT] = added(ROW_COUNT)
     ones = {level: added(feature_name(PREFIX, level, "sum")) for level in vocabulary.names}

@@ -72,7 +72,9 @@ class Encoding:
         return cls(notes["codes"], vocabularies, notes["true_age_bands"])
 
 
-def application_text(applications: DataFrame, missing_level: bool = False) -> dict[str, TextColumns]:
+def application_text(
+    applications: DataFrame, missing_level: bool = False
+) -> dict[str, TextColumns]:
     """The application columns that get indicators, over the rows that are modelled."""
     kept = application.eligible(applications)
     return {"application": TextColumns(kept, application.indicator_columns(kept), missing_level)}
@@ -83,7 +85,10 @@ def history_text(tables: Tables, missing_level: bool = True) -> dict[str, TextCo
     frames = {name: tables[name] for name in HISTORY_TABLES if name in tables}
     if "bureau" in frames:
         frames["bureau"] = recoded(frames["bureau"])
-    return {name: TextColumns(rows, string_columns(rows), missing_level) for name, rows in frames.items()}
+    return {
+        name: TextColumns(rows, string_columns(rows), missing_level)
+        for name, rows in frames.items()
+    }
 
 
 def fit_application_codes(applications: DataFrame) -> dict[str, list[str]]:

@@ -17,8 +17,8 @@ from riskloom.features.encoding import Encoding
 from riskloom.features.installments import installment_block
 from riskloom.features.pos_cash import pos_cash_block
 from riskloom.features.previous import previous_block
-from riskloom.functions.sql import typed_array
-from riskloom.operators.columns import project
+from riskloom.functions.sql import array, typed_array
+from riskloom.operators.columns import project, with_columns
 from riskloom.operators.joins import star_join
 from riskloom.operators.rows import split_by_label, union_tagged
 from riskloom.runtime import map_concurrently
@@ -116,7 +116,9 @@ class FeatureTable:
     @property
     def families(self) -> dict[str, list[str]]:
         """The features that every dataset has, by family."""
-        return {name: list(names) for block in self.blocks for name, names in block.measures.items()}
+        return {
+            name: list(names) for block in self.blocks for name, names in block.measures.items()
+        }
 
     @property
     def feature_names(self) -> list[str]:
@@ -125,7 +127,9 @@ class FeatureTable:
 
     @cached_property
     def _arrays(self) -> dict[str, list[str]]:
-        levels = {name: names for block in self.blocks for name, names in _level_arrays(block).items()}
+        levels = {
+            name: names for block in self.blocks for name, names in _level_arrays(block).items()
+        }
         return self.families | dict(sorted(levels.items()))
 
     @cached_property
@@ -147,19 +151,28 @@ class FeatureTable:
         """Every feature as a column of its own, named and typed as in its block."""
         types = {f.name: f.dataType.simpleString() for b in self.blocks for f in b.frame.schema}
         columns = {
-            name: f"CAST({array}[{place}] AS {types[name]})"
-            for array, names in self._arrays.items()
+            name: f"CAST({part}[{place}] AS {types[name]})"
+            for part, names in self._arrays.items()
             for place, name in enumerate(names)
         }
         return project(self.packed, self.identity, columns)
 
-    def matrix(self) -> DataFrame:
-        """The identity columns and one array, ``features``, in the order of ``feature_names``."""
+    def matrix(self, order: Sequence[str] | None = None) -> DataFrame:
+        """The identity columns and one array, ``features``: all, or those named in ``order``."""
         parts = [
-            f"coalesce({array}, array_repeat(double(NULL), {len(names)}))"
-            for array, names in self._arrays.items()
+            f"coalesce({part}, array_repeat(double(NULL), {len(names)}))"
+            for part, names in self._arrays.items()
         ]
-        return project(self.packed, self.identity, {FEATURES: f"concat({', '.join(parts)})"})
+        matrix = project(self.packed, self.identity, {FEATURES: f"concat({', '.join(parts)})"})
+        if order is None or list(order) == self.feature_names:
+            return matrix
+        places = {name: place for place, name in enumerate(self.feature_names)}
+        missing = [name for name in order if name not in places]
+        if missing:
+            raise ValueError(f"the inputs do not give the features {missing}")
+        return with_columns(
+            matrix, {FEATURES: array(f"{FEATURES}[{places[name]}]" for name in order)}
+        )
 
     def shapes(self) -> DataFrame:
         """``row_count`` and ``feature_count`` of each ``block`` and of the (un)labelled rows.

@@ -29,7 +29,8 @@ def split_fields(line: str) -> str:
     """The line's unquoted, untrimmed fields as an array; NULL if its quoting is broken."""
     written = f"regexp_extract_all(concat({line}, ','), {_FIELD_AND_COMMA}, 1)"
     inside_quotes = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    unquoted = f"""transform({written}, field -> if(startswith(field, '"'), {inside_quotes}, field))"""
+    is_quoted = """startswith(field, '"')"""
+    unquoted = f"transform({written}, field -> if({is_quoted}, {inside_quotes}, field))"
     return first_match(
         [
             (f"""NOT contains({line}, '"')""", f"split({line}, ',')"),

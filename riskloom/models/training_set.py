@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 # Every task sends whole histograms for each tree level, so a task should hold far more data than
 # they take. Within these bounds there is one task per core.
-_MIN_TASK_BYTES = 32 << 20
+_MIN_TASK_BYTES = 64 << 20
 _MAX_TASK_BYTES = 512 << 20
 
 
@@ -45,7 +45,9 @@ class FoldSettings:
     def assign(self, labelled: DataFrame) -> DataFrame:
         """The id, label and ``fold`` of each labelled application."""
         rows = labelled.select(APPLICANT, LABEL)
-        return assign_folds(rows, APPLICANT, self.count, self.seed, LABEL if self.stratified else None)
+        return assign_folds(
+            rows, APPLICANT, self.count, self.seed, LABEL if self.stratified else None
+        )
 
 
 class TrainingSet:
@@ -67,7 +69,12 @@ class TrainingSet:
         labelled, _unlabelled = split_by_label(applications, LABEL)
         rows, labelled_rows = applications.selectExpr("count(1)", f"count({LABEL})").first()
         width = len(table.feature_names)
-        log.info("%d labelled and %d unlabelled rows, %d features", labelled_rows, rows - labelled_rows, width)
+        log.info(
+            "%d labelled and %d unlabelled rows, %d features",
+            labelled_rows,
+            rows - labelled_rows,
+            width,
+        )
         if labelled_rows < 2:
             raise ValueError("cross-validation needs at least 2 labelled applications")
 
@@ -80,7 +87,9 @@ class TrainingSet:
             "folds": asdict(folds),
             "labelled_rows": labelled_rows,
             "unlabelled_rows": rows - labelled_rows,
-            "tasks": _task_count(8 * width * labelled_rows, stored.spark.sparkContext.defaultParallelism),
+            "tasks": _task_count(
+                8 * width * labelled_rows, stored.spark.sparkContext.defaultParallelism
+            ),
         }
         stored.replace(matrix, notes)
         return cls(stored)

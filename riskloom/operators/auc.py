@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +52,9 @@ def _combine_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> Data
     return summarize(parts.withColumn("_below", below), keys, totals)
 
 
-def auc_of_columns(melted: DataFrame, names: Sequence[str], label: str, name_column: str) -> DataFrame:
+def auc_of_columns(
+    melted: DataFrame, names: Sequence[str], label: str, name_column: str
+) -> DataFrame:
     """``exact_auc`` of every column of a melted frame, also of those that have no values."""
     values = with_every_column(melted.where("value IS NOT NULL"), len(names))
     return name_columns(exact_auc(values, "value", label, ["column_no"]), names, name_column)
@@ -63,7 +65,9 @@ def estimate_auc(frame: DataFrame, columns: Sequence[str], label: str) -> DataFr
 
     One pass sketches the two classes' distributions, and only the sketches are shuffled.
     """
-    values = melt(frame, (finite(quote(name)) for name in columns), [label]).where("value IS NOT NULL")
+    values = melt(frame, (finite(quote(name)) for name in columns), [label]).where(
+        "value IS NOT NULL"
+    )
     shares = literal_array((point + 0.5) / _ESTIMATE_POINTS for point in range(_ESTIMATE_POINTS))
     outputs = {}
     for kind, outcome in (("positive", 1), ("negative", 0)):

@@ -19,8 +19,10 @@ from riskloom.operators.rows import union_tagged
 _CATEGORY = ("column_name", "category")
 
 
-def count_categories(frame: DataFrame, columns: Sequence[str], label: str | None = None) -> DataFrame:
-    """The ``frequency`` of each ``column_name`` and ``category`` as text, per label if one is given."""
+def count_categories(
+    frame: DataFrame, columns: Sequence[str], label: str | None = None
+) -> DataFrame:
+    """The ``frequency`` of each ``column_name`` and ``category``, per label if one is given."""
     return level_counts(frame, columns, [label] if label else [])
 
 
@@ -65,9 +67,13 @@ def label_rates(counts: DataFrame, label: str) -> DataFrame:
 def category_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each category's count and share on both sides, the missing one included, and the change."""
     both = union_tagged({"train": project(train, columns), "test": project(test, columns)}, "_side")
-    sides = {f"{side}_count": f"sum(if(_side = '{side}', frequency, 0))" for side in ("train", "test")}
+    sides = {
+        f"{side}_count": f"sum(if(_side = '{side}', frequency, 0))" for side in ("train", "test")
+    }
     counts = summarize(level_counts(both, columns, ["_side"]), _CATEGORY, sides)
-    totals = summarize(counts, ["column_name"], {"_train": "sum(train_count)", "_test": "sum(test_count)"})
+    totals = summarize(
+        counts, ["column_name"], {"_train": "sum(train_count)", "_test": "sum(test_count)"}
+    )
     train_share, test_share = "try_divide(train_count, _train)", "try_divide(test_count, _test)"
     shares = {
         "train_share": train_share,

@@ -27,7 +27,9 @@ def matching_columns(frame: DataFrame, pattern: str) -> list[str]:
     return [name for name in frame.columns if re.search(pattern, name)]
 
 
-def _columns_of_type(frame: DataFrame, kind: type | tuple, exclude: Iterable[str] = ()) -> list[str]:
+def _columns_of_type(
+    frame: DataFrame, kind: type | tuple, exclude: Iterable[str] = ()
+) -> list[str]:
     excluded = set(exclude)
     return [f.name for f in frame.schema if isinstance(f.dataType, kind) and f.name not in excluded]
 
@@ -68,7 +70,9 @@ def melt(
 
 def melt_array(frame: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``melt``, for values that are already gathered in an array column."""
-    return frame.selectExpr(*map(quote, keep), f"posexplode({quote(column)}) AS (column_no, value)")
+    # Ahead of a plain explode Spark filters out empty arrays, building each array again to do so.
+    entries = f"posexplode_outer({quote(column)}) AS (column_no, value)"
+    return frame.selectExpr(*map(quote, keep), entries).where("column_no IS NOT NULL")
 
 
 def name_columns(frame: DataFrame, names: Iterable[str], label: str = "column_name") -> DataFrame:

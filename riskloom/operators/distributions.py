@@ -74,7 +74,10 @@ class Distributions:
         return self._histograms(checkpointed(ranges), f"int(ceil(least({wanted}, {max_bins})))")
 
     def _histograms(self, ranges: DataFrame, bins: str) -> DataFrame:
-        widened = {"low": "if(low = high, low - 0.5D, low)", "high": "if(low = high, high + 0.5D, high)"}
+        widened = {
+            "low": "if(low = high, low - 0.5D, low)",
+            "high": "if(low = high, high + 0.5D, high)",
+        }
         layout = project(
             with_columns(ranges, widened),
             [*self._keys, "low", "high"],
@@ -102,7 +105,8 @@ class Distributions:
         """
         grids = self._grids(points)
         values = Lookup(grids, self._keys).attach_to(self._finite)
-        cell = f"rint((value - start) / bandwidth * {_CELLS_PER_BANDWIDTH})" if approximate else "value"
+        close_values = f"rint((value - start) / bandwidth * {_CELLS_PER_BANDWIDTH})"
+        cell = close_values if approximate else "value"
         kernels = summarize(
             with_columns(values, {"cell": cell}),
             [*grids.columns, "cell"],
@@ -124,7 +128,9 @@ class Distributions:
 
     def _grids(self, points: int) -> DataFrame:
         """Per curve: its bandwidth, where its points lie, and how far a kernel reaches."""
-        sized = with_columns(self._moments, {"bandwidth": finite("deviation * pow(value_count, -0.2D)")})
+        sized = with_columns(
+            self._moments, {"bandwidth": finite("deviation * pow(value_count, -0.2D)")}
+        )
         exponent = f"-ln({literal(_NEGLIGIBLE_DENSITY)}) - ln(bandwidth)"
         layout = {
             "start": f"low - {CURVE_MARGIN} * bandwidth",
@@ -139,8 +145,9 @@ class Distributions:
         return column_medians(self._values, self._columns, project(self._frame, self._classes))
 
     def estimated_quartiles(self) -> DataFrame:
-        """``value_count`` of the finite values and their quartiles to 0.01% of rank, in one pass."""
-        sketch = f"percentile_approx({finite('value')}, array(0.25D, 0.5D, 0.75D), {_QUARTILE_ACCURACY})"
+        """The finite values' ``value_count`` and quartiles, to 0.01% of rank, in one pass."""
+        shares = "array(0.25D, 0.5D, 0.75D)"
+        sketch = f"percentile_approx({finite('value')}, {shares}, {_QUARTILE_ACCURACY})"
         measures = {"value_count": f"count({finite('value')})"}
         measures |= {name: f"{sketch}[{place}]" for place, name in enumerate(("q25", "q50", "q75"))}
         return name_columns(summarize(self._values, self._keys, measures), self._columns)

@@ -105,7 +105,9 @@ def _claim_name(name: str, category: str | None, taken: set[str]) -> str:
 
 
 def build_vocabulary(
-    counts: Mapping[str, Mapping[str | None, int]], missing_level: bool, reserved: Iterable[str] = ()
+    counts: Mapping[str, Mapping[str | None, int]],
+    missing_level: bool,
+    reserved: Iterable[str] = (),
 ) -> Vocabulary:
     """Order and name the levels, given the rows per column and value.
 
@@ -144,7 +146,9 @@ class TextColumns:
 def fit_vocabularies(tables: Mapping[str, TextColumns]) -> dict[str, Vocabulary]:
     """The vocabulary of each table, all found in one job that reads only the text columns."""
     counts = {name: {column: {} for column in text.columns} for name, text in tables.items()}
-    frames = {n: level_counts(text.frame, text.columns) for n, text in tables.items() if text.columns}
+    frames = {
+        n: level_counts(text.frame, text.columns) for n, text in tables.items() if text.columns
+    }
     if frames:
         found = collect_bounded(union_tagged(frames, "table_name"), MAX_LEVELS, "category levels")
         for table, column, category, frequency in found:
@@ -189,7 +193,9 @@ def first_appearances(frame: DataFrame, columns: Sequence[str], part: str, key:
         F.min(key).alias(key), F.count("*").alias("row_count")
     )
     overall = per_part.groupBy("column_no", "category").agg(
-        F.sum("row_count").alias("row_count"), F.min(part).alias(part), F.min_by(key, part).alias(key)
+        F.sum("row_count").alias("row_count"),
+        F.min(part).alias(part),
+        F.min_by(key, part).alias(key),
     )
     return name_columns(overall, columns)
 
@@ -208,7 +214,9 @@ def code_book(frame: DataFrame, columns: Sequence[str], part: str, key: str) ->
     return book.selectExpr("column_name", "int(code) AS code", "category", "row_count")
 
 
-def fit_codes(frame: DataFrame, columns: Sequence[str], part: str, key: str) -> dict[str, list[str]]:
+def fit_codes(
+    frame: DataFrame, columns: Sequence[str], part: str, key: str
+) -> dict[str, list[str]]:
     """Each column's non-missing values in order of first appearance, for ``integer_code``."""
     firsts = first_appearances(frame, columns, part, key).where("category IS NOT NULL")
     found = collect_bounded(firsts, MAX_LEVELS, "values to code")
@@ -219,6 +227,6 @@ def fit_codes(frame: DataFrame, columns: Sequence[str], part: str, key: str) ->
 
 
 def integer_code(column: str, categories: Sequence[str]) -> str:
-    """An expression for the value's position in ``categories``; -1 if it is missing or not there."""
+    """An expression for the value's position in ``categories``; -1 if missing or not there."""
     known = f"CAST({literal_array(categories)} AS ARRAY<STRING>)"
     return f"int(coalesce(array_position({known}, {quote(column)}), 0) - 1)"

@@ -47,7 +47,9 @@ def with_range_bucket(frame: DataFrame, column: str, name: str) -> DataFrame:
     return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(frame)
 
 
-def bucket_starts(frame: DataFrame, buckets: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+def bucket_starts(
+    frame: DataFrame, buckets: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
     """For each group and bucket, ``_start``: the group's rows in all earlier buckets."""
     sizes = frame.groupBy(*groups, *buckets).agg(F.count("*").alias("_size"))
     if groups:
@@ -72,7 +74,9 @@ def with_position(
     The group and bucket columns must not be NULL, and ``order`` should leave no ties.
     """
     keys = [*groups, *buckets]
-    placed = frame.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    placed = frame.withColumn(
+        "_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    )
     joined = placed.join(bucket_starts(frame, buckets, groups), keys)
     return joined.selectExpr(*map(quote, frame.columns), f"_start + _place - 1 AS {quote(name)}")
 

@@ -52,7 +52,9 @@ def column_roles(
     """Each column's role: "categorical", "numeric", or "none" for other text and for ``ignore``."""
     roles = dict.fromkeys(frame.columns, "none")
     roles |= dict.fromkeys(numeric_columns(frame), "numeric")
-    roles |= dict.fromkeys(matching_columns(frame, "|".join(map(re.escape, name_parts))), "categorical")
+    roles |= dict.fromkeys(
+        matching_columns(frame, "|".join(map(re.escape, name_parts))), "categorical"
+    )
     return roles | {name: "none" for name in ignore if name in roles}
 
 
@@ -82,7 +84,9 @@ def _per_column(
         entries = []
         for field in frame.schema:
             outputs = {"column_name": literal(field.name)} | measures(field)
-            entries.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in outputs.items())})")
+            entries.append(
+                f"struct({', '.join(f'{sql} AS {name}' for name, sql in outputs.items())})"
+            )
         summary = nan_to_null(frame).selectExpr(f"{array(entries)} AS entries")
         summaries[table] = summary.selectExpr("inline(entries)")
     return union_tagged(summaries, "table_name")
@@ -125,7 +129,10 @@ def estimate_distinct_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     def measures(field: StructField) -> dict[str, str]:
         column = quote(field.name)
         sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})"
-        return {"value_count": f"count({column})", "distinct_estimate": f"hll_sketch_estimate({sketch})"}
+        return {
+            "value_count": f"count({column})",
+            "distinct_estimate": f"hll_sketch_estimate({sketch})",
+        }
 
     return _per_column(tables, measures)
 

@@ -33,8 +33,12 @@ def key_integrity(parent: DataFrame, children: Mapping[str, DataFrame], key: str
         "childless_parents": f"count_if({keyed} AND _has_parent AND value = 0)",
         "max_rows_per_key": f"max(if({keyed}, value, 0))",
     }
-    links = with_every_column(melt(per_key, counters, [key, "_has_parent"], "bigint"), len(children))
-    totals = summarize(links, ["column_no"], {n: f"coalesce({sql}, 0)" for n, sql in measures.items()})
+    links = with_every_column(
+        melt(per_key, counters, [key, "_has_parent"], "bigint"), len(children)
+    )
+    totals = summarize(
+        links, ["column_no"], {n: f"coalesce({sql}, 0)" for n, sql in measures.items()}
+    )
     return name_columns(totals, children, "table_name")
 
 

@@ -73,7 +73,9 @@ def column_medians(
     keys = ["column_no", *classes.columns]
     numbers = f"CAST({literal_array(range(len(names)))} AS ARRAY<INT>)"
     groups = classes.distinct().selectExpr(f"explode({numbers}) AS column_no", "*")
-    medians = groups.join(exact_quantiles(melted, "value", keys, {"median_value": 0.5}), keys, "left")
+    medians = groups.join(
+        exact_quantiles(melted, "value", keys, {"median_value": 0.5}), keys, "left"
+    )
     return name_columns(medians.fillna({"value_count": 0}), names, name_column)
 
 
@@ -116,7 +118,9 @@ def _enter_cells(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     return project(holding, [*groups, "_search", "value_count", "_rows"], narrowed)
 
 
-def _interpolate(settled: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+def _interpolate(
+    settled: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
     columns = {}
     for quantile_no, (name, share) in enumerate(quantiles.items()):
         below = f"max(if(_search = {2 * quantile_no}, _low, NULL))"

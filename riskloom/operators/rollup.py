@@ -74,7 +74,7 @@ def rows_per_level(
     columns: Sequence[str],
     value_type: str = "double",
 ) -> DataFrame:
-    """Turn one column per level into one row per level: ``column_name``, ``category``, ``value``."""
+    """Turn a column per level into a row per level: ``column_name``, ``category``, ``value``."""
     values = melt(frame, map(quote, columns), keep, value_type)
     labels = {
         "column_name": f"string({literal_array(x.column for x in vocabulary)}[column_no])",

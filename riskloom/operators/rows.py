@@ -22,7 +22,7 @@ def keep_value(frame: DataFrame, column: str, value: Scalar) -> DataFrame:
 
 
 def exclude_value(frame: DataFrame, column: str, value: Scalar) -> DataFrame:
-    """All rows but those with this value. Unlike ``!=``, it keeps rows where the value is missing."""
+    """All rows but those with this value. Unlike ``!=``, it keeps rows that have no value."""
     return frame.where(f"NOT {equals(column, value)}")
 
 
@@ -44,7 +44,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def union_tagged(frames: Mapping[Scalar, DataFrame], tag: str) -> DataFrame:
     """Stack frames, with a leading column that says which one each row came from."""
     return union_all(
-        frame.selectExpr(f"{literal(value)} AS {quote(tag)}", "*") for value, frame in frames.items()
+        frame.selectExpr(f"{literal(value)} AS {quote(tag)}", "*")
+        for value, frame in frames.items()
     )
 
 

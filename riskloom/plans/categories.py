@@ -26,30 +26,42 @@ from riskloom.sources.store import OutputFolder
 from riskloom.sources.tables import read_table, read_tables
 
 
-def category_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def category_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every category level as ``vocabulary``, from which ``Encoding.load`` restores it."""
     tables = read_tables(spark, data_dir, [*APPLICATION_TABLES, *CATEGORICAL_HISTORY_TABLES])
-    stored = fit_encoding(applications_of(tables), tables).save(OutputFolder(spark, output_dir)["vocabulary"])
+    stored = fit_encoding(applications_of(tables), tables).save(
+        OutputFolder(spark, output_dir)["vocabulary"]
+    )
     return stored.select("table_name", "column_name", "ordinal", "category", "row_count")
 
 
 def first_appearance_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code book of every application text column: values numbered by first appearance."""
     applications = with_source_order(eligible(read_applications(spark, data_dir)))
-    return code_book(applications, string_columns(applications, exclude=[SOURCE]), SOURCE_ORDER, APPLICANT)
+    return code_book(
+        applications, string_columns(applications, exclude=[SOURCE]), SOURCE_ORDER, APPLICANT
+    )
 
 
-def application_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def application_one_hot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a 0/1 column per value of the applications' text columns, alike for train and test."""
     applications = read_applications(spark, data_dir)
     vocabulary = fit_vocabularies(application_text(applications))["application"]
     indicators = project(eligible(applications), [SOURCE, APPLICANT], vocabulary.indicators())
     stored = OutputFolder(spark, output_dir)["application_one_hot"].replace(indicators)
-    return project(stored, [SOURCE, APPLICANT], {"indicators": typed_array(vocabulary.names, "int")})
+    return project(
+        stored, [SOURCE, APPLICANT], {"indicators": typed_array(vocabulary.names, "int")}
+    )
 
 
-def one_hot_saved_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the labelled applications' vocabulary, then encode the unlabelled ones from it alone."""
+def one_hot_saved_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the labelled applications' vocabulary, and encode the unlabelled ones from it alone."""
     train, test = read_tables(spark, data_dir, APPLICATION_TABLES).values()
     stored = OutputFolder(spark, output_dir)["vocabulary"]
     Encoding(vocabularies=fit_vocabularies(application_text(train))).save(stored)
@@ -69,7 +81,9 @@ def encode_new_applications(applications: DataFrame, encoding: Encoding) -> Data
 
 def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each applicant's credits, earlier applications and loan months per category."""
-    text = history_text(read_tables(spark, data_dir, ["bureau", "previous_application", "pos_cash_balance"]))
+    text = history_text(
+        read_tables(spark, data_dir, ["bureau", "previous_application", "pos_cash_balance"])
+    )
     shares = {}
     for name, vocabulary in fit_vocabularies(text).items():
         columns = level_columns(vocabulary)
@@ -79,7 +93,7 @@ def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each applicant's share of every monthly bureau status, with every credit weighing the same."""
+    """Each applicant's share of every monthly bureau status; all credits weigh the same."""
     credits, balances = read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
     statuses = fit_vocabulary(balances, ["status"], missing_level=True)
     columns = bureau.status_share_columns(statuses)
@@ -95,5 +109,7 @@ def credit_card_status_aggregates(spark: SparkSession, data_dir: str) -> DataFra
     columns = level_columns(statuses, functions=["sum"])
     rolled = roll_up(months, APPLICANT, columns, {"months": "count(1)"})
     counts = rows_per_level(rolled, [APPLICANT, "months"], statuses, columns, "bigint")
-    aggregates = {f"indicator_{name}": indicator_aggregate(name, "value", "months") for name in FUNCTIONS}
+    aggregates = {
+        f"indicator_{name}": indicator_aggregate(name, "value", "months") for name in FUNCTIONS
+    }
     return project(counts, [APPLICANT], {"status": "category"} | aggregates)

@@ -23,19 +23,34 @@ from riskloom.features.application import (
 from riskloom.features.bureau_updates import store_bureau_features
 from riskloom.features.encoding import fit_encoding, fit_history_encoding
 from riskloom.features.pos_cash import pos_cash_block
-from riskloom.features.table import FEATURES, HEADLINE_FEATURES, FeatureTable, encode_applications
+from riskloom.features.table import (
+    FEATURES,
+    HEADLINE_FEATURES,
+    FeatureTable,
+    encode_applications,
+    history_blocks,
+    save_histories,
+)
 from riskloom.functions.sql import typed_array
+from riskloom.models.scorer import saved_encoding
 from riskloom.operators.columns import project
 from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.joins import star_join
+from riskloom.operators.profile import table_shapes
 from riskloom.operators.rollup import feature_name
-from riskloom.plans.inputs import applications_of, full_feature_table, read_applications, read_sources
+from riskloom.plans.inputs import (
+    applications_of,
+    full_feature_table,
+    read_applications,
+    read_sources,
+)
 from riskloom.runtime import run_concurrently, small_frame
 from riskloom.sources.schemas import (
     APPLICANT,
     APPLICATION_TABLES,
     APPLICATION_TEST,
     BUREAU_CREDIT,
+    HISTORY_TABLES,
     LABEL,
     PREVIOUS_LOAN,
     declared_columns,
@@ -58,9 +73,13 @@ APPLICATION_VALUES = {
 }
 
 
-def by_family(stored: DataFrame, keys: Iterable[str], families: Mapping[str, Iterable[str]]) -> DataFrame:
+def by_family(
+    stored: DataFrame, keys: Iterable[str], families: Mapping[str, Iterable[str]]
+) -> DataFrame:
     """The key columns and one array of doubles per family of features."""
-    return project(stored, keys, {name: typed_array(names, "double") for name, names in families.items()})
+    return project(
+        stored, keys, {name: typed_array(names, "double") for name, names in families.items()}
+    )
 
 
 def _history(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Vocabulary]:
@@ -69,7 +88,9 @@ def _history(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame,
     return rows, fit_history_encoding({name: rows}).vocabulary(name)
 
 
-def application_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def application_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the application block: all applications stacked, cleaned, encoded and extended."""
     applications = read_applications(spark, data_dir)
     encoding, indexed, counts = run_concurrently(
@@ -99,19 +120,29 @@ def previous_application_features(
     return by_family(block.save(OutputFolder(spark, output_dir)).frame, [APPLICANT], block.measures)
 
 
-def pos_cash_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pos_cash_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the point-of-sale and cash loan block: recency, days past due and late months."""
     block = pos_cash_block(*_history(spark, data_dir, "pos_cash_balance"))
-    return project(block.save(OutputFolder(spark, output_dir)).frame, [APPLICANT, *block.measures["pos"]])
+    return project(
+        block.save(OutputFolder(spark, output_dir)).frame, [APPLICANT, *block.measures["pos"]]
+    )
 
 
-def installment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def installment_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the instalment block: how late, how early and how completely each applicant pays."""
     block = installments.installment_block(*_history(spark, data_dir, "installments_payments"))
-    return project(block.save(OutputFolder(spark, output_dir)).frame, [APPLICANT, *installments.MEASURES])
+    return project(
+        block.save(OutputFolder(spark, output_dir)).frame, [APPLICANT, *installments.MEASURES]
+    )
 
 
-def credit_card_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def credit_card_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the credit card block: five aggregates of every raw and derived monthly column."""
     months, vocabulary = _history(spark, data_dir, "credit_card_balance")
     block = credit_card.credit_card_block(months, vocabulary).save(OutputFolder(spark, output_dir))
@@ -122,13 +153,32 @@ def card_aggregates_by_column(stored: DataFrame, columns: Iterable[str]) -> Data
     """Stored card features with each monthly column's five aggregates in one array."""
     arrays = {
         f"{credit_card.PREFIX}_{column}": typed_array(
-            (feature_name(credit_card.PREFIX, column, function) for function in credit_card.FUNCTIONS), "double"
+            (
+                feature_name(credit_card.PREFIX, column, function)
+                for function in credit_card.FUNCTIONS
+            ),
+            "double",
         )
         for column in columns
     }
     return project(stored, [APPLICANT], arrays | {credit_card.ROW_COUNT: credit_card.ROW_COUNT})
 
 
+def history_features(
+    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Store all five history blocks for streams to read, and return their sizes.
+
+    With a ``model_dir`` the blocks get the columns that the models there were trained on.
+    """
+    tables = read_tables(spark, data_dir, HISTORY_TABLES)
+    encoding = saved_encoding(
+        OutputFolder(spark, model_dir)
+    ) if model_dir else fit_history_encoding(tables)
+    stored = save_histories(history_blocks(tables, encoding), OutputFolder(spark, output_dir))
+    return table_shapes({block.name: block.frame for block in stored})
+
+
 def store_feature_table(table: FeatureTable, output: OutputFolder) -> DataFrame:
     """Store the wide table as ``feature_table`` and its blocks' sizes as ``block_shapes``."""
     stored, _shapes = run_concurrently(
@@ -153,11 +203,13 @@ def debug_feature_table(
 ) -> DataFrame:
     """Try the feature table on the first rows of each input, and show a few of its columns.
 
-    The inputs are cut independently, so histories may be incomplete: this tests the job, not a model.
+    The inputs are cut independently, so histories may be incomplete. This tests the job only.
     """
     table = full_feature_table(read_sources(spark, data_dir, row_cap), indexed=True)
     stored = store_feature_table(table, OutputFolder(spark, output_dir))
-    return project(stored, [*table.identity, "code_gender", "new_app_credit_term", *HEADLINE_FEATURES])
+    return project(
+        stored, [*table.identity, "code_gender", "new_app_credit_term", *HEADLINE_FEATURES]
+    )
 
 
 def feature_block_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +227,12 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def bureau_credit_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bureau credit with its recoded status, derived columns and a summary of its months."""
-    details = bureau.credit_details(*read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values())
-    return project(details, [BUREAU_CREDIT, APPLICANT, *bureau.RECODES, *bureau.DERIVED, *bureau.MONTH_SUMMARY])
+    details = bureau.credit_details(
+        *read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
+    )
+    return project(
+        details, [BUREAU_CREDIT, APPLICANT, *bureau.RECODES, *bureau.DERIVED, *bureau.MONTH_SUMMARY]
+    )
 
 
 def previous_application_details(spark: SparkSession, data_dir: str) -> DataFrame:

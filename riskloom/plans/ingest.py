@@ -10,34 +10,58 @@ from riskloom.operators.profile import control_totals
 from riskloom.operators.rows import keep_value
 from riskloom.plans.features import APPLICATION_VALUES, DEBUG_ROW_CAP
 from riskloom.runtime import cached, map_concurrently
-from riskloom.sources.deliveries import LINE_ID, Delivery, accepted, rejected
-from riskloom.sources.schemas import APPLICANT, APPLICATION_TRAIN, FEED_SCHEMAS, LABEL, declared_columns
+from riskloom.sources.deliveries import LINE_ID, Delivery, accepted, read_lines, rejected
+from riskloom.sources.schemas import (
+    APPLICANT,
+    APPLICATION_TRAIN,
+    FEED_SCHEMAS,
+    LABEL,
+    declared_columns,
+)
 from riskloom.sources.store import OutputFolder
 from riskloom.sources.tables import read_table, read_tables
 
 
 def load_feed(lines: DataFrame, feed: str, output: OutputFolder) -> DataFrame:
-    """Store a feed's good lines as the typed table ``FEED`` and its bad ones as ``FEED_quarantine``."""
+    """Store a feed's good lines as the typed table ``FEED``, the bad as ``FEED_quarantine``."""
     delivery = Delivery(keep_value(lines, "feed", feed))
     with cached(delivery.check(feed, FEED_SCHEMAS[feed], APPLICANT)) as checked:
         output[f"{feed}_quarantine"].replace(rejected(checked))
         return output[feed].replace(accepted(checked))
 
 
-def application_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_files(
+    spark: SparkSession, path: str, feed: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load CSV files as the feed "application" or "payment", setting bad lines aside."""
+    return load_feed(read_lines(spark, path, feed), feed, OutputFolder(spark, output_dir))
+
+
+def application_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered application files into one typed table, setting bad lines aside."""
-    loaded = load_feed(read_table(spark, data_dir, "csv_lines"), "application", OutputFolder(spark, output_dir))
+    loaded = load_feed(
+        read_table(spark, data_dir, "csv_lines"), "application", OutputFolder(spark, output_dir)
+    )
     texts = declared_columns(APPLICATION_TRAIN, "string")
     return project(loaded, [*LINE_ID, APPLICANT, LABEL, *texts], APPLICATION_VALUES)
 
 
-def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_rejected_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every line that cannot be loaded in ``quarantine``, and per-file ``line_counts``."""
     lines = read_table(spark, data_dir, "csv_lines")
-    delivery, output = Delivery(lines.where(is_in("feed", FEED_SCHEMAS))), OutputFolder(spark, output_dir)
+    delivery, output = Delivery(lines.where(is_in("feed", FEED_SCHEMAS))), OutputFolder(
+        spark, output_dir
+    )
     quarantine = output["quarantine"].replace(delivery.rejected_lines(FEED_SCHEMAS, APPLICANT))
     counted = delivery.files.join(quarantine.groupBy("file_name").count(), "file_name", "left")
-    outcomes = {"accepted_lines": "data_lines - coalesce(count, 0)", "rejected_lines": "coalesce(count, 0)"}
+    outcomes = {
+        "accepted_lines": "data_lines - coalesce(count, 0)",
+        "rejected_lines": "coalesce(count, 0)",
+    }
     output["line_counts"].replace(project(counted, ["file_name", "feed", "data_lines"], outcomes))
     return quarantine
 
@@ -59,6 +83,8 @@ def load_csv_sources(
 
     The output folder can then serve as the input of every other job.
     """
-    sources, output = read_tables(spark, data_dir, multi_line=multi_line), OutputFolder(spark, output_dir)
+    sources, output = read_tables(spark, data_dir, multi_line=multi_line), OutputFolder(
+        spark, output_dir
+    )
     stored = map_concurrently(spark, lambda name: output[name].replace(sources[name]), sources)
     return control_totals(dict(zip(sources, stored)))

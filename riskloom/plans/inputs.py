@@ -8,9 +8,10 @@ from riskloom.features.application import stack_applications, with_index
 from riskloom.features.encoding import Encoding, fit_application_codes, fit_encoding
 from riskloom.features.table import FeatureTable
 from riskloom.operators.ordering import first_rows
+from riskloom.operators.profile import column_roles, columns_with_role
 from riskloom.runtime import checkpointed, map_concurrently, run_concurrently
-from riskloom.sources.schemas import APPLICATION_TABLES
-from riskloom.sources.tables import Tables, read_tables
+from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL
+from riskloom.sources.tables import Tables, read_table, read_tables
 
 
 def applications_of(tables: Tables) -> DataFrame:
@@ -23,12 +24,20 @@ def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications_of(read_tables(spark, data_dir, APPLICATION_TABLES))
 
 
+def labelled_columns(spark: SparkSession, data_dir: str, role: str) -> tuple[DataFrame, list[str]]:
+    """The labelled applications, and their "categorical" or their "numeric" columns."""
+    train = read_table(spark, data_dir, "application_train")
+    return train, columns_with_role(column_roles(train, ignore=[APPLICANT, LABEL]), role)
+
+
 def read_sources(spark: SparkSession, data_dir: str, row_cap: int | None = None) -> Tables:
     """The eight source tables, each cut to its own first ``row_cap`` rows for a quick trial."""
     tables = read_tables(spark, data_dir)
     if row_cap is None:
         return tables
-    cuts = map_concurrently(spark, lambda rows: checkpointed(first_rows(rows, row_cap)), tables.values())
+    cuts = map_concurrently(
+        spark, lambda rows: checkpointed(first_rows(rows, row_cap)), tables.values()
+    )
     return dict(zip(tables, cuts))
 
 

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.application import SOURCE, eligible
 from riskloom.features.encoding import fit_encoding
-from riskloom.features.table import FeatureTable, encode_applications, history_blocks, save_histories
+from riskloom.features.table import (
+    FeatureTable,
+    encode_applications,
+    history_blocks,
+    save_histories,
+)
 from riskloom.models import cross_validation
 from riskloom.models.boosting import BoostingSettings, fit_fold
 from riskloom.models.cross_validation import CrossValidation
@@ -78,16 +83,25 @@ def credit_scoring_run(
 
 
 def _cross_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None, round_cap: int, stratified: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    round_cap: int,
+    stratified: bool = False,
 ) -> CrossValidation:
     """A new ten-fold run over the whole feature table, with no fold fitted yet."""
     table = full_feature_table(read_sources(spark, data_dir))
     folds = FoldSettings(stratified=stratified)
-    return CrossValidation.start(OutputFolder(spark, output_dir), table, folds, BoostingSettings(round_cap))
+    return CrossValidation.start(
+        OutputFolder(spark, output_dir), table, folds, BoostingSettings(round_cap)
+    )
 
 
 def cross_validate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, round_cap: int = SHORT_ROUND_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_cap: int = SHORT_ROUND_CAP,
 ) -> DataFrame:
     """Every labelled application's score from the model that held it out; reports are stored."""
     run = _cross_validation(spark, data_dir, output_dir, round_cap).fit()
@@ -109,21 +123,32 @@ def cross_validate_resume(
 
 
 def stratified_cross_validated_auc(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, round_cap: int = SHORT_ROUND_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_cap: int = SHORT_ROUND_CAP,
 ) -> DataFrame:
     """AUC per stratified fold, and of all out-of-fold scores pooled as fold 0."""
-    return _cross_validation(spark, data_dir, output_dir, round_cap, stratified=True).fit().auc_by_fold()
+    return _cross_validation(
+        spark, data_dir, output_dir, round_cap, stratified=True
+    ).fit().auc_by_fold()
 
 
 def early_stopping_curve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, round_cap: int = SHORT_ROUND_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_cap: int = SHORT_ROUND_CAP,
 ) -> DataFrame:
     """Training and held-out AUC after every boosting round of every fold, and the round kept."""
     return _cross_validation(spark, data_dir, output_dir, round_cap).fit().learning_curves()
 
 
 def fold_mean_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, round_cap: int = SHORT_ROUND_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_cap: int = SHORT_ROUND_CAP,
 ) -> DataFrame:
     """Every unlabelled application's score from each fold's model, beside their mean."""
     run = _cross_validation(spark, data_dir, output_dir, round_cap).fit()
@@ -131,14 +156,20 @@ def fold_mean_scores(
 
 
 def importance_by_fold(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, round_cap: int = SHORT_ROUND_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_cap: int = SHORT_ROUND_CAP,
 ) -> DataFrame:
     """How often each fold's model splits on each feature."""
     return _cross_validation(spark, data_dir, output_dir, round_cap).fit().importances()
 
 
 def top_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, round_cap: int = SHORT_ROUND_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_cap: int = SHORT_ROUND_CAP,
 ) -> DataFrame:
     """The 100 features that the folds' models split on most, with their per-fold counts."""
     return cross_validation.top_features(importance_by_fold(spark, data_dir, output_dir, round_cap))
@@ -156,7 +187,10 @@ def stratified_kfold_assignment(spark: SparkSession, data_dir: str, folds: int =
 
 
 def boosted_trees_holdout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, round_cap: int = SHORT_ROUND_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_cap: int = SHORT_ROUND_CAP,
 ) -> DataFrame:
     """Scores of one model on its training rows and on held-out fold 1, to show overfitting."""
     output = OutputFolder(spark, output_dir)
@@ -171,17 +205,24 @@ def boosted_trees_holdout(
 
 
 def history_block_gains(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, round_cap: int = SHORT_ROUND_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_cap: int = SHORT_ROUND_CAP,
 ) -> DataFrame:
     """What each credit history adds to the held-out AUC of the application's own features."""
     table = full_feature_table(read_sources(spark, data_dir))
     own = table.applications.feature_names
     feature_sets = {
         "application": own,
-        **{HISTORY_FEATURE_SETS[block.name]: own + block.feature_names for block in table.histories},
+        **{
+            HISTORY_FEATURE_SETS[block.name]: own + block.feature_names for block in table.histories
+        },
         "all": table.feature_names,
     }
-    training_set = TrainingSet.create(OutputFolder(spark, output_dir)["training_set"], table, FoldSettings())
+    training_set = TrainingSet.create(
+        OutputFolder(spark, output_dir)["training_set"], table, FoldSettings()
+    )
     return compare_feature_sets(training_set, feature_sets, BoostingSettings(round_cap))
 
 
@@ -244,7 +285,10 @@ def score_new_applications(
 
 
 def score_with_saved_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, round_cap: int = SHORT_ROUND_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_cap: int = SHORT_ROUND_CAP,
 ) -> DataFrame:
     """Run ``train_models``, then ``score_new_applications`` from nothing but what it stored."""
     folder = OutputFolder(spark, output_dir).path

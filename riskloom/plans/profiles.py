@@ -13,7 +13,13 @@ from riskloom.operators.categories import (
 )
 from riskloom.operators.distributions import Distributions
 from riskloom.operators.joins import Lookup
-from riskloom.operators.profile import column_roles, columns_with_role, distinct_values, missing_values
+from riskloom.operators.profile import (
+    column_roles,
+    columns_with_role,
+    distinct_values,
+    missing_values,
+)
+from riskloom.plans.inputs import labelled_columns
 from riskloom.runtime import checkpointed, map_concurrently, small_frame
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL
 from riskloom.sources.store import OutputFolder
@@ -26,7 +32,9 @@ def overview(frame: DataFrame, roles: dict[str, str]) -> DataFrame:
     """Per column of a table: its role, the table's shape, and its distinct and missing values."""
     tables = {"table": frame}
     named_roles = small_frame(frame.sparkSession, roles.items(), "column_name string, role string")
-    joined = missing_values(tables).join(distinct_values(tables), "column_name").join(named_roles, "column_name")
+    joined = missing_values(tables).join(distinct_values(tables), "column_name").join(
+        named_roles, "column_name"
+    )
     return joined.selectExpr(
         "column_name",
         "role",
@@ -39,7 +47,11 @@ def overview(frame: DataFrame, roles: dict[str, str]) -> DataFrame:
 
 
 def profile_table(
-    spark: SparkSession, source: DataFrame | str, label: str, key: str, output_dir: str | None = None
+    spark: SparkSession,
+    source: DataFrame | str,
+    label: str,
+    key: str,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Profile a table overall and against its label, store every section and return the overview.
 
@@ -67,21 +79,21 @@ def profile_table(
     return output["overview"].read()
 
 
-def application_profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def application_profile_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Profile the labelled applications in one run, and return the report's overview."""
-    return profile_table(spark, read_table(spark, data_dir, "application_train"), LABEL, APPLICANT, output_dir)
-
-
-def labelled_columns(spark: SparkSession, data_dir: str, role: str) -> tuple[DataFrame, list[str]]:
-    """The labelled applications, and their columns that have the role."""
-    train = read_table(spark, data_dir, "application_train")
-    return train, columns_with_role(column_roles(train, ignore=[APPLICANT, LABEL]), role)
+    return profile_table(
+        spark, read_table(spark, data_dir, "application_train"), LABEL, APPLICANT, output_dir
+    )
 
 
 def application_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The role that the profile gives each application column, with its number of distinct values."""
+    """The role that the profile gives each application column, and its number of values."""
     train = read_table(spark, data_dir, "application_train")
-    roles = small_frame(spark, column_roles(train, [APPLICANT, LABEL]).items(), "column_name string, role string")
+    roles = small_frame(
+        spark, column_roles(train, [APPLICANT, LABEL]).items(), "column_name string, role string"
+    )
     return roles.join(distinct_values({"table": train}), "column_name").drop("table_name")
 
 
@@ -105,7 +117,9 @@ def category_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_category_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category shares of labelled and unlabelled applications side by side, to show drift."""
     train, test = read_tables(spark, data_dir, APPLICATION_TABLES).values()
-    return category_shift(train, test, columns_with_role(column_roles(train, [APPLICANT, LABEL]), "categorical"))
+    return category_shift(
+        train, test, columns_with_role(column_roles(train, [APPLICANT, LABEL]), "categorical")
+    )
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +139,9 @@ def numeric_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histograms_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of every numeric application column per outcome, each with its own bins."""
-    return Distributions(*labelled_columns(spark, data_dir, "numeric"), by=LABEL).adaptive_histograms()
+    return Distributions(
+        *labelled_columns(spark, data_dir, "numeric"), by=LABEL
+    ).adaptive_histograms()
 
 
 def density_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +151,13 @@ def density_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_payment_quartiles_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of past payments' amounts and days, for repaid and defaulted loans."""
-    payments, train = read_tables(spark, data_dir, ["installments_payments", "application_train"]).values()
+    payments, train = read_tables(
+        spark, data_dir, ["installments_payments", "application_train"]
+    ).values()
     labels = Lookup(train.select(APPLICANT, LABEL), [APPLICANT])
-    return Distributions(labels.attach_to(payments), PAYMENT_COLUMNS, by=LABEL).estimated_quartiles()
+    return Distributions(
+        labels.attach_to(payments), PAYMENT_COLUMNS, by=LABEL
+    ).estimated_quartiles()
 
 
 def approx_payment_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.profile import distinct_values, estimate_distinct_values, missing_values, table_shapes
+from riskloom.operators.profile import (
+    distinct_values,
+    estimate_distinct_values,
+    missing_values,
+    table_shapes,
+)
 from riskloom.operators.quality import grain, key_integrity
 from riskloom.operators.rows import union_all, union_tagged
-from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, BUREAU_CREDIT, HISTORY_TABLES, PREVIOUS_LOAN
+from riskloom.sources.schemas import (
+    APPLICANT,
+    APPLICATION_TABLES,
+    BUREAU_CREDIT,
+    HISTORY_TABLES,
+    PREVIOUS_LOAN,
+)
 from riskloom.sources.tables import Tables, read_tables
 
 _LOAN_HISTORIES = ("pos_cash_balance", "installments_payments", "credit_card_balance")
@@ -68,4 +79,6 @@ def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def grain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every source: the repeated rows and repeated keys that would weigh twice in a roll-up."""
     tables = _with_all_applications(read_tables(spark, data_dir))
-    return union_tagged({name: grain(tables[name], keys) for name, keys in GRAINS.items()}, "table_name")
+    return union_tagged(
+        {name: grain(tables[name], keys) for name, keys in GRAINS.items()}, "table_name"
+    )

@@ -31,7 +31,10 @@ SLOWEST_PAYERS = 100
 
 # For each repayment record: its table, and the 0/1 expression that marks a late row.
 _REPAYMENT_RECORDS = {
-    "installments_state": ("installments_payments", exceeds("days_entry_payment", "days_instalment")),
+    "installments_state": (
+        "installments_payments",
+        exceeds("days_entry_payment", "days_instalment"),
+    ),
     "pos_state": ("pos_cash_balance", LATE_MONTH),
     "card_state": ("credit_card_balance", LATE_MONTH),
 }
@@ -39,21 +42,34 @@ _REPAYMENT_RECORDS = {
 
 def default_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, share and default rate of each age band of the labelled applicants."""
-    banded = with_columns(read_table(spark, data_dir, "application_train"), {"age_band": age_band("days_birth")})
-    bands = summarize(banded, ["age_band"], {"frequency": "count(1)", "defaults": f"count_if({LABEL} = 1)"})
-    rates = {"ratio": "100D * frequency / sum(frequency) OVER ()", "target_mean": "defaults / frequency"}
+    banded = with_columns(
+        read_table(spark, data_dir, "application_train"), {"age_band": age_band("days_birth")}
+    )
+    bands = summarize(
+        banded, ["age_band"], {"frequency": "count(1)", "defaults": f"count_if({LABEL} = 1)"}
+    )
+    rates = {
+        "ratio": "100D * frequency / sum(frequency) OVER ()",
+        "target_mean": "defaults / frequency",
+    }
     return with_columns(bands, rates)
 
 
 def default_rate_by_late_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default rates by whether applicants paid late, on time or have no record, in three histories."""
-    tables = read_tables(spark, data_dir, ["application_train", *(table for table, _ in _REPAYMENT_RECORDS.values())])
+    """Default rates of applicants with a late, a punctual or no record, in three histories."""
+    tables = read_tables(
+        spark, data_dir, ["application_train", *(table for table, _ in _REPAYMENT_RECORDS.values())]
+    )
     records = [
         roll_up(tables[table], APPLICANT, {state: f"if(max({late}) = 1, 'late', 'on_time')"})
         for state, (table, late) in _REPAYMENT_RECORDS.items()
     ]
-    states = star_join(tables["application_train"].select(APPLICANT, LABEL), records, APPLICANT).fillna("none")
-    return summarize(states, list(_REPAYMENT_RECORDS), {"frequency": "count(1)", "target_mean": f"avg({LABEL})"})
+    states = star_join(
+        tables["application_train"].select(APPLICANT, LABEL), records, APPLICANT
+    ).fillna("none")
+    return summarize(
+        states, list(_REPAYMENT_RECORDS), {"frequency": "count(1)", "target_mean": f"avg({LABEL})"}
+    )
 
 
 def default_rate_by_history_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,20 +78,22 @@ def default_rate_by_history_category(spark: SparkSession, data_dir: str) -> Data
     outcomes = tables.pop("application_train").select(APPLICANT, LABEL)
     months = tables["bureau_balance"]
     statuses = project(months, [BUREAU_CREDIT, *string_columns(months)]).distinct()
-    tables["bureau_balance"] = statuses.join(tables["bureau"].select(BUREAU_CREDIT, APPLICANT), BUREAU_CREDIT)
+    tables["bureau_balance"] = statuses.join(
+        tables["bureau"].select(BUREAU_CREDIT, APPLICANT), BUREAU_CREDIT
+    )
 
-    categories = {}
+    rates = {"applicants": "count(1)", "target_mean": f"avg({LABEL})"}
+    reports = {}
     for name, rows in tables.items():
         columns = string_columns(rows)
-        categories[name] = name_columns(melt(rows, map(quote, columns), [APPLICANT], "string"), columns)
-    had = union_tagged(categories, "table_name").withColumnRenamed("value", "category")
-    labelled = require_values(had, [APPLICANT, "category"]).distinct().join(outcomes, APPLICANT)
-    rates = {"applicants": "count(1)", "target_mean": f"avg({LABEL})"}
-    return summarize(labelled, ["table_name", "column_name", "category"], rates)
+        values = melt(rows, map(quote, columns), [APPLICANT], "string")
+        had = require_values(values, [APPLICANT, "value"]).distinct().join(outcomes, APPLICANT)
+        reports[name] = name_columns(summarize(had, ["column_no", "value"], rates), columns)
+    return union_tagged(reports, "table_name").withColumnRenamed("value", "category")
 
 
 def history_coverage_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many repaid, defaulted and unlabelled applications have each history, and how much of it."""
+    """How many repaid, defaulted and unlabelled applications have each history, and how much."""
     tables = read_tables(spark, data_dir)
     months = roll_up(tables["bureau_balance"], BUREAU_CREDIT, {"months": "count(1)"})
     credits = star_join(tables["bureau"], [months], BUREAU_CREDIT)
@@ -85,9 +103,16 @@ def history_coverage_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in HISTORY_TABLES
         if name not in sizes[0].columns
     ]
-    cohort = first_match([(f"{LABEL} = 0", "'repaid'"), (f"{LABEL} = 1", "'defaulted'")], "'unlabelled'")
+    cohort = first_match(
+        [(f"{LABEL} = 0", "'repaid'"), (f"{LABEL} = 1", "'defaulted'")], "'unlabelled'"
+    )
     applications = project(applications_of(tables), [APPLICANT], {"cohort": cohort})
-    rows = melt(checkpointed(star_join(applications, sizes, APPLICANT)), HISTORY_TABLES, ["cohort"], "bigint")
+    rows = melt(
+        checkpointed(star_join(applications, sizes, APPLICANT)),
+        HISTORY_TABLES,
+        ["cohort"],
+        "bigint",
+    )
 
     groups = ["column_no", "cohort"]
     coverage = {
@@ -97,15 +122,30 @@ def history_coverage_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_rows": "avg(value)",
     }
     totals = summarize(rows, groups, coverage | {"max_rows": "max(value)"})
-    described = totals.join(exact_quantiles(rows, "value", groups, {"median_rows": 0.5}), groups, "left")
-    return name_columns(described.select(*groups, *coverage, "median_rows", "max_rows"), HISTORY_TABLES, "table_name")
+    described = totals.join(
+        exact_quantiles(rows, "value", groups, {"median_rows": 0.5}), groups, "left"
+    )
+    return name_columns(
+        described.select(*groups, *coverage, "median_rows", "max_rows"),
+        HISTORY_TABLES,
+        "table_name",
+    )
 
 
-def slowest_payers_history(spark: SparkSession, data_dir: str, count: int = SLOWEST_PAYERS) -> DataFrame:
+def slowest_payers_history(
+    spark: SparkSession, data_dir: str, count: int = SLOWEST_PAYERS
+) -> DataFrame:
     """All payments of the applicants with the highest mean days late."""
-    payments = with_columns(read_table(spark, data_dir, "installments_payments"), {"days_late": DAYS_LATE})
+    payments = with_columns(
+        read_table(spark, data_dir, "installments_payments"), {"days_late": DAYS_LATE}
+    )
     means = roll_up(payments, APPLICANT, {"mean_days_late": "avg(days_late)"})
     slowest = top_k(means, count, "mean_days_late", APPLICANT, "payer_rank")
     return payments.join(F.broadcast(slowest), APPLICANT).select(
-        "payer_rank", APPLICANT, "mean_days_late", PREVIOUS_LOAN, "num_instalment_number", "days_late"
+        "payer_rank",
+        APPLICANT,
+        "mean_days_late",
+        PREVIOUS_LOAN,
+        "num_instalment_number",
+        "days_late",
     )

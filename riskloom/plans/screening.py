@@ -1,10 +1,15 @@
-"""How well single scores and features tell defaults from repaid loans, before any model is fitted."""
+"""How well single scores and features tell defaults from repaid loans, without any model."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.application import OUTSIDE_SCORE_PRODUCT, OUTSIDE_SCORE_WEIGHTED, eligible
+from riskloom.features.application import (
+    OUTSIDE_SCORE_PRODUCT,
+    OUTSIDE_SCORE_WEIGHTED,
+    OUTSIDE_SCORE_WEIGHTS,
+    eligible,
+)
 from riskloom.features.block import Block
 from riskloom.features.table import FEATURES, FeatureTable, history_blocks
 from riskloom.functions.scalar import finite, round_decimals
@@ -13,10 +18,11 @@ from riskloom.operators.columns import melt, melt_array, with_columns
 from riskloom.operators.profile import value_ranges
 from riskloom.operators.quantiles import column_medians
 from riskloom.operators.rows import require_values
-from riskloom.plans.inputs import measures_table
-from riskloom.plans.profiles import labelled_columns
+from riskloom.plans.inputs import labelled_columns, measures_table
+from riskloom.plans.modelling import write_score_file
 from riskloom.runtime import checkpointed
 from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL
+from riskloom.sources.store import OutputFolder
 from riskloom.sources.tables import read_table, read_tables
 
 OUTSIDE_SCORES = {
@@ -38,9 +44,23 @@ def auc_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc_of_columns(risks, list(OUTSIDE_SCORES), LABEL, "score_name")
 
 
+def baseline_score_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a score file from the outside scores alone, as a fallback where there is no model.
+
+    The score is 1 minus their weighted mean, and is left empty if one of them is missing.
+    """
+    test = eligible(read_table(spark, data_dir, "application_test"))
+    risk = f"1 - {OUTSIDE_SCORE_WEIGHTED} / {sum(OUTSIDE_SCORE_WEIGHTS.values())}"
+    return write_score_file(test, risk, OutputFolder(spark, output_dir))
+
+
 def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of the third outside score within each kind of employer."""
-    train = require_values(read_table(spark, data_dir, "application_train"), ["organization_type", "ext_source_3"])
+    train = require_values(
+        read_table(spark, data_dir, "application_train"), ["organization_type", "ext_source_3"]
+    )
     return exact_auc(train, "-ext_source_3", LABEL, ["organization_type"])
 
 
@@ -70,4 +90,6 @@ def history_features_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     table = FeatureTable(outcomes, history_blocks(tables))
     values = melt_array(checkpointed(table.matrix()), FEATURES, [LABEL])
     finite_values = with_columns(values, {"value": finite("value")})
-    return column_medians(finite_values, table.feature_names, outcomes.frame.select(LABEL), "feature")
+    return column_medians(
+        finite_values, table.feature_names, outcomes.frame.select(LABEL), "feature"
+    )

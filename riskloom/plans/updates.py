@@ -29,7 +29,9 @@ def bureau_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return merge_updates(output["bureau"], updates, output["bureau_quarantine"])
 
 
-def bureau_features_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bureau_features_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Recompute the stored ``bureau_features`` of just the applicants that later reports touch.
 
     If the folder has no bureau features yet, they are first built from the credits as they stand.
@@ -39,4 +41,6 @@ def bureau_features_refresh(spark: SparkSession, data_dir: str, output_dir: str
     output = OutputFolder(spark, output_dir)
     if not output["bureau_features"].exists():
         store_bureau_features(output, credits, balances)
-    return by_family(refresh_bureau_features(output, credits, updates, balances), [APPLICANT], FAMILIES)
+    return by_family(
+        refresh_bureau_features(output, credits, updates, balances), [APPLICANT], FAMILIES
+    )

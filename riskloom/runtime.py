@@ -71,7 +71,9 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A frame of a few rows held in the plan itself, which needs no Python worker to be read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]

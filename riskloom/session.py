@@ -18,9 +18,13 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create the session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("riskloom").config(map=DEFAULT_SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("riskloom").config(
+        map=DEFAULT_SETTINGS | dict(settings or {})
+    )
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

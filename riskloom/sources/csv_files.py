@@ -42,12 +42,6 @@ def with_inferred_types(text: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Headered CSV whose types are not declared but inferred from all its values."""
-    text = read_csv_text(spark, path, multi_line)
-    return with_inferred_types(text, text.columns)
-
-
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with upper-case headers and missing values left empty."""
     headed = nan_to_null(frame).toDF(*(name.upper() for name in frame.columns))

@@ -14,7 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
-from riskloom.functions.csv_text import TYPE_NAMES, blank_missing, parse_field, split_fields, type_rank
+from riskloom.functions.csv_text import (
+    TYPE_NAMES,
+    blank_missing,
+    parse_field,
+    split_fields,
+    type_rank,
+)
 from riskloom.functions.scalar import first_match
 from riskloom.functions.sql import array, literal, literal_array, quote
 from riskloom.operators.columns import project, with_columns
@@ -43,12 +49,15 @@ def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     firsts = summarize(text, block, {"_first": "min(_serial)"})
     blocks = checkpointed(firsts.join(bucket_starts(text, ["_block"], ["file_name"]), block))
     return Lookup(blocks, block).attach_to(text).selectExpr(
-        "file_name", "_start + _serial - _first + 1 AS line_no", f"{literal(feed)} AS feed", "line_text"
+        "file_name",
+        "_start + _serial - _first + 1 AS line_no",
+        f"{literal(feed)} AS feed",
+        "line_text",
     )
 
 
 class Delivery:
-    """Whole CSV files as lines. Empty lines are skipped, and a file's first other line is its header."""
+    """Whole CSV files as lines. Empty lines are skipped; a file's first other one is its header."""
 
     def __init__(self, lines: DataFrame) -> None:
         self._lines = lines.where("line_text <> ''")
@@ -62,21 +71,27 @@ class Delivery:
             "header_line": "line_no",
             "header": f"coalesce({split_fields('line_text')}, split(line_text, ','))",
         }
-        headers = project(firsts.attach_to(self._lines), ["file_name", "feed", "data_lines"], header)
+        headers = project(
+            firsts.attach_to(self._lines), ["file_name", "feed", "data_lines"], header
+        )
         return checkpointed(headers)
 
     def head(self, rows: int) -> DataFrame:
         """The first data lines of each file, with their ``index`` from 0 among its data lines."""
         lines = self._lines.select(*LINE_ID, "line_text")
         leading = first_per_group(lines, "file_name", "line_no", rows + 1, "_position")
-        return leading.where("_position > 0").selectExpr(*LINE_ID, "_position - 1 AS index", "line_text")
+        return leading.where("_position > 0").selectExpr(
+            *LINE_ID, "_position - 1 AS index", "line_text"
+        )
 
     def infer_types(self) -> DataFrame:
         """Per file and header field: the narrowest type for all its values, and its ``null_count``.
 
         Lines that cannot be matched to the header are ignored.
         """
-        lines = self._split(self._lines, {"_width": "size(header)"}).where("size(_fields) <= _width")
+        lines = self._split(self._lines, {"_width": "size(header)"}).where(
+            "size(_fields) <= _width"
+        )
         padded = "concat(_fields, array_repeat('', _width - size(_fields)))"
         fields = lines.selectExpr("file_name", f"posexplode({padded}) AS (_place, _field)")
         fields = with_columns(fields, {"_field": blank_missing("_field")})
@@ -87,7 +102,7 @@ class Delivery:
             "file_name",
             "_place + 1 AS column_no",
             "column_name",
-            f"coalesce({literal_array(TYPE_NAMES)}[_rank], 'double') AS inferred_type",
+            f"{literal_array(TYPE_NAMES)}[coalesce(_rank, {type_rank('NULL')})] AS inferred_type",
             "coalesce(_nulls, 0) AS null_count",
         )
 
@@ -102,7 +117,9 @@ class Delivery:
         lower_case = f"translate(name, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
         names = f"transform(header, name -> {lower_case})"
         places = array(f"int(array_position(_names, {literal(name)})) - 1" for name in schema.names)
-        lines = self._split(keep_value(self._lines, "feed", feed), {"_names": names}, {"_places": places})
+        lines = self._split(
+            keep_value(self._lines, "feed", feed), {"_names": names}, {"_places": places}
+        )
 
         texts, values, bad_places = {}, {}, []
         for column_no, field in enumerate(schema):
@@ -110,7 +127,9 @@ class Delivery:
             texts[text] = blank_missing(f"get(_fields, {place})")
             values[field.name] = parse_field(text, field.dataType)
             if isinstance(field.dataType, NumericType):
-                bad_places.append(f"if({text} IS NOT NULL AND {quote(field.name)} IS NULL, {place}, NULL)")
+                bad_places.append(
+                    f"if({text} IS NOT NULL AND {quote(field.name)} IS NULL, {place}, NULL)"
+                )
         typed = with_columns(with_columns(lines, texts), values)
         typed = with_columns(typed, {"_bad_place": f"int(array_min({array(bad_places)}))"})
         kept = [*LINE_ID, "feed", "line_text", "_fields", *schema.names]
@@ -123,12 +142,16 @@ class Delivery:
             ]
         )
         judged = _computed_once(project(typed, [*kept, "_names", "_bad_place"]), "reason", reason)
-        blamed = with_columns(judged, {"column_name": "if(reason = 'bad_number', _names[_bad_place], NULL)"})
+        blamed = with_columns(
+            judged, {"column_name": "if(reason = 'bad_number', _names[_bad_place], NULL)"}
+        )
         return project(blamed, [*QUARANTINE_COLUMNS, *schema.names])
 
     def rejected_lines(self, schemas: Mapping[str, StructType], key: str) -> DataFrame:
         """The bad lines of all feeds that have a schema."""
-        return union_all(rejected(self.check(feed, schema, key)) for feed, schema in schemas.items())
+        return union_all(
+            rejected(self.check(feed, schema, key)) for feed, schema in schemas.items()
+        )
 
     def _split(self, lines: DataFrame, *from_header: Mapping[str, str]) -> DataFrame:
         """The data lines with their ``_fields`` and with columns worked out once per header."""
@@ -136,7 +159,9 @@ class Delivery:
         for columns in from_header:
             headers = with_columns(headers, columns)
         headed = Lookup(headers.drop("header"), ["file_name"]).attach_to(lines)
-        return _computed_once(headed.where("line_no > header_line"), "_fields", split_fields("line_text"))
+        return _computed_once(
+            headed.where("line_no > header_line"), "_fields", split_fields("line_text")
+        )
 
 
 def _computed_once(frame: DataFrame, name: str, expression: str) -> DataFrame:

@@ -13,13 +13,13 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from riskloom.operators.columns import project, string_columns
+from riskloom.operators.rows import union_tagged
 from riskloom.runtime import fresh_folder
 from riskloom.sources.csv_files import CSV_OPTIONS, write_csv
 from riskloom.sources.files import exists, join_path, list_names, read_text, write_text
@@ -28,6 +28,7 @@ from riskloom.sources.files import exists, join_path, list_names, read_text, wri
 # that readers never merge more folders than this.
 MAX_CHANGE_FOLDERS = 16
 
+_DICTIONARY = "parquet.enable.dictionary"
 _MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"v[0-9]{5,}")
 
@@ -83,9 +84,7 @@ class StoredTable:
         if manifest.file_format == "csv":
             reader = reader.options(**CSV_OPTIONS)
         rows = reader.load(self._paths(manifest.folders))
-        if not manifest.changes:
-            return rows
-        return _apply_changes(rows, self._newest_changes(manifest, schema), manifest.keys)
+        return self._with_changes(rows, manifest) if manifest.changes else rows
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
@@ -138,16 +137,19 @@ class StoredTable:
         if len(folders) > MAX_CHANGE_FOLDERS:
             self.replace(self.read(), notes)
 
-    def _newest_changes(self, manifest: _Manifest, schema: StructType) -> DataFrame:
-        """For each changed key, the rows of the last upsert that named it."""
-        reader = self.spark.read.schema(StructType([*schema, StructField("_deleted", BooleanType())]))
-        upserts = [
-            reader.parquet(path).withColumn("_upsert", F.lit(position))
-            for position, path in enumerate(self._paths(manifest.changes))
-        ]
-        age = F.rank().over(Window.partitionBy(*manifest.keys).orderBy(F.desc("_upsert")))
-        changes = reduce(DataFrame.union, upserts).withColumn("_age", age)
-        return changes.where("_age = 1").drop("_age", "_upsert")
+    def _with_changes(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
+        """The rows of untouched keys, and for each changed key those of its last upsert."""
+        reader = self.spark.read.schema(
+            StructType([*rows.schema, StructField("_deleted", BooleanType())])
+        )
+        upserts = [reader.parquet(path) for path in self._paths(manifest.changes)]
+        changes = newest = union_tagged(dict(enumerate(upserts)), "_upsert")
+        if len(upserts) > 1:
+            age = F.rank().over(Window.partitionBy(*manifest.keys).orderBy(F.desc("_upsert")))
+            newest = changes.withColumn("_age", age).where("_age = 1")
+        same_key = [rows[key].eqNullSafe(changes[key]) for key in manifest.keys]
+        untouched = rows.join(changes, same_key, "left_anti")
+        return untouched.union(project(newest.where("NOT _deleted"), rows.columns))
 
     def _check_columns(self, manifest: _Manifest | None, rows: DataFrame) -> None:
         if manifest and (manifest.schema, manifest.file_format) != (_nullable(rows), "parquet"):
@@ -166,11 +168,17 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         version = self._next_version()
-        rows.write.parquet(join_path(self.path, version))
+        # Dictionaries shrink text, but for hundreds of number columns they only slow the write.
+        options = {_DICTIONARY: "false"} | {
+            f"{_DICTIONARY}#{name}": "true" for name in string_columns(rows)
+        }
+        rows.write.options(**options).parquet(join_path(self.path, version))
         return version
 
     def _publish(self, version: str, manifest: _Manifest) -> None:
-        write_text(self.spark, join_path(self.path, version, _MANIFEST), json.dumps(asdict(manifest)))
+        write_text(
+            self.spark, join_path(self.path, version, _MANIFEST), json.dumps(asdict(manifest))
+        )
 
     def _manifest(self) -> _Manifest | None:
         for version in reversed(self._versions()):
@@ -193,10 +201,6 @@ class OutputFolder:
 
 def _nullable(rows: DataFrame) -> dict:
     """The schema as it reads back from files, where every column may be null."""
-    return StructType([StructField(f.name, f.dataType) for f in rows.schema]).toNullable().jsonValue()
-
-
-def _apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same_key = reduce(and_, (rows[key].eqNullSafe(changes[key]) for key in keys))
-    untouched = rows.join(changes, same_key, "left_anti")
-    return untouched.unionByName(changes.where("NOT _deleted").drop("_deleted"))
+    return StructType(
+        [StructField(f.name, f.dataType) for f in rows.schema]
+    ).toNullable().jsonValue()

@@ -5,10 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
-
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    StructField,
+    StructType,
+)
+
+from riskloom.functions.scalar import number
 from riskloom.functions.sql import literal, named, quote
-from riskloom.operators.columns import nan_to_null
 from riskloom.runtime import map_concurrently
 from riskloom.sources.csv_files import read_csv_text, with_inferred_types
 from riskloom.sources.files import join_path, list_names
@@ -32,27 +40,30 @@ def conform(frame: DataFrame, schema: StructType, what: str = "the input") -> Da
     missing = [name for name in schema.names if name not in found]
     if missing:
         raise MissingColumnError(f"{what} lacks the columns {', '.join(missing)}")
-    columns = {}
-    for declared in schema:
-        field = found.pop(declared.name)
-        same_type = field.dataType == declared.dataType
-        columns[declared.name] = (
-            quote(field.name) if same_type else _strict_cast(field.name, declared.dataType)
-        )
-    columns |= {name: quote(field.name) for name, field in found.items()}
-    return nan_to_null(frame.selectExpr(*named(columns)))
-
-
-def _strict_cast(name: str, kind: DataType) -> str:
-    """A cast that fails on a bad value, and names it, with ANSI mode on or off."""
-    column, type_name = quote(name), kind.simpleString()
-    complaint = f"concat({literal(f'{name} is not a {type_name}: ')}, string({column}))"
-    return (
-        f"coalesce(try_cast({column} AS {type_name}),"
-        f" if({column} IS NULL, NULL, raise_error({complaint})))"
+    kinds = {field.name: field.dataType for field in schema}
+    kinds |= {
+        name: _kept_type(field.dataType) for name, field in found.items() if name not in kinds
+    }
+    return frame.selectExpr(
+        *named({name: _as_type(found[name], kind) for name, kind in kinds.items()})
     )
 
 
+def _kept_type(kind: DataType) -> DataType:
+    """The type of an undeclared column. A flag becomes 0 or 1, so that it can be a feature."""
+    return IntegerType() if isinstance(kind, BooleanType) else kind
+
+
+def _as_type(field: StructField, kind: DataType) -> str:
+    """The column as a value of the type. A bad value is named in an error, in any ANSI mode."""
+    value, type_name = quote(field.name), kind.simpleString()
+    if field.dataType != kind:
+        complaint = f"concat({literal(f'{field.name} is not a {type_name}: ')}, string({value}))"
+        failure = f"if({value} IS NULL, NULL, raise_error({complaint}))"
+        value = f"coalesce(try_cast({value} AS {type_name}), {failure})"
+    return number(value) if isinstance(kind, (FloatType, DoubleType)) else value
+
+
 def read_path(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
 ) -> DataFrame:

@@ -17,7 +17,9 @@ PAYMENTS = "payments"
 QUARANTINE = "payment_quarantine"
 
 
-def load_payment_files(lines: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamingQuery:
+def load_payment_files(
+    lines: DataFrame, output: OutputFolder, interval: str | None = None
+) -> StreamingQuery:
     """Append the good lines of arriving files to ``payments``, the bad to ``payment_quarantine``.
 
     ``lines`` is a stream of delivered lines in which each file lies whole within one batch.

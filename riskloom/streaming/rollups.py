@@ -48,7 +48,7 @@ def maintain_installment_features(
 def maintain_balance_rollup(
     balances: DataFrame, output: OutputFolder, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``bureau_balance_rollup``: per credit and status, the month range and the status's share.
+    """Keep ``bureau_balance_rollup``: each credit's month range and its share of each status.
 
     The stored rows are their own state. A batch is counted, added to the stored rows of the
     credits it mentions, and put back in their place.
@@ -96,7 +96,7 @@ def _status_shares(parts: DataFrame) -> DataFrame:
 def maintain_target_rates(
     applications: DataFrame, output: OutputFolder, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``target_rates``: the frequency, share and default rate of every application category."""
+    """Keep ``target_rates``: the frequency, share and default rate of each application category."""
     columns = columns_with_role(column_roles(applications, [APPLICANT, LABEL]), "categorical")
 
     def refresh(counts: DataFrame, _batch_id: int) -> None:
