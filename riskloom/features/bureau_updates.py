@@ -70,7 +70,7 @@ class CreditMerge:
 
 def merge_updates(stored: StoredTable, updates: DataFrame, quarantine: StoredTable) -> DataFrame:
     """Merge reports into a stored table of credits and return it; set aside those without an id."""
-    quarantine.replace(keep_value(updates, BUREAU_CREDIT, None))
+    quarantine.upsert(keep_value(updates, BUREAU_CREDIT, None), [UPDATE_ID])
     stored.upsert(CreditMerge(stored.read(), updates).changed_credits(), [BUREAU_CREDIT])
     return stored.read()
 
@@ -78,41 +78,37 @@ def merge_updates(stored: StoredTable, updates: DataFrame, quarantine: StoredTab
 def store_bureau_features(folder: OutputFolder, credits: DataFrame, balances: DataFrame) -> Block:
     """Build the bureau block from scratch and store it with its levels, ready to be refreshed."""
     levels = _levels_of(credits, balances)
-    return bureau_block(credits, balances, *levels).save(
-        folder, levels=[x.to_json() for x in levels]
-    )
+    block = bureau_block(credits, balances, *levels)
+    return block.save(folder, levels=[vocabulary.to_json() for vocabulary in levels])
 
 
 def refresh_bureau_features(
-    folder: OutputFolder, credits: DataFrame, updates: DataFrame, balances: DataFrame
+    folder: OutputFolder, credits: StoredTable, updates: DataFrame, balances: DataFrame
 ) -> DataFrame:
-    """Bring features that were made of ``credits`` up to date with ``updates``, and return them.
+    """Bring stored features and the stored credits behind them up to date; return the features.
 
-    Only the touched applicants are recomputed, each from all their credits, so a refresh that was
-    stopped, or that has already run, can be run again.
+    Only the touched applicants are recomputed, each from all their credits. The credits are
+    merged last, so a refresh that stops at any point finds the same work when it is run again.
     """
-    merge = CreditMerge(credits, updates)
+    merge = CreditMerge(credits.read(), updates)
     touched = checkpointed(merge.touched_applicants())
     merged = merge.merged_credits().drop(UPDATE_ID, OUTCOME)
     their_credits = checkpointed(Lookup(touched, [APPLICANT]).restrict(merged))
-    their_months = checkpointed(
-        Lookup(their_credits.select(BUREAU_CREDIT), [BUREAU_CREDIT]).restrict(balances)
-    )
+    their_ids = Lookup(their_credits.select(BUREAU_CREDIT), [BUREAU_CREDIT])
+    their_months = checkpointed(their_ids.restrict(balances))
 
     features = folder[BLOCK]
     known = [Vocabulary.from_json(stored) for stored in features.notes()["levels"]]
-    levels = [
-        old.extended_by(new) for old, new in zip(known, _levels_of(their_credits, their_months))
-    ]
+    found = _levels_of(their_credits, their_months)
+    levels = [old.extended_by(new) for old, new in zip(known, found)]
     fresh = bureau_block(their_credits, their_months, *levels)
     notes = fresh.layout() | {"levels": [vocabulary.to_json() for vocabulary in levels]}
     if levels != known:
         features.replace(_with_new_shares(features.read(), fresh), notes)
 
-    without_credits = touched.join(
-        their_credits.select(APPLICANT).distinct(), APPLICANT, "left_anti"
-    )
-    features.upsert(fresh.frame, [APPLICANT], without_credits, notes)
+    owners = their_credits.select(APPLICANT).distinct()
+    features.upsert(fresh.frame, [APPLICANT], touched.join(owners, APPLICANT, "left_anti"), notes)
+    credits.upsert(merge.changed_credits(), [BUREAU_CREDIT])
     return features.read()
 
 

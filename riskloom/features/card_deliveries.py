@@ -38,9 +38,8 @@ def add_card_delivery(features: StoredTable, months: DataFrame, delivery: str) -
         return features.read()
 
     known = Vocabulary.from_json(notes.get("levels", []))
-    vocabulary = known.extended_by(
-        fit_vocabulary(months, string_columns(months), missing_level=True)
-    )
+    found = fit_vocabulary(months, string_columns(months), missing_level=True)
+    vocabulary = known.extended_by(found)
     columns = measured_columns(months)
     state = roll_up(
         card_details(months),
@@ -84,13 +83,10 @@ def _merged(
     def added(name: str) -> str:
         return f"coalesce(earlier.{quote(name)}, 0) + later.{quote(name)}"
 
-    outputs = {
-        feature_name(PREFIX, column, function): expression
-        for column in columns
-        for function, expression in merged_aggregates(
-            side("earlier", column), side("later", column)
-        ).items()
-    }
+    outputs = {}
+    for column in columns:
+        merged = merged_aggregates(side("earlier", column), side("later", column))
+        outputs |= {feature_name(PREFIX, column, function): merged[function] for function in _STATE}
     outputs[ROW_COUNT] = added(ROW_COUNT)
     ones = {level: added(feature_name(PREFIX, level, "sum")) for level in vocabulary.names}
     outputs |= _level_aggregates(ones, added(ROW_COUNT))

@@ -137,7 +137,8 @@ class FeatureTable:
         """The identity columns, an array of doubles per family, and arrays of level features.
 
         Each join copies the row built so far. An array is copied in one piece and keeps the joins
-        in generated code, which hundreds of single columns would not.
+        in generated code, which hundreds of single columns would not. Blocks grow with the data
+        and are already partitioned by applicant, so they are merged in place, never broadcast.
         """
         frames = []
         for block in self.blocks:
@@ -145,7 +146,7 @@ class FeatureTable:
             arrays = {**block.measures, **_level_arrays(block)}
             packed = {name: typed_array(names, "double") for name, names in arrays.items()}
             frames.append(project(block.frame, keys, packed))
-        return star_join(frames[0], frames[1:], APPLICANT)
+        return star_join(frames[0], [frame.hint("merge") for frame in frames[1:]], APPLICANT)
 
     def wide(self) -> DataFrame:
         """Every feature as a column of its own, named and typed as in its block."""

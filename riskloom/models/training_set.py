@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.table import FEATURES, FeatureTable
 from riskloom.models.boosting import with_vector
@@ -17,7 +17,7 @@ from riskloom.operators.columns import with_columns
 from riskloom.operators.folds import FOLD, assign_folds
 from riskloom.operators.joins import star_join
 from riskloom.operators.rows import split_by_label
-from riskloom.runtime import cached, shared_folder
+from riskloom.runtime import Item, Result, cached, map_concurrently, shared_folder
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.sources.store import StoredTable
 
@@ -25,9 +25,12 @@ log = logging.getLogger(__name__)
 
 # Every task sends whole histograms for each tree level, so a task should hold far more data than
 # they take. Within these bounds there is one task per core.
-_MIN_TASK_BYTES = 64 << 20
+_MIN_TASK_BYTES = 32 << 20
 _MAX_TASK_BYTES = 512 << 20
 
+# A fit's tasks run about a third of the time, so this many per core keep the cores busy.
+_TASKS_PER_CORE = 3
+
 
 @dataclass(frozen=True)
 class FoldSettings:
@@ -45,9 +48,8 @@ class FoldSettings:
     def assign(self, labelled: DataFrame) -> DataFrame:
         """The id, label and ``fold`` of each labelled application."""
         rows = labelled.select(APPLICANT, LABEL)
-        return assign_folds(
-            rows, APPLICANT, self.count, self.seed, LABEL if self.stratified else None
-        )
+        stratify_by = LABEL if self.stratified else None
+        return assign_folds(rows, APPLICANT, self.count, self.seed, stratify_by)
 
 
 class TrainingSet:
@@ -65,31 +67,23 @@ class TrainingSet:
         cls, stored: StoredTable, table: FeatureTable, folds: FoldSettings, **notes: object
     ) -> TrainingSet:
         """Compute and store the table's matrix and folds, with any further ``notes``."""
-        applications = table.applications.frame
-        labelled, _unlabelled = split_by_label(applications, LABEL)
-        rows, labelled_rows = applications.selectExpr("count(1)", f"count({LABEL})").first()
-        width = len(table.feature_names)
-        log.info(
-            "%d labelled and %d unlabelled rows, %d features",
-            labelled_rows,
-            rows - labelled_rows,
-            width,
-        )
-        if labelled_rows < 2:
+        applications, features = table.applications.frame, table.feature_names
+        counts = applications.selectExpr(
+            f"count({LABEL}) AS labelled_rows", f"count_if({LABEL} IS NULL) AS unlabelled_rows"
+        ).first()
+        log.info("%d labelled and %d unlabelled rows, %d features", *counts, len(features))
+        if counts.labelled_rows < 2:
             raise ValueError("cross-validation needs at least 2 labelled applications")
 
+        labelled, _unlabelled = split_by_label(applications, LABEL)
         matrix = star_join(table.matrix(), [folds.assign(labelled).drop(LABEL)], APPLICANT)
         # An unlabelled application may share its id with a labelled one, but not its fold.
         matrix = with_columns(matrix, {FOLD: f"if({LABEL} IS NULL, NULL, {FOLD})"})
-        notes |= {
+        notes |= counts.asDict() | {
             "id": uuid.uuid4().hex,
-            "features": table.feature_names,
+            "features": features,
             "folds": asdict(folds),
-            "labelled_rows": labelled_rows,
-            "unlabelled_rows": rows - labelled_rows,
-            "tasks": _task_count(
-                8 * width * labelled_rows, stored.spark.sparkContext.defaultParallelism
-            ),
+            "tasks": _task_count(stored.spark, size=8 * len(features) * counts.labelled_rows),
         }
         stored.replace(matrix, notes)
         return cls(stored)
@@ -102,6 +96,7 @@ class TrainingSet:
         number of partitions. The same training set then always gives the same models, and a lost
         partition is rebuilt exactly from the stored matrix.
         """
+        # MLlib cuts the lineage of a long fit only if the session has a checkpoint folder.
         shared_folder(self.spark)
         rows = self.matrix.select(APPLICANT, LABEL, FOLD, FEATURES)
         laid_out = rows.repartition(self.notes["tasks"], APPLICANT).sortWithinPartitions(APPLICANT)
@@ -109,6 +104,20 @@ class TrainingSet:
             vectors.count()
             yield vectors
 
+    def map_fits(
+        self, fit: Callable[[DataFrame, Item], Result], items: Iterable[Item]
+    ) -> list[Result]:
+        """Call ``fit`` with the cached vectors for each item, such as a fold or a candidate.
+
+        A fit is a long chain of short stages. Fits that would leave cores idle run side by side;
+        those that fill the cluster run one by one, each with its memory to itself.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        at_once = math.ceil(_TASKS_PER_CORE * cores / self.notes["tasks"])
+        with self.vectors() as rows:
+            return map_concurrently(self.spark, lambda item: fit(rows, item), items, at_once)
+
 
-def _task_count(size: int, cores: int) -> int:
+def _task_count(spark: SparkSession, size: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
     return max(1, math.ceil(size / _MAX_TASK_BYTES), min(cores, size // _MIN_TASK_BYTES))

@@ -11,6 +11,7 @@ from riskloom.functions.scalar import finite, number
 from riskloom.functions.sql import literal_array, quote
 from riskloom.operators.columns import melt, name_columns, project, with_every_column
 from riskloom.operators.rollup import summarize
+from riskloom.runtime import in_one_wave
 
 # An estimate describes each class by this many evenly spaced quantiles. Each description is
 # within 1 / (2 * points) + 1 / accuracy of the class's distribution, so the AUC is within 0.0023.
@@ -65,9 +66,8 @@ def estimate_auc(frame: DataFrame, columns: Sequence[str], label: str) -> DataFr
 
     One pass sketches the two classes' distributions, and only the sketches are shuffled.
     """
-    values = melt(frame, (finite(quote(name)) for name in columns), [label]).where(
-        "value IS NOT NULL"
-    )
+    numbers = [finite(quote(name)) for name in columns]
+    values = melt(in_one_wave(frame), numbers, [label]).where("value IS NOT NULL")
     shares = literal_array((point + 0.5) / _ESTIMATE_POINTS for point in range(_ESTIMATE_POINTS))
     outputs = {}
     for kind, outcome in (("positive", 1), ("negative", 0)):

@@ -15,7 +15,7 @@ from riskloom.operators.joins import Lookup
 from riskloom.operators.quantiles import column_medians, exact_quantiles
 from riskloom.operators.rollup import summarize
 from riskloom.operators.rows import require_values
-from riskloom.runtime import checkpointed
+from riskloom.runtime import checkpointed, in_one_wave
 
 DEFAULT_BINS = 50
 CURVE_POINTS = 200
@@ -51,7 +51,8 @@ class Distributions:
         self._finite = self._values.where(f"{finite('value')} IS NOT NULL")
 
     @cached_property
-    def _moments(self) -> DataFrame:
+    def moments(self) -> DataFrame:
+        """Each distribution's size, range and standard deviation, computed on first use."""
         moments = {
             "value_count": "count(1)",
             "low": "min(value)",
@@ -62,7 +63,7 @@ class Distributions:
 
     def histograms(self, bins: int = DEFAULT_BINS) -> DataFrame:
         """Equal-width bins over each range, empty ones included, with counts and densities."""
-        return self._histograms(self._moments, str(bins))
+        return self._histograms(self.moments, str(bins))
 
     def adaptive_histograms(self, max_bins: int = DEFAULT_BINS) -> DataFrame:
         """Like ``histograms``, with bin counts by the Freedman-Diaconis rule on exact quartiles."""
@@ -129,7 +130,7 @@ class Distributions:
     def _grids(self, points: int) -> DataFrame:
         """Per curve: its bandwidth, where its points lie, and how far a kernel reaches."""
         sized = with_columns(
-            self._moments, {"bandwidth": finite("deviation * pow(value_count, -0.2D)")}
+            self.moments, {"bandwidth": finite("deviation * pow(value_count, -0.2D)")}
         )
         exponent = f"-ln({literal(_NEGLIGIBLE_DENSITY)}) - ln(bandwidth)"
         layout = {
@@ -150,4 +151,5 @@ class Distributions:
         sketch = f"percentile_approx({finite('value')}, {shares}, {_QUARTILE_ACCURACY})"
         measures = {"value_count": f"count({finite('value')})"}
         measures |= {name: f"{sketch}[{place}]" for place, name in enumerate(("q25", "q50", "q75"))}
-        return name_columns(summarize(self._values, self._keys, measures), self._columns)
+        quartiles = summarize(in_one_wave(self._values), self._keys, measures)
+        return name_columns(quartiles, self._columns)

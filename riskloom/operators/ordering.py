@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType
 
 from riskloom.functions.sql import literal, literal_array, quote
+from riskloom.operators.columns import with_columns
 from riskloom.operators.joins import Lookup
-from riskloom.runtime import checkpointed, collect_bounded, shuffle_partitions, small_frame
+from riskloom.runtime import (
+    checkpointed,
+    collect_bounded,
+    in_one_wave,
+    shuffle_partitions,
+    small_frame,
+)
 
 MAX_BUCKETS = 1 << 15
 
@@ -28,6 +35,8 @@ _BUCKETS_PER_TASK = 4
 # Unique integers that differ only in this many low bits share a bucket, which bounds its size.
 _SERIAL_BUCKET_BITS = 14
 
+_EDGE_ACCURACY = 10_000
+
 
 def bucket_count(frame: DataFrame) -> int:
     """How many buckets keep the session's tasks busy. No result depends on it."""
@@ -35,16 +44,17 @@ def bucket_count(frame: DataFrame) -> int:
 
 
 def with_range_bucket(frame: DataFrame, column: str, name: str) -> DataFrame:
-    """Add buckets of about equal size that rise with an integer column.
+    """Add buckets of about equal size that rise with an integer column, NULL last.
 
     One pass over that column finds the edges; each row then finds its bucket by bisection.
     """
     buckets = bucket_count(frame)
     shares = literal_array(step / buckets for step in range(1, buckets))
     sketch = f"percentile_approx(double({quote(column)}), {shares}, {4 * buckets})"
-    edges = sorted(set(frame.selectExpr(sketch).first()[0] or [0.0]))
+    edges = sorted(set(in_one_wave(frame).selectExpr(sketch).first()[0] or [0.0]))
     splits = [-math.inf, *edges, math.inf]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(frame)
+    bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(frame)
+    return with_columns(bucketed, {name: f"int(coalesce({quote(name)}, {len(splits)}))"})
 
 
 def bucket_starts(
@@ -97,14 +107,13 @@ def first_per_group(frame: DataFrame, group: str, serial: str, count: int, name:
 def first_rows(frame: DataFrame, count: int) -> DataFrame:
     """The first ``count`` rows in ascending order of all columns, from left to right, NULL last."""
     order = [F.asc_nulls_last(quote(name)) for name in frame.columns]
-    return _leading_candidates(frame, count).orderBy(*order).limit(count)
+    return in_one_wave(_leading_candidates(frame, count)).orderBy(*order).limit(count)
 
 
 def _leading_candidates(frame: DataFrame, count: int) -> DataFrame:
     """Leave out rows whose first column is too high for them to be among the first ``count``.
 
-    Spark merges every task's best ``count`` rows in a single task. A filter that reaches the
-    scan keeps that merge small however many tasks there are.
+    The limit comes from a sketch of that column, with room for its error, and reaches the scan.
     """
     leading = frame.schema[0]
     if not isinstance(leading.dataType, NumericType):
@@ -113,8 +122,7 @@ def _leading_candidates(frame: DataFrame, count: int) -> DataFrame:
     present = frame.where(f"{column} IS NOT NULL").count()
     if present <= 100 * count:
         return frame
-    accuracy = math.isqrt(present)
-    share = min(1.0, count / present + 2 / accuracy)
-    sketch = f"percentile_approx(double({column}), {literal(share)}, {accuracy})"
-    edge = math.nextafter(frame.selectExpr(sketch).first()[0], math.inf)
+    share = count / present + 2 / _EDGE_ACCURACY
+    sketch = f"percentile_approx(double({column}), {literal(share)}, {_EDGE_ACCURACY})"
+    edge = math.nextafter(in_one_wave(frame).selectExpr(sketch).first()[0], math.inf)
     return frame.where(f"{column} <= {math.ceil(edge)}") if abs(edge) < 2**63 else frame

@@ -21,7 +21,7 @@ from riskloom.operators.columns import (
 )
 from riskloom.operators.rollup import summarize
 from riskloom.operators.rows import union_all, union_tagged
-from riskloom.runtime import small_frame
+from riskloom.runtime import in_one_wave, small_frame
 
 # A column is categorical, whatever its type, if its name contains one of these.
 CATEGORICAL_NAME_PARTS = (
@@ -134,7 +134,7 @@ def estimate_distinct_values(tables: Mapping[str, DataFrame]) -> DataFrame:
             "distinct_estimate": f"hll_sketch_estimate({sketch})",
         }
 
-    return _per_column(tables, measures)
+    return _per_column({name: in_one_wave(frame) for name, frame in tables.items()}, measures)
 
 
 def _lossless_type(field: StructField) -> str:

@@ -31,9 +31,8 @@ def category_vocabulary(
 ) -> DataFrame:
     """Store every category level as ``vocabulary``, from which ``Encoding.load`` restores it."""
     tables = read_tables(spark, data_dir, [*APPLICATION_TABLES, *CATEGORICAL_HISTORY_TABLES])
-    stored = fit_encoding(applications_of(tables), tables).save(
-        OutputFolder(spark, output_dir)["vocabulary"]
-    )
+    encoding = fit_encoding(applications_of(tables), tables)
+    stored = encoding.save(OutputFolder(spark, output_dir)["vocabulary"])
     return stored.select("table_name", "column_name", "ordinal", "category", "row_count")
 
 

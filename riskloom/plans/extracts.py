@@ -36,17 +36,15 @@ def _credit_details(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
 
 def eligible_applications_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications that are modelled, with the gender that let them in."""
-    return application.eligible(read_applications(spark, data_dir)).select(
-        *_APPLICATION, "code_gender"
-    )
+    kept = application.eligible(read_applications(spark, data_dir))
+    return kept.select(*_APPLICATION, "code_gender")
 
 
 def modelling_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each application is one to ``learn`` from or one to ``score``."""
     labelled, unlabelled = split_by_label(read_applications(spark, data_dir), LABEL)
-    return union_tagged({"learn": labelled, "score": unlabelled}, "role").select(
-        "role", APPLICANT, LABEL
-    )
+    roles = union_tagged({"learn": labelled, "score": unlabelled}, "role")
+    return roles.select("role", APPLICANT, LABEL)
 
 
 def application_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,17 +136,13 @@ def early_closures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credits_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bureau credits, the largest first."""
-    credits = read_table(spark, data_dir, "bureau").select(
-        BUREAU_CREDIT, APPLICANT, "amt_credit_sum"
-    )
+    credits = _credit_details(spark, data_dir, APPLICANT, "amt_credit_sum")
     return sort_descending(credits, "amt_credit_sum", BUREAU_CREDIT)
 
 
 def largest_debts(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The bureau credits on which most is owed."""
-    debts = read_table(spark, data_dir, "bureau").select(
-        BUREAU_CREDIT, APPLICANT, "amt_credit_sum_debt"
-    )
+    debts = _credit_details(spark, data_dir, APPLICANT, "amt_credit_sum_debt")
     return top_k(debts, count, "amt_credit_sum_debt", BUREAU_CREDIT, "debt_rank")
 
 

@@ -129,9 +129,8 @@ def stratified_cross_validated_auc(
     round_cap: int = SHORT_ROUND_CAP,
 ) -> DataFrame:
     """AUC per stratified fold, and of all out-of-fold scores pooled as fold 0."""
-    return _cross_validation(
-        spark, data_dir, output_dir, round_cap, stratified=True
-    ).fit().auc_by_fold()
+    run = _cross_validation(spark, data_dir, output_dir, round_cap, stratified=True)
+    return run.fit().auc_by_fold()
 
 
 def early_stopping_curve(
@@ -248,10 +247,11 @@ def train_models(
     folds: int = 10,
     round_cap: int = SHORT_ROUND_CAP,
     history_dir: str | None = None,
-) -> Scorer:
+) -> DataFrame:
     """Train fold models on the labelled applications alone and store them for later scoring.
 
-    With a ``history_dir``, the history blocks are stored there too, for streams to score against.
+    The result lists the stored models. With a ``history_dir``, the history blocks are stored there
+    too, for streams to score against.
     """
     tables = read_tables(spark, data_dir, ["application_train", *HISTORY_TABLES])
     applications = union_tagged({"train": tables["application_train"]}, SOURCE)
@@ -262,9 +262,7 @@ def train_models(
     table = FeatureTable(encode_applications(applications, encoding), histories)
     models = OutputFolder(spark, model_dir)
     training_set = TrainingSet.create(models["training_set"], table, FoldSettings(folds))
-    scorer = Scorer.train(training_set, encoding, BoostingSettings(round_cap))
-    scorer.save(models)
-    return scorer
+    return Scorer.train(training_set, encoding, BoostingSettings(round_cap)).save(models)
 
 
 def score_new_applications(

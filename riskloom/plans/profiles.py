@@ -20,8 +20,8 @@ from riskloom.operators.profile import (
     missing_values,
 )
 from riskloom.plans.inputs import labelled_columns
-from riskloom.runtime import checkpointed, map_concurrently, small_frame
-from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL
+from riskloom.runtime import checkpointed, map_concurrently, run_concurrently, small_frame
+from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.sources.store import OutputFolder
 from riskloom.sources.tables import read_path, read_table, read_tables
 
@@ -32,10 +32,8 @@ def overview(frame: DataFrame, roles: dict[str, str]) -> DataFrame:
     """Per column of a table: its role, the table's shape, and its distinct and missing values."""
     tables = {"table": frame}
     named_roles = small_frame(frame.sparkSession, roles.items(), "column_name string, role string")
-    joined = missing_values(tables).join(distinct_values(tables), "column_name").join(
-        named_roles, "column_name"
-    )
-    return joined.selectExpr(
+    counted = missing_values(tables).join(distinct_values(tables), "column_name")
+    return counted.join(named_roles, "column_name").selectExpr(
         "column_name",
         "role",
         "total_rows",
@@ -60,9 +58,15 @@ def profile_table(
     if not isinstance(source, DataFrame):
         source, label, key = read_path(spark, source), label.lower(), key.lower()
     roles = column_roles(source, ignore=[label, key])
+    categories = columns_with_role(roles, "categorical")
     numbers = columns_with_role(roles, "numeric")
-    counts = checkpointed(count_categories(source, columns_with_role(roles, "categorical"), label))
     overall, by_class = Distributions(source, numbers), Distributions(source, numbers, by=label)
+    counts, *_shared_by_sections = run_concurrently(
+        spark,
+        lambda: checkpointed(count_categories(source, categories, label)),
+        lambda: overall.moments,
+        lambda: by_class.moments,
+    )
     sections = {
         "overview": lambda: overview(source, roles),
         "category_frequencies": lambda: ranked_frequencies(counts),
@@ -83,18 +87,15 @@ def application_profile_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Profile the labelled applications in one run, and return the report's overview."""
-    return profile_table(
-        spark, read_table(spark, data_dir, "application_train"), LABEL, APPLICANT, output_dir
-    )
+    train = read_table(spark, data_dir, "application_train")
+    return profile_table(spark, train, LABEL, APPLICANT, output_dir)
 
 
 def application_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role that the profile gives each application column, and its number of values."""
     train = read_table(spark, data_dir, "application_train")
-    roles = small_frame(
-        spark, column_roles(train, [APPLICANT, LABEL]).items(), "column_name string, role string"
-    )
-    return roles.join(distinct_values({"table": train}), "column_name").drop("table_name")
+    described = overview(train, column_roles(train, ignore=[APPLICANT, LABEL]))
+    return described.select("column_name", "role", "distinct_count")
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,48 +117,45 @@ def category_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_category_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category shares of labelled and unlabelled applications side by side, to show drift."""
-    train, test = read_tables(spark, data_dir, APPLICATION_TABLES).values()
-    return category_shift(
-        train, test, columns_with_role(column_roles(train, [APPLICANT, LABEL]), "categorical")
-    )
+    train, columns = labelled_columns(spark, data_dir, "categorical")
+    return category_shift(train, read_table(spark, data_dir, "application_test"), columns)
+
+
+def _distributions(spark: SparkSession, data_dir: str, by: str | None = None) -> Distributions:
+    return Distributions(*labelled_columns(spark, data_dir, "numeric"), by)
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 50-bin density histogram of every numeric application column."""
-    return Distributions(*labelled_columns(spark, data_dir, "numeric")).histograms()
+    return _distributions(spark, data_dir).histograms()
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Gaussian density curve of every numeric application column."""
-    return Distributions(*labelled_columns(spark, data_dir, "numeric")).densities()
+    return _distributions(spark, data_dir).densities()
 
 
 def numeric_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and exact median of every numeric application column, for each outcome."""
-    return Distributions(*labelled_columns(spark, data_dir, "numeric"), by=LABEL).medians()
+    return _distributions(spark, data_dir, by=LABEL).medians()
 
 
 def histograms_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of every numeric application column per outcome, each with its own bins."""
-    return Distributions(
-        *labelled_columns(spark, data_dir, "numeric"), by=LABEL
-    ).adaptive_histograms()
+    return _distributions(spark, data_dir, by=LABEL).adaptive_histograms()
 
 
 def density_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian density curves of every numeric application column, one for each outcome."""
-    return Distributions(*labelled_columns(spark, data_dir, "numeric"), by=LABEL).densities()
+    return _distributions(spark, data_dir, by=LABEL).densities()
 
 
 def approx_payment_quartiles_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of past payments' amounts and days, for repaid and defaulted loans."""
-    payments, train = read_tables(
-        spark, data_dir, ["installments_payments", "application_train"]
-    ).values()
-    labels = Lookup(train.select(APPLICANT, LABEL), [APPLICANT])
-    return Distributions(
-        labels.attach_to(payments), PAYMENT_COLUMNS, by=LABEL
-    ).estimated_quartiles()
+    tables = read_tables(spark, data_dir, ["installments_payments", "application_train"])
+    labels = Lookup(tables["application_train"].select(APPLICANT, LABEL), [APPLICANT])
+    payments = labels.attach_to(tables["installments_payments"])
+    return Distributions(payments, PAYMENT_COLUMNS, by=LABEL).estimated_quartiles()
 
 
 def approx_payment_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,34 +42,29 @@ _REPAYMENT_RECORDS = {
 
 def default_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, share and default rate of each age band of the labelled applicants."""
-    banded = with_columns(
-        read_table(spark, data_dir, "application_train"), {"age_band": age_band("days_birth")}
-    )
-    bands = summarize(
-        banded, ["age_band"], {"frequency": "count(1)", "defaults": f"count_if({LABEL} = 1)"}
-    )
+    train = read_table(spark, data_dir, "application_train")
+    banded = with_columns(train, {"age_band": age_band("days_birth")})
+    counts = {"frequency": "count(1)", "defaults": f"count_if({LABEL} = 1)"}
+    # The window below sees one row per band, so six at most.
     rates = {
         "ratio": "100D * frequency / sum(frequency) OVER ()",
         "target_mean": "defaults / frequency",
     }
-    return with_columns(bands, rates)
+    return with_columns(summarize(banded, ["age_band"], counts), rates)
 
 
 def default_rate_by_late_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates of applicants with a late, a punctual or no record, in three histories."""
-    tables = read_tables(
-        spark, data_dir, ["application_train", *(table for table, _ in _REPAYMENT_RECORDS.values())]
-    )
+    histories = [table for table, _late in _REPAYMENT_RECORDS.values()]
+    tables = read_tables(spark, data_dir, ["application_train", *histories])
     records = [
         roll_up(tables[table], APPLICANT, {state: f"if(max({late}) = 1, 'late', 'on_time')"})
         for state, (table, late) in _REPAYMENT_RECORDS.items()
     ]
-    states = star_join(
-        tables["application_train"].select(APPLICANT, LABEL), records, APPLICANT
-    ).fillna("none")
-    return summarize(
-        states, list(_REPAYMENT_RECORDS), {"frequency": "count(1)", "target_mean": f"avg({LABEL})"}
-    )
+    outcomes = tables["application_train"].select(APPLICANT, LABEL)
+    states = star_join(outcomes, records, APPLICANT).fillna("none")
+    rates = {"frequency": "count(1)", "target_mean": f"avg({LABEL})"}
+    return summarize(states, list(_REPAYMENT_RECORDS), rates)
 
 
 def default_rate_by_history_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +73,8 @@ def default_rate_by_history_category(spark: SparkSession, data_dir: str) -> Data
     outcomes = tables.pop("application_train").select(APPLICANT, LABEL)
     months = tables["bureau_balance"]
     statuses = project(months, [BUREAU_CREDIT, *string_columns(months)]).distinct()
-    tables["bureau_balance"] = statuses.join(
-        tables["bureau"].select(BUREAU_CREDIT, APPLICANT), BUREAU_CREDIT
-    )
+    owners = tables["bureau"].select(BUREAU_CREDIT, APPLICANT)
+    tables["bureau_balance"] = statuses.join(owners, BUREAU_CREDIT)
 
     rates = {"applicants": "count(1)", "target_mean": f"avg({LABEL})"}
     reports = {}
@@ -107,12 +101,8 @@ def history_coverage_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
         [(f"{LABEL} = 0", "'repaid'"), (f"{LABEL} = 1", "'defaulted'")], "'unlabelled'"
     )
     applications = project(applications_of(tables), [APPLICANT], {"cohort": cohort})
-    rows = melt(
-        checkpointed(star_join(applications, sizes, APPLICANT)),
-        HISTORY_TABLES,
-        ["cohort"],
-        "bigint",
-    )
+    sized = checkpointed(star_join(applications, sizes, APPLICANT))
+    rows = melt(sized, HISTORY_TABLES, ["cohort"], "bigint")
 
     groups = ["column_no", "cohort"]
     coverage = {
@@ -122,30 +112,21 @@ def history_coverage_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_rows": "avg(value)",
     }
     totals = summarize(rows, groups, coverage | {"max_rows": "max(value)"})
-    described = totals.join(
-        exact_quantiles(rows, "value", groups, {"median_rows": 0.5}), groups, "left"
-    )
-    return name_columns(
-        described.select(*groups, *coverage, "median_rows", "max_rows"),
-        HISTORY_TABLES,
-        "table_name",
-    )
+    medians = exact_quantiles(rows, "value", groups, {"median_rows": 0.5})
+    both = totals.join(medians, groups, "left")
+    described = both.select(*groups, *coverage, "median_rows", "max_rows")
+    return name_columns(described, HISTORY_TABLES, "table_name")
 
 
 def slowest_payers_history(
     spark: SparkSession, data_dir: str, count: int = SLOWEST_PAYERS
 ) -> DataFrame:
     """All payments of the applicants with the highest mean days late."""
-    payments = with_columns(
-        read_table(spark, data_dir, "installments_payments"), {"days_late": DAYS_LATE}
-    )
+    payments = read_table(spark, data_dir, "installments_payments")
+    payments = with_columns(payments, {"days_late": DAYS_LATE})
     means = roll_up(payments, APPLICANT, {"mean_days_late": "avg(days_late)"})
     slowest = top_k(means, count, "mean_days_late", APPLICANT, "payer_rank")
-    return payments.join(F.broadcast(slowest), APPLICANT).select(
-        "payer_rank",
-        APPLICANT,
-        "mean_days_late",
-        PREVIOUS_LOAN,
-        "num_instalment_number",
-        "days_late",
-    )
+    # The broadcast side has ``count`` rows at most.
+    history = payments.join(F.broadcast(slowest), APPLICANT)
+    payment = [PREVIOUS_LOAN, "num_instalment_number", "days_late"]
+    return history.select("payer_rank", APPLICANT, "mean_days_late", *payment)

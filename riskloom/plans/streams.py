@@ -17,9 +17,8 @@ def follow_payments(
     spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Keep every applicant's instalment features current as payments arrive."""
-    payments, output = read_stream(spark, inbox, "installments_payments"), OutputFolder(
-        spark, output_dir
-    )
+    payments = read_stream(spark, inbox, "installments_payments")
+    output = OutputFolder(spark, output_dir)
     rollups.maintain_installment_features(payments, output, interval).awaitTermination()
     return output[rollups.INSTALLMENT_FEATURES].read()
 
@@ -28,7 +27,8 @@ def follow_bureau_balances(
     spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Keep each bureau credit's month range and status shares current as balances arrive."""
-    balances, output = read_stream(spark, inbox, "bureau_balance"), OutputFolder(spark, output_dir)
+    balances = read_stream(spark, inbox, "bureau_balance")
+    output = OutputFolder(spark, output_dir)
     rollups.maintain_balance_rollup(balances, output, interval).awaitTermination()
     return output[rollups.BALANCE_ROLLUP].read()
 
@@ -37,9 +37,8 @@ def follow_outcomes(
     spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Keep the default rate of every application category current as labelled loans arrive."""
-    labelled, output = read_stream(spark, inbox, "application_train"), OutputFolder(
-        spark, output_dir
-    )
+    labelled = read_stream(spark, inbox, "application_train")
+    output = OutputFolder(spark, output_dir)
     rollups.maintain_target_rates(labelled, output, interval).awaitTermination()
     return output[rollups.TARGET_RATES].read()
 
@@ -48,7 +47,8 @@ def follow_payment_files(
     spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Load the lines of whole payment CSV files as they arrive, setting bad ones aside."""
-    lines, output = read_stream(spark, inbox, "csv_lines"), OutputFolder(spark, output_dir)
+    lines = read_stream(spark, inbox, "csv_lines")
+    output = OutputFolder(spark, output_dir)
     payment_files.load_payment_files(lines, output, interval).awaitTermination()
     return output[payment_files.PAYMENTS].read()
 
@@ -57,13 +57,11 @@ def enrich_arrivals(
     spark: SparkSession, inbox: str, history_dir: str, output_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Give each arriving application its derived columns and stored history features."""
-    arrivals, output = read_stream(spark, inbox, "application_test"), OutputFolder(
-        spark, output_dir
-    )
+    arrivals = read_stream(spark, inbox, "application_test")
+    output = OutputFolder(spark, output_dir)
     histories = OutputFolder(spark, history_dir)
-    applications.enrich_applications(
-        arrivals, histories, output, interval=interval
-    ).awaitTermination()
+    query = applications.enrich_applications(arrivals, histories, output, interval=interval)
+    query.awaitTermination()
     return output[applications.ENRICHED].read()
 
 
@@ -76,11 +74,9 @@ def score_arrivals(
     interval: str | None = None,
 ) -> DataFrame:
     """Score each arriving application with stored models and history features."""
-    arrivals, output = read_stream(spark, inbox, "application_test"), OutputFolder(
-        spark, output_dir
-    )
+    arrivals = read_stream(spark, inbox, "application_test")
+    output = OutputFolder(spark, output_dir)
     models, histories = OutputFolder(spark, model_dir), OutputFolder(spark, history_dir)
-    applications.score_applications(
-        arrivals, models, histories, output, interval
-    ).awaitTermination()
+    query = applications.score_applications(arrivals, models, histories, output, interval)
+    query.awaitTermination()
     return output[applications.SCORES].read()

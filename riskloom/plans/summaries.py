@@ -131,10 +131,9 @@ def loan_and_card_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_of_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past payments of the applicants whose current loan defaulted."""
-    payments, train = read_tables(
-        spark, data_dir, ["installments_payments", "application_train"]
-    ).values()
-    return Lookup(train.where(f"{LABEL} = 1").select(APPLICANT), [APPLICANT]).restrict(payments)
+    tables = read_tables(spark, data_dir, ["installments_payments", "application_train"])
+    defaulters = tables["application_train"].where(f"{LABEL} = 1").select(APPLICANT)
+    return Lookup(defaulters, [APPLICANT]).restrict(tables["installments_payments"])
 
 
 def median_credit_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,13 +34,15 @@ def bureau_features_refresh(
 ) -> DataFrame:
     """Recompute the stored ``bureau_features`` of just the applicants that later reports touch.
 
-    If the folder has no bureau features yet, they are first built from the credits as they stand.
+    The first run builds the features from the input, and keeps the credits behind them as
+    ``refreshed_credits``. Later runs go on from there, so each may bring new reports.
     """
     names = ["bureau", "bureau_updates", "bureau_balance"]
     credits, updates, balances = read_tables(spark, data_dir, names).values()
     output = OutputFolder(spark, output_dir)
-    if not output["bureau_features"].exists():
+    stored_credits = output["refreshed_credits"]
+    if not stored_credits.exists():
         store_bureau_features(output, credits, balances)
-    return by_family(
-        refresh_bureau_features(output, credits, updates, balances), [APPLICANT], FAMILIES
-    )
+        stored_credits.replace(with_origin(credits))
+    refreshed = refresh_bureau_features(output, stored_credits, updates, balances)
+    return by_family(refreshed, [APPLICANT], FAMILIES)

@@ -71,27 +71,23 @@ class Delivery:
             "header_line": "line_no",
             "header": f"coalesce({split_fields('line_text')}, split(line_text, ','))",
         }
-        headers = project(
-            firsts.attach_to(self._lines), ["file_name", "feed", "data_lines"], header
-        )
-        return checkpointed(headers)
+        header_lines = firsts.attach_to(self._lines)
+        return checkpointed(project(header_lines, ["file_name", "feed", "data_lines"], header))
 
     def head(self, rows: int) -> DataFrame:
         """The first data lines of each file, with their ``index`` from 0 among its data lines."""
         lines = self._lines.select(*LINE_ID, "line_text")
         leading = first_per_group(lines, "file_name", "line_no", rows + 1, "_position")
-        return leading.where("_position > 0").selectExpr(
-            *LINE_ID, "_position - 1 AS index", "line_text"
-        )
+        data_lines = leading.where("_position > 0")
+        return data_lines.selectExpr(*LINE_ID, "_position - 1 AS index", "line_text")
 
     def infer_types(self) -> DataFrame:
         """Per file and header field: the narrowest type for all its values, and its ``null_count``.
 
         Lines that cannot be matched to the header are ignored.
         """
-        lines = self._split(self._lines, {"_width": "size(header)"}).where(
-            "size(_fields) <= _width"
-        )
+        headers = with_columns(self.files, {"_width": "size(header)"})
+        lines = _data_fields(self._lines, headers).where("size(_fields) <= _width")
         padded = "concat(_fields, array_repeat('', _width - size(_fields)))"
         fields = lines.selectExpr("file_name", f"posexplode({padded}) AS (_place, _field)")
         fields = with_columns(fields, {"_field": blank_missing("_field")})
@@ -117,22 +113,8 @@ class Delivery:
         lower_case = f"translate(name, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
         names = f"transform(header, name -> {lower_case})"
         places = array(f"int(array_position(_names, {literal(name)})) - 1" for name in schema.names)
-        lines = self._split(
-            keep_value(self._lines, "feed", feed), {"_names": names}, {"_places": places}
-        )
-
-        texts, values, bad_places = {}, {}, []
-        for column_no, field in enumerate(schema):
-            text, place = f"_text_{column_no}", f"_places[{column_no}]"
-            texts[text] = blank_missing(f"get(_fields, {place})")
-            values[field.name] = parse_field(text, field.dataType)
-            if isinstance(field.dataType, NumericType):
-                bad_places.append(
-                    f"if({text} IS NOT NULL AND {quote(field.name)} IS NULL, {place}, NULL)"
-                )
-        typed = with_columns(with_columns(lines, texts), values)
-        typed = with_columns(typed, {"_bad_place": f"int(array_min({array(bad_places)}))"})
-        kept = [*LINE_ID, "feed", "line_text", "_fields", *schema.names]
+        headers = with_columns(with_columns(self.files, {"_names": names}), {"_places": places})
+        typed = _typed(_data_fields(keep_value(self._lines, "feed", feed), headers), schema)
         reason = first_match(
             [
                 ("_fields IS NULL", "'broken_quote'"),
@@ -141,11 +123,9 @@ class Delivery:
                 (f"{quote(key)} IS NULL", "'missing_key'"),
             ]
         )
-        judged = _computed_once(project(typed, [*kept, "_names", "_bad_place"]), "reason", reason)
-        blamed = with_columns(
-            judged, {"column_name": "if(reason = 'bad_number', _names[_bad_place], NULL)"}
-        )
-        return project(blamed, [*QUARANTINE_COLUMNS, *schema.names])
+        bad_column = "if(reason = 'bad_number', _names[_bad_place], NULL)"
+        judged = with_columns(_computed_once(typed, "reason", reason), {"column_name": bad_column})
+        return project(judged, [*QUARANTINE_COLUMNS, *schema.names])
 
     def rejected_lines(self, schemas: Mapping[str, StructType], key: str) -> DataFrame:
         """The bad lines of all feeds that have a schema."""
@@ -153,15 +133,26 @@ class Delivery:
             rejected(self.check(feed, schema, key)) for feed, schema in schemas.items()
         )
 
-    def _split(self, lines: DataFrame, *from_header: Mapping[str, str]) -> DataFrame:
-        """The data lines with their ``_fields`` and with columns worked out once per header."""
-        headers = self.files.drop("feed", "data_lines")
-        for columns in from_header:
-            headers = with_columns(headers, columns)
-        headed = Lookup(headers.drop("header"), ["file_name"]).attach_to(lines)
-        return _computed_once(
-            headed.where("line_no > header_line"), "_fields", split_fields("line_text")
-        )
+
+def _data_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The data lines with their ``_fields``, and with what was worked out from their headers."""
+    headers = Lookup(files.drop("feed", "data_lines", "header"), ["file_name"])
+    data_lines = headers.attach_to(lines).where("line_no > header_line")
+    return _computed_once(data_lines, "_fields", split_fields("line_text"))
+
+
+def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the schema's columns, and ``_bad_place``: the first field that is not of its type."""
+    texts, values, bad_places = {}, {}, []
+    for column_no, field in enumerate(schema):
+        text, place = f"_text_{column_no}", f"_places[{column_no}]"
+        texts[text] = blank_missing(f"get(_fields, {place})")
+        values[field.name] = parse_field(text, field.dataType)
+        if isinstance(field.dataType, NumericType):
+            unreadable = f"{text} IS NOT NULL AND {quote(field.name)} IS NULL"
+            bad_places.append(f"if({unreadable}, {place}, NULL)")
+    typed = with_columns(with_columns(lines, texts), values)
+    return with_columns(typed, {"_bad_place": f"int(array_min({array(bad_places)}))"}).drop(*texts)
 
 
 def _computed_once(frame: DataFrame, name: str, expression: str) -> DataFrame:

@@ -201,6 +201,5 @@ class OutputFolder:
 
 def _nullable(rows: DataFrame) -> dict:
     """The schema as it reads back from files, where every column may be null."""
-    return StructType(
-        [StructField(f.name, f.dataType) for f in rows.schema]
-    ).toNullable().jsonValue()
+    fields = [StructField(field.name, field.dataType) for field in rows.schema]
+    return StructType(fields).toNullable().jsonValue()

@@ -27,6 +27,17 @@ def check(spark, name: str, folder: str) -> None:
     assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder, absolute=tolerance)
 
 
+def test_only_models_streams_loads_and_estimates_lack_a_statement():
+    unstated = {
+        name
+        for name, job in JOBS.items()
+        if name not in STATEMENTS
+        and not job.__module__.endswith(("modelling", "streams"))
+        and not name.startswith(("approx_", "load_"))
+    }
+    assert unstated == {"history_features", "profile_table"}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_tables(spark, odd_dir, name):
     check(spark, name, odd_dir)

@@ -9,8 +9,8 @@ import pytest
 from riskloom.features.table import load_histories
 from riskloom.models.boosting import BoostingSettings
 from riskloom.models.cross_validation import CrossValidation, SettingsMismatchError, top_features
-from riskloom.models.scorer import Scorer
-from riskloom.models.training_set import FoldSettings
+from riskloom.models.scorer import Scorer, saved_encoding
+from riskloom.models.training_set import FoldSettings, TrainingSet
 from riskloom.plans import modelling, streams
 from riskloom.plans.inputs import full_feature_table, read_sources
 from riskloom.sources.store import OutputFolder
@@ -195,8 +195,10 @@ def arrivals(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def scores(spark, sample_dir, models, arrivals):
-    """The scores of the models as they were before being stored."""
-    scorer = modelling.train_models(spark, sample_dir, models.path, 3, ROUND_CAP, models.path)
+    """Stores models, and gives the scores of the same models fitted again and never stored."""
+    modelling.train_models(spark, sample_dir, models.path, 3, ROUND_CAP, models.path)
+    training_set, boosting = TrainingSet(models["training_set"]), BoostingSettings(ROUND_CAP)
+    scorer = Scorer.train(training_set, saved_encoding(models), boosting)
     return scorer.score(arrivals, load_histories(models)).checkpoint()
 
 

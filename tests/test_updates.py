@@ -81,7 +81,8 @@ def test_a_refresh_rewrites_only_touched_applicants_and_equals_a_rebuild(
     balances = table(
         spark, "bureau_balance", *months, months[-1] | {"months_balance": 0, "status": "new"}
     )
-    refreshed = refresh_bureau_features(output, credits, reports, balances)
+    output["credits"].replace(with_origin(credits))
+    refreshed = refresh_bureau_features(output, output["credits"], reports, balances)
 
     written = spark.read.parquet(output["bureau_features"].folders()[-1])
     assert_rows(
@@ -94,6 +95,16 @@ def test_a_refresh_rewrites_only_touched_applicants_and_equals_a_rebuild(
     assert_rows(project(refreshed, rebuilt.frame.columns), rebuilt.frame)
 
 
+def test_a_later_refresh_builds_on_an_earlier_one(spark, output, credits):
+    balances = table(spark, "bureau_balance")
+    store_bureau_features(output, credits, balances)
+    output["credits"].replace(with_origin(credits))
+    for moved in (credit(1, 11, -3, update_id=1), credit(1, 12, -2, update_id=2)):
+        report = table(spark, "bureau_updates", moved)
+        refreshed = refresh_bureau_features(output, output["credits"], report, balances)
+    assert_rows(refreshed.select("sk_id_curr"), [(12,), (20,), (30,), (40,), (60,)])
+
+
 @pytest.mark.parametrize("job", [updates.bureau_upsert, updates.bureau_features_refresh])
 def test_running_an_update_job_again_changes_nothing(spark, odd_dir, output, job):
     job(spark, odd_dir, output.path)
