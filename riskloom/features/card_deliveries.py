@@ -15,6 +15,7 @@ from riskloom.features.credit_card import (
     PREFIX,
     ROW_COUNT,
     card_details,
+    credit_card_block,
     measured_columns,
 )
 from riskloom.functions.aggregates import indicator_aggregate, merged_aggregates
@@ -57,7 +58,8 @@ def add_card_delivery(features: StoredTable, months: DataFrame, delivery: str) -
         earlier = Lookup(applicants, [APPLICANT]).restrict(features.read())
         state = _merged(earlier, state, columns, vocabulary)
     notes = {"deliveries": [*deliveries, delivery], "levels": vocabulary.to_json()}
-    features.upsert(state, [APPLICANT], notes=notes)
+    layout = credit_card_block(months, vocabulary).layout()
+    features.upsert(state, [APPLICANT], notes=layout | notes)
     return features.read()
 
 

@@ -18,7 +18,8 @@ _AGGREGATES = {
     "max": "double(max({x}){rows})",
     "mean": "nanvl(avg(double({x})){rows}, NULL)",
     "sum": "nanvl(sum(coalesce(double({x}), 0D)){rows}, NULL)",
-    "var": "nanvl(var_samp({x}){rows}, NULL)",
+    # This is var_samp by Welford's usual update, so it rounds as pandas and DuckDB do.
+    "var": "nanvl(covar_samp({x}, {x}){rows}, NULL)",
     "size": "sum(1){rows}",
     "count": "sum(int({x} IS NOT NULL)){rows}",
     "nunique": "if(count(1){rows} > 0, count(DISTINCT {x}){rows}, NULL)",

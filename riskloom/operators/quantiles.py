@@ -43,7 +43,8 @@ def exact_quantiles(
     """Per group that has values: ``value_count`` and the named quantiles of the expression.
 
     Quantile ``p`` lies at position ``p * (n - 1)``, between two values if need be. Missing values
-    and NULL groups are skipped; infinities count.
+    and NULL groups are skipped; infinities count. The frame is read once per pass and must give
+    the same values each time, so checkpoint one that holds floating-point sums.
     """
     values = project(require_values(frame, groups), groups, {"_value": number(value)})
     values = values.where("_value IS NOT NULL")

@@ -87,6 +87,7 @@ CARD_DERIVED = {
     "new_cc_drawing_limit_ratio": div("amt_drawings_atm_current", "amt_credit_limit_actual"),
 }
 
+# The aggregates of each history's columns, in output order.
 _CREDIT_SPEC = """
     days_credit: min max mean var; days_credit_enddate: min max mean; days_credit_update: mean;
     credit_day_overdue: max mean; amt_credit_max_overdue: mean;

@@ -35,10 +35,11 @@ def read_sources(spark: SparkSession, data_dir: str, row_cap: int | None = None)
     tables = read_tables(spark, data_dir)
     if row_cap is None:
         return tables
-    cuts = map_concurrently(
-        spark, lambda rows: checkpointed(first_rows(rows, row_cap)), tables.values()
-    )
-    return dict(zip(tables, cuts))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        return checkpointed(first_rows(rows, row_cap).repartition(rows.columns[0]))
+
+    return dict(zip(tables, map_concurrently(spark, cut, tables.values())))
 
 
 def full_feature_table(tables: Tables, indexed: bool = False) -> FeatureTable:

@@ -1,4 +1,4 @@
-"""Jobs that bring stored tables up to date with later bureau reports."""
+"""Jobs that bring stored tables up to date with later bureau reports and card months."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from riskloom.features.bureau_updates import (
     store_bureau_features,
     with_origin,
 )
+from riskloom.features.card_deliveries import add_card_delivery
 from riskloom.plans.features import by_family
-from riskloom.sources.schemas import APPLICANT
+from riskloom.sources.schemas import APPLICANT, CREDIT_CARD_BALANCE
 from riskloom.sources.store import OutputFolder
-from riskloom.sources.tables import read_tables
+from riskloom.sources.tables import read_path, read_tables
 
 
 def bureau_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,3 +47,12 @@ def bureau_features_refresh(
         stored_credits.replace(with_origin(credits))
     refreshed = refresh_bureau_features(output, stored_credits, updates, balances)
     return by_family(refreshed, [APPLICANT], FAMILIES)
+
+
+def add_card_months(spark: SparkSession, path: str, delivery: str, output_dir: str) -> DataFrame:
+    """Add the card months at a path to the stored ``credit_card_features``, reading no older ones.
+
+    ``delivery`` names them, and a name that has been added before is skipped.
+    """
+    features = OutputFolder(spark, output_dir)["credit_card_features"]
+    return add_card_delivery(features, read_path(spark, path, CREDIT_CARD_BALANCE), delivery)

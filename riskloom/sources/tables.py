@@ -10,7 +10,9 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     FloatType,
+    FractionalType,
     IntegerType,
+    IntegralType,
     StructField,
     StructType,
 )
@@ -56,11 +58,22 @@ def _kept_type(kind: DataType) -> DataType:
 
 def _as_type(field: StructField, kind: DataType) -> str:
     """The column as a value of the type. A bad value is named in an error, in any ANSI mode."""
-    value, type_name = quote(field.name), kind.simpleString()
-    if field.dataType != kind:
-        complaint = f"concat({literal(f'{field.name} is not a {type_name}: ')}, string({value}))"
-        failure = f"if({value} IS NULL, NULL, raise_error({complaint}))"
-        value = f"coalesce(try_cast({value} AS {type_name}), {failure})"
+    value, type_name = _without_nan(quote(field.name), field.dataType), kind.simpleString()
+    if field.dataType == kind:
+        return value
+    attempts = []
+    if not (isinstance(kind, IntegralType) and isinstance(field.dataType, FractionalType)):
+        attempts.append(f"try_cast({value} AS {type_name})")
+    if isinstance(kind, IntegralType):
+        # Many tools write an integer column that has gaps as 1.0, 2.0 and so on.
+        exact = f"try_cast({value} AS DECIMAL(38, 18))"
+        attempts.append(f"if({exact} % 1 = 0, try_cast({exact} AS {type_name}), NULL)")
+    complaint = f"concat({literal(f'{field.name} is not a {type_name}: ')}, string({value}))"
+    failure = f"if({value} IS NULL, NULL, raise_error({complaint}))"
+    return _without_nan(f"coalesce({', '.join(attempts)}, {failure})", kind)
+
+
+def _without_nan(value: str, kind: DataType) -> str:
     return number(value) if isinstance(kind, (FloatType, DoubleType)) else value
 
 

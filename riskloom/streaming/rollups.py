@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.features import installments
+from riskloom.features.block import Block
 from riskloom.operators.categories import count_categories, label_rates
 from riskloom.operators.joins import Lookup
 from riskloom.operators.profile import column_roles, columns_with_role
@@ -38,9 +39,10 @@ def maintain_installment_features(
     """
     details = installments.payment_details(payments)
     features = roll_up(details, APPLICANT, installments.MEASURES | _PLAN_VERSIONS)
+    layout = Block(INSTALLMENT_FEATURES, features, {"instal": installments.MEASURES}).layout()
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        output[INSTALLMENT_FEATURES].upsert(changed, [APPLICANT])
+        output[INSTALLMENT_FEATURES].upsert(changed, [APPLICANT], notes=layout)
 
     return start(features, output, INSTALLMENT_FEATURES, upsert, "update", interval)
 

@@ -35,7 +35,7 @@ def test_only_models_streams_loads_and_estimates_lack_a_statement():
         and not job.__module__.endswith(("modelling", "streams"))
         and not name.startswith(("approx_", "load_"))
     }
-    assert unstated == {"history_features", "profile_table"}
+    assert unstated == {"add_card_months", "history_features", "profile_table"}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -55,6 +55,20 @@ def test_a_value_of_the_wrong_type_is_named(spark, tmp_path, setting, ansi):
         read_table(spark, tmp_path, "bureau_balance").collect()
 
 
+@pytest.mark.parametrize("kind", ["double", "string"])
+def test_whole_numbers_may_have_a_point_but_fractions_are_not_cut_off(spark, kind):
+    def months(*values):
+        rows = small_frame(spark, [(value,) for value in values], "x double")
+        given = rows.selectExpr(
+            "1 AS sk_id_bureau", f"{kind}(x) AS months_balance", "'C' AS status"
+        )
+        return conform(given, BUREAU_BALANCE).select("months_balance")
+
+    assert_rows(months(-3.0, 5e9, None), [(-3,), (5_000_000_000,), (None,)])
+    with pytest.raises(Exception, match="months_balance is not a bigint: 1.5"):
+        months(1.5).collect()
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     folder = tmp_path / "parts.csv"
     folder.mkdir()

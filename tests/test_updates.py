@@ -13,10 +13,12 @@ from riskloom.features.bureau_updates import (
     with_origin,
 )
 from riskloom.features.card_deliveries import add_card_delivery
-from riskloom.features.credit_card import credit_card_block
+from riskloom.features.credit_card import credit_card_block, measured_columns
 from riskloom.operators.columns import project
 from riskloom.operators.encoding import Vocabulary
 from riskloom.plans import updates, updates_sql
+from riskloom.plans.features import card_aggregates_by_column
+from riskloom.plans.features_sql import CREDIT_CARD_FEATURES
 from riskloom.sources.store import OutputFolder
 from riskloom.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, table
@@ -129,3 +131,14 @@ def test_card_deliveries_add_up_to_a_single_run_wherever_they_are_cut(
         stored = add_card_delivery(features, months.where(part), delivery=part)
     whole = credit_card_block(months, Vocabulary.from_json(features.notes()["levels"])).frame
     assert_rows(project(stored, whole.columns), whole, absolute=1e-12)
+
+
+def test_delivered_card_features_load_as_a_block(spark, odd_dir, output):
+    for _run in range(2):
+        updates.add_card_months(spark, f"{odd_dir}/credit_card_balance.parquet", "all", output.path)
+    block = Block.load(output, "credit_card_features")
+    assert "cc_status_Running_mean" in block.feature_names
+    columns = measured_columns(read_table(spark, odd_dir, "credit_card_balance"))
+    assert_matches_sql(
+        card_aggregates_by_column(block.frame, columns), CREDIT_CARD_FEATURES, odd_dir
+    )
