@@ -7,9 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import quote
-from riskloom.operators.columns import melt, name_columns, nan_to_null, project, with_every_column
+from riskloom.operators.columns import (
+    melt,
+    name_columns,
+    nan_to_null,
+    project,
+    with_columns,
+    with_every_column,
+)
+from riskloom.operators.joins import Lookup
 from riskloom.operators.rollup import summarize
-from riskloom.operators.rows import union_tagged
+from riskloom.operators.rows import union_all, union_tagged
+from riskloom.runtime import checkpointed
 
 _PARENT = -1
 
@@ -43,13 +52,23 @@ def key_integrity(parent: DataFrame, children: Mapping[str, DataFrame], key: str
 
 
 def grain(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: the table's rows and keys, its repeated rows, and the keys whose rows differ."""
-    rows = summarize(nan_to_null(frame), frame.columns, {"_copies": "count(1)"})
-    per_key = summarize(rows, keys, {"_rows": "sum(_copies)", "_variants": "count(1)"})
+    """One row: the table's rows and keys, its repeated rows, and the keys whose rows differ.
+
+    A row whose key has a hash all to itself repeats nothing, so most rows are only counted. Whole
+    rows are compared for the rest, which keeps the result exact even if two keys share a hash.
+    """
+    hashed = with_columns(nan_to_null(frame), {"_hash": f"xxhash64({', '.join(map(quote, keys))})"})
+    shared = checkpointed(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    suspects = Lookup(shared, ["_hash"]).restrict(hashed)
+    variants = summarize(suspects, frame.columns, {"_copies": "count(1)"})
+    per_key = summarize(variants, keys, {"_rows": "sum(_copies)", "_variants": "count(1)"})
+    parts = union_all(
+        [per_key.select("_rows", "_variants"), frame.selectExpr("count(1) AS _total")]
+    )
     measures = {
-        "row_count": "coalesce(sum(_rows), 0)",
-        "key_count": "count(1)",
+        "row_count": "sum(_total)",
+        "key_count": "sum(_total) - coalesce(sum(_rows - 1), 0)",
         "repeated_rows": "coalesce(sum(_rows - _variants), 0)",
         "differing_keys": "count_if(_variants > 1)",
     }
-    return summarize(per_key, [], measures)
+    return summarize(parts, [], measures)

@@ -12,6 +12,7 @@ from riskloom.operators.profile import (
 )
 from riskloom.operators.quality import grain, key_integrity
 from riskloom.operators.rows import union_all, union_tagged
+from riskloom.runtime import map_concurrently
 from riskloom.sources.schemas import (
     APPLICANT,
     APPLICATION_TABLES,
@@ -79,6 +80,5 @@ def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def grain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every source: the repeated rows and repeated keys that would weigh twice in a roll-up."""
     tables = _with_all_applications(read_tables(spark, data_dir))
-    return union_tagged(
-        {name: grain(tables[name], keys) for name, keys in GRAINS.items()}, "table_name"
-    )
+    reports = map_concurrently(spark, lambda name: grain(tables[name], GRAINS[name]), GRAINS)
+    return union_tagged(dict(zip(GRAINS, reports)), "table_name")

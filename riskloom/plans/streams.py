@@ -1,4 +1,4 @@
-"""The streaming jobs, fed by Parquet files that arrive in an ``inbox`` folder.
+"""The streaming jobs, fed by files that arrive in an ``inbox`` folder: Parquet, but for CSV loads.
 
 Each handles the files that it has not seen yet and returns its table. With an ``interval``, such
 as "1 minute", it keeps running instead.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.deliveries import located_lines
 from riskloom.sources.store import OutputFolder
 from riskloom.streaming import applications, payment_files, rollups
 from riskloom.streaming.runner import read_stream
@@ -44,10 +45,20 @@ def follow_outcomes(
 
 
 def follow_payment_files(
-    spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    interval: str | None = None,
+    as_lines: bool = False,
 ) -> DataFrame:
-    """Load the lines of whole payment CSV files as they arrive, setting bad ones aside."""
-    lines = read_stream(spark, inbox, "csv_lines")
+    """Load payment CSV files as they arrive, setting bad lines aside.
+
+    With ``as_lines`` the inbox gets Parquet tables of whole files' lines instead of the files.
+    """
+    if as_lines:
+        lines = read_stream(spark, inbox, "csv_lines")
+    else:
+        lines = located_lines(spark.readStream.text(inbox), payment_files.FEED)
     output = OutputFolder(spark, output_dir)
     payment_files.load_payment_files(lines, output, interval).awaitTermination()
     return output[payment_files.PAYMENTS].read()

@@ -35,27 +35,34 @@ QUARANTINE_COLUMNS = (*LINE_ID, "feed", "reason", "column_name", "line_text")
 
 
 def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """The text files at ``path`` as a table of lines, numbered from 1 within each file.
+    """The text files at ``path`` as a table of lines, numbered from 1 within each file."""
+    return number_lines(located_lines(spark.read.text(str(path)), feed))
 
-    Large files are read in blocks by many tasks; the blocks' line counts give the numbering.
-    """
-    text = spark.read.text(str(path)).selectExpr(
+
+def located_lines(text: DataFrame, feed: str) -> DataFrame:
+    """The rows of Spark's text source, batch or stream, with the file and block they came from."""
+    return text.selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _serial",
-        "value AS line_text",
-    )
-    text, block = checkpointed(text), ["file_name", "_block"]
-    firsts = summarize(text, block, {"_first": "min(_serial)"})
-    blocks = checkpointed(firsts.join(bucket_starts(text, ["_block"], ["file_name"]), block))
-    return Lookup(blocks, block).attach_to(text).selectExpr(
-        "file_name",
-        "_start + _serial - _first + 1 AS line_no",
         f"{literal(feed)} AS feed",
-        "line_text",
+        "value AS line_text",
     )
 
 
+def number_lines(located: DataFrame) -> DataFrame:
+    """Give ``located_lines``, still in the order they were read in, their ``line_no``.
+
+    Large files are read in blocks by many tasks; the blocks' line counts give the numbering.
+    """
+    lines = checkpointed(with_columns(located, {"_serial": "monotonically_increasing_id()"}))
+    block = ["file_name", "_block"]
+    firsts = summarize(lines, block, {"_first": "min(_serial)"})
+    blocks = checkpointed(firsts.join(bucket_starts(lines, ["_block"], ["file_name"]), block))
+    line_no = "_start + _serial - _first + 1 AS line_no"
+    placed = Lookup(blocks, block).attach_to(lines)
+    return placed.selectExpr("file_name", line_no, "feed", "line_text")
+
+
 class Delivery:
     """Whole CSV files as lines. Empty lines are skipped; a file's first other one is its header."""
 
@@ -124,8 +131,8 @@ class Delivery:
             ]
         )
         bad_column = "if(reason = 'bad_number', _names[_bad_place], NULL)"
-        judged = with_columns(_computed_once(typed, "reason", reason), {"column_name": bad_column})
-        return project(judged, [*QUARANTINE_COLUMNS, *schema.names])
+        marked = with_columns(_computed_once(typed, "reason", reason), {"column_name": bad_column})
+        return project(marked, [*QUARANTINE_COLUMNS, *schema.names])
 
     def rejected_lines(self, schemas: Mapping[str, StructType], key: str) -> DataFrame:
         """The bad lines of all feeds that have a schema."""

@@ -1,20 +1,23 @@
-"""Loading payment CSV files as they arrive."""
+"""Loading payment CSV files as they arrive, each exactly once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.rows import keep_value
+from riskloom.operators.columns import with_columns
+from riskloom.operators.joins import Lookup
+from riskloom.operators.rows import keep_value, union_all
 from riskloom.runtime import cached
-from riskloom.sources.deliveries import Delivery, accepted, rejected
+from riskloom.sources.deliveries import Delivery, accepted, number_lines, rejected
 from riskloom.sources.schemas import APPLICANT, FEED_SCHEMAS
 from riskloom.sources.store import OutputFolder
-from riskloom.streaming.runner import append_once, start
+from riskloom.streaming.runner import append_once, has_batch, start
 
 FEED = "payment"
 PAYMENTS = "payments"
 QUARANTINE = "payment_quarantine"
+LOADED_FILES = "payment_files"
 
 
 def load_payment_files(
@@ -22,12 +25,28 @@ def load_payment_files(
 ) -> StreamingQuery:
     """Append the good lines of arriving files to ``payments``, the bad to ``payment_quarantine``.
 
-    ``lines`` is a stream of delivered lines in which each file lies whole within one batch.
+    ``lines`` is a stream in which each file lies whole within one batch: either of numbered
+    lines, or of text files as ``located_lines`` gives them. ``payment_files`` lists the loaded
+    files, and the lines of one that comes again are set aside as ``repeated_file``.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(Delivery(batch).check(FEED, FEED_SCHEMAS[FEED], APPLICANT)) as checked:
-            append_once(output[PAYMENTS], accepted(checked), batch_id)
-            append_once(output[QUARANTINE], rejected(checked), batch_id)
+        if not has_batch(output[LOADED_FILES], batch_id):
+            numbered = batch if "line_no" in batch.columns else number_lines(batch)
+            _load_batch(numbered, batch_id, output)
 
     return start(keep_value(lines, "feed", FEED), output, PAYMENTS, load, interval=interval)
+
+
+def _load_batch(lines: DataFrame, batch_id: int, output: OutputFolder) -> None:
+    """The list of files is written last, so a batch that was stopped does not find itself in it."""
+    set_aside = []
+    if output[LOADED_FILES].exists():
+        loaded = Lookup(output[LOADED_FILES].read().select("file_name"), ["file_name"])
+        set_aside.append(with_columns(loaded.restrict(lines), {"reason": "'repeated_file'"}))
+        lines = loaded.attach_to(lines, "left_anti")
+    delivery = Delivery(lines)
+    with cached(delivery.check(FEED, FEED_SCHEMAS[FEED], APPLICANT)) as checked:
+        append_once(output[PAYMENTS], accepted(checked), batch_id)
+        append_once(output[QUARANTINE], union_all([rejected(checked), *set_aside]), batch_id)
+    append_once(output[LOADED_FILES], delivery.files.select("file_name", "data_lines"), batch_id)

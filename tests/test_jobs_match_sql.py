@@ -5,11 +5,13 @@ from __future__ import annotations
 import importlib
 import pkgutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom import plans
 from riskloom.cli import jobs
 from riskloom.plans.inputs import read_applications
+from riskloom.sources.schemas import SCHEMAS
 from tests.support import assert_matches_sql
 
 JOBS = jobs() | {"read_applications": read_applications}
@@ -43,6 +45,35 @@ def test_on_odd_tables(spark, odd_dir, name):
     check(spark, name, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def bare_dir(tmp_path_factory, odd_dir) -> str:
+    """A few labelled applications, and no row in any other table."""
+    folder = tmp_path_factory.mktemp("bare_tables")
+    for name in SCHEMAS:
+        rows = pq.read_table(f"{odd_dir}/{name}.parquet")
+        pq.write_table(rows[: 7 if name == "application_train" else 0], folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bureau_features_refresh",
+        "csv_rejected_lines",
+        "feature_auc_screen",
+        "feature_matrix",
+        "grain_report",
+        "history_coverage_by_target",
+        "history_features_by_target",
+        "key_integrity_report",
+        "missing_profile",
+        "train_test_category_shift",
+    ],
+)
+def test_on_empty_tables(spark, bare_dir, name):
+    check(spark, name, bare_dir)
+
+
 @pytest.mark.parametrize("name", ["feature_table", "debug_feature_table", "histograms_by_target"])
 def test_on_the_sample(spark, sample_dir, name):
     check(spark, name, sample_dir)

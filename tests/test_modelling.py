@@ -1,4 +1,4 @@
-"""Cross-validation and scoring on the sample tables, judged by held-out accuracy and invariants."""
+"""Cross-validation and scoring on the sample tables, held to accuracy floors and invariants."""
 
 from __future__ import annotations
 

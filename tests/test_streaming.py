@@ -85,13 +85,38 @@ def test_a_late_month_changes_every_status_of_its_credit(spark, feed):
 
 def test_payment_files(spark, odd_dir, output, feed):
     lines = read_table(spark, odd_dir, "csv_lines")
-    payments = feed(streams.follow_payment_files, lines, "file_name LIKE '%1.csv'")
+    payments = feed(streams.follow_payment_files, lines, "file_name LIKE '%1.csv'", as_lines=True)
     for stored, reason in ((payments, "NULL"), (output["payment_quarantine"].read(), "NOT NULL")):
         expected = f"""SELECT {", ".join(stored.columns)}
                        FROM {checked_lines("payment")} WHERE reason IS {reason}"""
         assert_matches_sql(stored, expected, odd_dir)
 
 
+def test_a_file_that_comes_again_is_set_aside(spark, output, feed):
+    line = {"file_name": "a.csv", "feed": "payment"}
+    texts = enumerate(["SK_ID_CURR", "7", "8", "9"], start=1)
+    lines = table(spark, "csv_lines", *(line | {"line_no": n, "line_text": x} for n, x in texts))
+    payments = feed(streams.follow_payment_files, lines, "line_no <= 2", as_lines=True)
+    assert_rows(payments.select("sk_id_curr"), [(7,)])
+    set_aside = output["payment_quarantine"].read().select("line_text", "reason")
+    assert_rows(set_aside, [("8", "repeated_file"), ("9", "repeated_file")])
+
+
+def test_csv_files_are_loaded_as_they_arrive(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    # The mistyped amount is made up for the test.
+    for name, text in {"a": "SK_ID_CURR\n\n7\n", "b": "AMT_PAYMENT,SK_ID_CURR\n1O,8\n2,9"}.items():
+        (inbox / f"{name}.csv").write_text(text)
+        payments = streams.follow_payment_files(spark, str(inbox), output.path)
+    assert_rows(
+        payments.select("line_no", "sk_id_curr", "amt_payment"), [(3, 7, None), (3, 9, 2.0)]
+    )
+    assert_rows(
+        output["payment_quarantine"].read().select("line_no", "reason"), [(2, "bad_number")]
+    )
+
+
 def test_application_enrichment(spark, odd_dir, output, feed):
     features.history_features(spark, odd_dir, output.path)
     arrivals = read_table(spark, odd_dir, "application_test")
