@@ -21,6 +21,7 @@ from riskloom.functions.sql import array, typed_array
 from riskloom.operators.columns import project, with_columns
 from riskloom.operators.joins import star_join
 from riskloom.operators.rows import split_by_label, union_tagged
+from riskloom.operators.skew import gather_by_key
 from riskloom.runtime import map_concurrently
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.sources.store import OutputFolder, StoredTable
@@ -60,14 +61,16 @@ HEADLINE_FEATURES = (
 def history_blocks(tables: Tables, encoding: Encoding = Encoding()) -> list[Block]:
     """The five blocks that have one row per applicant."""
     levels = encoding.vocabulary
+    payments = gather_by_key(tables["installments_payments"], APPLICANT)
+    card_months = gather_by_key(tables["credit_card_balance"], APPLICANT)
     return [
         bureau_block(
             tables["bureau"], tables["bureau_balance"], levels("bureau"), levels("bureau_balance")
         ),
         previous_block(tables["previous_application"], levels("previous_application")),
         pos_cash_block(tables["pos_cash_balance"], levels("pos_cash_balance")),
-        installment_block(tables["installments_payments"], levels("installments_payments")),
-        credit_card_block(tables["credit_card_balance"], levels("credit_card_balance")),
+        installment_block(payments, levels("installments_payments")),
+        credit_card_block(card_months, levels("credit_card_balance")),
     ]
 
 

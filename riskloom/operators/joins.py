@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from riskloom.functions.sql import quote
-from riskloom.runtime import checkpointed, shuffle_partitions
+from riskloom.operators.skew import SALT, HotKeys
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# Hot keys are found in a sample. It decides only where rows are joined, never which.
-_HOT_KEY_SAMPLE = 0.01
-_MAX_HOT_KEYS = 1000
-
 
 def star_join(base: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
     """Attach blocks that have one row per key. A key that a block lacks gets NULL throughout.
@@ -60,21 +56,10 @@ class Lookup:
         """Join the table to ``rows``: "inner", "left", "left_semi" or "left_anti"."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return _salted_join(rows, self.table, self.keys, how)
+        hot = HotKeys(rows, self.keys)
+        copies = hot.replicated(self.table).hint("merge")
+        return hot.salted(rows).join(copies, [*self.keys, SALT], how).drop(SALT)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table, with their columns in the order they had."""
         return self.attach_to(rows, "left_semi").selectExpr(*map(quote, rows.columns))
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Each input partition sends its rows of a hot key to its own copy of that key's table row."""
-    salts = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    heaviest = counts.orderBy(F.desc("count")).limit(min(salts, _MAX_HOT_KEYS))
-    hot = F.broadcast(checkpointed(heaviest.select(*keys, F.lit(salts).alias("_salts"))))
-    salt = F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copied = table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -38,6 +38,7 @@ from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.joins import star_join
 from riskloom.operators.profile import table_shapes
 from riskloom.operators.rollup import feature_name
+from riskloom.operators.skew import gather_by_key
 from riskloom.plans.inputs import (
     applications_of,
     full_feature_table,
@@ -134,7 +135,8 @@ def installment_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the instalment block: how late, how early and how completely each applicant pays."""
-    block = installments.installment_block(*_history(spark, data_dir, "installments_payments"))
+    payments, vocabulary = _history(spark, data_dir, "installments_payments")
+    block = installments.installment_block(gather_by_key(payments, APPLICANT), vocabulary)
     return project(
         block.save(OutputFolder(spark, output_dir)).frame, [APPLICANT, *installments.MEASURES]
     )
@@ -145,8 +147,9 @@ def credit_card_features(
 ) -> DataFrame:
     """Store the credit card block: five aggregates of every raw and derived monthly column."""
     months, vocabulary = _history(spark, data_dir, "credit_card_balance")
-    block = credit_card.credit_card_block(months, vocabulary).save(OutputFolder(spark, output_dir))
-    return card_aggregates_by_column(block.frame, credit_card.measured_columns(months))
+    block = credit_card.credit_card_block(gather_by_key(months, APPLICANT), vocabulary)
+    stored = block.save(OutputFolder(spark, output_dir)).frame
+    return card_aggregates_by_column(stored, credit_card.measured_columns(months))
 
 
 def card_aggregates_by_column(stored: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import math
 import pkgutil
 
 import pyarrow.parquet as pq
@@ -10,9 +11,10 @@ import pytest
 
 from riskloom import plans
 from riskloom.cli import jobs
+from riskloom.operators import skew
 from riskloom.plans.inputs import read_applications
 from riskloom.sources.schemas import SCHEMAS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS = jobs() | {"read_applications": read_applications}
 STATEMENTS = {
@@ -104,3 +106,10 @@ def test_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, as_if_large,
 def test_without_ansi_mode(spark, odd_dir, setting, name):
     setting("spark.sql.ansi.enabled", "false")
     check(spark, name, odd_dir)
+
+
+def test_when_histories_are_gathered_by_applicant_first(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MANY_PARTITIONS", 1)
+    monkeypatch.setattr(skew, "_CLUSTERED_ROWS_PER_KEY", math.inf)
+    assert "_salt" in plan_of(JOBS["feature_matrix"](spark, odd_dir))
+    check(spark, "feature_matrix", odd_dir)

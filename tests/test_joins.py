@@ -1,14 +1,20 @@
-"""Lookups give the same rows whether they are broadcast or salted."""
+"""Lookups and gathered rows stay whole and balanced, whichever way they are moved."""
 
 from __future__ import annotations
 
 import pytest
 
 from riskloom.operators.joins import Lookup, align_on_key, size_in_bytes
+from riskloom.operators.skew import gather_by_key
 from riskloom.runtime import small_frame
 from tests.support import assert_rows, plan_of
 
 
+def rows_per_task(frame) -> list[int]:
+    tasks = frame.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return [row["count"] for row in tasks.collect()]
+
+
 @pytest.fixture
 def skewed(spark):
     """Half of these rows are copies of one another, and some have no key."""
@@ -37,6 +43,28 @@ def test_a_hot_key_is_spread_over_tasks(skewed, names, as_if_large):
     assert max(shares) < 0.4 * sum(shares)
 
 
+def test_rows_without_a_key_are_spread_too(skewed, names, as_if_large):
+    joined = Lookup(names, ["k"]).attach_to(skewed.selectExpr("nullif(k, 7) AS k"), "left")
+    assert max(rows_per_task(joined)) < 0.3 * skewed.count()
+
+
+def test_gathering_unites_ordinary_keys_and_spreads_the_hot_one(spark, as_if_large):
+    rows = spark.range(90_000, numPartitions=64).selectExpr(
+        "id", "if(id % 3 = 0, -1, id % 5000) AS k"
+    )
+    gathered = gather_by_key(rows, "k")
+    assert_rows(gathered, rows)
+    assert max(rows_per_task(gathered)) < 0.25 * 90_000
+    pieces = gathered.selectExpr("k", "spark_partition_id()").distinct().count()
+    assert 5000 < pieces < 5100
+
+
+@pytest.mark.parametrize(("partitions", "key"), [(8, "id % 5000"), (64, "id DIV 30")])
+def test_small_and_clustered_tables_are_not_gathered(spark, partitions, key):
+    rows = spark.range(90_000, numPartitions=partitions).selectExpr(f"{key} AS k")
+    assert gather_by_key(rows, "k") is rows
+
+
 def test_size_counts_long_text(spark):
     rows = small_frame(
         spark, [(1, "x" * 5000, ["y" * 3000]), (2, None, None)], "k int, a string, b array<string>"
