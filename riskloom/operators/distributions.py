@@ -12,10 +12,10 @@ from riskloom.functions.scalar import finite, number
 from riskloom.functions.sql import literal, quote
 from riskloom.operators.columns import melt, name_columns, project, with_columns
 from riskloom.operators.joins import Lookup
-from riskloom.operators.quantiles import column_medians, exact_quantiles
+from riskloom.operators.quantiles import MEDIAN, group_quantiles
 from riskloom.operators.rollup import summarize
 from riskloom.operators.rows import require_values
-from riskloom.runtime import checkpointed, in_one_wave
+from riskloom.runtime import checkpointed
 
 DEFAULT_BINS = 50
 CURVE_POINTS = 200
@@ -32,8 +32,6 @@ _NEGLIGIBLE_DENSITY = DENSITY_FLOOR * 1e-16
 # An approximate curve merges values that lie within 1/64 of a bandwidth, for an error below 0.2%.
 _CELLS_PER_BANDWIDTH = 64
 
-_QUARTILE_ACCURACY = 10_000
-
 
 class Distributions:
     """The distributions of a table's number columns, overall or separately for each class.
@@ -46,8 +44,8 @@ class Distributions:
         self._columns = list(columns)
         self._classes = [by] if by else []
         self._keys = ["column_no", *self._classes]
-        self._frame = require_values(frame, self._classes)
-        self._values = melt(self._frame, map(quote, columns), self._classes)
+        classed = require_values(frame, self._classes)
+        self._values = melt(classed, map(quote, columns), self._classes)
         self._finite = self._values.where(f"{finite('value')} IS NOT NULL")
 
     @cached_property
@@ -68,7 +66,7 @@ class Distributions:
     def adaptive_histograms(self, max_bins: int = DEFAULT_BINS) -> DataFrame:
         """Like ``histograms``, with bin counts by the Freedman-Diaconis rule on exact quartiles."""
         quantiles = {"low": 0.0, "q25": 0.25, "q75": 0.75, "high": 1.0}
-        ranges = exact_quantiles(self._finite, "value", self._keys, quantiles)
+        ranges = group_quantiles(self._finite, "value", self._keys, quantiles)
         # The small deduction keeps rounding noise from adding a bin to a whole number of them.
         by_spread = "try_divide(high - low, 2 * (q75 - q25) * pow(value_count, -1D / 3)) - 1e-9D"
         wanted = f"if(q75 = q25, floor(sqrt(value_count)), {by_spread})"
@@ -143,13 +141,11 @@ class Distributions:
 
     def medians(self) -> DataFrame:
         """``value_count`` and the exact ``median_value`` of all values, infinities included."""
-        return column_medians(self._values, self._columns, project(self._frame, self._classes))
-
-    def estimated_quartiles(self) -> DataFrame:
-        """The finite values' ``value_count`` and quartiles, to 0.01% of rank, in one pass."""
-        shares = "array(0.25D, 0.5D, 0.75D)"
-        sketch = f"percentile_approx({finite('value')}, {shares}, {_QUARTILE_ACCURACY})"
-        measures = {"value_count": f"count({finite('value')})"}
-        measures |= {name: f"{sketch}[{place}]" for place, name in enumerate(("q25", "q50", "q75"))}
-        quartiles = summarize(in_one_wave(self._values), self._keys, measures)
+        medians = group_quantiles(self._values, "value", self._keys, MEDIAN)
+        return name_columns(medians, self._columns)
+
+    def estimated_quartiles(self, rank_error: float = 0.001) -> DataFrame:
+        """The finite values' ``value_count`` and their quartiles, as a rule from a single pass."""
+        wanted = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+        quartiles = group_quantiles(self._values, finite("value"), self._keys, wanted, rank_error)
         return name_columns(quartiles, self._columns)

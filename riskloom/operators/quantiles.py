@@ -1,9 +1,9 @@
-"""Exact quantiles of groups of any size.
+"""Quantiles of groups of any size.
 
 Spark's ``median`` and ``percentile`` hold all of a group's distinct values in one task. Here the
 values stay where they are. Each pass counts them into a bounded number of ordered cells, and the
 counts say which cell holds a wanted rank; the next pass looks only inside that cell. Two passes
-settle groups of millions, three or four those of any size, and only cell counts are shuffled.
+settle groups of millions, a third those of billions, and only cell counts are shuffled.
 """
 
 from __future__ import annotations
@@ -15,90 +15,81 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import number
 from riskloom.functions.sql import literal, literal_array
-from riskloom.operators.columns import name_columns, project, with_columns
+from riskloom.operators.columns import project, with_columns
 from riskloom.operators.joins import Lookup
 from riskloom.operators.rollup import summarize
 from riskloom.operators.rows import require_values, union_all
 from riskloom.runtime import checkpointed
 
+MEDIAN = {"median_value": 0.5}
+
 # A cell with at most this many rows is split into its distinct values, which ends the search.
 FINAL_CELL_ROWS = 200_000
 
 # A larger one is split into this many equal parts.
 _SPLITS = 4096
 
-# The first cells need no knowledge of the data: sixteen for each power of two and sign.
-_FIRST_CELL = "coalesce(sign(_value) * rint(16 * (log2(abs(_value)) + 1100)), 0D)"
+# The first cells need no knowledge of the data: there are this many for each power of two and
+# sign. An estimate starts from finer ones, so that one pass is usually enough.
+_FIRST_CELLS = 16
+_FIRST_CELLS_FOR_ESTIMATES = 1024
 
-_CELL = {"_rows": "count(1)", "_low": "min(_value)", "_high": "max(_value)"}
+_CELL = {"_rows": "count(_value)", "_low": "min(_value)", "_high": "max(_value)"}
 
 
-def exact_quantiles(
+def group_quantiles(
     frame: DataFrame,
     value: str,
     groups: Sequence[str],
     quantiles: Mapping[str, float],
-    final_cell_rows: int = FINAL_CELL_ROWS,
+    rank_error: float = 0.0,
 ) -> DataFrame:
-    """Per group that has values: ``value_count`` and the named quantiles of the expression.
+    """Per group: ``value_count`` and the named quantiles of the expression, NULL without values.
 
-    Quantile ``p`` lies at position ``p * (n - 1)``, between two values if need be. Missing values
-    and NULL groups are skipped; infinities count. The frame is read once per pass and must give
-    the same values each time, so checkpoint one that holds floating-point sums.
+    Quantile ``p`` lies at position ``p * (n - 1)``, between two values if need be. It is exact,
+    or off by at most ``rank_error * n`` positions. Missing values and NULL groups are skipped;
+    infinities count. The frame is read once per pass and must give the same values each time, so
+    checkpoint one that holds floating-point sums.
     """
     values = project(require_values(frame, groups), groups, {"_value": number(value)})
-    values = values.where("_value IS NOT NULL")
-    searches = checkpointed(_start_searches(values, groups, list(quantiles.values())))
+    first_cells = _FIRST_CELLS_FOR_ESTIMATES if rank_error else _FIRST_CELLS
+    searches = _start_searches(values, groups, list(quantiles.values()), first_cells)
+    close_enough = {"_high": f"if(_rows <= {literal(rank_error)} * value_count, _low, _high)"}
     settled = []
     while True:
-        settled.append(searches.where("_low = _high"))
+        searches = checkpointed(with_columns(searches, close_enough))
+        settled.append(searches.where("_low <=> _high"))
         unsettled = searches.where("_low < _high")
         largest = unsettled.agg(F.max("_rows")).first()[0]
         if largest is None:
             break
-        searches = _narrow(values, unsettled, groups, final_cell_rows)
-        if largest <= final_cell_rows:
+        searches = _narrow(values, unsettled, groups)
+        if largest <= FINAL_CELL_ROWS:
             settled.append(searches)
             break
-        searches = checkpointed(searches)
     return _interpolate(union_all(settled), groups, quantiles)
 
 
-def column_medians(
-    melted: DataFrame, names: Sequence[str], classes: DataFrame, name_column: str = "column_name"
+def _start_searches(
+    values: DataFrame, groups: Sequence[str], shares: list[float], first_cells: int
 ) -> DataFrame:
-    """``value_count`` and ``median_value`` of every melted column, for each class in ``classes``.
-
-    A class without values in a column is listed too, with a count of 0.
-    """
-    keys = ["column_no", *classes.columns]
-    numbers = f"CAST({literal_array(range(len(names)))} AS ARRAY<INT>)"
-    groups = classes.distinct().selectExpr(f"explode({numbers}) AS column_no", "*")
-    medians = groups.join(
-        exact_quantiles(melted, "value", keys, {"median_value": 0.5}), keys, "left"
-    )
-    return name_columns(medians.fillna({"value_count": 0}), names, name_column)
-
-
-def _start_searches(values: DataFrame, groups: Sequence[str], shares: list[float]) -> DataFrame:
     """Two searches per quantile, for the ranks on either side of its position."""
-    cells = summarize(with_columns(values, {"_cell": _FIRST_CELL}), [*groups, "_cell"], _CELL)
-    counted = _with_rows_before(cells, groups).withColumn(
-        "value_count", F.sum("_rows").over(Window.partitionBy(*groups))
-    )
+    # No logarithm of a double is below -1100, so cells rise from the negatives to the positives.
+    cell = f"coalesce(sign(_value) * rint({first_cells} * (log2(abs(_value)) + 1100)), 0D)"
+    cells = summarize(with_columns(values, {"_cell": cell}), [*groups, "_cell"], _CELL)
+    total = F.sum("_rows").over(Window.partitionBy(*groups))
+    counted = _with_rows_before(cells, groups).withColumn("value_count", total)
     position = f"{literal_array(map(float, shares))}[int(_search / 2)] * (value_count - 1)"
     rank = f"if(_search % 2 = 0, floor({position}), ceil({position}))"
     searches = counted.selectExpr("*", f"explode(sequence(0, {2 * len(shares) - 1})) AS _search")
     return _enter_cells(with_columns(searches, {"_rank": rank}), groups)
 
 
-def _narrow(
-    values: DataFrame, searches: DataFrame, groups: Sequence[str], final_cell_rows: int
-) -> DataFrame:
+def _narrow(values: DataFrame, searches: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Split the cell of every search and move on to the part that holds its rank."""
     inside = Lookup(searches, groups).attach_to(values).where("_value BETWEEN _low AND _high")
     part = f"rint((_value - _low) / (_high - _low) * {_SPLITS})"
-    split = with_columns(inside, {"_cell": f"if(_rows <= {final_cell_rows}, _value, {part})"})
+    split = with_columns(inside, {"_cell": f"if(_rows <= {FINAL_CELL_ROWS}, _value, {part})"})
     cells = summarize(split, [*groups, "_search", "value_count", "_rank", "_cell"], _CELL)
     return _enter_cells(_with_rows_before(cells, [*groups, "_search"]), groups)
 
@@ -110,7 +101,7 @@ def _with_rows_before(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _enter_cells(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Keep the cell that holds each rank. A rank at either end of its cell is settled at once."""
-    holding = cells.where("_before <= _rank AND _rank < _before + _rows")
+    holding = cells.where("value_count = 0 OR (_before <= _rank AND _rank < _before + _rows)")
     narrowed = {
         "_rank": "_rank - _before",
         "_low": "if(_rank = _before + _rows - 1, _high, _low)",

@@ -12,7 +12,7 @@ from riskloom.functions.scalar import exceeds, first_match
 from riskloom.functions.sql import quote
 from riskloom.operators.columns import melt, name_columns, project, string_columns, with_columns
 from riskloom.operators.joins import star_join
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import group_quantiles
 from riskloom.operators.rollup import roll_up, summarize
 from riskloom.operators.rows import require_values, top_k, union_tagged
 from riskloom.plans.inputs import applications_of
@@ -112,7 +112,7 @@ def history_coverage_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_rows": "avg(value)",
     }
     totals = summarize(rows, groups, coverage | {"max_rows": "max(value)"})
-    medians = exact_quantiles(rows, "value", groups, {"median_rows": 0.5})
+    medians = group_quantiles(rows, "value", groups, {"median_rows": 0.5})
     both = totals.join(medians, groups, "left")
     described = both.select(*groups, *coverage, "median_rows", "max_rows")
     return name_columns(described, HISTORY_TABLES, "table_name")

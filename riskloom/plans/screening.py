@@ -14,9 +14,9 @@ from riskloom.features.block import Block
 from riskloom.features.table import FEATURES, FeatureTable, history_blocks
 from riskloom.functions.scalar import finite, round_decimals
 from riskloom.operators.auc import auc_of_columns, estimate_auc, exact_auc
-from riskloom.operators.columns import melt, melt_array, with_columns
+from riskloom.operators.columns import melt, melt_array, name_columns, with_columns
 from riskloom.operators.profile import value_ranges
-from riskloom.operators.quantiles import column_medians
+from riskloom.operators.quantiles import MEDIAN, group_quantiles
 from riskloom.operators.rows import require_values
 from riskloom.plans.inputs import labelled_columns, measures_table
 from riskloom.plans.modelling import write_score_file
@@ -89,7 +89,5 @@ def history_features_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = Block("outcomes", eligible(tables["application_train"]).select(APPLICANT, LABEL))
     table = FeatureTable(outcomes, history_blocks(tables))
     values = melt_array(checkpointed(table.matrix()), FEATURES, [LABEL])
-    finite_values = with_columns(values, {"value": finite("value")})
-    return column_medians(
-        finite_values, table.feature_names, outcomes.frame.select(LABEL), "feature"
-    )
+    medians = group_quantiles(values, finite("value"), ["column_no", LABEL], MEDIAN)
+    return name_columns(medians, table.feature_names, "feature")

@@ -9,7 +9,7 @@ from riskloom.features.application import SOURCE
 from riskloom.operators.columns import numeric_columns, string_columns
 from riskloom.operators.encoding import level_counts
 from riskloom.operators.joins import Lookup, align_on_key, star_join
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import MEDIAN, group_quantiles
 from riskloom.operators.rollup import Spec, roll_up, spec_columns
 from riskloom.plans.inputs import applications_of
 from riskloom.sources.schemas import APPLICANT, BUREAU_CREDIT, HISTORY_TABLES, LABEL, PREVIOUS_LOAN
@@ -139,7 +139,7 @@ def payments_of_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_credit_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median amount of each kind of bureau credit."""
     credits = read_table(spark, data_dir, "bureau")
-    return exact_quantiles(credits, "amt_credit_sum", ["credit_type"], {"median_value": 0.5})
+    return group_quantiles(credits, "amt_credit_sum", ["credit_type"], MEDIAN)
 
 
 def earlier_application_categories(spark: SparkSession, data_dir: str) -> DataFrame:

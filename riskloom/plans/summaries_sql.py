@@ -83,7 +83,7 @@ WHERE sk_id_curr IN (SELECT sk_id_curr FROM application_train WHERE target = 1)"
 
 MEDIAN_CREDIT_BY_TYPE = medians(
     f"""(SELECT credit_type, amt_credit_sum AS value FROM {clean("bureau")}
-         WHERE credit_type IS NOT NULL AND amt_credit_sum IS NOT NULL)""",
+         WHERE credit_type IS NOT NULL)""",
     "credit_type",
 )
 

@@ -10,7 +10,7 @@ from riskloom.operators.auc import estimate_auc, exact_auc
 from riskloom.operators.categories import count_categories, label_rates
 from riskloom.operators.distributions import Distributions
 from riskloom.operators.profile import column_roles, estimate_distinct_values
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import group_quantiles
 from riskloom.plans import profiles, quality, quality_sql, screening
 from riskloom.plans.profiles_sql import density_curves
 from riskloom.runtime import small_frame
@@ -42,12 +42,15 @@ def labelled(shapes) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("final_cell_rows", [3, 200_000])
-def test_quantiles_are_exact_however_many_passes_they_take(spark, shapes, final_cell_rows):
+def test_quantiles_are_exact_however_many_passes_they_take(
+    spark, shapes, monkeypatch, final_cell_rows
+):
+    monkeypatch.setattr("riskloom.operators.quantiles.FINAL_CELL_ROWS", final_cell_rows)
     rows = small_frame(
         spark, [(name, x) for name, xs in shapes.items() for x in xs], "g string, x double"
     )
     shares = {"low": 0, "tenth": 0.1, "median": 0.5, "upper": 0.75, "high": 1}
-    found = exact_quantiles(rows, "x", ["g"], shares, final_cell_rows).collect()
+    found = group_quantiles(rows, "x", ["g"], shares).collect()
     assert len(found) == len(shapes)
     for name, count, *quantiles in found:
         assert count == len(shapes[name])
@@ -56,6 +59,18 @@ def test_quantiles_are_exact_however_many_passes_they_take(spark, shapes, final_
         )
 
 
+@pytest.mark.parametrize("rank_error", [0.001, 0.05])
+def test_estimated_quantiles_keep_to_their_rank_error(spark, shapes, labelled, rank_error):
+    distributions = Distributions(spark.createDataFrame(labelled), list(shapes))
+    estimates = distributions.estimated_quartiles(rank_error).collect()
+    assert len(estimates) == len(shapes)
+    for name, count, *quartiles in estimates:
+        assert quartiles == sorted(quartiles)
+        for share, quartile in zip((0.25, 0.5, 0.75), quartiles):
+            assert (shapes[name] < quartile).sum() <= (share + rank_error) * count + 1
+            assert (shapes[name] <= quartile).sum() >= (share - rank_error) * count - 1
+
+
 def test_medians_of_odd_groups(spark):
     groups = {
         1: [1.0, 2.0, 3.0, 10.0],
