@@ -98,6 +98,8 @@ def write_odd_tables(source: str, target: Path) -> None:
     rows["application_train"][1]["sk_id_curr"] = 2**63 - 1
     rows["application_train"][2]["sk_id_curr"] = 2**63 - 2
     rows["application_train"][3]["sk_id_curr"] = -(2**62)
+    # Reports with the same id must stay copies, so they are repeated only after being altered.
+    rows["bureau_updates"] = [*{row["update_id"]: row for row in rows["bureau_updates"]}.values()]
 
     for name, required in _REQUIRED.items():
         for row in rows[name]:
