@@ -109,7 +109,7 @@ def _token_sets(
         return F.struct(
             size.alias("size"),
             F.slice(tokens, 1, jaccard.prefix_length(size)).alias("prefix"),
-            *jaccard.signature(F.slice(tokens, 1, 2 * jaccard.prefix_length(size) + 2)),
+            *jaccard.signature(tokens),
         )
 
     hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
@@ -168,16 +168,14 @@ def _later_matches(
     pairs = scratch.table(pairs)
     ids = pairs.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct()
     needed = Lookup(ids, ["line_id"]).restrict(distinct)
-    needed = scratch.table(needed.select("line_id", F.struct("place", "line").alias("one")))
-    one, other = F.col("one"), F.col("other")
-    these, those = F.array_distinct(words(one.line)), F.array_distinct(words(other.line))
-    overlap = F.size(F.array_intersect(these, those))
-    later = F.when(one.place > other.place, F.col("line_id")).otherwise(F.col("other_id"))
+    spelled = F.array_distinct(words(F.col("line"))).alias("words")
+    needed = scratch.table(needed.select("line_id", "place", spelled))
+    overlap = F.size(F.array_intersect("words", "other_words"))
     return scratch.table(
         pairs.join(needed, "line_id")
-        .join(needed.toDF("other_id", "other"), "other_id")
-        .where(jaccard.reached(overlap, F.size(these), F.size(those)))
-        .select(later.alias("line_id"))
+        .join(needed.toDF("other_id", "other_place", "other_words"), "other_id")
+        .where(jaccard.reached(overlap, F.size("words"), F.size("other_words")))
+        .selectExpr("if(place > other_place, line_id, other_id) AS line_id")
         .distinct()
     )
 

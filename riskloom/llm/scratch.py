@@ -25,9 +25,17 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """The frame as it is read back after being written to a new Parquet folder."""
+    spark = frame.sparkSession
+    with releasing_shuffles(spark):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """The frame as a table that stays in the shared folder, for a returned result to read."""
-    return _written(frame, fresh_folder(frame.sparkSession, purpose))
+    return written(frame, fresh_folder(frame.sparkSession, purpose))
 
 
 class Scratch:
@@ -46,11 +54,4 @@ class Scratch:
 
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute the frame once and read it back, without its lineage."""
-        return _written(frame, join_path(self._folder, uuid.uuid4().hex))
-
-
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    spark = frame.sparkSession
-    with releasing_shuffles(spark):
-        frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+        return written(frame, join_path(self._folder, uuid.uuid4().hex))

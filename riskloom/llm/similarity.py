@@ -23,8 +23,8 @@ class Jaccard:
         share = Fraction(threshold).limit_denominator(1_000_000)
         self._part = F.lit(share.numerator).cast("long")
         self._whole = F.lit(share.denominator).cast("long")
-        self.signature_columns = [f"signature{index}" for index in range(signature_words)]
-        self.summary = ["size", *self.signature_columns]
+        self._signature_columns = [f"signature{index}" for index in range(signature_words)]
+        self.summary = ["size", *self._signature_columns]
 
     def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether two sets of these sizes are similar enough if they share ``overlap`` tokens."""
@@ -41,39 +41,37 @@ class Jaccard:
         return (spare + 1).cast("int")
 
     def signature(self, tokens: Column) -> list[Column]:
-        """A bit map in which every hashed token sets one bit. Any prefix of a set will do."""
+        """A bit map in which every hashed token flips one bit."""
 
         def word(index: int) -> Column:
-            def mark(bits: Column, token: Column) -> Column:
-                is_here = F.shiftright(token, 6) % len(self.signature_columns) == index
+            def flip(bits: Column, token: Column) -> Column:
+                is_here = F.pmod(F.shiftright(token, 6), len(self._signature_columns)) == index
                 bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63))
-                return F.when(is_here, bits.bitwiseOR(bit)).otherwise(bits)
+                return F.when(is_here, bits.bitwiseXOR(bit)).otherwise(bits)
 
-            return F.aggregate(tokens, F.lit(0).cast("long"), mark)
+            return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
-        return [word(index).alias(name) for index, name in enumerate(self.signature_columns)]
+        return [word(index).alias(name) for index, name in enumerate(self._signature_columns)]
 
-    def signatures_allow(self) -> Column:
+    def signatures_allow(self, unsigned: Column | int = 0) -> Column:
         """Whether the signatures leave room for enough shared tokens.
 
-        Of two signed prefixes take the one that ends first in the order of tokens. Each bit that it
-        alone sets stands for a token that the other set lacks altogether.
+        Each bit in which they differ stands for a token that only one of the sets has. ``unsigned``
+        counts further such tokens, which were left out of the signatures.
         """
+        flipped = (f"bit_count(one.{word} ^ other.{word})" for word in self._signature_columns)
+        differing = F.expr(" + ".join(flipped)) + unsigned
+        size, other_size = _both("size")
+        return self.reached(F.shiftright(size + other_size - differing, 1), size, other_size)
 
-        def allows(side: str, opposite: str) -> Column:
-            lone_bits = (f"bit_count({side}.{w} & ~{opposite}.{w})" for w in self.signature_columns)
-            return self.reached(F.expr(" - ".join([f"{side}.size", *lone_bits])), *_both("size"))
-
-        return allows("one", "other") | allows("other", "one")
-
-    def filters_allow(self) -> Column:
+    def filters_allow(self, unsigned: Column | int = 0) -> Column:
         """The length, positional and signature filters, if the shared token is the pair's first."""
         sizes = _both("size")
         remaining = map(sub, sizes, _both("position"))
         return (
             self.reached(F.least(*sizes), *sizes)
             & self.reached(F.least(*remaining), *sizes)
-            & self.signatures_allow()
+            & self.signatures_allow(unsigned)
         )
 
 
