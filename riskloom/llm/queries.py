@@ -1,22 +1,44 @@
-"""Each corpus operator applied to a whole table of a data folder, with a row of figures per item."""
+"""Each corpus operator applied to a whole table of a data folder, with one row per item."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.llm.embedding_dedup import near_duplicate_vectors
+from riskloom.llm.jaccard_join import near_duplicate_groups
+from riskloom.llm.language_id import identify_languages, learn_profiles
 from riskloom.llm.line_dedup import dedup_lines
+from riskloom.llm.mixing import cycled_weights, plan_mix
 from riskloom.llm.quality import LINE_RULES, assess_quality
+from riskloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from riskloom.llm.suffix_dedup import remove_repeated_passages
+from riskloom.llm.token_store import read_token_store, write_token_store
+from riskloom.runtime import fresh_folder
 from riskloom.sources.files import join_path
 
+SOURCE_WEIGHTS = (3, 1, 2)
+END_ID = 2
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The Parquet table ``documents``, ``embeddings`` or ``pages`` of the folder."""
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, what the line rules take from it, and whether it stays."""
-    return assess_quality(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+    return assess_quality(_texts(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "lost_chars", *(f"n_{rule}_lines" for rule in LINE_RULES)),
     )
@@ -24,4 +46,77 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that nearly repeat an earlier one, and their number."""
-    return dedup_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    return dedup_lines(_texts(spark, data_dir))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 100 bytes or more, and a digest of what it keeps."""
+    return remove_repeated_passages(_texts(spark, data_dir), min_bytes=100).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed_spans, 0L, (total, span) -> total + span.length) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document."""
+    documents = read_corpus_table(spark, data_dir).select("doc_id", "text", "source")
+    return plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS)).selectExpr(
+        *("doc_id", "size", "source_size", "target"),
+        "aggregate(draws, 0L, (total, draw) -> total + draw.words) AS taken",
+        "source",
+        "draws.shard AS shards",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by profiles that a third of the documents are held out from."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    documents = read_corpus_table(spark, data_dir).withColumn("held_out", held_out)
+    predicted = identify_languages(documents, learn_profiles(documents.where("NOT held_out")))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def token_store_index(
+    spark: SparkSession, data_dir: str, path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token ids, and list each document's place as read back from the files."""
+    path = path or fresh_folder(spark, "tokens")
+    tokenizer = tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)
+    write_token_store(_texts(spark, data_dir), path, tokenizer, END_ID)
+    return read_token_store(spark, path, with_ids=False)
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link takes 85 percent of four-word shingles in common."""
+    return near_duplicate_groups(_texts(spark, data_dir), width=4, threshold=0.85).drop("text")
+
+
+def sampled_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """A sampled segmentation of each document, and whether decoding it gives the text back."""
+    return checked_pieces(_texts(spark, data_dir), tokenizer_dir)
+
+
+def checked_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows with ``piece_ids``, ``n_pieces`` and ``lossless`` in place of their text."""
+    model = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
+    figures = {
+        "n_pieces": F.expr("bigint(coalesce(array_size(piece_ids), 0))"),
+        "lossless": F.expr("decoded_text <=> text"),
+    }
+    decoded = decode_pieces(encode_pieces(documents, model), model)
+    return decoded.withColumns(figures).drop("text", "decoded_text")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return near_duplicate_vectors(embeddings, threshold=0.95).drop("embedding")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir).select("doc_id", "text")
