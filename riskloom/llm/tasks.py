@@ -17,7 +17,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -94,11 +93,11 @@ def sliced_udf(
     """A column function that hands ``function`` slices of its arguments, the first being text."""
     ship_package(spark)
 
-    def run(texts, *others):
+    def run(texts: pa.Array, *others: pa.Array) -> pa.Array:
         parts = [
             function(texts[rows], *(column[rows] for column in others))
             for rows in slices(texts, slice_bytes)
         ]
         return pa.concat_arrays(parts)
 
-    return F.arrow_udf(run, result_type, ArrowUDFType.SCALAR)
+    return F.arrow_udf(run, result_type)
