@@ -14,7 +14,7 @@ from riskloom.llm.language_id import identify_languages, learn_profiles
 from riskloom.llm.line_dedup import dedup_lines
 from riskloom.llm.mixing import cycled_weights, plan_mix
 from riskloom.llm.quality import LINE_RULES, assess_quality
-from riskloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from riskloom.llm.sentence_pieces import encode_pieces
 from riskloom.llm.suffix_dedup import remove_repeated_passages
 from riskloom.llm.token_store import read_token_store, write_token_store
 from riskloom.runtime import fresh_folder
@@ -98,18 +98,9 @@ def sampled_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """A sampled segmentation of each document, and whether decoding it gives the text back."""
-    return checked_pieces(_texts(spark, data_dir), tokenizer_dir)
-
-
-def checked_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The rows with ``piece_ids``, ``n_pieces`` and ``lossless`` in place of their text."""
-    model = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
-    figures = {
-        "n_pieces": F.expr("bigint(coalesce(array_size(piece_ids), 0))"),
-        "lossless": F.expr("decoded_text <=> text"),
-    }
-    decoded = decode_pieces(encode_pieces(documents, model), model)
-    return decoded.withColumns(figures).drop("text", "decoded_text")
+    encoded = encode_pieces(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    n_pieces = "bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces"
+    return encoded.selectExpr("doc_id", "piece_ids", n_pieces, "lossless")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -34,24 +35,28 @@ def encode_pieces(
     seed: int = 0,
     sharpness: float = 0.5,
 ) -> DataFrame:
-    """Every row with ``piece_ids``, a random segmentation of its text.
+    """Every row with ``piece_ids``, a random segmentation of its text, and whether it is ``lossless``.
 
     A segmentation is drawn in proportion to the product of its pieces' probabilities, raised to
     ``sharpness``. It depends only on the text, the ``key`` column and ``seed``, so reruns and
     repeated rows agree, and a new seed gives a new epoch. Text is not normalised, and a character
-    without a piece is spelled in bytes, so the model must have byte fallback.
+    without a piece is spelled in bytes, so the model must have byte fallback. ``lossless`` is found
+    by decoding the ids again.
 
     A NULL text gives NULL, an empty one no pieces, and a NULL key is a key like any other. Texts and
-    words may be of any length. A column named ``piece_ids`` is replaced.
+    words may be of any length. Columns named like the two results are replaced.
     """
     definition = _read_model(model_file)
 
     def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        return _model(definition).sample(texts, seeds.to_numpy(), sharpness)
-
-    encode = sliced_udf(documents.sparkSession, sample, "array<int>")
-    row_seed = F.xxhash64(F.lit(seed), quote(key))
-    return documents.withColumn("piece_ids", encode(F.col("text").cast("binary"), row_seed))
+        model = _model(definition)
+        ids = model.sample(texts, seeds.to_numpy(), sharpness)
+        lossless = pc.equal(model.decode(ids), texts).fill_null(True)
+        return pa.StructArray.from_arrays([ids, lossless], ["piece_ids", "lossless"])
+
+    encode = sliced_udf(documents.sparkSession, sample, "piece_ids array<int>, lossless boolean")
+    result = encode(F.col("text").cast("binary"), F.xxhash64(F.lit(seed), quote(key)))
+    return documents.withColumns({"piece_ids": result.piece_ids, "lossless": result.lossless})
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -93,11 +93,10 @@ def sliced_udf(
     """A column function that hands ``function`` slices of its arguments, the first being text."""
     ship_package(spark)
 
-    def run(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        parts = [
-            function(texts[rows], *(column[rows] for column in others))
-            for rows in slices(texts, slice_bytes)
-        ]
-        return pa.concat_arrays(parts)
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices(columns[0], slice_bytes):
+                yield function(*(column[rows] for column in columns))
 
     return F.arrow_udf(run, result_type)

@@ -7,6 +7,7 @@ files in order, and ``offset`` counts the ids before the block in its shard.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, pairwise
@@ -101,6 +102,8 @@ def read_token_store(spark: SparkSession, path: str, with_ids: bool = True) -> D
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> CachingTokenizer:
     """One tokenizer per worker process, so that its cache serves all of the worker's tasks."""
+    # A task has one core, so the library should start no threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return CachingTokenizer(definition)
 
 
