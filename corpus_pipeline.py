@@ -14,8 +14,9 @@ from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.line_dedup import dedup_lines
 from riskloom.llm.mixing import cycled_weights, mix_sources
 from riskloom.llm.quality import keep_clean_documents
-from riskloom.llm.queries import SOURCE_WEIGHTS, checked_pieces, read_corpus_table
+from riskloom.llm.queries import PIECE_MODEL_FILE, SOURCE_WEIGHTS, read_corpus_table, tokenizer_file
 from riskloom.llm.scratch import written
+from riskloom.llm.sentence_pieces import encode_pieces
 from riskloom.llm.text import boxed, has_word, unboxed
 from riskloom.runtime import fresh_folder
 from riskloom.sources.files import join_path
@@ -46,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text with sampled SentencePiece ids, checked by decoding them."""
-    return checked_pieces(docs)
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL_FILE)).drop("text")
 
 
 STAGES = [
