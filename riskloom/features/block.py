@@ -41,9 +41,13 @@ class Block:
             "level_features": [[*source, names] for source, names in self.level_features.items()],
         }
 
-    def save(self, folder: OutputFolder, **notes: object) -> Block:
-        """Store the block under its name with any further ``notes``, and return it as stored."""
-        return replace(self, frame=folder[self.name].replace(self.frame, self.layout() | notes))
+    def save(self, folder: OutputFolder, key: str | None = None, **notes: object) -> Block:
+        """Store the block under its name with any further ``notes``, and return it as stored.
+
+        A block in which single rows will be looked up should name their ``key``.
+        """
+        stored = folder[self.name].replace(self.frame, self.layout() | notes, key)
+        return replace(self, frame=stored)
 
     @classmethod
     def load(cls, folder: OutputFolder, name: str) -> Block:

@@ -22,7 +22,6 @@ from riskloom.functions.aggregates import indicator_aggregate, merged_aggregates
 from riskloom.functions.sql import quote
 from riskloom.operators.columns import project, string_columns, with_columns
 from riskloom.operators.encoding import Vocabulary, fit_vocabulary
-from riskloom.operators.joins import Lookup
 from riskloom.operators.rollup import feature_name, level_columns, roll_up, spec_columns
 from riskloom.runtime import checkpointed
 from riskloom.sources.schemas import APPLICANT
@@ -53,9 +52,9 @@ def add_card_delivery(features: StoredTable, months: DataFrame, delivery: str) -
         if len(vocabulary) > len(known):
             never_seen = dict.fromkeys(vocabulary.names[len(known) :], "0L")
             widened = with_columns(features.read(), _level_aggregates(never_seen, ROW_COUNT))
-            features.replace(widened, notes | {"levels": vocabulary.to_json()})
+            features.replace(widened, notes | {"levels": vocabulary.to_json()}, APPLICANT)
         applicants = checkpointed(months.select(APPLICANT).distinct())
-        earlier = Lookup(applicants, [APPLICANT]).restrict(features.read())
+        earlier = features.snapshot().rows_of(applicants)
         state = _merged(earlier, state, columns, vocabulary)
     notes = {"deliveries": [*deliveries, delivery], "levels": vocabulary.to_json()}
     layout = credit_card_block(months, vocabulary).layout()

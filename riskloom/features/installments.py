@@ -34,7 +34,12 @@ SPEC = {
     "days_entry_payment": ("max", "mean", "sum"),
 }
 
-MEASURES = spec_columns(SPEC, "instal") | {"instal_count": "count(1)"}
+MEASURES = spec_columns(SPEC, "instal") | {
+    # An applicant has few plan versions, however many payments. A set of them needs no shuffle of
+    # its own, as COUNT(DISTINCT) does, and works in a stream too.
+    "instal_num_instalment_version_nunique": "bigint(size(collect_set(num_instalment_version)))",
+    "instal_count": "count(1)",
+}
 
 
 def payment_details(payments: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.sources.deliveries import located_lines
 from riskloom.sources.store import OutputFolder
 from riskloom.streaming import applications, payment_files, rollups
-from riskloom.streaming.runner import read_stream
+from riskloom.streaming.runner import finish, read_stream
 
 
 def follow_payments(
@@ -20,7 +20,7 @@ def follow_payments(
     """Keep every applicant's instalment features current as payments arrive."""
     payments = read_stream(spark, inbox, "installments_payments")
     output = OutputFolder(spark, output_dir)
-    rollups.maintain_installment_features(payments, output, interval).awaitTermination()
+    finish(rollups.maintain_installment_features(payments, output, interval))
     return output[rollups.INSTALLMENT_FEATURES].read()
 
 
@@ -30,7 +30,7 @@ def follow_bureau_balances(
     """Keep each bureau credit's month range and status shares current as balances arrive."""
     balances = read_stream(spark, inbox, "bureau_balance")
     output = OutputFolder(spark, output_dir)
-    rollups.maintain_balance_rollup(balances, output, interval).awaitTermination()
+    finish(rollups.maintain_balance_rollup(balances, output, interval))
     return output[rollups.BALANCE_ROLLUP].read()
 
 
@@ -40,7 +40,7 @@ def follow_outcomes(
     """Keep the default rate of every application category current as labelled loans arrive."""
     labelled = read_stream(spark, inbox, "application_train")
     output = OutputFolder(spark, output_dir)
-    rollups.maintain_target_rates(labelled, output, interval).awaitTermination()
+    finish(rollups.maintain_target_rates(labelled, output, interval))
     return output[rollups.TARGET_RATES].read()
 
 
@@ -60,7 +60,7 @@ def follow_payment_files(
     else:
         lines = located_lines(spark.readStream.text(inbox), payment_files.FEED)
     output = OutputFolder(spark, output_dir)
-    payment_files.load_payment_files(lines, output, interval).awaitTermination()
+    finish(payment_files.load_payment_files(lines, output, interval))
     return output[payment_files.PAYMENTS].read()
 
 
@@ -72,7 +72,7 @@ def enrich_arrivals(
     output = OutputFolder(spark, output_dir)
     histories = OutputFolder(spark, history_dir)
     query = applications.enrich_applications(arrivals, histories, output, interval=interval)
-    query.awaitTermination()
+    finish(query)
     return output[applications.ENRICHED].read()
 
 
@@ -89,5 +89,5 @@ def score_arrivals(
     output = OutputFolder(spark, output_dir)
     models, histories = OutputFolder(spark, model_dir), OutputFolder(spark, history_dir)
     query = applications.score_applications(arrivals, models, histories, output, interval)
-    query.awaitTermination()
+    finish(query)
     return output[applications.SCORES].read()

@@ -13,7 +13,7 @@ from riskloom.features.bureau_updates import (
 )
 from riskloom.features.card_deliveries import add_card_delivery
 from riskloom.plans.features import by_family
-from riskloom.sources.schemas import APPLICANT, CREDIT_CARD_BALANCE
+from riskloom.sources.schemas import APPLICANT, BUREAU_CREDIT, CREDIT_CARD_BALANCE
 from riskloom.sources.store import OutputFolder
 from riskloom.sources.tables import read_path, read_tables
 
@@ -26,7 +26,7 @@ def bureau_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     credits, updates = read_tables(spark, data_dir, ["bureau", "bureau_updates"]).values()
     output = OutputFolder(spark, output_dir)
     if not output["bureau"].exists():
-        output["bureau"].replace(with_origin(credits))
+        output["bureau"].replace(with_origin(credits), key=BUREAU_CREDIT)
     return merge_updates(output["bureau"], updates, output["bureau_quarantine"])
 
 
@@ -44,7 +44,7 @@ def bureau_features_refresh(
     stored_credits = output["refreshed_credits"]
     if not stored_credits.exists():
         store_bureau_features(output, credits, balances)
-        stored_credits.replace(with_origin(credits))
+        stored_credits.replace(with_origin(credits), key=BUREAU_CREDIT)
     refreshed = refresh_bureau_features(output, stored_credits, updates, balances)
     return by_family(refreshed, [APPLICANT], FAMILIES)
 

@@ -24,6 +24,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path that includes its file system."""
+    file_system, location = locate(spark, str(path))
+    return file_system.makeQualified(location).toString()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)

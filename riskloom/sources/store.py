@@ -5,6 +5,10 @@ its ``_manifest.json`` is there. The newest manifest names the folders that make
 a job that stops half-way leaves the earlier table readable and can simply be run again. A table
 has one writer at a time. Folders that are no longer in use are left to the owner's retention
 policy; ``StoredTable.unused_folders`` lists them.
+
+A table that is kept by a key is partitioned on a hash bucket of it and sorted by it, so looking up
+a few keys reads only their buckets. It has as many buckets as the session that wrote it whole had
+shuffle partitions.
 """
 
 from __future__ import annotations
@@ -12,22 +16,24 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from riskloom.operators.columns import project, string_columns
+from riskloom.operators.joins import Lookup
 from riskloom.operators.rows import union_tagged
-from riskloom.runtime import fresh_folder
+from riskloom.runtime import fresh_folder, shuffle_partitions
 from riskloom.sources.csv_files import CSV_OPTIONS, write_csv
-from riskloom.sources.files import exists, join_path, list_names, read_text, write_text
+from riskloom.sources.files import exists, join_path, list_names, read_text, total_bytes, write_text
 
-# An upsert writes only the changed rows. After this many, the next rewrites the table whole, so
-# that readers never merge more folders than this.
+# An upsert writes only the changed rows. After this many, the next merges them, so that readers
+# never have to merge more folders than this.
 MAX_CHANGE_FOLDERS = 16
 
+_BUCKET = "_bucket"
 _DICTIONARY = "parquet.enable.dictionary"
 _MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"v[0-9]{5,}")
@@ -43,6 +49,63 @@ class _Manifest:
     keys: list[str]
     notes: dict
     file_format: str = "parquet"
+    bucket_key: str | None = None
+    buckets: int = 1
+
+    def bucket(self) -> Column:
+        """The bucket of a row, which is also the partition that a shuffle by the key gives it."""
+        return F.pmod(F.hash(self.bucket_key), F.lit(self.buckets))
+
+
+class Snapshot:
+    """A stored table as one manifest describes it. Later writes do not change it."""
+
+    def __init__(self, spark: SparkSession, path: str, manifest: _Manifest) -> None:
+        self._spark, self._path, self._manifest = spark, path, manifest
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._rows(F.lit(True))
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows whose value in the one column of ``keys`` is among them."""
+        (key,), wanted = keys.columns, F.lit(True)
+        if key == self._manifest.bucket_key:
+            keys = keys.select(F.col(key).cast(self._schema()[key].dataType))
+            touched = keys.select(self._manifest.bucket()).distinct().collect()
+            wanted = F.col(_BUCKET).isin([bucket for (bucket,) in touched])
+        return Lookup(keys, [key]).restrict(self._rows(wanted))
+
+    def newest_changes(self, wanted: Column) -> DataFrame:
+        """For each changed key in the wanted buckets, what its last upsert wrote."""
+        schema = self._schema().add("_deleted", "boolean")
+        upserts = [self._load([folder], schema, wanted) for folder in self._manifest.changes]
+        if len(upserts) == 1:
+            return upserts[0]
+        age = F.rank().over(Window.partitionBy(*self._manifest.keys).orderBy(F.desc("_upsert")))
+        changes = union_tagged(dict(enumerate(upserts)), "_upsert").withColumn("_age", age)
+        return project(changes.where("_age = 1"), schema.names)
+
+    def _rows(self, wanted: Column) -> DataFrame:
+        rows = self._load(self._manifest.folders, self._schema(), wanted)
+        if not self._manifest.changes:
+            return rows
+        changes = self.newest_changes(wanted)
+        same_key = [rows[key].eqNullSafe(changes[key]) for key in self._manifest.keys]
+        untouched = rows.join(changes, same_key, "left_anti")
+        return untouched.union(project(changes.where("NOT _deleted"), rows.columns))
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._manifest.schema)
+
+    def _load(self, folders: Sequence[str], schema: StructType, wanted: Column) -> DataFrame:
+        if self._manifest.bucket_key:
+            schema = StructType([*schema]).add(_BUCKET, "integer")
+        reader = self._spark.read.schema(schema).format(self._manifest.file_format)
+        if self._manifest.file_format == "csv":
+            reader = reader.options(**CSV_OPTIONS)
+        rows = reader.load([join_path(self._path, folder) for folder in folders])
+        return rows.where(wanted).drop(_BUCKET) if self._manifest.bucket_key else rows
 
 
 class StoredTable:
@@ -74,22 +137,26 @@ class StoredTable:
         """The paths of superseded and half-written folders, which no new reader needs."""
         return sorted(set(self._paths(self._versions())) - set(self.folders()))
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned frame."""
+    def snapshot(self) -> Snapshot:
+        """The table as it is now."""
         manifest = self._manifest()
         if manifest is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(manifest.schema)
-        reader = self.spark.read.schema(schema).format(manifest.file_format)
-        if manifest.file_format == "csv":
-            reader = reader.options(**CSV_OPTIONS)
-        rows = reader.load(self._paths(manifest.folders))
-        return self._with_changes(rows, manifest) if manifest.changes else rows
+        return Snapshot(self.spark, self.path, manifest)
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as stored."""
-        version = self._write(rows)
-        self._publish(version, _Manifest(_nullable(rows), [version], [], [], dict(notes or {})))
+    def read(self) -> DataFrame:
+        """The table as it is now; later writes do not change the returned frame."""
+        return self.snapshot().read()
+
+    def replace(
+        self, rows: DataFrame, notes: Mapping | None = None, key: str | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, bucketed by ``key`` if given, and return it as stored."""
+        manifest = _Manifest(_nullable(rows), [], [], [], dict(notes or {}))
+        if key:
+            manifest = replace(manifest, bucket_key=key, buckets=shuffle_partitions(self.spark))
+        version = self._write(rows, manifest)
+        self._publish(version, replace(manifest, folders=[version]))
         return self.read()
 
     def replace_as_csv(self, rows: DataFrame) -> DataFrame:
@@ -100,12 +167,12 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add rows to a table that has never been upserted into."""
+        """Add rows to a table that is not kept by key."""
         manifest = self._manifest()
-        if manifest and manifest.changes:
+        if manifest and (manifest.changes or manifest.bucket_key):
             raise ValueError(f"{self.path} is kept by key; upsert into it instead")
         self._check_columns(manifest, rows)
-        version = self._write(rows)
+        version = self._write(rows, manifest)
         folders = [*manifest.folders, version] if manifest else [version]
         self._publish(version, _Manifest(_nullable(rows), folders, [], [], dict(notes or {})))
 
@@ -119,37 +186,35 @@ class StoredTable:
         """Put ``rows`` in place of all stored rows that have one of their keys or a deleted key."""
         manifest = self._manifest()
         if manifest is None:
-            self.replace(rows, notes)
+            self.replace(rows, notes, keys[0])
             return
         if manifest.changes and manifest.keys != list(keys):
             raise ValueError(f"{self.path} is kept by {manifest.keys}, not by {list(keys)}")
+        if manifest.bucket_key not in (None, *keys):
+            raise ValueError(f"{self.path} is kept by {manifest.bucket_key}, not by {list(keys)}")
         self._check_columns(manifest, rows)
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             deletions = deleted_keys.select(*keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        version = self._write(changes)
+        version = self._write(changes, manifest)
         folders = [*manifest.changes, version]
-        self._publish(
-            version,
-            _Manifest(manifest.schema, manifest.folders, folders, list(keys), dict(notes or {})),
-        )
+        manifest = replace(manifest, changes=folders, keys=list(keys), notes=dict(notes or {}))
+        self._publish(version, manifest)
         if len(folders) > MAX_CHANGE_FOLDERS:
-            self.replace(self.read(), notes)
+            self._compact(manifest)
 
-    def _with_changes(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
-        """The rows of untouched keys, and for each changed key those of its last upsert."""
-        reader = self.spark.read.schema(
-            StructType([*rows.schema, StructField("_deleted", BooleanType())])
+    def _compact(self, manifest: _Manifest) -> None:
+        """Merge the changes into one folder, or into the table once they are half its size."""
+        changed, plain = (
+            sum(total_bytes(self.spark, path) for path in self._paths(folders))
+            for folders in (manifest.changes, manifest.folders)
         )
-        upserts = [reader.parquet(path) for path in self._paths(manifest.changes)]
-        changes = newest = union_tagged(dict(enumerate(upserts)), "_upsert")
-        if len(upserts) > 1:
-            age = F.rank().over(Window.partitionBy(*manifest.keys).orderBy(F.desc("_upsert")))
-            newest = changes.withColumn("_age", age).where("_age = 1")
-        same_key = [rows[key].eqNullSafe(changes[key]) for key in manifest.keys]
-        untouched = rows.join(changes, same_key, "left_anti")
-        return untouched.union(project(newest.where("NOT _deleted"), rows.columns))
+        if 2 * changed >= plain:
+            self.replace(self.read(), manifest.notes, manifest.bucket_key)
+        else:
+            version = self._write(self.snapshot().newest_changes(F.lit(True)), manifest)
+            self._publish(version, replace(manifest, changes=[version]))
 
     def _check_columns(self, manifest: _Manifest | None, rows: DataFrame) -> None:
         if manifest and (manifest.schema, manifest.file_format) != (_nullable(rows), "parquet"):
@@ -166,13 +231,17 @@ class StoredTable:
         versions = self._versions()
         return f"v{int(versions[-1][1:]) + 1 if versions else 1:05d}"
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, manifest: _Manifest | None) -> str:
         version = self._next_version()
         # Dictionaries shrink text, but for hundreds of number columns they only slow the write.
         options = {_DICTIONARY: "false"} | {
             f"{_DICTIONARY}#{name}": "true" for name in string_columns(rows)
         }
-        rows.write.options(**options).parquet(join_path(self.path, version))
+        writer = rows.write
+        if manifest and (key := manifest.bucket_key):
+            bucketed = rows.repartition(manifest.buckets, key).withColumn(_BUCKET, manifest.bucket())
+            writer = bucketed.sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET)
+        writer.options(**options).parquet(join_path(self.path, version))
         return version
 
     def _publish(self, version: str, manifest: _Manifest) -> None:

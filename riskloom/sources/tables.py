@@ -77,6 +77,11 @@ def _without_nan(value: str, kind: DataType) -> str:
     return number(value) if isinstance(kind, (FloatType, DoubleType)) else value
 
 
+def is_csv(path: str) -> bool:
+    """Whether ``read_path`` takes the path for CSV."""
+    return str(path).rstrip("/").lower().endswith(".csv")
+
+
 def read_path(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
 ) -> DataFrame:
@@ -85,7 +90,7 @@ def read_path(
     CSV columns that ``schema`` does not declare get an inferred type.
     """
     path, schema = str(path).rstrip("/"), schema or StructType()
-    if path.lower().endswith(".csv"):
+    if is_csv(path):
         text = read_csv_text(spark, path, multi_line)
         undeclared = [name for name in text.columns if name.lower() not in schema.names]
         frame = with_inferred_types(text, undeclared)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.features import installments
 from riskloom.features.block import Block
 from riskloom.operators.categories import count_categories, label_rates
-from riskloom.operators.joins import Lookup
 from riskloom.operators.profile import column_roles, columns_with_role
 from riskloom.operators.rollup import roll_up, summarize
 from riskloom.operators.rows import require_values
@@ -22,12 +21,6 @@ INSTALLMENT_FEATURES = "installment_features"
 BALANCE_ROLLUP = "bureau_balance_rollup"
 TARGET_RATES = "target_rates"
 
-# Streams have no COUNT(DISTINCT). The state holds each plan version of an applicant once instead,
-# which does not grow with the number of payments.
-_PLAN_VERSIONS = {
-    "instal_num_instalment_version_nunique": "bigint(size(collect_set(num_instalment_version)))"
-}
-
 
 def maintain_installment_features(
     payments: DataFrame, output: OutputFolder, interval: str | None = None
@@ -38,7 +31,7 @@ def maintain_installment_features(
     applicants it changed. The rows are totals, not increments, so a repeated batch is harmless.
     """
     details = installments.payment_details(payments)
-    features = roll_up(details, APPLICANT, installments.MEASURES | _PLAN_VERSIONS)
+    features = roll_up(details, APPLICANT, installments.MEASURES)
     layout = Block(INSTALLMENT_FEATURES, features, {"instal": installments.MEASURES}).layout()
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
@@ -68,8 +61,8 @@ def maintain_balance_rollup(
         if has_batch(table, batch_id):
             return
         if table.exists():
-            credits = Lookup(checkpointed(batch.select(BUREAU_CREDIT).distinct()), [BUREAU_CREDIT])
-            batch = batch.unionByName(credits.restrict(table.read()).select(batch.columns))
+            credits = checkpointed(batch.select(BUREAU_CREDIT).distinct())
+            batch = batch.unionByName(table.snapshot().rows_of(credits).select(batch.columns))
         table.upsert(_status_shares(batch), [BUREAU_CREDIT], notes=batch_notes(batch_id))
 
     return start(months, output, BALANCE_ROLLUP, merge, interval=interval)

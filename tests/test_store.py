@@ -80,3 +80,15 @@ def test_a_keyed_table_keeps_its_key(output, rows):
         table.upsert(rows((1, "c")), ["v"])
     with pytest.raises(ValueError, match="kept by"):
         table.append(rows((1, "c")))
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, output, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_CHANGE_FOLDERS", 1)
+    table = output["t"]
+    table.upsert(spark.range(10_000).selectExpr("int(id) AS k", "md5(string(id)) AS v"), ["k"])
+    (whole,) = table.folders()
+    table.upsert(rows((1, "a"), (2, "b")), ["k"], deleted_keys=rows((3, None)))
+    table.upsert(rows((1, "c")), ["k"])
+    assert table.folders()[:-1] == [whole] and table.read().count() == 9999
+    assert_rows(table.snapshot().rows_of(spark.range(1, 4).toDF("k")), [(1, "c"), (2, "b")])
+    assert_rows(table.snapshot().rows_of(spark.range(0).toDF("k")), [])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +13,7 @@ from riskloom.features.table import HEADLINE_FEATURES
 from riskloom.plans import features, features_sql, profiles_sql, streams
 from riskloom.plans.ingest_sql import checked_lines
 from riskloom.sources.store import StoredTable
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import MissingColumnError, read_table
 from riskloom.streaming.runner import append_once
 from tests.support import assert_matches_sql, assert_rows, table
 
@@ -83,6 +85,40 @@ def test_a_late_month_changes_every_status_of_its_credit(spark, feed):
     )
 
 
+def test_a_batch_reads_only_the_buckets_of_its_credits(spark, tmp_path, output):
+    def deliver(credits) -> None:
+        months = ({"sk_id_bureau": n, "months_balance": -1, "status": "C"} for n in credits)
+        table(spark, "bureau_balance", *months).write.mode("append").parquet(f"{tmp_path}/inbox")
+        streams.follow_bureau_balances(spark, f"{tmp_path}/inbox", output.path)
+
+    deliver(range(100))
+    stored = output["bureau_balance_rollup"]
+    files = Path(stored.path).rglob("*.parquet")
+    others = [file for file in files if 7 not in pq.read_table(file)["sk_id_bureau"].to_pylist()]
+    assert len(others) == 7
+    # Made-up damage, which fails any job that reads one of these files.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    deliver([7])
+    found = stored.snapshot().rows_of(spark.range(7, 8).toDF("sk_id_bureau"))
+    assert_rows(found, [(7, "C", -1, -1, 2, 2, 1.0)])
+
+
+def test_a_file_without_a_declared_column_stops_the_stream_until_mended(spark, tmp_path, output):
+    payment = {"sk_id_curr": 1, "days_instalment": -9.0, "days_entry_payment": -2.0}
+    rows, inbox = table(spark, "installments_payments", payment).toArrow(), tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(rows, inbox / "a.parquet")
+    pq.write_table(rows.drop(["sk_id_curr", "days_entry_payment"]), inbox / "b.parquet")
+    complaint = "b.parquet lacks the columns sk_id_curr, days_entry_payment$"
+    with pytest.raises(MissingColumnError, match=complaint):
+        streams.follow_payments(spark, str(inbox), output.path)
+    assert not output["installment_features"].exists()
+    pq.write_table(rows, inbox / "b.parquet")
+    stored = streams.follow_payments(spark, str(inbox), output.path)
+    assert_rows(stored.select("instal_count", "instal_new_ins_dpd_sum"), [(2, 14.0)])
+
+
 def test_payment_files(spark, odd_dir, output, feed):
     lines = read_table(spark, odd_dir, "csv_lines")
     payments = feed(streams.follow_payment_files, lines, "file_name LIKE '%1.csv'", as_lines=True)
