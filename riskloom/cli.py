@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 
 from pyspark.sql import DataFrame
 
@@ -43,6 +44,13 @@ _JOB_MODULES = (
     extracts,
 )
 
+_READINGS = {
+    "bool": {"action": argparse.BooleanOptionalAction},
+    "int": {"type": int},
+    "float": {"type": float},
+    "Sequence[str]": {"nargs": "*"},
+}
+
 
 def jobs() -> dict[str, Job]:
     """Every public function of the job modules that starts from a session, by name."""
@@ -57,16 +65,34 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return [x for x in inspect.signature(function).parameters.values() if x.name != "spark"]
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
-    if parameter.annotation == "bool":
-        parser.add_argument(flag, action="store_true")
+    """Add the option for a parameter, or one for each field if it takes a group of settings."""
+    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+    if is_dataclass(default):
+        for field in _parameters(type(default)):
+            _add_option(parser, field)
         return
-    kind = int if parameter.annotation.startswith("int") else str
-    if parameter.default is parameter.empty:
-        parser.add_argument(flag, type=kind, required=True)
+    reading = _READINGS.get(parameter.annotation.split(" | ")[0], {})
+    if default is parameter.empty:
+        parser.add_argument(flag, required=True, **reading)
     else:
-        parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        parser.add_argument(flag, default=default, help="default: %(default)s", **reading)
+
+
+def job_arguments(job: Callable, options: Mapping[str, object]) -> dict[str, object]:
+    """The parsed options as the job's arguments, with groups of settings put together again."""
+
+    def argument(parameter: inspect.Parameter) -> object:
+        if not is_dataclass(parameter.default):
+            return options[parameter.name]
+        group = type(parameter.default)
+        return group(**job_arguments(group, options))
+
+    return {parameter.name: argument(parameter) for parameter in _parameters(job)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -80,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        for parameter in _parameters(job):
             _add_option(command, parameter)
         command.add_argument(
             "--save", help="store the whole result here instead of showing its top"
@@ -95,7 +121,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = build_session()
-    result = job(spark, **options)
+    result = job(spark, **job_arguments(job, options))
     if save:
         StoredTable(spark, save).replace(result)
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.features.block import Block
 from riskloom.features.bureau import BLOCK, bureau_block
 from riskloom.features.encoding import fit_history_encoding
+from riskloom.features.settings import FeatureSettings
 from riskloom.functions.scalar import first_match
 from riskloom.operators.columns import project, with_columns
 from riskloom.operators.encoding import Vocabulary
@@ -15,7 +16,7 @@ from riskloom.operators.joins import Lookup
 from riskloom.operators.rows import keep_value, require_values
 from riskloom.runtime import checkpointed
 from riskloom.sources.schemas import APPLICANT, BUREAU_CREDIT
-from riskloom.sources.store import OutputFolder, StoredTable
+from riskloom.sources.store import OutputFolder, Snapshot, StoredTable
 
 UPDATE_ID = "update_id"
 OUTCOME = "outcome"
@@ -35,18 +36,18 @@ def with_origin(credits: DataFrame) -> DataFrame:
 class CreditMerge:
     """The effect of later reports on stored credits: per credit, the newest record wins whole.
 
-    The work follows the size of the reports: as long as their keys can be broadcast, the stored
-    credits are scanned but never shuffled. Merging the same reports again changes nothing.
+    The work follows the size of the reports: only the buckets of the reported credits are read.
+    Merging the same reports again changes nothing.
     """
 
-    def __init__(self, credits: DataFrame, updates: DataFrame) -> None:
-        self._credits = with_origin(credits)
+    def __init__(self, credits: Snapshot, updates: DataFrame) -> None:
+        self._credits = credits.read()
         reports = require_values(updates, [BUREAU_CREDIT])
         newest = reports.groupBy(BUREAU_CREDIT).agg(
             F.max_by(F.struct("*"), F.expr(_RECENCY)).alias("_new")
         )
         newest = checkpointed(newest.select("_new.*"))
-        reported = Lookup(newest.select(BUREAU_CREDIT), [BUREAU_CREDIT]).restrict(self._credits)
+        reported = credits.rows_of(newest.select(BUREAU_CREDIT))
         stored = {"_stored": _RECENCY, "_former_applicant": APPLICANT, "_former_outcome": OUTCOME}
         compared = newest.join(project(reported, [BUREAU_CREDIT], stored), BUREAU_CREDIT, "left")
         outcome = first_match([("_former_outcome <> 'inserted'", "'updated'")], "'inserted'")
@@ -71,13 +72,18 @@ class CreditMerge:
 def merge_updates(stored: StoredTable, updates: DataFrame, quarantine: StoredTable) -> DataFrame:
     """Merge reports into a stored table of credits and return it; set aside those without an id."""
     quarantine.upsert(keep_value(updates, BUREAU_CREDIT, None), [UPDATE_ID])
-    stored.upsert(CreditMerge(stored.read(), updates).changed_credits(), [BUREAU_CREDIT])
+    stored.upsert(CreditMerge(stored.snapshot(), updates).changed_credits(), [BUREAU_CREDIT])
     return stored.read()
 
 
-def store_bureau_features(folder: OutputFolder, credits: DataFrame, balances: DataFrame) -> Block:
+def store_bureau_features(
+    folder: OutputFolder,
+    credits: DataFrame,
+    balances: DataFrame,
+    settings: FeatureSettings = FeatureSettings(),
+) -> Block:
     """Build the bureau block from scratch and store it with its levels, ready to be refreshed."""
-    levels = _levels_of(credits, balances)
+    levels = _levels_of(credits, balances, settings)
     block = bureau_block(credits, balances, *levels)
     return block.save(folder, levels=[vocabulary.to_json() for vocabulary in levels])
 
@@ -90,7 +96,7 @@ def refresh_bureau_features(
     Only the touched applicants are recomputed, each from all their credits. The credits are
     merged last, so a refresh that stops at any point finds the same work when it is run again.
     """
-    merge = CreditMerge(credits.read(), updates)
+    merge = CreditMerge(credits.snapshot(), updates)
     touched = checkpointed(merge.touched_applicants())
     merged = merge.merged_credits().drop(UPDATE_ID, OUTCOME)
     their_credits = checkpointed(Lookup(touched, [APPLICANT]).restrict(merged))
@@ -99,7 +105,8 @@ def refresh_bureau_features(
 
     features = folder[BLOCK]
     known = [Vocabulary.from_json(stored) for stored in features.notes()["levels"]]
-    found = _levels_of(their_credits, their_months)
+    # The missing level is among the known ones, if the features were built with one.
+    found = _levels_of(their_credits, their_months, FeatureSettings(history_missing_level=False))
     levels = [old.extended_by(new) for old, new in zip(known, found)]
     fresh = bureau_block(their_credits, their_months, *levels)
     notes = fresh.layout() | {"levels": [vocabulary.to_json() for vocabulary in levels]}
@@ -112,8 +119,10 @@ def refresh_bureau_features(
     return features.read()
 
 
-def _levels_of(credits: DataFrame, balances: DataFrame) -> list[Vocabulary]:
-    encoding = fit_history_encoding({"bureau": credits, "bureau_balance": balances})
+def _levels_of(
+    credits: DataFrame, balances: DataFrame, settings: FeatureSettings
+) -> list[Vocabulary]:
+    encoding = fit_history_encoding({"bureau": credits, "bureau_balance": balances}, settings)
     return [encoding.vocabulary("bureau"), encoding.vocabulary("bureau_balance")]
 
 

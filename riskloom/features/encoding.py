@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 
 from riskloom.features import application
 from riskloom.features.bureau import recoded
+from riskloom.features.settings import FeatureSettings
 from riskloom.operators.columns import string_columns
 from riskloom.operators.encoding import (
     MAX_LEVELS,
     Level,
     TextColumns,
     Vocabulary,
+    build_vocabulary,
     fit_codes,
     fit_vocabularies,
+    level_table,
 )
 from riskloom.runtime import collect_bounded, run_concurrently, small_frame
 from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES
@@ -61,11 +64,10 @@ class Encoding:
 
     @classmethod
     def load(cls, table: StoredTable) -> Encoding:
-        """The encoding that ``save`` stored."""
+        """The encoding that ``save`` stored, which was no larger than memory allows."""
         notes = table.notes()
         levels = {name: [] for name in notes["tables"]}
-        rows = collect_bounded(table.read(), MAX_LEVELS, "category levels")
-        for row in sorted(rows, key=lambda row: row.level_no):
+        for row in sorted(table.read().collect(), key=lambda row: row.level_no):
             level = Level(row.column_name, row.category, row.indicator_name, row.row_count)
             levels[row.table_name].append(level)
         vocabularies = {name: Vocabulary(tuple(found)) for name, found in levels.items()}
@@ -91,33 +93,54 @@ def history_text(tables: Tables, missing_level: bool = True) -> dict[str, TextCo
     }
 
 
-def fit_application_codes(applications: DataFrame) -> dict[str, list[str]]:
+def encoded_text(
+    applications: DataFrame, tables: Tables, settings: FeatureSettings
+) -> dict[str, TextColumns]:
+    """All columns that get indicators, of the applications and of the given history tables."""
+    text = application_text(applications, settings.application_missing_level)
+    return text | history_text(tables, settings.history_missing_level)
+
+
+def store_levels(text: Mapping[str, TextColumns], table: StoredTable) -> DataFrame:
+    """Store the ``level_table``, of any size, with what ``load_vocabularies`` needs to name them."""
+    notes = {
+        name: {"text": list(own.columns), "all": own.frame.columns, "missing": own.missing_level}
+        for name, own in text.items()
+    }
+    return table.replace(level_table(text), notes)
+
+
+def load_vocabularies(table: StoredTable, max_levels: int = MAX_LEVELS) -> dict[str, Vocabulary]:
+    """What ``fit_vocabularies`` would have found where ``store_levels`` ran."""
+    notes = table.notes()
+    counts = {name: {column: {} for column in own["text"]} for name, own in notes.items()}
+    for row in collect_bounded(table.read(), max_levels, "category levels"):
+        counts[row.table_name][row.column_name][row.category] = row.row_count
+    return {n: build_vocabulary(counts[n], own["missing"], own["all"]) for n, own in notes.items()}
+
+
+def fit_application_codes(
+    applications: DataFrame, max_levels: int = MAX_LEVELS
+) -> dict[str, list[str]]:
     """The values of the two-valued columns in order of first appearance, labelled rows first."""
     ordered = application.with_source_order(application.eligible(applications))
-    return fit_codes(ordered, application.CODED_COLUMNS, application.SOURCE_ORDER, APPLICANT)
+    columns, part = application.CODED_COLUMNS, application.SOURCE_ORDER
+    return fit_codes(ordered, columns, part, APPLICANT, max_levels)
 
 
-def fit_history_encoding(tables: Tables, missing_level: bool = True) -> Encoding:
+def fit_history_encoding(tables: Tables, settings: FeatureSettings = FeatureSettings()) -> Encoding:
     """An encoding of just the history tables that are given."""
-    return Encoding(vocabularies=fit_vocabularies(history_text(tables, missing_level)))
+    text = history_text(tables, settings.history_missing_level)
+    return Encoding(vocabularies=fit_vocabularies(text, settings.max_levels))
 
 
 def fit_encoding(
-    applications: DataFrame,
-    tables: Tables,
-    application_missing_level: bool = False,
-    history_missing_level: bool = True,
-    true_age_bands: bool = False,
+    applications: DataFrame, tables: Tables, settings: FeatureSettings = FeatureSettings()
 ) -> Encoding:
-    """Find the codes and levels of the stacked applications and of the given history tables.
-
-    The two ``missing_level`` flags say whether a missing value gets an indicator of its own.
-    """
-    text = application_text(applications, application_missing_level)
-    text |= history_text(tables, history_missing_level)
+    """Find the codes and levels of the stacked applications and of the given history tables."""
     codes, vocabularies = run_concurrently(
         applications.sparkSession,
-        lambda: fit_application_codes(applications),
-        lambda: fit_vocabularies(text),
+        lambda: fit_application_codes(applications, settings.max_levels),
+        lambda: fit_vocabularies(encoded_text(applications, tables, settings), settings.max_levels),
     )
-    return Encoding(codes, vocabularies, true_age_bands)
+    return Encoding(codes, vocabularies, settings.true_age_bands)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,8 +22,7 @@ from riskloom.functions.sql import array, typed_array
 from riskloom.operators.columns import project, with_columns
 from riskloom.operators.joins import star_join
 from riskloom.operators.rows import split_by_label, union_tagged
-from riskloom.operators.skew import gather_by_key
-from riskloom.runtime import map_concurrently
+from riskloom.runtime import cached, map_concurrently
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.sources.store import OutputFolder, StoredTable
 from riskloom.sources.tables import Tables
@@ -61,22 +61,20 @@ HEADLINE_FEATURES = (
 def history_blocks(tables: Tables, encoding: Encoding = Encoding()) -> list[Block]:
     """The five blocks that have one row per applicant."""
     levels = encoding.vocabulary
-    payments = gather_by_key(tables["installments_payments"], APPLICANT)
-    card_months = gather_by_key(tables["credit_card_balance"], APPLICANT)
     return [
         bureau_block(
             tables["bureau"], tables["bureau_balance"], levels("bureau"), levels("bureau_balance")
         ),
         previous_block(tables["previous_application"], levels("previous_application")),
         pos_cash_block(tables["pos_cash_balance"], levels("pos_cash_balance")),
-        installment_block(payments, levels("installments_payments")),
-        credit_card_block(card_months, levels("credit_card_balance")),
+        installment_block(tables["installments_payments"], levels("installments_payments")),
+        credit_card_block(tables["credit_card_balance"], levels("credit_card_balance")),
     ]
 
 
 def save_histories(blocks: Sequence[Block], folder: OutputFolder) -> list[Block]:
-    """Store the history blocks side by side, and return them as stored."""
-    return map_concurrently(folder.spark, lambda block: block.save(folder), blocks)
+    """Store the history blocks side by side, for looking up applicants, and return them."""
+    return map_concurrently(folder.spark, lambda block: block.save(folder, APPLICANT), blocks)
 
 
 def load_histories(folder: OutputFolder) -> list[Block]:
@@ -143,13 +141,18 @@ class FeatureTable:
         in generated code, which hundreds of single columns would not. Blocks grow with the data
         and are already partitioned by applicant, so they are merged in place, never broadcast.
         """
+        applications, *histories = self._packed_blocks
+        return star_join(applications, [frame.hint("merge") for frame in histories], APPLICANT)
+
+    @cached_property
+    def _packed_blocks(self) -> list[DataFrame]:
         frames = []
         for block in self.blocks:
             keys = self.identity if block is self.applications else [APPLICANT]
             arrays = {**block.measures, **_level_arrays(block)}
             packed = {name: typed_array(names, "double") for name, names in arrays.items()}
             frames.append(project(block.frame, keys, packed))
-        return star_join(frames[0], [frame.hint("merge") for frame in frames[1:]], APPLICANT)
+        return frames
 
     def wide(self) -> DataFrame:
         """Every feature as a column of its own, named and typed as in its block."""
@@ -183,8 +186,11 @@ class FeatureTable:
 
         Counting needs only the keys, so no feature is computed for it.
         """
-        labelled, unlabelled = split_by_label(self.applications.frame.select(LABEL), LABEL)
-        parts = {block.name: (block.frame, len(block.feature_names)) for block in self.blocks}
+        labelled, unlabelled = split_by_label(self._packed_blocks[0], LABEL)
+        parts = {
+            block.name: (rows, len(block.feature_names))
+            for block, rows in zip(self.blocks, self._packed_blocks)
+        }
         parts["labelled"] = labelled, len(self.feature_names)
         parts["unlabelled"] = unlabelled, len(self.feature_names)
         counts = {
@@ -193,10 +199,19 @@ class FeatureTable:
         }
         return union_tagged(counts, "block")
 
-    def report_shapes(self, report: StoredTable) -> None:
-        """Store ``shapes`` and log them."""
-        for shape in report.replace(self.shapes()).collect():
-            log.info("%s: %d rows, %d features", *shape)
+    @contextmanager
+    def reporting_shapes(self, report: StoredTable) -> Iterator[None]:
+        """Roll the blocks up once, store and log their ``shapes``, and hold them for the caller.
+
+        Cached blocks keep their partitioning, so they are still joined without another shuffle.
+        """
+        with ExitStack() as held:
+            for frame in self._packed_blocks:
+                held.enter_context(cached(frame))
+            map_concurrently(report.spark, lambda frame: frame.count(), self._packed_blocks)
+            for shape in report.replace(self.shapes()).collect():
+                log.info("%s: %d rows, %d features", *shape)
+            yield
 
 
 def _level_arrays(block: Block) -> dict[str, list[str]]:

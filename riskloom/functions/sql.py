@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 Scalar = str | int | float | bool | None
 
@@ -45,6 +46,11 @@ def literal_array(values: Iterable[Scalar]) -> str:
     return array(map(literal, values))
 
 
+def packed_array(numbers: Sequence, array_type: str) -> str:
+    """Many finite numbers, or lists of them, as one constant instead of an expression for each."""
+    return f"from_json('{json.dumps(list(numbers))}', '{array_type}')"
+
+
 def typed_array(names: Iterable[str], element_type: str) -> str:
     """The named columns as one array of ``element_type``; no columns give an empty array."""
     elements = [f"CAST({quote(name)} AS {element_type})" for name in names]

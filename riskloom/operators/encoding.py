@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import is_in, literal_array, quote
-from riskloom.operators.columns import melt, name_columns, project
+from riskloom.operators.columns import melt, name_columns, project, with_columns
+from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import with_position, with_range_bucket
 from riskloom.operators.rows import equals, union_tagged
-from riskloom.runtime import checkpointed, collect_bounded
+from riskloom.runtime import checkpointed, collect_bounded, small_frame
 
-# Every level becomes a column, so a text column with more values than this is no category.
+# The default bound on levels that are held in memory to become columns.
 MAX_LEVELS = 20_000
 
 # Stands for the missing value in the name of an indicator column.
@@ -143,14 +144,19 @@ class TextColumns:
     missing_level: bool
 
 
-def fit_vocabularies(tables: Mapping[str, TextColumns]) -> dict[str, Vocabulary]:
-    """The vocabulary of each table, all found in one job that reads only the text columns."""
+def fit_vocabularies(
+    tables: Mapping[str, TextColumns], max_levels: int = MAX_LEVELS
+) -> dict[str, Vocabulary]:
+    """The vocabulary of each table, all found in one job that reads only the text columns.
+
+    More than ``max_levels`` levels in all are an error, never a silent cut.
+    """
     counts = {name: {column: {} for column in text.columns} for name, text in tables.items()}
     frames = {
         n: level_counts(text.frame, text.columns) for n, text in tables.items() if text.columns
     }
     if frames:
-        found = collect_bounded(union_tagged(frames, "table_name"), MAX_LEVELS, "category levels")
+        found = collect_bounded(union_tagged(frames, "table_name"), max_levels, "category levels")
         for table, column, category, frequency in found:
             counts[table][column][category] = frequency
     return {
@@ -159,9 +165,49 @@ def fit_vocabularies(tables: Mapping[str, TextColumns]) -> dict[str, Vocabulary]
     }
 
 
-def fit_vocabulary(frame: DataFrame, columns: Sequence[str], missing_level: bool) -> Vocabulary:
+def fit_vocabulary(
+    frame: DataFrame, columns: Sequence[str], missing_level: bool, max_levels: int = MAX_LEVELS
+) -> Vocabulary:
     """The vocabulary of one table."""
-    return fit_vocabularies({"table": TextColumns(frame, columns, missing_level)})["table"]
+    text = TextColumns(frame, columns, missing_level)
+    return fit_vocabularies({"table": text}, max_levels)["table"]
+
+
+def level_totals(counts: DataFrame, with_missing: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each level in ``level_counts``; only the named columns have NULL."""
+    schema = "column_name string, category string, frequency bigint"
+    unseen = small_frame(counts.sparkSession, [(name, None, 0) for name in with_missing], schema)
+    counted = counts.where(F.isnotnull("category") | F.col("column_name").isin([*with_missing]))
+    levels = counted.select(unseen.columns).union(unseen).groupBy("column_name", "category")
+    return levels.agg(F.sum("frequency").alias("row_count"))
+
+
+def level_table(tables: Mapping[str, TextColumns]) -> DataFrame:
+    """The levels of ``fit_vocabularies`` as a distributed table, so there may be any number.
+
+    Each has its ``ordinal`` in its column, from 1, and its ``row_count``.
+    """
+
+    def levels(text: TextColumns) -> DataFrame:
+        with_missing = text.columns if text.missing_level else []
+        return level_totals(level_counts(text.frame, text.columns), with_missing)
+
+    column, order = ["table_name", "column_name"], ["_is_missing", "category"]
+    found = union_tagged({name: levels(text) for name, text in tables.items()}, "table_name")
+    ranged = found.withColumn("_is_missing", F.isnull("category")).repartitionByRange(*column, *order)
+    bucketed = checkpointed(ranged.withColumn("_bucket", F.spark_partition_id()))
+    placed = with_position(bucketed, "position", order, ["_bucket"], column)
+    return placed.selectExpr(*column, "int(position) + 1 AS ordinal", "category", "row_count")
+
+
+def with_every_level(
+    keys: DataFrame, levels: DataFrame, present: DataFrame, key: str
+) -> DataFrame:
+    """A row per key and level of its ``column_name``, with the values of ``present`` or NULL."""
+    levels = Lookup(checkpointed(levels.select("column_name", "category")), ["column_name"])
+    present = present.withColumnsRenamed({name: f"_{name}" for name in (key, *levels.table.columns)})
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in (key, *levels.table.columns)]
+    return levels.attach_to(keys).join(present, same, "left")
 
 
 def one_hot(frame: DataFrame, columns: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
@@ -214,12 +260,23 @@ def code_book(frame: DataFrame, columns: Sequence[str], part: str, key: str) ->
     return book.selectExpr("column_name", "int(code) AS code", "category", "row_count")
 
 
+def with_codes(frame: DataFrame, columns: Sequence[str], book: DataFrame) -> DataFrame:
+    """Replace the text columns with their codes in a ``code_book``; -1 if missing or not in it."""
+    book = checkpointed(book)
+    for name in columns:
+        own = book.where(equals("column_name", name))
+        codes = project(own, [], {name: "category", "_code": "code"})
+        coded = Lookup(codes, [name]).attach_to(frame, "left")
+        frame = project(with_columns(coded, {name: "coalesce(_code, -1)"}), frame.columns)
+    return frame
+
+
 def fit_codes(
-    frame: DataFrame, columns: Sequence[str], part: str, key: str
+    frame: DataFrame, columns: Sequence[str], part: str, key: str, max_levels: int = MAX_LEVELS
 ) -> dict[str, list[str]]:
     """Each column's non-missing values in order of first appearance, for ``integer_code``."""
     firsts = first_appearances(frame, columns, part, key).where("category IS NOT NULL")
-    found = collect_bounded(firsts, MAX_LEVELS, "values to code")
+    found = collect_bounded(firsts, max_levels, "values to code")
     codes = {column: [] for column in columns}
     for row in sorted(found, key=lambda row: (row[part], row[key])):
         codes[row.column_name].append(row.category)

@@ -21,7 +21,7 @@ from riskloom.operators.columns import (
 )
 from riskloom.operators.rollup import summarize
 from riskloom.operators.rows import union_all, union_tagged
-from riskloom.runtime import in_one_wave, small_frame
+from riskloom.runtime import small_frame
 
 # A column is categorical, whatever its type, if its name contains one of these.
 CATEGORICAL_NAME_PARTS = (
@@ -44,6 +44,7 @@ CATEGORICAL_NAME_PARTS = (
 
 # A sketch of 2 ** 14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_GROUPS = 256
 
 
 def column_roles(
@@ -58,6 +59,19 @@ def column_roles(
     return roles | {name: "none" for name in ignore if name in roles}
 
 
+def with_chosen_roles(
+    roles: Mapping[str, str], chosen: Mapping[str, Sequence[str] | None]
+) -> dict[str, str]:
+    """The roles after the caller has named all columns of some of them; None leaves one alone."""
+    named = {name: role for role, names in chosen.items() for name in names or ()}
+    if unknown := sorted(named.keys() - roles.keys()):
+        raise ValueError(f"the table has no columns {', '.join(unknown)}")
+    return {
+        name: named.get(name, role if chosen.get(role) is None else "none")
+        for name, role in roles.items()
+    }
+
+
 def columns_with_role(roles: Mapping[str, str], role: str) -> list[str]:
     """The names that ``column_roles`` gave this role, in table order."""
     return [name for name, own_role in roles.items() if own_role == role]
@@ -124,17 +138,28 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def estimate_distinct_values(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: the exact ``value_count`` and a ``distinct_estimate``, in one pass."""
+    """Per table and column: the exact ``value_count`` and a ``distinct_estimate``, in one pass.
+
+    The tasks' sketches are merged in two levels, so that no task receives all of them.
+    """
+
+    def sketched(frame: DataFrame) -> DataFrame:
+        parts = {}
+        for name, column in zip(frame.columns, map(quote, frame.columns)):
+            hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
+            sketch = f"hll_sketch_agg({hashed}, {_SKETCH_BITS})"
+            parts[name] = f"struct(count({column}) AS n, {sketch} AS sketch)"
+        grouped = nan_to_null(frame).withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
+        return summarize(grouped, ["_group"], parts).drop("_group")
 
     def measures(field: StructField) -> dict[str, str]:
         column = quote(field.name)
-        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})"
         return {
-            "value_count": f"count({column})",
-            "distinct_estimate": f"hll_sketch_estimate({sketch})",
+            "value_count": f"coalesce(sum({column}.n), 0)",
+            "distinct_estimate": f"hll_sketch_estimate(hll_union_agg({column}.sketch, true))",
         }
 
-    return _per_column({name: in_one_wave(frame) for name, frame in tables.items()}, measures)
+    return _per_column({name: sketched(frame) for name, frame in tables.items()}, measures)
 
 
 def _lossless_type(field: StructField) -> str:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import aggregate, indicator_aggregate
-from riskloom.functions.sql import literal_array, named, quote
-from riskloom.operators.columns import melt, nan_to_null, project
+from riskloom.functions.sql import named, quote
+from riskloom.operators.columns import nan_to_null
 from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.rows import require_values
 
@@ -65,20 +65,3 @@ def roll_up(frame: DataFrame, key: str, *outputs: Mapping[str, str]) -> DataFram
     """One row per non-null key with all the named aggregates. NaN counts as missing."""
     columns = {name: expression for output in outputs for name, expression in output.items()}
     return summarize(nan_to_null(require_values(frame, [key])), [key], columns)
-
-
-def rows_per_level(
-    frame: DataFrame,
-    keep: Sequence[str],
-    vocabulary: Vocabulary,
-    columns: Sequence[str],
-    value_type: str = "double",
-) -> DataFrame:
-    """Turn a column per level into a row per level: ``column_name``, ``category``, ``value``."""
-    values = melt(frame, map(quote, columns), keep, value_type)
-    labels = {
-        "column_name": f"string({literal_array(x.column for x in vocabulary)}[column_no])",
-        "category": f"string({literal_array(x.category for x in vocabulary)}[column_no])",
-        "value": "value",
-    }
-    return project(values, keep, labels)

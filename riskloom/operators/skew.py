@@ -11,21 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.columns import project
-from riskloom.operators.rows import require_values
 from riskloom.runtime import checkpointed, shuffle_partitions
 
 SALT = "_salt"
 
-# With fewer input partitions than this, each holds several rows of a typical key.
-MANY_PARTITIONS = 64
-
 _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1000
 
-# A table counts as clustered if a run of neighbouring rows has more than this many per key.
-_CLUSTERED_ROWS_PER_KEY = 3
-_LAYOUT_PROBE_ROWS = 2000
-
 
 class HotKeys:
     """The heaviest keys of a table, at most a thousand, each to be spread over all tasks."""
@@ -56,18 +48,10 @@ class HotKeys:
 
 
 def gather_by_key(rows: DataFrame, key: str) -> DataFrame:
-    """Bring each key's rows together ahead of a wide roll-up, if they are scattered.
+    """The same rows, with those of each key brought together ahead of a wide roll-up.
 
-    A large history is stored by time, so a task sees about one row of each key. Aggregating there
+    If a large history is stored by time, a task sees about one row of each key. Aggregating there
     would merge nothing and only turn narrow rows into wide ones, several times the bytes to
-    shuffle. Hot keys stay spread out, and are aggregated in parts as usual. Small tables, and
-    tables that are already clustered by the key, are left as they are.
+    shuffle. Hot keys, NULL among them, stay spread out and are aggregated in parts as usual.
     """
-    keyed = require_values(rows, [key])
-    keys = keyed.select(key)
-    if keys.rdd.getNumPartitions() < MANY_PARTITIONS:
-        return rows
-    neighbours = keys.take(_LAYOUT_PROBE_ROWS)
-    if len(neighbours) > _CLUSTERED_ROWS_PER_KEY * len(set(neighbours)):
-        return rows
-    return HotKeys(keyed, [key]).salted(keyed).repartition(key, SALT).drop(SALT)
+    return HotKeys(rows, [key]).salted(rows).repartition(key, SALT).drop(SALT)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features import bureau
 from riskloom.features.application import (
     SOURCE,
     SOURCE_ORDER,
@@ -13,27 +14,51 @@ from riskloom.features.application import (
     with_source_order,
 )
 from riskloom.features.credit_card import FUNCTIONS
-from riskloom.features.encoding import Encoding, application_text, fit_encoding, history_text
+from riskloom.features.encoding import (
+    Encoding,
+    application_text,
+    encoded_text,
+    history_text,
+    store_levels,
+)
+from riskloom.features.settings import FeatureSettings
 from riskloom.functions.aggregates import indicator_aggregate
 from riskloom.functions.sql import array, typed_array
 from riskloom.operators.columns import project, string_columns
-from riskloom.operators.encoding import code_book, fit_vocabularies, fit_vocabulary, unseen_count
-from riskloom.operators.rollup import level_columns, roll_up, rows_per_level
-from riskloom.operators.rows import union_tagged
+from riskloom.operators.encoding import (
+    MAX_LEVELS,
+    code_book,
+    fit_vocabularies,
+    level_counts,
+    level_totals,
+    unseen_count,
+    with_every_level,
+)
+from riskloom.operators.rollup import roll_up, summarize
+from riskloom.operators.rows import require_values, union_tagged
 from riskloom.plans.inputs import applications_of, read_applications
-from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CATEGORICAL_HISTORY_TABLES
+from riskloom.runtime import checkpointed
+from riskloom.sources.schemas import (
+    APPLICANT,
+    APPLICATION_TABLES,
+    BUREAU_CREDIT,
+    CATEGORICAL_HISTORY_TABLES,
+)
 from riskloom.sources.store import OutputFolder
 from riskloom.sources.tables import read_table, read_tables
 
 
 def category_vocabulary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
-    """Store every category level as ``vocabulary``, from which ``Encoding.load`` restores it."""
-    tables = read_tables(spark, data_dir, [*APPLICATION_TABLES, *CATEGORICAL_HISTORY_TABLES])
-    encoding = fit_encoding(applications_of(tables), tables)
-    stored = encoding.save(OutputFolder(spark, output_dir)["vocabulary"])
-    return stored.select("table_name", "column_name", "ordinal", "category", "row_count")
+    """Store every category level, however many, as ``vocabulary`` for ``load_vocabularies``."""
+    names = [*APPLICATION_TABLES, *CATEGORICAL_HISTORY_TABLES]
+    tables = read_tables(spark, data_dir, names, features.multi_line)
+    text = encoded_text(applications_of(tables), tables, features)
+    return store_levels(text, OutputFolder(spark, output_dir)["vocabulary"])
 
 
 def first_appearance_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +70,16 @@ def first_appearance_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def application_one_hot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    missing_level: bool = False,
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Store a 0/1 column per value of the applications' text columns, alike for train and test."""
     applications = read_applications(spark, data_dir)
-    vocabulary = fit_vocabularies(application_text(applications))["application"]
+    text = application_text(applications, missing_level)
+    vocabulary = fit_vocabularies(text, max_levels)["application"]
     indicators = project(eligible(applications), [SOURCE, APPLICANT], vocabulary.indicators())
     stored = OutputFolder(spark, output_dir)["application_one_hot"].replace(indicators)
     return project(
@@ -58,12 +88,12 @@ def application_one_hot(
 
 
 def one_hot_saved_vocabulary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_levels: int = MAX_LEVELS
 ) -> DataFrame:
     """Store the labelled applications' vocabulary, and encode the unlabelled ones from it alone."""
     train, test = read_tables(spark, data_dir, APPLICATION_TABLES).values()
     stored = OutputFolder(spark, output_dir)["vocabulary"]
-    Encoding(vocabularies=fit_vocabularies(application_text(train))).save(stored)
+    Encoding(vocabularies=fit_vocabularies(application_text(train), max_levels)).save(stored)
     return encode_new_applications(test, Encoding.load(stored))
 
 
@@ -83,32 +113,43 @@ def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     text = history_text(
         read_tables(spark, data_dir, ["bureau", "previous_application", "pos_cash_balance"])
     )
-    shares = {}
-    for name, vocabulary in fit_vocabularies(text).items():
-        columns = level_columns(vocabulary)
-        rolled = roll_up(text[name].frame, APPLICANT, columns)
-        shares[name] = rows_per_level(rolled, [APPLICANT], vocabulary, columns)
-    return union_tagged(shares, "table_name").withColumnRenamed("value", "share")
+    counts = {name: _rows_per_level(own.frame, own.columns) for name, own in text.items()}
+    return union_tagged(counts, "table_name").selectExpr(
+        "table_name", APPLICANT, "column_name", "category", "level_rows / all_rows AS share"
+    )
 
 
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's share of every monthly bureau status; all credits weigh the same."""
     credits, balances = read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
-    statuses = fit_vocabulary(balances, ["status"], missing_level=True)
-    columns = bureau.status_share_columns(statuses)
-    rolled = roll_up(bureau.credit_details(credits, balances, statuses), APPLICANT, columns)
-    shares = rows_per_level(rolled, [APPLICANT], statuses, columns)
-    return shares.selectExpr(APPLICANT, "category AS status", "value AS share")
+    counts = checkpointed(level_counts(balances, ["status"], [BUREAU_CREDIT]))
+    lengths = roll_up(counts, BUREAU_CREDIT, {"months": "sum(frequency)"})
+    owned = credits.select(APPLICANT, BUREAU_CREDIT).join(lengths, BUREAU_CREDIT, "left")
+    reported = roll_up(owned, APPLICANT, {"column_name": "'status'", "credits": "count(months)"})
+    level = [APPLICANT, "column_name", "category"]
+    sums = summarize(counts.join(owned, BUREAU_CREDIT), level, {"shares": "sum(frequency / months)"})
+    return with_every_level(reported, level_totals(counts, ["status"]), sums, APPLICANT).selectExpr(
+        APPLICANT, "category AS status", "try_divide(coalesce(shares, 0), credits) AS share"
+    )
 
 
 def credit_card_status_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each card holder and status, five aggregates of the monthly 0/1 status indicator."""
-    months = read_table(spark, data_dir, "credit_card_balance")
-    statuses = fit_vocabulary(months, ["status"], missing_level=True)
-    columns = level_columns(statuses, functions=["sum"])
-    rolled = roll_up(months, APPLICANT, columns, {"months": "count(1)"})
-    counts = rows_per_level(rolled, [APPLICANT, "months"], statuses, columns, "bigint")
+    counts = _rows_per_level(read_table(spark, data_dir, "credit_card_balance"), ["status"])
     aggregates = {
-        f"indicator_{name}": indicator_aggregate(name, "value", "months") for name in FUNCTIONS
+        f"indicator_{name}": indicator_aggregate(name, "level_rows", "all_rows")
+        for name in FUNCTIONS
     }
     return project(counts, [APPLICANT], {"status": "category"} | aggregates)
+
+
+def _rows_per_level(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each applicant's ``level_rows`` at every level of the columns, and ``all_rows``.
+
+    Only the pairs that occur are counted. The zeros are filled in afterwards.
+    """
+    counts = checkpointed(level_counts(history, columns, [APPLICANT]))
+    owned = require_values(counts, [APPLICANT])
+    totals = summarize(owned, [APPLICANT, "column_name"], {"all_rows": "sum(frequency)"})
+    filled = with_every_level(totals, level_totals(counts, columns), owned, APPLICANT)
+    return project(filled, [*totals.columns, "category"], {"level_rows": "coalesce(frequency, 0)"})

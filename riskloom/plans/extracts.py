@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features import application, bureau, credit_card, installments, pos_cash
 from riskloom.features.application import SOURCE
-from riskloom.features.encoding import fit_application_codes
-from riskloom.functions.sql import typed_array
+from riskloom.functions.sql import is_in, typed_array
 from riskloom.operators.columns import matching_columns, project, string_columns, with_columns
-from riskloom.operators.encoding import fit_vocabulary, integer_code, one_hot
-from riskloom.operators.rows import keep_value, sort_descending, split_by_label, top_k, union_tagged
+from riskloom.operators.encoding import MAX_LEVELS, code_book, fit_vocabulary, one_hot, with_codes
+from riskloom.operators.rows import sort_descending, split_by_label, top_k, union_tagged
 from riskloom.plans.inputs import read_applications
 from riskloom.sources.schemas import APPLICANT, BUREAU_CREDIT, LABEL, PREVIOUS_LOAN
 from riskloom.sources.tables import read_table, read_tables
@@ -68,12 +67,10 @@ def application_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coded_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer codes of each eligible application's two-valued columns."""
-    applications = read_applications(spark, data_dir)
-    codes = {
-        name: integer_code(name, values)
-        for name, values in fit_application_codes(applications).items()
-    }
-    return project(application.eligible(applications), _APPLICATION, codes)
+    applications = application.eligible(read_applications(spark, data_dir))
+    ordered, columns = application.with_source_order(applications), application.CODED_COLUMNS
+    book = code_book(ordered, columns, application.SOURCE_ORDER, APPLICANT)
+    return with_codes(applications.select(*_APPLICATION, *columns), columns, book)
 
 
 def employment_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +114,9 @@ def recoded_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bureau credits that count as closed, sold and written-off ones included."""
-    return keep_value(
-        bureau.recoded(read_table(spark, data_dir, "bureau")), "credit_active", "Closed"
-    )
+    merged, closed = bureau.RECODES["credit_active"]
+    credits = read_table(spark, data_dir, "bureau")
+    return bureau.recoded(credits.where(is_in("credit_active", [closed, *merged])))
 
 
 def credit_durations_and_dues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,10 +158,12 @@ def late_loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def loan_status_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_status_indicators(
+    spark: SparkSession, data_dir: str, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Each loan month's status as 0/1 ``indicators``, the last of them for a missing status."""
     months = read_table(spark, data_dir, "pos_cash_balance")
-    statuses = fit_vocabulary(months, ["status"], missing_level=True)
+    statuses = fit_vocabulary(months, ["status"], missing_level=True, max_levels=max_levels)
     encoded = one_hot(months, ["status"], statuses)
     return project(encoded, _LOAN_MONTH, {"indicators": typed_array(statuses.names, "int")})
 

@@ -23,6 +23,7 @@ from riskloom.features.application import (
 from riskloom.features.bureau_updates import store_bureau_features
 from riskloom.features.encoding import fit_encoding, fit_history_encoding
 from riskloom.features.pos_cash import pos_cash_block
+from riskloom.features.settings import FeatureSettings
 from riskloom.features.table import (
     FEATURES,
     HEADLINE_FEATURES,
@@ -38,13 +39,7 @@ from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.joins import star_join
 from riskloom.operators.profile import table_shapes
 from riskloom.operators.rollup import feature_name
-from riskloom.operators.skew import gather_by_key
-from riskloom.plans.inputs import (
-    applications_of,
-    full_feature_table,
-    read_applications,
-    read_sources,
-)
+from riskloom.plans.inputs import applications_of, read_feature_inputs, read_feature_table
 from riskloom.runtime import run_concurrently, small_frame
 from riskloom.sources.schemas import (
     APPLICANT,
@@ -83,20 +78,26 @@ def by_family(
     )
 
 
-def _history(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Vocabulary]:
+def _history(
+    spark: SparkSession, data_dir: str, name: str, settings: FeatureSettings
+) -> tuple[DataFrame, Vocabulary]:
     """A history table and the levels of its text columns."""
-    rows = read_table(spark, data_dir, name)
-    return rows, fit_history_encoding({name: rows}).vocabulary(name)
+    tables = read_feature_inputs(spark, data_dir, [name], settings)
+    return tables[name], fit_history_encoding(tables, settings).vocabulary(name)
 
 
 def application_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Store the application block: all applications stacked, cleaned, encoded and extended."""
-    applications = read_applications(spark, data_dir)
+    tables = read_feature_inputs(spark, data_dir, APPLICATION_TABLES, features)
+    applications = applications_of(tables)
     encoding, indexed, counts = run_concurrently(
         spark,
-        lambda: fit_encoding(applications, {}),
+        lambda: fit_encoding(applications, {}, features),
         lambda: with_index(applications),
         applications.groupBy(SOURCE).count().collect,
     )
@@ -106,48 +107,65 @@ def application_features(
     return project(block.frame, [*IDENTITY_COLUMNS, *CODED_COLUMNS], APPLICATION_VALUES | derived)
 
 
-def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bureau_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
     """Store the bureau block: each applicant's credits elsewhere, overall, active and closed."""
-    credits, balances = read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
-    block = store_bureau_features(OutputFolder(spark, output_dir), credits, balances)
+    tables = read_feature_inputs(spark, data_dir, ["bureau", "bureau_balance"], features)
+    block = store_bureau_features(OutputFolder(spark, output_dir), *tables.values(), features)
     return by_family(block.frame, [APPLICANT], block.measures)
 
 
 def previous_application_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Store the block of each applicant's earlier applications: overall, approved and refused."""
-    block = previous.previous_block(*_history(spark, data_dir, "previous_application"))
+    block = previous.previous_block(*_history(spark, data_dir, "previous_application", features))
     return by_family(block.save(OutputFolder(spark, output_dir)).frame, [APPLICANT], block.measures)
 
 
 def pos_cash_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Store the point-of-sale and cash loan block: recency, days past due and late months."""
-    block = pos_cash_block(*_history(spark, data_dir, "pos_cash_balance"))
+    block = pos_cash_block(*_history(spark, data_dir, "pos_cash_balance", features))
     return project(
         block.save(OutputFolder(spark, output_dir)).frame, [APPLICANT, *block.measures["pos"]]
     )
 
 
 def installment_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Store the instalment block: how late, how early and how completely each applicant pays."""
-    payments, vocabulary = _history(spark, data_dir, "installments_payments")
-    block = installments.installment_block(gather_by_key(payments, APPLICANT), vocabulary)
+    payments, vocabulary = _history(spark, data_dir, "installments_payments", features)
+    block = installments.installment_block(payments, vocabulary)
     return project(
         block.save(OutputFolder(spark, output_dir)).frame, [APPLICANT, *installments.MEASURES]
     )
 
 
 def credit_card_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Store the credit card block: five aggregates of every raw and derived monthly column."""
-    months, vocabulary = _history(spark, data_dir, "credit_card_balance")
-    block = credit_card.credit_card_block(gather_by_key(months, APPLICANT), vocabulary)
+    months, vocabulary = _history(spark, data_dir, "credit_card_balance", features)
+    block = credit_card.credit_card_block(months, vocabulary)
     stored = block.save(OutputFolder(spark, output_dir)).frame
     return card_aggregates_by_column(stored, credit_card.measured_columns(months))
 
@@ -168,61 +186,79 @@ def card_aggregates_by_column(stored: DataFrame, columns: Iterable[str]) -> Data
 
 
 def history_features(
-    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    model_dir: str | None = None,
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Store all five history blocks for streams to read, and return their sizes.
 
     With a ``model_dir`` the blocks get the columns that the models there were trained on.
     """
-    tables = read_tables(spark, data_dir, HISTORY_TABLES)
-    encoding = saved_encoding(
-        OutputFolder(spark, model_dir)
-    ) if model_dir else fit_history_encoding(tables)
+    tables = read_feature_inputs(spark, data_dir, HISTORY_TABLES, features)
+    if model_dir:
+        encoding = saved_encoding(OutputFolder(spark, model_dir))
+    else:
+        encoding = fit_history_encoding(tables, features)
     stored = save_histories(history_blocks(tables, encoding), OutputFolder(spark, output_dir))
     return table_shapes({block.name: block.frame for block in stored})
 
 
 def store_feature_table(table: FeatureTable, output: OutputFolder) -> DataFrame:
     """Store the wide table as ``feature_table`` and its blocks' sizes as ``block_shapes``."""
-    stored, _shapes = run_concurrently(
-        output.spark,
-        lambda: output["feature_table"].replace(table.wide()),
-        lambda: table.report_shapes(output["block_shapes"]),
-    )
-    return stored
+    with table.reporting_shapes(output["block_shapes"]):
+        return output["feature_table"].replace(table.wide())
 
 
 def feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, row_cap: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    row_cap: int | None = None,
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Store the modelling table: one row per application, with all five histories beside it."""
-    table = full_feature_table(read_sources(spark, data_dir, row_cap), indexed=True)
+    table = read_feature_table(spark, data_dir, features, row_cap, indexed=True)
     stored = store_feature_table(table, OutputFolder(spark, output_dir))
     return by_family(stored, table.identity, table.families)
 
 
 def debug_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, row_cap: int = DEBUG_ROW_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    row_cap: int = DEBUG_ROW_CAP,
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Try the feature table on the first rows of each input, and show a few of its columns.
 
     The inputs are cut independently, so histories may be incomplete. This tests the job only.
     """
-    table = full_feature_table(read_sources(spark, data_dir, row_cap), indexed=True)
+    table = read_feature_table(spark, data_dir, features, row_cap, indexed=True)
     stored = store_feature_table(table, OutputFolder(spark, output_dir))
     return project(
         stored, [*table.identity, "code_gender", "new_app_credit_term", *HEADLINE_FEATURES]
     )
 
 
-def feature_block_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_block_shapes(
+    spark: SparkSession,
+    data_dir: str,
+    features: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
     """The rows and feature columns of every block, and of the labelled and unlabelled rows."""
-    return full_feature_table(read_sources(spark, data_dir)).shapes()
+    return read_feature_table(spark, data_dir, features).shapes()
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
     """Every application's features as one ordered array; their names go to ``feature_names``."""
-    table = full_feature_table(read_sources(spark, data_dir))
+    table = read_feature_table(spark, data_dir, features)
     names = small_frame(spark, enumerate(table.feature_names), "position int, feature string")
     OutputFolder(spark, output_dir)["feature_names"].replace(names.coalesce(1))
     return table.matrix().select(SOURCE, APPLICANT, LABEL, FEATURES)

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.application import stack_applications, with_index
 from riskloom.features.encoding import Encoding, fit_application_codes, fit_encoding
+from riskloom.features.settings import FeatureSettings
 from riskloom.features.table import FeatureTable
 from riskloom.operators.ordering import first_rows
 from riskloom.operators.profile import column_roles, columns_with_role
+from riskloom.operators.skew import gather_by_key
 from riskloom.runtime import checkpointed, map_concurrently, run_concurrently
-from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL
+from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, SOURCE_TABLES
 from riskloom.sources.tables import Tables, read_table, read_tables
 
+# The histories whose aggregates are several times as wide as their rows.
+_WIDELY_ROLLED_UP = ("installments_payments", "credit_card_balance")
+
 
 def applications_of(tables: Tables) -> DataFrame:
     """The labelled and unlabelled applications among the tables, stacked."""
@@ -30,9 +37,23 @@ def labelled_columns(spark: SparkSession, data_dir: str, role: str) -> tuple[Dat
     return train, columns_with_role(column_roles(train, ignore=[APPLICANT, LABEL]), role)
 
 
-def read_sources(spark: SparkSession, data_dir: str, row_cap: int | None = None) -> Tables:
+def read_feature_inputs(
+    spark: SparkSession, data_dir: str, names: Iterable[str], settings: FeatureSettings
+) -> Tables:
+    """The named tables, read and laid out as the settings say."""
+    tables = read_tables(spark, data_dir, names, settings.multi_line)
+    gathered = [name for name in _WIDELY_ROLLED_UP if settings.gather_histories and name in tables]
+    return tables | {name: gather_by_key(tables[name], APPLICANT) for name in gathered}
+
+
+def read_sources(
+    spark: SparkSession,
+    data_dir: str,
+    row_cap: int | None = None,
+    settings: FeatureSettings = FeatureSettings(),
+) -> Tables:
     """The eight source tables, each cut to its own first ``row_cap`` rows for a quick trial."""
-    tables = read_tables(spark, data_dir)
+    tables = read_feature_inputs(spark, data_dir, SOURCE_TABLES, settings)
     if row_cap is None:
         return tables
 
@@ -42,12 +63,25 @@ def read_sources(spark: SparkSession, data_dir: str, row_cap: int | None = None)
     return dict(zip(tables, map_concurrently(spark, cut, tables.values())))
 
 
-def full_feature_table(tables: Tables, indexed: bool = False) -> FeatureTable:
+def read_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    settings: FeatureSettings,
+    row_cap: int | None = None,
+    indexed: bool = False,
+) -> FeatureTable:
+    """The ``full_feature_table`` of the source tables in a folder."""
+    return full_feature_table(read_sources(spark, data_dir, row_cap, settings), indexed, settings)
+
+
+def full_feature_table(
+    tables: Tables, indexed: bool = False, settings: FeatureSettings = FeatureSettings()
+) -> FeatureTable:
     """The feature table with the indicators and shares of every category in the tables."""
     applications = applications_of(tables)
     encoding, rows = run_concurrently(
         applications.sparkSession,
-        lambda: fit_encoding(applications, tables),
+        lambda: fit_encoding(applications, tables, settings),
         lambda: with_index(applications) if indexed else applications,
     )
     return FeatureTable.build(rows, tables, encoding)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.categories import (
@@ -11,19 +13,20 @@ from riskloom.operators.categories import (
     label_rates,
     ranked_frequencies,
 )
-from riskloom.operators.distributions import Distributions
+from riskloom.operators.distributions import DEFAULT_BINS, Distributions
 from riskloom.operators.joins import Lookup
 from riskloom.operators.profile import (
     column_roles,
     columns_with_role,
     distinct_values,
     missing_values,
+    with_chosen_roles,
 )
 from riskloom.plans.inputs import labelled_columns
 from riskloom.runtime import checkpointed, map_concurrently, run_concurrently, small_frame
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.sources.store import OutputFolder
-from riskloom.sources.tables import read_path, read_table, read_tables
+from riskloom.sources.tables import is_csv, read_path, read_table, read_tables
 
 PAYMENT_COLUMNS = ("amt_instalment", "amt_payment", "days_instalment", "days_entry_payment")
 
@@ -50,14 +53,26 @@ def profile_table(
     label: str,
     key: str,
     output_dir: str | None = None,
+    categorical: Sequence[str] | None = None,
+    numeric: Sequence[str] | None = None,
+    bins: int = DEFAULT_BINS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Profile a table overall and against its label, store every section and return the overview.
 
-    ``source`` is a DataFrame, or the path of a Parquet table or of headered CSV.
+    ``source`` is a DataFrame, or the path of a Parquet table or of headered CSV, whose names are
+    matched in any case. ``categorical`` and ``numeric`` name all columns of that role; by default
+    they are picked by name and type. ``bins`` is the number of bars of a histogram.
     """
+    chosen = {"categorical": categorical, "numeric": numeric}
     if not isinstance(source, DataFrame):
-        source, label, key = read_path(spark, source), label.lower(), key.lower()
-    roles = column_roles(source, ignore=[label, key])
+        is_text = is_csv(source)
+        source = read_path(spark, source, multi_line=multi_line)
+        # Every section reads the table, but its text should be parsed only once.
+        source = checkpointed(source) if is_text else source
+        label, key = label.lower(), key.lower()
+        chosen = {role: names and list(map(str.lower, names)) for role, names in chosen.items()}
+    roles = with_chosen_roles(column_roles(source, ignore=[label, key]), chosen)
     categories = columns_with_role(roles, "categorical")
     numbers = columns_with_role(roles, "numeric")
     overall, by_class = Distributions(source, numbers), Distributions(source, numbers, by=label)
@@ -70,12 +85,12 @@ def profile_table(
     sections = {
         "overview": lambda: overview(source, roles),
         "category_frequencies": lambda: ranked_frequencies(counts),
-        "numeric_histograms": overall.histograms,
+        "numeric_histograms": lambda: overall.histograms(bins),
         "kernel_density": overall.densities,
         "target_rate_by_category": lambda: label_rates(counts, label),
         "category_by_target": lambda: frequencies_by_label(counts, label),
         "numeric_by_target": by_class.medians,
-        "histograms_by_target": by_class.adaptive_histograms,
+        "histograms_by_target": lambda: by_class.adaptive_histograms(bins),
         "density_by_target": by_class.densities,
     }
     output = OutputFolder(spark, output_dir)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from riskloom.features.encoding import Encoding, fit_encoding
+from riskloom.features.encoding import Encoding, fit_encoding, load_vocabularies
+from riskloom.features.settings import FeatureSettings
 from riskloom.operators import encoding
 from riskloom.operators.encoding import build_vocabulary, fit_vocabulary, one_hot
+from riskloom.plans.categories import category_vocabulary
 from riskloom.plans.inputs import applications_of
 from riskloom.runtime import small_frame
 from riskloom.sources.tables import read_tables
@@ -38,14 +40,13 @@ def test_extending_a_vocabulary_renames_nothing():
     assert len({name.lower() for name in extended.names}) == 3
 
 
-def test_a_column_with_too_many_values_is_refused_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
+def test_a_column_with_too_many_values_is_refused_not_cut(spark):
+    rows = spark.range(11).selectExpr("string(id) AS c")
     with pytest.raises(ValueError, match="more than 10 category levels"):
-        fit_vocabulary(spark.range(11).selectExpr("string(id) AS c"), ["c"], missing_level=False)
+        fit_vocabulary(rows, ["c"], missing_level=False, max_levels=10)
 
 
-def test_the_code_book_takes_any_number_of_values(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
+def test_the_code_book_takes_any_number_of_values(spark):
     rows = spark.range(3000).selectExpr("int(id < 1000) AS part", "id", "string(id % 1500) AS c")
     codes = {
         row.category: row.code for row in encoding.code_book(rows, ["c"], "part", "id").collect()
@@ -66,6 +67,13 @@ def test_unseen_and_missing_values(spark):
 
 def test_an_encoding_loads_as_it_was_saved(spark, odd_dir, output):
     tables = read_tables(spark, odd_dir)
-    fitted = fit_encoding(applications_of(tables), tables, true_age_bands=True)
+    fitted = fit_encoding(applications_of(tables), tables, FeatureSettings(true_age_bands=True))
     fitted.save(output["vocabulary"])
     assert Encoding.load(output["vocabulary"]) == fitted
+
+
+def test_stored_levels_load_as_the_fitted_vocabularies(spark, odd_dir, output, as_if_large):
+    category_vocabulary(spark, odd_dir, output.path)
+    tables, loaded = read_tables(spark, odd_dir), load_vocabularies(output["vocabulary"])
+    fitted = fit_encoding(applications_of(tables), tables).vocabularies
+    assert loaded == {name: levels for name, levels in fitted.items() if levels}

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import importlib
-import math
 import pkgutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from riskloom import plans
 from riskloom.cli import jobs
-from riskloom.operators import skew
+from riskloom.features.settings import FeatureSettings
+from riskloom.operators.encoding import MAX_LEVELS
 from riskloom.plans.inputs import read_applications
 from riskloom.sources.schemas import SCHEMAS
 from tests.support import assert_matches_sql, plan_of
@@ -108,8 +109,44 @@ def test_without_ansi_mode(spark, odd_dir, setting, name):
     check(spark, name, odd_dir)
 
 
-def test_when_histories_are_gathered_by_applicant_first(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(skew, "MANY_PARTITIONS", 1)
-    monkeypatch.setattr(skew, "_CLUSTERED_ROWS_PER_KEY", math.inf)
-    assert "_salt" in plan_of(JOBS["feature_matrix"](spark, odd_dir))
-    check(spark, "feature_matrix", odd_dir)
+def test_when_histories_are_gathered_by_applicant_first(spark, odd_dir):
+    matrix = JOBS["feature_matrix"](spark, odd_dir, features=FeatureSettings(gather_histories=True))
+    assert "_salt" in plan_of(matrix)
+    assert_matches_sql(matrix, STATEMENTS["feature_matrix"], odd_dir, absolute=1e-12)
+
+
+@pytest.fixture(scope="module")
+def many_levels_dir(tmp_path_factory, odd_dir) -> str:
+    """Tables with more values in one text column than could become columns, for two applicants."""
+    folder, n_rows = tmp_path_factory.mktemp("many_levels"), MAX_LEVELS + 500
+    for name in SCHEMAS:
+        rows = pq.read_table(f"{odd_dir}/{name}.parquet")[:2]
+        changed = {"sk_id_curr": [1, 2], "sk_id_bureau": [1, 2]}
+        if text := {"status", "flag_own_car"}.intersection(rows.column_names):
+            rows = rows.take([0, 1] * (n_rows // 2))
+            changed = {key: values * (n_rows // 2) for key, values in changed.items()}
+            changed[text.pop()] = [f"level {number}" for number in range(n_rows)]
+        if name.startswith("application"):
+            changed["sk_id_curr"] = list(range(n_rows))
+        pq.write_table(pa.table(_with_values(rows, changed)), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _with_values(rows: pa.Table, changed: dict[str, list]) -> dict:
+    return {name: changed.get(name, rows[name]) for name in rows.column_names}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bureau_status_shares",
+        "category_vocabulary",
+        "coded_applications",
+        "credit_card_status_aggregates",
+        "history_category_shares",
+    ],
+)
+def test_jobs_with_a_row_per_level_take_any_number_of_them(spark, many_levels_dir, name):
+    result = JOBS[name](spark, many_levels_dir)
+    assert "level 1" not in plan_of(result)
+    assert_matches_sql(result, STATEMENTS[name], many_levels_dir, absolute=1e-12)

@@ -59,10 +59,11 @@ def test_gathering_unites_ordinary_keys_and_spreads_the_hot_one(spark, as_if_lar
     assert 5000 < pieces < 5100
 
 
-@pytest.mark.parametrize(("partitions", "key"), [(8, "id % 5000"), (64, "id DIV 30")])
-def test_small_and_clustered_tables_are_not_gathered(spark, partitions, key):
-    rows = spark.range(90_000, numPartitions=partitions).selectExpr(f"{key} AS k")
-    assert gather_by_key(rows, "k") is rows
+def test_gathering_keeps_and_spreads_rows_without_a_key(spark, as_if_large):
+    rows = spark.range(30_000, numPartitions=64).selectExpr("id", "if(id % 3 > 0, id, NULL) AS k")
+    gathered = gather_by_key(rows, "k")
+    assert_rows(gathered, rows)
+    assert max(rows_per_task(gathered)) < 0.25 * 30_000
 
 
 def test_size_counts_long_text(spark):

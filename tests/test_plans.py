@@ -7,7 +7,7 @@ import re
 import pytest
 
 from riskloom.features.table import history_blocks
-from riskloom.plans import features, ingest, modelling, profiles, screening
+from riskloom.plans import extracts, features, ingest, modelling, profiles, screening
 from riskloom.plans.inputs import full_feature_table
 from riskloom.sources.tables import read_tables
 from tests.support import plan_of
@@ -26,13 +26,30 @@ def test_segments_and_shares_cost_no_further_shuffle_or_scan(spark, odd_dir):
         "bureau_features": 3,
         "previous_application_features": 1,
         "pos_cash_features": 1,
-        "installment_features": 2,
+        "installment_features": 1,
         "credit_card_features": 1,
     }
-    assert shuffles(table.wide()) == 9
+    assert shuffles(table.wide()) == 8
     assert plan_of(table.wide()).count("FileScan") == 8
 
 
+def test_blocks_are_counted_and_joined_without_being_rolled_up_again(spark, odd_dir, output):
+    def final_steps(frame) -> list[str]:
+        frame.collect()
+        pending, names = [frame._jdf.queryExecution().executedPlan().executedPlan()], []
+        while pending:
+            names.append((step := pending.pop()).nodeName())
+            pending += [step.children().apply(n) for n in range(step.children().size())]
+            pending += [step.plan()] if names[-1].endswith("QueryStage") else []
+        return names
+
+    table = full_feature_table(read_tables(spark, odd_dir))
+    with table.reporting_shapes(output["block_shapes"]):
+        counting, joining = final_steps(table.shapes()), final_steps(table.wide())
+    assert not any(name.startswith("Scan") for name in counting + joining)
+    assert joining.count("Exchange") == 1
+
+
 def test_history_rows_are_aggregated_before_they_are_shuffled_by_applicant(spark, odd_dir):
     for block in history_blocks(read_tables(spark, odd_dir)):
         inputs = re.findall(r"Exchange hashpartitioning\(sk_id_curr.*\n(.*)", plan_of(block.frame))
@@ -45,6 +62,7 @@ def test_only_the_needed_columns_are_read_and_filters_reach_the_scan(spark, odd_
     assert "ReadSchema: struct<sk_id_curr:bigint,target:int,code_gender:string>" in plan
     assert "PushedFilters: [Not(EqualNullSafe(code_gender,XNA))]" in plan
     assert "num_instalment_version" not in plan
+    assert "PushedFilters: [In(credit_active" in plan_of(extracts.closed_credits(spark, odd_dir))
 
 
 @pytest.mark.parametrize(

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+
 from riskloom import cli
+from riskloom.features.settings import FeatureSettings
+from riskloom.models.boosting import BoostingSettings
 from riskloom.plans import categories_sql, features, features_sql, profiles, profiles_sql
+from riskloom.sources.csv_files import write_csv
 from riskloom.sources.store import StoredTable
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, table
 
 
 def test_the_stored_feature_table_has_a_column_for_every_entry_of_the_matrix(
@@ -96,3 +101,41 @@ def test_job_arguments_become_options():
         False,
     )
     assert all(name in parser.format_help() for name in cli.jobs())
+
+
+def test_groups_of_settings_become_options_and_default_to_a_full_fit():
+    def arguments(*options: str) -> dict:
+        parsed = cli.build_parser().parse_args(["cross_validate", "--data-dir", "in", *options])
+        return cli.job_arguments(parsed.job, vars(parsed))
+
+    assert arguments()["boosting"] == BoostingSettings(round_cap=10_000, patience=200)
+    chosen = arguments("--learning-rate", "0.1", "--max-leaves", "8", "--no-history-missing-level")
+    assert chosen["boosting"] == BoostingSettings(learning_rate=0.1, max_leaves=8)
+    assert chosen["features"] == FeatureSettings(history_missing_level=False)
+
+
+def test_a_profile_takes_the_columns_and_bins_that_it_is_given(spark, tmp_path, output):
+    (tmp_path / "t.csv").write_text('ID,BAD,DUE,FEE,REMARK\n1,0,5,1,"a\nb"\n2,1,7,2,c\n3,1,9,3,c\n')
+    arguments = ["profile_table", "--source", f"{tmp_path}/t.csv", "--label", "BAD", "--key", "ID"]
+    arguments += ["--output-dir", output.path, "--multi-line", "--bins", "3", "--numeric", "DUE"]
+    cli.main([*arguments, "--categorical", "REMARK"])
+    frequencies = output["category_frequencies"].read()["column_name", "category", "frequency"]
+    assert_rows(frequencies, [("remark", "a\nb", 1), ("remark", "c", 2)])
+    assert_rows(output["numeric_histograms"].read().select("column_name"), [("due",)] * 3)
+    with pytest.raises(ValueError, match="no columns typo"):
+        cli.main([*arguments, "--categorical", "typo"])
+
+
+def test_feature_settings_reach_the_stored_block(spark, tmp_path, output):
+    months = table(spark, "pos_cash_balance", {"sk_id_curr": 1, "status": "two\nlines"})
+    write_csv(months, f"{tmp_path}/pos_cash_balance.csv")
+
+    def shares(*options: str) -> list[str]:
+        folders = ["--data-dir", str(tmp_path), "--output-dir", output.path]
+        cli.main(["pos_cash_features", *folders, "--multi-line", *options])
+        return [name for name in output["pos_cash_features"].read().columns if "status" in name]
+
+    assert shares() == ["pos_status_two_lines_mean", "pos_status_nan_mean"]
+    assert shares("--no-history-missing-level") == ["pos_status_two_lines_mean"]
+    with pytest.raises(ValueError, match="more than 0 category levels"):
+        shares("--max-levels", "0")

@@ -6,7 +6,6 @@ import pytest
 
 from riskloom.features.block import Block
 from riskloom.features.bureau_updates import (
-    CreditMerge,
     merge_updates,
     refresh_bureau_features,
     store_bureau_features,
@@ -58,7 +57,7 @@ def reports(spark):
 
 @pytest.mark.parametrize("parts", [["true", "true"], ["update_id % 2 = 0", "update_id % 2 = 1"]])
 def test_the_newest_record_wins_however_reports_are_delivered(output, credits, reports, parts):
-    output["bureau"].replace(with_origin(credits))
+    output["bureau"].replace(with_origin(credits), key="sk_id_bureau")
     for part in parts:
         merged = merge_updates(output["bureau"], reports.where(part), output["quarantine"])
     assert_rows(
@@ -91,7 +90,7 @@ def test_a_refresh_rewrites_only_touched_applicants_and_equals_a_rebuild(
         written.select("sk_id_curr", "_deleted"),
         [(10, False), (20, True), (30, False), (50, False)],
     )
-    merged = CreditMerge(credits, reports).merged_credits().select(credits.columns)
+    merged = output["credits"].read().select(credits.columns)
     rebuilt = store_bureau_features(OutputFolder(spark), merged, balances)
     assert set(Block.load(output, "bureau_features").feature_names) == set(rebuilt.feature_names)
     assert_rows(project(refreshed, rebuilt.frame.columns), rebuilt.frame)
