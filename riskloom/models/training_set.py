@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from riskloom.features.table import FEATURES, FeatureTable
 from riskloom.models.boosting import with_vector
@@ -24,9 +24,10 @@ from riskloom.sources.store import StoredTable
 log = logging.getLogger(__name__)
 
 # Every task sends whole histograms for each tree level, so a task should hold far more data than
-# they take. Within these bounds there is one task per core.
+# they take. Within these bounds the rows are spread over a fixed number of tasks.
 _MIN_TASK_BYTES = 32 << 20
 _MAX_TASK_BYTES = 512 << 20
+_PREFERRED_TASKS = 256
 
 # A fit's tasks run about a third of the time, so this many per core keep the cores busy.
 _TASKS_PER_CORE = 3
@@ -83,22 +84,26 @@ class TrainingSet:
             "id": uuid.uuid4().hex,
             "features": features,
             "folds": asdict(folds),
-            "tasks": _task_count(stored.spark, size=8 * len(features) * counts.labelled_rows),
+            "tasks": _task_count(size=8 * len(features) * counts.labelled_rows),
         }
         stored.replace(matrix, notes)
         return cls(stored)
 
+    def unlabelled_vectors(self) -> DataFrame:
+        """The rows to score, read from the stored matrix in as many tasks as it has splits."""
+        return with_vector(self._rows().where(f"{LABEL} IS NULL"), FEATURES)
+
     @contextmanager
     def vectors(self) -> Iterator[DataFrame]:
-        """All rows as ``vector``s, cached for as long as models are being fitted to them.
+        """The labelled rows as ``vector``s, cached for as long as models are being fitted to them.
 
-        MLlib samples each partition to choose split points, so rows are laid out by id in a stored
-        number of partitions. The same training set then always gives the same models, and a lost
-        partition is rebuilt exactly from the stored matrix.
+        MLlib samples each partition to choose split points, so rows are laid out by id in a number
+        of partitions that follows from their size alone. The same rows then give the same models on
+        any cluster, and a lost partition is rebuilt exactly from the stored matrix.
         """
         # MLlib cuts the lineage of a long fit only if the session has a checkpoint folder.
         shared_folder(self.spark)
-        rows = self.matrix.select(APPLICANT, LABEL, FOLD, FEATURES)
+        rows = self._rows().where(f"{LABEL} IS NOT NULL")
         laid_out = rows.repartition(self.notes["tasks"], APPLICANT).sortWithinPartitions(APPLICANT)
         with cached(with_vector(laid_out, FEATURES)) as vectors:
             vectors.count()
@@ -117,7 +122,9 @@ class TrainingSet:
         with self.vectors() as rows:
             return map_concurrently(self.spark, lambda item: fit(rows, item), items, at_once)
 
+    def _rows(self) -> DataFrame:
+        return self.matrix.select(APPLICANT, LABEL, FOLD, FEATURES)
+
 
-def _task_count(spark: SparkSession, size: int) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, math.ceil(size / _MAX_TASK_BYTES), min(cores, size // _MIN_TASK_BYTES))
+def _task_count(size: int) -> int:
+    return max(1, math.ceil(size / _MAX_TASK_BYTES), min(_PREFERRED_TASKS, size // _MIN_TASK_BYTES))

@@ -1,15 +1,18 @@
 """Jobs that train, compare and apply default models.
 
-Each takes a ``round_cap``. The default is a short run for checking data and plumbing; a model for
-real decisions wants ``MAX_ROUND_CAP``, and early stopping then ends each fold.
+By default a fold may take 10,000 rounds, and ends once 200 in a row bring no gain. A low
+``round_cap`` in the ``boosting`` settings makes a short run for checking data and plumbing.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.application import SOURCE, eligible
 from riskloom.features.encoding import fit_encoding
+from riskloom.features.settings import FeatureSettings
 from riskloom.features.table import (
     FeatureTable,
     encode_applications,
@@ -23,14 +26,12 @@ from riskloom.models.experiments import compare_feature_sets, draw_candidates, s
 from riskloom.models.scorer import Scorer
 from riskloom.models.training_set import FoldSettings, TrainingSet
 from riskloom.operators.folds import FOLD
-from riskloom.operators.rows import split_by_label, union_tagged
-from riskloom.plans.inputs import full_feature_table, read_sources
-from riskloom.runtime import run_concurrently
+from riskloom.operators.rows import union_tagged
+from riskloom.plans.inputs import read_feature_inputs, read_feature_table
+from riskloom.sources.files import full_path
 from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL
 from riskloom.sources.store import OutputFolder
-from riskloom.sources.tables import read_table, read_tables
-
-SHORT_ROUND_CAP = 10
+from riskloom.sources.tables import read_table
 
 # The name of the feature set that adds each history block to the application's own features.
 HISTORY_FEATURE_SETS = {
@@ -52,29 +53,28 @@ def credit_scoring_run(
     data_dir: str,
     output_dir: str | None = None,
     folds: int = 10,
-    round_cap: int = SHORT_ROUND_CAP,
     row_cap: int | None = None,
     stratified: bool = False,
     resume: bool = False,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """The whole run: features, cross-validation, and a default probability per new application.
 
     The output folder gets the ``scores`` file, ``block_shapes``, ``auc``, ``learning_curves``,
     ``importances`` and ``top_features``. A ``row_cap`` makes it a trial on the first rows of each
     input, which writes no score file. With ``resume``, a stopped run in the folder is finished
-    rather than replaced.
+    rather than replaced, provided that it has the same input folder and settings.
     """
     output = OutputFolder(spark, output_dir)
-    settings = FoldSettings(folds, stratified=stratified), BoostingSettings(round_cap)
+    inputs = _inputs(spark, data_dir, features, row_cap)
+    settings = FoldSettings(folds, stratified=stratified), boosting, inputs
     if resume and output["training_set"].exists():
-        run = CrossValidation.resume(output, *settings, row_cap=row_cap)
+        run = CrossValidation.resume(output, *settings)
     else:
-        table = full_feature_table(read_sources(spark, data_dir, row_cap))
-        run, _shapes = run_concurrently(
-            spark,
-            lambda: CrossValidation.start(output, table, *settings, row_cap=row_cap),
-            lambda: table.report_shapes(output["block_shapes"]),
-        )
+        table = read_feature_table(spark, data_dir, features, row_cap)
+        with table.reporting_shapes(output["block_shapes"]):
+            run = CrossValidation.start(output, table, *settings)
     run.fit().store_reports()
     scores = output["mean_scores"].read()
     if row_cap is not None:
@@ -82,29 +82,38 @@ def credit_scoring_run(
     return write_score_file(scores, "mean_score", output)
 
 
-def _cross_validation(
+def _inputs(
+    spark: SparkSession, data_dir: str, features: FeatureSettings, row_cap: int | None = None
+) -> dict[str, object]:
+    """What a resumed run must have in common with the stopped one, beside the model's settings."""
+    return {"location": full_path(spark, data_dir), "row_cap": row_cap, **asdict(features)}
+
+
+def _new_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
-    round_cap: int,
-    stratified: bool = False,
+    folds: FoldSettings,
+    boosting: BoostingSettings,
+    features: FeatureSettings,
 ) -> CrossValidation:
-    """A new ten-fold run over the whole feature table, with no fold fitted yet."""
-    table = full_feature_table(read_sources(spark, data_dir))
-    folds = FoldSettings(stratified=stratified)
-    return CrossValidation.start(
-        OutputFolder(spark, output_dir), table, folds, BoostingSettings(round_cap)
-    )
+    """A run over the whole feature table, with no fold fitted yet."""
+    table, inputs = read_feature_table(spark, data_dir, features), _inputs(spark, data_dir, features)
+    return CrossValidation.start(OutputFolder(spark, output_dir), table, folds, boosting, inputs)
 
 
 def cross_validate(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
+    folds: int = 10,
+    stratified: bool = False,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Every labelled application's score from the model that held it out; reports are stored."""
-    run = _cross_validation(spark, data_dir, output_dir, round_cap).fit()
+    dealing = FoldSettings(folds, stratified=stratified)
+    run = _new_run(spark, data_dir, output_dir, dealing, boosting, features).fit()
     run.store_reports()
     return run.out_of_fold_scores().drop("attempt")
 
@@ -113,12 +122,15 @@ def cross_validate_resume(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
     first_folds: int = 4,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Cross-validate in two attempts, the second working only from what the first one stored."""
-    first = _cross_validation(spark, data_dir, output_dir, round_cap).fit(range(1, first_folds + 1))
-    second = CrossValidation.resume(first.output, FoldSettings(), BoostingSettings(round_cap))
+    first = _new_run(spark, data_dir, output_dir, FoldSettings(), boosting, features)
+    first.fit(range(1, first_folds + 1))
+    inputs = _inputs(spark, data_dir, features)
+    second = CrossValidation.resume(first.output, FoldSettings(), boosting, inputs)
     return second.fit().out_of_fold_scores()
 
 
@@ -126,31 +138,39 @@ def stratified_cross_validated_auc(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
+    folds: int = 10,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """AUC per stratified fold, and of all out-of-fold scores pooled as fold 0."""
-    run = _cross_validation(spark, data_dir, output_dir, round_cap, stratified=True)
-    return run.fit().auc_by_fold()
+    dealing = FoldSettings(folds, stratified=True)
+    return _new_run(spark, data_dir, output_dir, dealing, boosting, features).fit().auc_by_fold()
 
 
 def early_stopping_curve(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
+    folds: int = 10,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Training and held-out AUC after every boosting round of every fold, and the round kept."""
-    return _cross_validation(spark, data_dir, output_dir, round_cap).fit().learning_curves()
+    boosting = replace(boosting, report_every=1)
+    run = _new_run(spark, data_dir, output_dir, FoldSettings(folds), boosting, features).fit()
+    return run.learning_curves()
 
 
 def fold_mean_scores(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
+    folds: int = 10,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Every unlabelled application's score from each fold's model, beside their mean."""
-    run = _cross_validation(spark, data_dir, output_dir, round_cap).fit()
+    run = _new_run(spark, data_dir, output_dir, FoldSettings(folds), boosting, features).fit()
     return run.unlabelled_scores().join(run.mean_scores(), APPLICANT)
 
 
@@ -158,20 +178,26 @@ def importance_by_fold(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
+    folds: int = 10,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """How often each fold's model splits on each feature."""
-    return _cross_validation(spark, data_dir, output_dir, round_cap).fit().importances()
+    run = _new_run(spark, data_dir, output_dir, FoldSettings(folds), boosting, features).fit()
+    return run.importances()
 
 
 def top_features(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
+    folds: int = 10,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """The 100 features that the folds' models split on most, with their per-fold counts."""
-    return cross_validation.top_features(importance_by_fold(spark, data_dir, output_dir, round_cap))
+    importances = importance_by_fold(spark, data_dir, output_dir, folds, boosting, features)
+    return cross_validation.top_features(importances)
 
 
 def kfold_assignment(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
@@ -189,15 +215,15 @@ def boosted_trees_holdout(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Scores of one model on its training rows and on held-out fold 1, to show overfitting."""
     output = OutputFolder(spark, output_dir)
-    table = full_feature_table(read_sources(spark, data_dir))
+    table = read_feature_table(spark, data_dir, features)
     with TrainingSet.create(output["training_set"], table, FoldSettings()).vectors() as rows:
-        fit = fit_fold(rows, 1, BoostingSettings(round_cap))
-        labelled, _unlabelled = split_by_label(rows, LABEL)
-        scores = fit.booster.with_score(labelled, "score").selectExpr(
+        fit = fit_fold(rows, 1, boosting)
+        scores = fit.booster.with_score(rows, "score").selectExpr(
             APPLICANT, LABEL, f"if({FOLD} = 1, 'valid', 'train') AS role", "score"
         )
         return output["holdout_scores"].replace(scores, fit.best._asdict())
@@ -207,10 +233,11 @@ def history_block_gains(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """What each credit history adds to the held-out AUC of the application's own features."""
-    table = full_feature_table(read_sources(spark, data_dir))
+    table = read_feature_table(spark, data_dir, features)
     own = table.applications.feature_names
     feature_sets = {
         "application": own,
@@ -222,22 +249,23 @@ def history_block_gains(
     training_set = TrainingSet.create(
         OutputFolder(spark, output_dir)["training_set"], table, FoldSettings()
     )
-    return compare_feature_sets(training_set, feature_sets, BoostingSettings(round_cap))
+    return compare_feature_sets(training_set, feature_sets, boosting)
 
 
 def boosting_parameter_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
-    folds: int = 3,
-    candidates: int = 5,
+    folds: int = 5,
+    candidates: int = 20,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Rank the current boosting settings and random alternatives by cross-validated AUC."""
-    table = full_feature_table(read_sources(spark, data_dir))
+    table = read_feature_table(spark, data_dir, features)
     stored = OutputFolder(spark, output_dir)["training_set"]
     training_set = TrainingSet.create(stored, table, FoldSettings(folds, stratified=True))
-    return search_settings(training_set, draw_candidates(BoostingSettings(round_cap), candidates))
+    return search_settings(training_set, draw_candidates(boosting, candidates))
 
 
 def train_models(
@@ -245,35 +273,42 @@ def train_models(
     data_dir: str,
     model_dir: str,
     folds: int = 10,
-    round_cap: int = SHORT_ROUND_CAP,
+    stratified: bool = False,
     history_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Train fold models on the labelled applications alone and store them for later scoring.
 
     The result lists the stored models. With a ``history_dir``, the history blocks are stored there
     too, for streams to score against.
     """
-    tables = read_tables(spark, data_dir, ["application_train", *HISTORY_TABLES])
+    tables = read_feature_inputs(spark, data_dir, ["application_train", *HISTORY_TABLES], features)
     applications = union_tagged({"train": tables["application_train"]}, SOURCE)
-    encoding = fit_encoding(applications, tables)
+    encoding = fit_encoding(applications, tables, features)
     histories = history_blocks(tables, encoding)
     if history_dir:
         histories = save_histories(histories, OutputFolder(spark, history_dir))
     table = FeatureTable(encode_applications(applications, encoding), histories)
     models = OutputFolder(spark, model_dir)
-    training_set = TrainingSet.create(models["training_set"], table, FoldSettings(folds))
-    return Scorer.train(training_set, encoding, BoostingSettings(round_cap)).save(models)
+    dealing = FoldSettings(folds, stratified=stratified)
+    training_set = TrainingSet.create(models["training_set"], table, dealing)
+    return Scorer.train(training_set, encoding, boosting).save(models)
 
 
 def score_new_applications(
-    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    output_dir: str | None = None,
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Score the unlabelled applications with stored models and write the ``scores`` file.
 
     No labels are read and nothing is fitted. ``unseen_count`` tells how many of an application's
-    text values are new to the models.
+    text values are new to the models. The encoding is theirs, whatever ``features`` says of it.
     """
-    tables = read_tables(spark, data_dir, ["application_test", *HISTORY_TABLES])
+    tables = read_feature_inputs(spark, data_dir, ["application_test", *HISTORY_TABLES], features)
     scorer, output = Scorer.load(OutputFolder(spark, model_dir)), OutputFolder(spark, output_dir)
     scores = scorer.score(tables["application_test"], history_blocks(tables, scorer.encoding))
     unseen = scorer.unseen_categories(tables["application_test"])
@@ -286,9 +321,11 @@ def score_with_saved_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    round_cap: int = SHORT_ROUND_CAP,
+    folds: int = 10,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Run ``train_models``, then ``score_new_applications`` from nothing but what it stored."""
     folder = OutputFolder(spark, output_dir).path
-    train_models(spark, data_dir, folder, round_cap=round_cap)
-    return score_new_applications(spark, data_dir, folder, folder)
+    train_models(spark, data_dir, folder, folds, boosting=boosting, features=features)
+    return score_new_applications(spark, data_dir, folder, folder, features)

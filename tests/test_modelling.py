@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partialmethod
 
 import pytest
 
+from riskloom.features.settings import FeatureSettings
 from riskloom.features.table import load_histories
 from riskloom.models.boosting import BoostingSettings
 from riskloom.models.cross_validation import CrossValidation, SettingsMismatchError, top_features
@@ -18,6 +20,8 @@ from riskloom.sources.tables import read_table
 from tests.support import assert_rows, auc_of_pairs, run_sql
 
 ROUND_CAP = 3
+SHORT = BoostingSettings(ROUND_CAP)
+SHORTEST = BoostingSettings(2)
 ELIGIBLE = "code_gender IS DISTINCT FROM 'XNA'"
 
 
@@ -25,7 +29,7 @@ ELIGIBLE = "code_gender IS DISTINCT FROM 'XNA'"
 def run(spark, sample_dir, tmp_path_factory) -> CrossValidation:
     """A finished ten-fold run, opened from its folder."""
     output = OutputFolder(spark, tmp_path_factory.mktemp("run"))
-    modelling.credit_scoring_run(spark, sample_dir, output.path, round_cap=ROUND_CAP)
+    modelling.credit_scoring_run(spark, sample_dir, output.path, boosting=SHORT)
     return CrossValidation(output)
 
 
@@ -91,7 +95,7 @@ def test_importances_and_top_features(run):
 
 
 def test_a_resumed_run_equals_an_unbroken_one(spark, run, sample_dir):
-    resumed = modelling.cross_validate_resume(spark, sample_dir, round_cap=ROUND_CAP)
+    resumed = modelling.cross_validate_resume(spark, sample_dir, boosting=SHORT)
     assert_rows(resumed.drop("attempt"), run.out_of_fold_scores().drop("attempt"))
     assert_rows(
         resumed.select("fold", "attempt").distinct(),
@@ -99,37 +103,35 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, run, sample_dir):
     )
 
 
-def test_resuming_redoes_only_unfinished_folds_and_only_with_the_same_settings(
-    spark, odd_dir, output
+def test_resuming_redoes_only_unfinished_folds_and_only_with_the_same_settings_and_input(
+    spark, odd_dir, sample_dir, output, monkeypatch
 ):
-    table, settings = full_feature_table(read_sources(spark, odd_dir)), (
-        FoldSettings(2),
-        BoostingSettings(2),
-    )
-    stopped = CrossValidation.start(output, table, *settings).fit([1])
+    arguments = {"data_dir": odd_dir, "output_dir": output.path, "folds": 2, "boosting": SHORTEST}
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=r"folds \[2\]"):
+        patch.setattr(CrossValidation, "fit", partialmethod(CrossValidation.fit, [1]))
+        modelling.credit_scoring_run(spark, **arguments)
     spark.range(3).write.parquet(f"{output['fold_02'].path}/v00001")
-    with pytest.raises(RuntimeError, match=r"folds \[2\]"):
-        stopped.out_of_fold_scores()
     for other in [
-        (FoldSettings(2, seed=1), settings[1]),
-        (settings[0], BoostingSettings(3)),
-        (*settings, 50),
+        {"data_dir": sample_dir},
+        {"stratified": True},
+        {"boosting": SHORT},
+        {"row_cap": 50},
+        {"features": FeatureSettings(true_age_bands=True)},
     ]:
         with pytest.raises(SettingsMismatchError):
-            CrossValidation.resume(output, *other)
+            modelling.credit_scoring_run(spark, **arguments | other, resume=True)
 
-    modelling.credit_scoring_run(
-        spark, "no input is read", output.path, folds=2, round_cap=2, resume=True
-    )
-    assert {
-        fold: noted["attempt"] for fold, noted in stopped.finished_folds().items()
-    } == {1: 1, 2: 2}
-    assert CrossValidation.start(output, table, *settings).finished_folds() == {}
+    monkeypatch.delattr(modelling, "read_feature_table")
+    modelling.credit_scoring_run(spark, **arguments | {"data_dir": f"file:{odd_dir}/"}, resume=True)
+    finished = CrossValidation(output).finished_folds()
+    assert {fold: noted["attempt"] for fold, noted in finished.items()} == {1: 1, 2: 2}
+    table = full_feature_table(read_sources(spark, odd_dir))
+    assert not CrossValidation.start(output, table, FoldSettings(2), SHORTEST, {}).finished_folds()
 
 
 def test_a_trial_run_writes_no_score_file(spark, odd_dir, output):
     scores = modelling.credit_scoring_run(
-        spark, odd_dir, output.path, folds=2, round_cap=2, row_cap=15
+        spark, odd_dir, output.path, folds=2, boosting=SHORTEST, row_cap=15
     )
     first = f"""SELECT sk_id_curr FROM (SELECT * FROM application_test ORDER BY 1 LIMIT 15)
                 WHERE {ELIGIBLE}"""
@@ -142,7 +144,7 @@ def test_a_trial_run_writes_no_score_file(spark, odd_dir, output):
 
 def test_stratified_folds_on_odd_rows(spark, odd_dir):
     pooled, *folds = sorted(
-        modelling.stratified_cross_validated_auc(spark, odd_dir, round_cap=2).collect()
+        modelling.stratified_cross_validated_auc(spark, odd_dir, boosting=SHORTEST).collect()
     )
     labels = run_sql(f"SELECT target FROM application_train WHERE {ELIGIBLE}", odd_dir)
     assert Counter(labels["target"].to_pylist()) == {1: pooled.positives, 0: pooled.negatives}
@@ -151,7 +153,7 @@ def test_stratified_folds_on_odd_rows(spark, odd_dir):
 
 
 def test_the_holdout_model_is_that_of_fold_one(spark, run, sample_dir):
-    scores = modelling.boosted_trees_holdout(spark, sample_dir, round_cap=ROUND_CAP)
+    scores = modelling.boosted_trees_holdout(spark, sample_dir, boosting=SHORT)
     assert scores.count() == run.training_set.notes["labelled_rows"]
     assert_rows(
         scores.where("role = 'valid'").select("sk_id_curr", "score"),
@@ -162,7 +164,7 @@ def test_the_holdout_model_is_that_of_fold_one(spark, run, sample_dir):
 def test_history_gains_are_measured_against_the_application_alone(spark, run, sample_dir):
     gains = {
         row[0]: row
-        for row in modelling.history_block_gains(spark, sample_dir, round_cap=ROUND_CAP).collect()
+        for row in modelling.history_block_gains(spark, sample_dir, boosting=SHORT).collect()
     }
     fold_one = run.auc_by_fold().where("fold = 1").first()
     assert len(gains) == 7
@@ -174,7 +176,7 @@ def test_history_gains_are_measured_against_the_application_alone(spark, run, sa
 
 def test_the_search_ranks_candidates_by_held_out_auc(spark, sample_dir):
     found = modelling.boosting_parameter_search(
-        spark, sample_dir, round_cap=2, folds=2, candidates=3
+        spark, sample_dir, boosting=SHORTEST, folds=2, candidates=3
     )
     ranked = found.orderBy("candidate_rank").toPandas()
     assert sorted(ranked.candidate) == [1, 2, 3]
@@ -196,9 +198,9 @@ def arrivals(spark, sample_dir):
 @pytest.fixture(scope="module")
 def scores(spark, sample_dir, models, arrivals):
     """Stores models, and gives the scores of the same models fitted again and never stored."""
-    modelling.train_models(spark, sample_dir, models.path, 3, ROUND_CAP, models.path)
-    training_set, boosting = TrainingSet(models["training_set"]), BoostingSettings(ROUND_CAP)
-    scorer = Scorer.train(training_set, saved_encoding(models), boosting)
+    folder = models.path
+    modelling.train_models(spark, sample_dir, folder, folds=3, history_dir=folder, boosting=SHORT)
+    scorer = Scorer.train(TrainingSet(models["training_set"]), saved_encoding(models), SHORT)
     return scorer.score(arrivals, load_histories(models)).checkpoint()
 
 
