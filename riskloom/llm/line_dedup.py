@@ -5,12 +5,13 @@ similar enough if they share one of their first few tokens (prefix filter), have
 from that one on (positional filter) and are of similar size (length filter). See Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008.
 
-The filters work on 56-bit hashes of the words, and what passes them is verified on the words
-themselves. No step runs Python on the executors.
+The filters work on hashes of the words, whose collisions can only let too many pairs through, and
+what passes is verified on the words themselves. No step runs Python on the executors.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import numpy as np
@@ -26,28 +27,31 @@ from riskloom.llm.text import (
     has_word,
     let,
     lines,
+    single_spaced,
     unboxed,
-    words,
 )
 from riskloom.operators.joins import Lookup
+from riskloom.operators.rows import union_all
 
-# Tokens are counted in this many hash slots, which bounds the table that orders them by rarity.
-RARITY_SLOTS = 1 << 20
+# Words are counted in 2 ** this many hash slots, which bounds the table that orders them by rarity.
+RARITY_BITS = 20
 
 # A token that leads more lines than this marks a group of near copies.
 _CROWD = 16
 _SIGNATURE_WORDS = 2
+# The tokens are joined in this many passes, so that only a part of them is on disk at a time.
+_PASSES = 3
 
 
 def dedup_lines(
-    documents: DataFrame, threshold: float = 0.8, rarity_slots: int = RARITY_SLOTS
+    documents: DataFrame, threshold: float = 0.8, rarity_bits: int = RARITY_BITS
 ) -> DataFrame:
     """Every row without the lines that match an earlier line, and their number, ``n_removed_lines``.
 
     Two lines match if the Jaccard similarity of their sets of words is at least ``threshold``.
     Earlier means a smaller ``doc_id`` (NULL last), or the same document and a smaller line number.
     Lines are judged against the input, so a removed line still removes its own later matches.
-    ``rarity_slots`` changes only the speed.
+    ``rarity_bits`` changes only the speed.
 
     Blank lines stay, a NULL text stays NULL, and a document may be left empty. Rows with the same
     id and text are one document and get the same result; different texts under one id are ordered
@@ -57,10 +61,11 @@ def dedup_lines(
     jaccard = Jaccard(threshold, _SIGNATURE_WORDS)
     with Scratch(documents.sparkSession, "line-dedup") as scratch:
         distinct = scratch.table(_first_occurrences(documents))
-        token_of = _rarity_order(distinct, rarity_slots)
+        token_of = _rarity_order(distinct, rarity_bits)
         sets = scratch.table(_token_sets(distinct, jaccard, token_of))
         settled = _later_matches(_crowd_pairs(sets, jaccard, scratch), distinct, jaccard, scratch)
-        rest = _later_matches(_filtered_pairs(sets, settled, jaccard), distinct, jaccard, scratch)
+        pairs = _filtered_pairs(sets, settled, jaccard, scratch)
+        rest = _later_matches(pairs, distinct, jaccard, scratch)
         survivors = distinct.join(settled.union(rest), "line_id", "left_anti").select("place.*")
         numbers = survivors.groupBy(*DOCUMENT_KEY).agg(F.collect_list("number").alias("numbers"))
         numbers = stored(numbers, "kept-lines")
@@ -68,35 +73,37 @@ def dedup_lines(
 
 
 def _first_occurrences(documents: DataFrame) -> DataFrame:
-    """Each different line once, with the place where it first stands."""
+    """Each different line once, single-spaced, with the place where it first stands."""
     numbered = documents.select(*document_key(), "text").select(
         *DOCUMENT_KEY, F.posexplode(lines(F.col("text"))).alias("number", "line")
     )
     return (
         numbered.where(has_word(F.col("line")))
-        .groupBy("line")
+        .groupBy(single_spaced(F.col("line")).alias("line"))
         .agg(F.min(F.struct(*DOCUMENT_KEY, "number")).alias("place"))
         .withColumn("line_id", F.monotonically_increasing_id())
     )
 
 
-def _rarity_order(distinct: DataFrame, slots: int) -> Callable[[Column], Column]:
+def _words() -> Column:
+    return F.split("line", " ")
+
+
+def _rarity_order(distinct: DataFrame, bits: int) -> Callable[[Column], Column]:
     """A function from the hash of a word to its token, a long that is larger for commoner words.
 
     The leading bits say on a logarithmic scale how often the words of the hash's slot occur.
     """
 
     def slot(word_hash: Column) -> Column:
-        return F.pmod(word_hash, F.lit(slots)).cast("int")
+        return F.shiftrightunsigned(word_hash, 32 - bits)
 
-    occurrences = distinct.select(F.explode(words(F.col("line"))).alias("word"))
-    counts = occurrences.groupBy(slot(F.xxhash64("word")).alias("slot")).count().toArrow()
-    levels = np.zeros(slots, np.int64)
+    occurrences = distinct.select(F.explode(_words()).alias("word"))
+    counts = occurrences.groupBy(slot(F.hash("word")).alias("slot")).count().toArrow()
+    levels = np.zeros(1 << bits, np.int64)
     levels[counts["slot"].to_numpy()] = 2 * np.log2(counts["count"].to_numpy())
-    table = F.split(F.lit(",".join(map(str, levels.tolist()))), ",").cast("array<long>")
-    return lambda word_hash: F.shiftleft(table[slot(word_hash)], 56).bitwiseOR(
-        F.shiftrightunsigned(word_hash, 8)
-    )
+    table = F.from_json(F.lit(json.dumps(levels.tolist())), "array<long>")
+    return lambda word_hash: F.shiftleft(table[slot(word_hash)], 32) + word_hash
 
 
 def _token_sets(
@@ -104,17 +111,13 @@ def _token_sets(
 ) -> DataFrame:
     """Each line's number of different words, its rarest tokens in order, and its signature."""
 
-    def describe(tokens: Column) -> Column:
-        size = F.size(tokens)
-        return F.struct(
-            size.alias("size"),
-            F.slice(tokens, 1, jaccard.prefix_length(size)).alias("prefix"),
-            *jaccard.signature(tokens),
-        )
+    def describe(hashes: Column) -> Column:
+        size, tokens = F.size(hashes), F.sort_array(F.transform(hashes, token_of))
+        prefix = F.slice(tokens, 1, jaccard.prefix_length(size))
+        return F.struct(size.alias("size"), prefix.alias("prefix"), *jaccard.signature(hashes))
 
-    hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
-    ordered = F.sort_array(F.transform(hashes, token_of))
-    described = F.inline(F.transform(F.array(ordered), describe))
+    hashes = F.transform(F.array_distinct(_words()), lambda word: F.hash(word))
+    described = F.inline(F.transform(F.array(hashes), describe))
     return distinct.select("line_id", "place.doc_order", described)
 
 
@@ -140,7 +143,9 @@ def _crowd_pairs(sets: DataFrame, jaccard: Jaccard, scratch: Scratch) -> DataFra
     return _id_pairs(pairs.where("one.line_id <> other.line_id").where(jaccard.signatures_allow()))
 
 
-def _filtered_pairs(sets: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _filtered_pairs(
+    sets: DataFrame, settled: DataFrame, jaccard: Jaccard, scratch: Scratch
+) -> DataFrame:
     """Every pair that passes the filters, except those of two lines that are removed already.
 
     Of two open lines the larger looks for the smaller, which needs to post only its short prefix.
@@ -154,7 +159,9 @@ def _filtered_pairs(sets: DataFrame, settled: DataFrame, jaccard: Jaccard) -> Da
     posted = _postings(sets, posted_length, *jaccard.summary, "settled").alias("other")
     is_smaller = "other.size < one.size OR other.size = one.size AND other.line_id < one.line_id"
     pairs = seeking.join(posted, "token").where(f"other.settled OR {is_smaller}")
-    return _id_pairs(pairs.where(jaccard.filters_allow()))
+    passes = (pairs.where(f"pmod(token, {_PASSES}) = {number}") for number in range(_PASSES))
+    found = (scratch.table(_id_pairs(part.where(jaccard.filters_allow()))) for part in passes)
+    return union_all(found).distinct()
 
 
 def _id_pairs(pairs: DataFrame) -> DataFrame:
@@ -168,7 +175,7 @@ def _later_matches(
     pairs = scratch.table(pairs)
     ids = pairs.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct()
     needed = Lookup(ids, ["line_id"]).restrict(distinct)
-    spelled = F.array_distinct(words(F.col("line"))).alias("words")
+    spelled = F.array_distinct(_words()).alias("words")
     needed = scratch.table(needed.select("line_id", "place", spelled))
     overlap = F.size(F.array_intersect("words", "other_words"))
     return scratch.table(

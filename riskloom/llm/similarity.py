@@ -5,16 +5,19 @@ from __future__ import annotations
 from fractions import Fraction
 from operator import sub
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import packed_array
+
 
 class Jaccard:
     """A threshold on Jaccard similarity. It is held as a fraction, so no comparison is rounded.
 
     The filters read two table aliases, ``one`` and ``other``. Each has the ``summary`` columns of a
-    set, which are its size and a signature of ``signature_words`` longs, and the ``position``, from
-    0, of a token that both sets hold.
+    set, which are its size and its signature, and the ``position``, from 0, of a token that both
+    sets hold. A signature is ``signature_words`` longs, which must be a power of two.
     """
 
     def __init__(self, threshold: float, signature_words: int) -> None:
@@ -42,14 +45,17 @@ class Jaccard:
 
     def signature(self, tokens: Column) -> list[Column]:
         """A bit map in which every hashed token flips one bit."""
+        n_bits = 64 * len(self._signature_columns)
 
         def word(index: int) -> Column:
-            def flip(bits: Column, token: Column) -> Column:
-                is_here = F.pmod(F.shiftright(token, 6), len(self._signature_columns)) == index
-                bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63))
-                return F.when(is_here, bits.bitwiseXOR(bit)).otherwise(bits)
-
-            return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+            flips = np.zeros(n_bits, np.int64)
+            flips[64 * index : 64 * (index + 1)] = 1 << np.arange(64)
+            table = F.expr(packed_array(flips.tolist(), "array<long>"))
+            return F.aggregate(
+                tokens,
+                F.lit(0).cast("long"),
+                lambda bits, token: bits.bitwiseXOR(table[token.bitwiseAND(n_bits - 1)]),
+            )
 
         return [word(index).alias(name) for index, name in enumerate(self._signature_columns)]
 

@@ -28,11 +28,20 @@ def text_or_empty() -> Column:
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     # Splitting at one plain character is much faster than matching a pattern.
-    has_other_blanks = reduce(or_, (text.contains(blank) for blank in "\n\t\v\f\r"))
-    parts = F.when(has_other_blanks, F.split(text, _BLANK)).otherwise(F.split(text, " "))
+    parts = F.when(_has_other_blanks(text), F.split(text, _BLANK)).otherwise(F.split(text, " "))
     return F.array_remove(parts, "")
 
 
+def single_spaced(text: Column) -> Column:
+    """The text's words with one space between them."""
+    is_loose = _has_other_blanks(text) | text.contains("  ")
+    return F.when(is_loose, F.concat_ws(" ", words(text))).otherwise(F.trim(text))
+
+
+def _has_other_blanks(text: Column) -> Column:
+    return reduce(or_, (text.contains(blank) for blank in "\n\t\v\f\r"))
+
+
 def lines(text: Column) -> Column:
     """The text cut at every line feed, blank lines included."""
     return F.split(text, "\n")
