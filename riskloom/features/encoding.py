@@ -102,7 +102,7 @@ def encoded_text(
 
 
 def store_levels(text: Mapping[str, TextColumns], table: StoredTable) -> DataFrame:
-    """Store the ``level_table``, of any size, with what ``load_vocabularies`` needs to name them."""
+    """Store the ``level_table`` with what ``load_vocabularies`` needs to name the levels."""
     notes = {
         name: {"text": list(own.columns), "all": own.frame.columns, "missing": own.missing_level}
         for name, own in text.items()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import finite, number
-from riskloom.functions.sql import literal_array, quote
-from riskloom.operators.columns import melt, name_columns, project, with_every_column
+from riskloom.functions.sql import quote
+from riskloom.operators.columns import name_columns, project, with_every_column
 from riskloom.operators.rollup import summarize
-from riskloom.runtime import in_one_wave
+from riskloom.runtime import run_concurrently, small_frame
 
 # An estimate describes each class by this many evenly spaced quantiles. Each description is
 # within 1 / (2 * points) + 1 / accuracy of the class's distribution, so the AUC is within 0.0023.
@@ -64,25 +66,32 @@ def auc_of_columns(
 def estimate_auc(frame: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Per column, the exact class counts of its finite values and an ``auc_estimate``.
 
-    One pass sketches the two classes' distributions, and only the sketches are shuffled.
+    Each class's distribution is sketched, and the tasks' sketches are merged in a tree. No row is
+    shuffled.
     """
-    numbers = [finite(quote(name)) for name in columns]
-    values = melt(in_one_wave(frame), numbers, [label]).where("value IS NOT NULL")
-    shares = literal_array((point + 0.5) / _ESTIMATE_POINTS for point in range(_ESTIMATE_POINTS))
-    outputs = {}
-    for kind, outcome in (("positive", 1), ("negative", 0)):
-        own = f"if({quote(label)} = {outcome}, value, NULL)"
-        outputs[f"{kind}_rows"] = f"count({own})"
-        outputs[f"{kind}_points"] = f"percentile_approx({own}, {shares}, {_ESTIMATE_ACCURACY})"
-    sketches = summarize(with_every_column(values, len(columns)), ["column_no"], outputs)
-
-    keys = ["column_no", "positive_rows", "negative_rows"]
-    both = "posexplode_outer(concat(positive_points, negative_points)) AS (point, _score)"
-    tallies = {
-        "positives": f"count_if(point < {_ESTIMATE_POINTS})",
-        "negatives": f"count_if(point >= {_ESTIMATE_POINTS})",
+    classes = {
+        f"_{place}_{outcome}": f"if({quote(label)} = {outcome}, {finite(quote(name))}, NULL)"
+        for place, name in enumerate(columns)
+        for outcome in (1, 0)
     }
-    scores = summarize(sketches.selectExpr(*keys, both), [*keys, "_score"], tallies)
-    totals = _combine_in_order(scores.withColumn("_wins", F.expr(_TIED_WINS)), keys, "_score")
-    result = {"positives": "positive_rows", "negatives": "negative_rows", "auc_estimate": _AUC}
-    return name_columns(project(totals, ["column_no"], result), columns)
+    values = project(frame, [], classes)
+    shares = [(point + 0.5) / _ESTIMATE_POINTS for point in range(_ESTIMATE_POINTS)]
+    counts, points = run_concurrently(
+        frame.sparkSession,
+        values.select(*map(F.count, classes)).first,
+        lambda: values.approxQuantile(list(classes), shares, 1 / _ESTIMATE_ACCURACY),
+    )
+    rows = [
+        (name, *sizes, _auc_of_points(*described))
+        for name, sizes, described in zip(columns, batched(counts, 2), batched(points, 2))
+    ]
+    schema = "column_name string, positives bigint, negatives bigint, auc_estimate double"
+    return small_frame(frame.sparkSession, rows, schema)
+
+
+def _auc_of_points(positives: Sequence[float], negatives: Sequence[float]) -> float | None:
+    """The AUC between two sorted lists of scores."""
+    if not positives or not negatives:
+        return None
+    halves = sum(bisect_left(negatives, x) + bisect_right(negatives, x) for x in positives)
+    return halves / (2 * len(positives) * len(negatives))

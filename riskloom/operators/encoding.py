@@ -194,7 +194,8 @@ def level_table(tables: Mapping[str, TextColumns]) -> DataFrame:
 
     column, order = ["table_name", "column_name"], ["_is_missing", "category"]
     found = union_tagged({name: levels(text) for name, text in tables.items()}, "table_name")
-    ranged = found.withColumn("_is_missing", F.isnull("category")).repartitionByRange(*column, *order)
+    found = found.withColumn("_is_missing", F.isnull("category"))
+    ranged = found.repartitionByRange(*column, *order)
     bucketed = checkpointed(ranged.withColumn("_bucket", F.spark_partition_id()))
     placed = with_position(bucketed, "position", order, ["_bucket"], column)
     return placed.selectExpr(*column, "int(position) + 1 AS ordinal", "category", "row_count")
@@ -205,9 +206,9 @@ def with_every_level(
 ) -> DataFrame:
     """A row per key and level of its ``column_name``, with the values of ``present`` or NULL."""
     levels = Lookup(checkpointed(levels.select("column_name", "category")), ["column_name"])
-    present = present.withColumnsRenamed({name: f"_{name}" for name in (key, *levels.table.columns)})
-    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in (key, *levels.table.columns)]
-    return levels.attach_to(keys).join(present, same, "left")
+    renamed = {name: f"_{name}" for name in (key, "column_name", "category")}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return levels.attach_to(keys).join(present.withColumnsRenamed(renamed), same, "left")
 
 
 def one_hot(frame: DataFrame, columns: Sequence[str], vocabulary: Vocabulary) -> DataFrame:

@@ -16,16 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType
 
-from riskloom.functions.sql import literal, literal_array, quote
+from riskloom.functions.sql import quote
 from riskloom.operators.columns import with_columns
 from riskloom.operators.joins import Lookup
-from riskloom.runtime import (
-    checkpointed,
-    collect_bounded,
-    in_one_wave,
-    shuffle_partitions,
-    small_frame,
-)
+from riskloom.runtime import checkpointed, collect_bounded, shuffle_partitions, small_frame
 
 MAX_BUCKETS = 1 << 15
 
@@ -49,14 +43,21 @@ def with_range_bucket(frame: DataFrame, column: str, name: str) -> DataFrame:
     One pass over that column finds the edges; each row then finds its bucket by bisection.
     """
     buckets = bucket_count(frame)
-    shares = literal_array(step / buckets for step in range(1, buckets))
-    sketch = f"percentile_approx(double({quote(column)}), {shares}, {4 * buckets})"
-    edges = sorted(set(in_one_wave(frame).selectExpr(sketch).first()[0] or [0.0]))
+    shares = [step / buckets for step in range(1, buckets)]
+    edges = sorted(set(_sketched_quantiles(frame, column, shares, 4 * buckets) or [0.0]))
     splits = [-math.inf, *edges, math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(frame)
     return with_columns(bucketed, {name: f"int(coalesce({quote(name)}, {len(splits)}))"})
 
 
+def _sketched_quantiles(
+    frame: DataFrame, column: str, shares: list[float], accuracy: int
+) -> list[float]:
+    """Quantiles within ``1 / accuracy`` of their rank. The tasks' sketches are merged in a tree."""
+    values = frame.selectExpr(f"double({quote(column)}) AS value")
+    return values.approxQuantile("value", shares, 1 / accuracy)
+
+
 def bucket_starts(
     frame: DataFrame, buckets: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
@@ -107,7 +108,7 @@ def first_per_group(frame: DataFrame, group: str, serial: str, count: int, name:
 def first_rows(frame: DataFrame, count: int) -> DataFrame:
     """The first ``count`` rows in ascending order of all columns, from left to right, NULL last."""
     order = [F.asc_nulls_last(quote(name)) for name in frame.columns]
-    return in_one_wave(_leading_candidates(frame, count)).orderBy(*order).limit(count)
+    return _leading_candidates(frame, count).orderBy(*order).limit(count)
 
 
 def _leading_candidates(frame: DataFrame, count: int) -> DataFrame:
@@ -123,6 +124,6 @@ def _leading_candidates(frame: DataFrame, count: int) -> DataFrame:
     if present <= 100 * count:
         return frame
     share = count / present + 2 / _EDGE_ACCURACY
-    sketch = f"percentile_approx(double({column}), {literal(share)}, {_EDGE_ACCURACY})"
-    edge = math.nextafter(in_one_wave(frame).selectExpr(sketch).first()[0], math.inf)
+    (edge,) = _sketched_quantiles(frame, leading.name, [share], _EDGE_ACCURACY)
+    edge = math.nextafter(edge, math.inf)
     return frame.where(f"{column} <= {math.ceil(edge)}") if abs(edge) < 2**63 else frame

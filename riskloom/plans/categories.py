@@ -126,8 +126,8 @@ def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     lengths = roll_up(counts, BUREAU_CREDIT, {"months": "sum(frequency)"})
     owned = credits.select(APPLICANT, BUREAU_CREDIT).join(lengths, BUREAU_CREDIT, "left")
     reported = roll_up(owned, APPLICANT, {"column_name": "'status'", "credits": "count(months)"})
-    level = [APPLICANT, "column_name", "category"]
-    sums = summarize(counts.join(owned, BUREAU_CREDIT), level, {"shares": "sum(frequency / months)"})
+    level, total = [APPLICANT, "column_name", "category"], {"shares": "sum(frequency / months)"}
+    sums = summarize(counts.join(owned, BUREAU_CREDIT), level, total)
     return with_every_level(reported, level_totals(counts, ["status"]), sums, APPLICANT).selectExpr(
         APPLICANT, "category AS status", "try_divide(coalesce(shares, 0), credits) AS share"
     )

@@ -63,16 +63,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_one_wave(frame: DataFrame) -> DataFrame:
-    """The frame in no more tasks than the cluster runs at once, without a shuffle.
-
-    Use it ahead of a sketch or a top-k, whose per-task results Spark merges in a single task. Their
-    number then follows the size of the cluster instead of that of the data.
-    """
-    spark = frame.sparkSession
-    return frame.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-
-
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a summary that has to be small; more than ``limit`` of them is an error."""
     rows = frame.limit(limit + 1).collect()

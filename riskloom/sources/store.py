@@ -239,8 +239,8 @@ class StoredTable:
         }
         writer = rows.write
         if manifest and (key := manifest.bucket_key):
-            bucketed = rows.repartition(manifest.buckets, key).withColumn(_BUCKET, manifest.bucket())
-            writer = bucketed.sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET)
+            rows = rows.repartition(manifest.buckets, key).withColumn(_BUCKET, manifest.bucket())
+            writer = rows.sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET)
         writer.options(**options).parquet(join_path(self.path, version))
         return version
 
