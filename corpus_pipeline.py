@@ -1,8 +1,8 @@
 """From raw documents to a mixed, tokenized training corpus, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given, with ``n_chars`` kept in step with the text. What
-becomes of NULLs, repeats and empty texts is said by the operator that a stage calls.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given, with ``n_chars`` kept in step with the text.
+What becomes of NULLs, repeats and empty texts is said by the operator that a stage calls.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and the documents that lose all their words."""
+    """Remove lines that nearly repeat an earlier one, and documents that lose all their words."""
     result = dedup_lines(boxed(docs, "doc_id", "text"))
     result = result.where((F.col("n_removed_lines") == 0) | has_word(F.col("text")))
     return _recounted(unboxed(result, text=F.col("text")))
