@@ -76,12 +76,13 @@ class CachingTokenizer:
 def _bytes_that_allow_cuts(definition: dict) -> np.ndarray:
     """For each byte, whether a text may be cut before a space that stands beside that byte."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    takes_spaces = any(x["lstrip"] or x["rstrip"] or " " in x["content"] for x in added)
     is_plain = (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not takes_spaces
     )
     allows = np.zeros(256, bool)
     allows[ord("!") : ord("~") + 1] = is_plain

@@ -139,7 +139,7 @@ def _sparse_children(
 
 
 def _net(points: np.ndarray, radius: float) -> np.ndarray:
-    """For each point, the centre that covers it within the largest power of two below ``radius``."""
+    """Each point's centre, which covers it within the largest power of two below ``radius``."""
     least_cosine = 1 - (2 ** (np.ceil(np.log2(radius)) - 1)) ** 2 / 2
     centre_of, uncovered = np.empty(len(points), np.int64), np.arange(len(points))
     while len(uncovered):

@@ -110,7 +110,8 @@ def _trees(
     locate = sliced_udf(points.sparkSession, nearest, "cell long, distance double")
     placed = scratch.table(points.withColumn("at", locate("vector")).select("*", "at.*").drop("at"))
     n_blocks, radii = np.zeros(n_cells, np.int64), np.zeros(n_cells)
-    for cell, count, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+    cells = placed.groupBy("cell").agg(F.count("*"), F.max("distance"))
+    for cell, count, radius in cells.collect():
         n_blocks[cell], radii[cell] = math.ceil(count / block_vectors), radius
     first_trees, fields = offsets_of(n_blocks)[:-1], arrow_schema(_TREES)
 
@@ -121,7 +122,8 @@ def _trees(
         gaps = chord(centres @ tree.points[0]) - radii - tree.radius[0]
         is_near = gaps <= chord(threshold) + SLACK
         partners = ranges(first_trees[is_near], n_blocks[is_near])
-        return pa.table([[number], [partners[partners >= number]], [tree.to_bytes()]], schema=fields)
+        row = number, partners[partners >= number], tree.to_bytes()
+        return pa.table([[value] for value in row], schema=fields)
 
     first, count = (F.lit(values)[F.col("cell")] for values in (first_trees, n_blocks))
     numbered = placed.withColumn("tree", first + F.pmod(F.xxhash64("key"), count))
@@ -129,7 +131,7 @@ def _trees(
 
 
 def _traverse(trees: DataFrame, threshold: float) -> DataFrame:
-    """For each pair of trees, a row per linked vector: its links there and one vector it reaches."""
+    """Per pair of trees and linked vector: its links there, and one vector that it reaches."""
     fields = arrow_schema(_FINDINGS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

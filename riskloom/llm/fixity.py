@@ -4,8 +4,8 @@ Level 0 of a file's tree holds the SHA-256 of each record. Level 1 hashes the re
 each 64 KB of the file, with their offsets, and each further level hashes 32 ranges of the one
 below. Ranges are fixed offsets, so the trees of all replicas line up whatever happened to them.
 
-Each site hashes its own replica once. The audit reads only trees: all roots, and below them only the
-children of nodes on which the replicas disagree.
+Each site hashes its own replica once. The audit reads only trees: all roots, and below them only
+the children of nodes on which the replicas disagree.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ _PARENT_SHIFTS = (16, 5, 5, 5, 0)
 ROOT_LEVEL = len(_PARENT_SHIFTS) - 1
 
 _NODES = (
-    "archive string, level int, node long, parent long, digest binary, length long, record_id string"
+    "archive string, level int, node long, parent long,"
+    " digest binary, length long, record_id string"
 )
 
 
@@ -86,8 +87,8 @@ def audit_replicas(spark: SparkSession, tree_paths: Mapping[str, str]) -> DataFr
         roots = scratch.table(_versions(trees.where(F.col("level") == ROOT_LEVEL)))
         suspects = roots.where(~agreed)
         for level in reversed(range(ROOT_LEVEL)):
-            parents = Lookup(suspects.selectExpr("archive", "node AS parent"), ["archive", "parent"])
-            children = parents.restrict(trees.where(F.col("level") == level))
+            parents = suspects.selectExpr("archive", "node AS parent")
+            children = Lookup(parents, parents.columns).restrict(trees.where(f"level = {level}"))
             suspects = scratch.table(_versions(children).where(~agreed))
         intact = roots.where(agreed).selectExpr(
             "archive", "0L AS offset", "versions[0].length AS length", "'intact' AS verdict"
@@ -97,7 +98,7 @@ def audit_replicas(spark: SparkSession, tree_paths: Mapping[str, str]) -> DataFr
 
 
 def _tree(content: bytes) -> Iterator[_Node]:
-    """All nodes of a file's tree. The level is hashed too, so no node can pass for another's kind."""
+    """All nodes of a file's tree. The level is hashed too, so no leaf can pass for a branch."""
 
     def node(level: int, number: int, parts: list, length: int, name: str | None = None) -> _Node:
         digest = sha256(bytes([level]))

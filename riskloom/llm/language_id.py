@@ -36,8 +36,8 @@ def learn_profiles(
 ) -> Profiles:
     """The profile of each ``lang``, from the n-grams of all its texts, repeated rows included.
 
-    Rows with a NULL ``lang`` or without a letter teach nothing, and an empty table gives no profile.
-    Profiles are held in memory, so more than ``max_languages`` of them is an error.
+    Rows with a NULL ``lang`` or without a letter teach nothing, and an empty table gives no
+    profile. Profiles are held in memory, so more than ``max_languages`` of them is an error.
     """
 
     def count(batch: pa.RecordBatch) -> list:
@@ -65,16 +65,15 @@ def learn_profiles(
 def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
     """Every row with ``lang_pred``, the language whose profile is nearest to that of its text.
 
-    The distance sums how far each of the text's n-grams is out of place. One that the language lacks
-    costs the length of the longest profile. ``score`` is 1 less the distance's share of the worst
-    possible. Ties go to the first language by name.
+    The distance sums how far each of the text's n-grams is out of place. One that the language
+    lacks costs the length of the longest profile. ``score`` is 1 less the distance's share of the
+    worst possible. Ties go to the first language by name.
 
     A text that is NULL or has no letter gets ``und`` and 0, as do all if there is no profile. Rows
     are judged one by one, on their whole text alone. Columns named like the results are replaced.
     """
-    predict = sliced_udf(
-        documents.sparkSession, _Classifier(profiles), "lang_pred string, score double", _SLICE_BYTES
-    )
+    schema = "lang_pred string, score double"
+    predict = sliced_udf(documents.sparkSession, _Classifier(profiles), schema, _SLICE_BYTES)
     result = predict(text_or_empty().cast("binary"))
     return documents.withColumns({"lang_pred": result.lang_pred, "score": result.score})
 

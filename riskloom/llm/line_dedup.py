@@ -46,7 +46,7 @@ _PASSES = 3
 def dedup_lines(
     documents: DataFrame, threshold: float = 0.8, rarity_bits: int = RARITY_BITS
 ) -> DataFrame:
-    """Every row without the lines that match an earlier line, and their number, ``n_removed_lines``.
+    """Every row without the lines that match an earlier line, counted in ``n_removed_lines``.
 
     Two lines match if the Jaccard similarity of their sets of words is at least ``threshold``.
     Earlier means a smaller ``doc_id`` (NULL last), or the same document and a smaller line number.
@@ -202,5 +202,6 @@ def _rebuilt(documents: DataFrame, numbers: DataFrame) -> DataFrame:
             ),
         )
 
-    rebuilt = joined.select("row", F.inline(F.transform(F.array(lines(F.col("row.text"))), rebuild)))
+    result = F.inline(F.transform(F.array(lines(F.col("row.text"))), rebuild))
+    rebuilt = joined.select("row", result)
     return unboxed(rebuilt, text=F.col("text"), n_removed_lines=F.coalesce("removed", F.lit(0)))

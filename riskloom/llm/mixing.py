@@ -9,7 +9,7 @@ blocks had been shuffled together. Shards get disjoint ranges of the draws and s
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
@@ -145,7 +145,7 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def _in_order(sources: Iterator[Source]) -> list[Source]:
+def _in_order(sources: Iterable[Source]) -> list[Source]:
     return sorted(sources, key=lambda source: (source is None, source))
 
 

@@ -45,7 +45,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that nearly repeat an earlier one, and their number."""
+    """Each text without the lines that nearly repeat an earlier one, and their number."""
     return dedup_lines(_texts(spark, data_dir))
 
 
@@ -98,13 +98,14 @@ def sampled_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """A sampled segmentation of each document, and whether decoding it gives the text back."""
-    encoded = encode_pieces(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    model_file = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
+    encoded = encode_pieces(_texts(spark, data_dir), model_file)
     n_pieces = "bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces"
     return encoded.selectExpr("doc_id", "piece_ids", n_pieces, "lossless")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return near_duplicate_vectors(embeddings, threshold=0.95).drop("embedding")
 

@@ -52,7 +52,7 @@ def ids_crc32(ids: np.ndarray) -> int:
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     """The block that holds these ids, all of which must be below ``vocabulary``."""
     if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary <= MAX_VOCABULARY:
-        raise ValueError(f"ids must be below the vocabulary size, and that at most {MAX_VOCABULARY}")
+        raise ValueError(f"ids must be below the vocabulary size, itself at most {MAX_VOCABULARY}")
     lanes, steps = _shape(len(ids))
     model, coder = _Model(vocabulary, lanes), _Encoder(lanes, steps)
     for row in np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy():

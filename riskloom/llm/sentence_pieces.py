@@ -35,7 +35,7 @@ def encode_pieces(
     seed: int = 0,
     sharpness: float = 0.5,
 ) -> DataFrame:
-    """Every row with ``piece_ids``, a random segmentation of its text, and whether it is ``lossless``.
+    """Every row with ``piece_ids``, a random segmentation of its text, and ``lossless``.
 
     A segmentation is drawn in proportion to the product of its pieces' probabilities, raised to
     ``sharpness``. It depends only on the text, the ``key`` column and ``seed``, so reruns and
@@ -43,8 +43,8 @@ def encode_pieces(
     without a piece is spelled in bytes, so the model must have byte fallback. ``lossless`` is found
     by decoding the ids again.
 
-    A NULL text gives NULL, an empty one no pieces, and a NULL key is a key like any other. Texts and
-    words may be of any length. Columns named like the two results are replaced.
+    A NULL text gives NULL, an empty one no pieces, and a NULL key is a key like any other. Texts
+    and words may be of any length. Columns named like the two results are replaced.
     """
     definition = _read_model(model_file)
 
@@ -159,7 +159,8 @@ class PieceModel:
             forward[nodes] = forward[nodes - self._lengths[piece]] + weights[piece]
             while len(more := np.flatnonzero((piece := self._next_shorter[piece]) != _NO_PIECE)):
                 nodes, piece = nodes[more], piece[more]
-                known, added = forward[nodes], forward[nodes - self._lengths[piece]] + weights[piece]
+                known = forward[nodes]
+                added = forward[nodes - self._lengths[piece]] + weights[piece]
                 forward[nodes] = np.maximum(known, added) + np.log1p(np.exp(-abs(known - added)))
         return forward
 
@@ -197,7 +198,7 @@ def _read_model(model_file: str) -> bytes:
 
 
 def _log_probabilities(model: SentencePieceProcessor, pieces: list[int]) -> np.ndarray:
-    """A unigram model's own scores. A BPE model only ranks its pieces, so they follow Zipf's law."""
+    """A unigram model's own scores. A BPE model only has ranks, which go by Zipf's law."""
     scores = np.array([model.get_score(piece) for piece in pieces])
     if (scores == scores.round()).all():
         shares = 1 / (1 + np.argsort(np.argsort(-scores, kind="stable")))

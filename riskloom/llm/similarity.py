@@ -39,7 +39,7 @@ class Jaccard:
         return (spare + 1).cast("int")
 
     def short_prefix_length(self, size: Column) -> Column:
-        """Among this many leading tokens a set shares one with every similar set that is no smaller."""
+        """Like ``prefix_length``, for the similar sets that are no smaller than this one."""
         spare = F.floor((self._whole - self._part) * size / (self._whole + self._part))
         return (spare + 1).cast("int")
 

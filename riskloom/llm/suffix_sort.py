@@ -24,7 +24,9 @@ def _first_common_step(left: int, right: int) -> int:
 _STEPS = np.array([[_first_common_step(a, b) for b in range(PERIOD)] for a in range(PERIOD)])
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at ``starts`` by their first ``depth`` bytes; ties keep their order.
 
     Returns the sorted indices into ``starts``, and which of them differ from the one before. Every

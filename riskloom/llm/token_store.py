@@ -29,7 +29,9 @@ from riskloom.llm.text import DOCUMENT_KEY, document_key, text_or_empty
 
 BLOCK_IDS = 1 << 21
 
-_BLOCKS = "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
+_BLOCKS = (
+    "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
+)
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
 _SLICE_BYTES = 6 << 20
 
@@ -46,10 +48,10 @@ def write_token_store(
 ) -> None:
     """Tokenize every text, end it with ``end_id``, and write the store to a new folder.
 
-    A block is closed with the document that brings it to ``block_ids`` ids, so a very long text makes
-    a long block. A NULL or empty text is just the end id. Every row is written, repeated ones too.
-    NULL ids come last, and texts under one id are ordered by their hash. Other columns are ignored,
-    and an empty table makes an empty store.
+    A block is closed with the document that brings it to ``block_ids`` ids, so a very long text
+    makes a long block. A NULL or empty text is just the end id. Every row is written, repeated ones
+    too. NULL ids come last, and texts under one id are ordered by their hash. Other columns are
+    ignored, and an empty table makes an empty store.
     """
     spark, definition = documents.sparkSession, Path(tokenizer_file).read_text("utf-8")
     ship_package(spark)

@@ -22,7 +22,7 @@ ODD_TEXTS = (
 )
 
 # Names that the operators work with, in another case too, and one that needs quoting.
-CLASHING_NAMES = ("row", "doc_order", "Doc_Hash", "node", "key", "block", "marks", "base", "a.b `c`")
+CLASHING_NAMES = ("row", "doc_order", "Doc_Hash", "node", "key", "block", "marks", "base", "a. `c`")
 
 
 def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

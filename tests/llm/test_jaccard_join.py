@@ -45,15 +45,17 @@ def brute_force(texts: dict[int, str | None], width: int, percent: int) -> list[
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (1, 60)])
 def test_matches_brute_force(spark, width, percent):
     rng = random.Random(8)
-    twenty = [f"t{number}" for number in range(23)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "two WORDS", "É", "é", " ".join(twenty), " ".join(twenty[:20])]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "two WORDS", "É", "é"]
+    # These two share exactly 17 of 20 four-word shingles.
+    texts += [" ".join(f"t{number}" for number in range(count)) for count in (20, 23)]
     for base in (prose(rng, size) for size in (30, 100, 400)):
         texts += [edited(rng, base, rng.randrange(len(base) // 80 + 2)) for _ in range(50)]
         for _ in range(20):
             texts.append(base := edited(rng, base, len(base) // 200 + 1))
     shared = prose(rng, 100)
     texts += [f"{shared} {prose(rng, rng.randrange(30))}" for _ in range(40)]
-    texts += [prose(rng, 30, 2 + width // 2) for _ in range(30)] + [prose(rng, 9, 25) for _ in range(60)]
+    texts += [prose(rng, 30, 2 + width // 2) for _ in range(30)]
+    texts += [prose(rng, 9, 25) for _ in range(60)]
     rng.shuffle(texts)
     result = near_duplicate_groups(corpus(spark, texts), width, percent / 100, 5000)
     assert_rows(result.drop("text"), brute_force(dict(enumerate(texts)), width, percent))

@@ -86,4 +86,5 @@ def test_only_the_key_and_the_seed_decide(spark, model_file):
 
 
 def test_the_sample_is_lossless(spark, sample_dir):
-    assert sampled_pieces(spark, sample_dir).selectExpr("every(lossless AND n_pieces > 0)").first()[0]
+    pieces = sampled_pieces(spark, sample_dir)
+    assert pieces.selectExpr("every(lossless AND n_pieces > 0)").first()[0]
