@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.embedding_dedup import near_duplicate_vectors
+from riskloom.llm.fixity import audit_replicas, write_merkle_trees
 from riskloom.llm.jaccard_join import near_duplicate_groups
 from riskloom.llm.language_id import identify_languages, learn_profiles
 from riskloom.llm.line_dedup import dedup_lines
@@ -17,6 +19,7 @@ from riskloom.llm.quality import LINE_RULES, assess_quality
 from riskloom.llm.sentence_pieces import encode_pieces
 from riskloom.llm.suffix_dedup import remove_repeated_passages
 from riskloom.llm.token_store import read_token_store, write_token_store
+from riskloom.llm.warc import read_archives
 from riskloom.runtime import fresh_folder
 from riskloom.sources.files import join_path
 
@@ -110,5 +113,13 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(embeddings, threshold=0.95).drop("embedding")
 
 
+def fixity_report(spark: SparkSession, replicas: Sequence[str]) -> DataFrame:
+    """Where folders that should hold the same WARC files differ, down to the record."""
+    tree_paths = {folder: fresh_folder(spark, "merkle") for folder in replicas}
+    for folder, path in tree_paths.items():
+        write_merkle_trees(read_archives(spark, folder), path)
+    return audit_replicas(spark, tree_paths)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir).select("doc_id", "text")

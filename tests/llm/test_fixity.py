@@ -10,6 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from riskloom import cli
+from riskloom.llm import queries
 from riskloom.llm.fixity import audit_replicas, write_merkle_trees
 from riskloom.llm.warc import read_archives, spans, write_archives
 from riskloom.runtime import small_frame
@@ -102,3 +104,14 @@ def test_two_replicas_dispute_and_matching_branches_are_not_entered(spark, trees
 
 def test_no_archives_give_no_findings(spark, trees):
     assert audit_replicas(spark, trees(a=[], b=[])).collect() == []
+
+
+def test_folders_are_audited_from_the_command_line(spark, tmp_path, output):
+    folders = [tmp_path / name for name in "abc"]
+    for folder, content in zip(folders, [FILE, FILE, flipped(FILE, 500)]):
+        folder.mkdir()
+        (folder / "crawl.warc").write_bytes(content)
+    arguments = ["fixity_report", "--save", output["report"].path, "--replicas", *map(str, folders)]
+    cli.main(arguments, [queries])
+    expected = ("crawl.warc", str(folders[2]), 0, SIZE, "<100>", "altered")
+    assert_rows(output["report"].read(), [expected])
