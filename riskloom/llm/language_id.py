@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.ragged import ranges, runs
+from riskloom.llm.ragged import changes, ranges, runs
 from riskloom.llm.tasks import map_slices, sliced_udf
 from riskloom.llm.text import text_or_empty
 from riskloom.runtime import collect_bounded
@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 400
 
 _SLICE_BYTES = 1 << 18
+# A text longer than a slice is counted in windows, so that it needs no more working memory.
+_WINDOW_CHARS = 2 * _SLICE_BYTES
 _CODE_POINT_BITS = 21
 # The symbols that come before the letters of a slice's alphabet.
 _NOTHING, _GAP = 0, 1
@@ -120,13 +122,32 @@ def _gram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     """Each group of texts, packed n-gram and count, in the order of the first two."""
     padded = [f" {text.decode(errors='replace')} " for text in texts.to_pylist()]
     padded = [text if any(map(str.isalpha, text)) else "  " for text in padded]
-    symbols, alphabet = _symbols("".join(padded))
-    base = len(alphabet)
-    group = np.repeat(groups.astype(np.int64) * base**3, list(map(len, padded)))
-    singles, is_letter = group + symbols * base**2, symbols != _GAP
-    pairs = singles[:-1] + symbols[1:] * base
-    triples = pairs[:-1] + symbols[2:]
-    found = singles[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]
+    text, ends = "".join(padded), np.cumsum(list(map(len, padded)))
+    counted = np.empty((3, 0), np.int64)
+    for start in range(0, len(text), _WINDOW_CHARS):
+        window = text[start : start + _WINDOW_CHARS]
+        following = text[start + _WINDOW_CHARS : start + _WINDOW_CHARS + 2].ljust(2)
+        lengths = np.diff(np.clip(ends - start, 0, len(window)), prepend=0)
+        found = _window_counts(window + following, groups, lengths)
+        counted = _added(counted, found) if start else found
+    return tuple(counted)
+
+
+def _added(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    both = np.hstack([earlier, later])
+    groups, grams, counts = both[:, np.lexsort(both[1::-1])]
+    starts = np.flatnonzero(changes(groups) | changes(grams))
+    return np.stack([groups[starts], grams[starts], np.add.reduceat(counts, starts)])
+
+
+def _window_counts(window: str, groups: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``_gram_counts`` of the n-grams that start in all but the window's last two characters."""
+    symbols, alphabet = _symbols(window)
+    base, first, second, third = len(alphabet), symbols[:-2], symbols[1:-1], symbols[2:]
+    singles = np.repeat(groups.astype(np.int64) * base**3, lengths) + first * base**2
+    pairs = singles + second * base
+    opens, goes_on = first != _GAP, second != _GAP
+    found = singles[opens], pairs[opens | goes_on], (pairs + third)[goes_on]
     keys = np.sort(np.concatenate(found))
 
     starts, counts = runs(keys)
@@ -134,7 +155,7 @@ def _gram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     for place in range(3):
         higher = keys // base
         keys, grams = higher, grams | alphabet[keys - higher * base] << place * _CODE_POINT_BITS
-    return keys, grams, counts
+    return np.stack([keys, grams, counts])
 
 
 def _symbols(text: str) -> tuple[np.ndarray, np.ndarray]:

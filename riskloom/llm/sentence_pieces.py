@@ -90,7 +90,9 @@ class PieceModel:
         self._lengths = np.array(list(map(len, spellings)))
         self.log_probabilities = _log_probabilities(model, list(pieces.values()))
         self._adds_space = model.encode("a", out_type=str)[0].startswith("▁")
-        self._stays_within_words = not any(b" " in spelling.lstrip(b" ") for spelling in pieces)
+        self._never_together = np.ones((256, 256), bool)
+        for spelling in pieces:
+            self._never_together[list(spelling[:-1]), list(spelling[1:])] = False
         self._trie_steps, self._trie_pieces = _backward_trie(pieces)
         # The pieces that end at a position are the longest one and, from there, this chain.
         self._next_shorter = np.array([_longest_ending(each[1:], pieces) for each in spellings])
@@ -101,8 +103,9 @@ class PieceModel:
         if self._adds_space:
             starts = offsets[:-1][np.diff(offsets) > 0]
             data, offsets = np.insert(data, starts, _SPACE), offsets + starts.searchsorted(offsets)
-        # No piece crosses into a word, so each different word needs its lattice only once.
-        is_cut = (data == _SPACE) & (np.roll(data, 1) != _SPACE) & self._stays_within_words
+        # The lattice falls apart between two bytes that no piece has side by side, as it does
+        # before every word. Each different chunk then needs its forward pass only once.
+        is_cut = self._never_together[np.roll(data, 1), data]
         chunks, which, text_chunks = distinct_chunks(data, offsets, is_cut)
         spelled, edges = flat_bytes(chunks)
         origins, lengths = edges[:-1] + np.arange(len(chunks)), np.diff(edges)
