@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 import riskloom
 from riskloom.llm.ragged import offsets_of
 from riskloom.runtime import fresh_folder
-from riskloom.sources.files import join_path, write_bytes
+from riskloom.sources.files import write_bytes
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 2048
@@ -40,7 +40,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = join_path(fresh_folder(spark, "code"), "riskloom-tasks.zip")
+    path = fresh_folder(spark, "code") + ".zip"
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied_contexts.add(context)
