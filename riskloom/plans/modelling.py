@@ -258,7 +258,7 @@ def boosting_parameter_search(
     data_dir: str,
     output_dir: str | None = None,
     folds: int = 5,
-    candidates: int = 20,
+    candidates: int = 10,
     boosting: BoostingSettings = BoostingSettings(),
     features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:

@@ -29,8 +29,8 @@ from riskloom.runtime import fresh_folder, shuffle_partitions
 from riskloom.sources.csv_files import CSV_OPTIONS, write_csv
 from riskloom.sources.files import exists, join_path, list_names, read_text, total_bytes, write_text
 
-# An upsert writes only the changed rows. After this many, the next merges them, so that readers
-# never have to merge more folders than this.
+# An append or upsert writes only its own rows. After this many, the next merges them, so that
+# readers never have to open more folders than this.
 MAX_CHANGE_FOLDERS = 16
 
 _BUCKET = "_bucket"
@@ -174,7 +174,10 @@ class StoredTable:
         self._check_columns(manifest, rows)
         version = self._write(rows, manifest)
         folders = [*manifest.folders, version] if manifest else [version]
-        self._publish(version, _Manifest(_nullable(rows), folders, [], [], dict(notes or {})))
+        manifest = _Manifest(_nullable(rows), folders, [], [], dict(notes or {}))
+        self._publish(version, manifest)
+        if len(folders) > MAX_CHANGE_FOLDERS:
+            self._merge_appends(manifest)
 
     def upsert(
         self,
@@ -202,15 +205,20 @@ class StoredTable:
         manifest = replace(manifest, changes=folders, keys=list(keys), notes=dict(notes or {}))
         self._publish(version, manifest)
         if len(folders) > MAX_CHANGE_FOLDERS:
-            self._compact(manifest)
-
-    def _compact(self, manifest: _Manifest) -> None:
+            self._merge_changes(manifest)
+
+    def _merge_appends(self, manifest: _Manifest) -> None:
+        """Merge the newest folders. One that is larger than all after it together stays."""
+        sizes, staying = self._sizes(manifest.folders), 0
+        while staying < len(sizes) - 2 and sizes[staying] > sum(sizes[staying + 1 :]):
+            staying += 1
+        newest = replace(manifest, folders=manifest.folders[staying:])
+        version = self._write(Snapshot(self.spark, self.path, newest).read(), manifest)
+        self._publish(version, replace(manifest, folders=[*manifest.folders[:staying], version]))
+
+    def _merge_changes(self, manifest: _Manifest) -> None:
         """Merge the changes into one folder, or into the table once they are half its size."""
-        changed, plain = (
-            sum(total_bytes(self.spark, path) for path in self._paths(folders))
-            for folders in (manifest.changes, manifest.folders)
-        )
-        if 2 * changed >= plain:
+        if 2 * sum(self._sizes(manifest.changes)) >= sum(self._sizes(manifest.folders)):
             self.replace(self.read(), manifest.notes, manifest.bucket_key)
         else:
             version = self._write(self.snapshot().newest_changes(F.lit(True)), manifest)
@@ -223,6 +231,9 @@ class StoredTable:
     def _paths(self, versions: Sequence[str]) -> list[str]:
         return [join_path(self.path, version) for version in versions]
 
+    def _sizes(self, versions: Sequence[str]) -> list[int]:
+        return [total_bytes(self.spark, path) for path in self._paths(versions)]
+
     def _versions(self) -> list[str]:
         names = filter(_VERSION.fullmatch, list_names(self.spark, self.path))
         return sorted(names, key=lambda name: int(name[1:]))

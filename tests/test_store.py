@@ -57,6 +57,18 @@ def test_appending(spark, output, rows):
         table.append(spark.range(1))
 
 
+def test_many_small_appends_are_merged_and_a_large_one_stays(spark, output, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_CHANGE_FOLDERS", 3)
+    table = output["t"]
+    table.append(spark.range(10_000).selectExpr("-1 AS k", "md5(string(id)) AS v"))
+    (large,) = table.folders()
+    for number in range(5):
+        table.append(rows((number, "a")), {"last": number})
+    assert table.folders()[0] == large and len(table.folders()) <= 3
+    assert table.notes() == {"last": 4}
+    assert_rows(table.read().groupBy("k").count(), [(-1, 10_000), *((n, 1) for n in range(5))])
+
+
 @pytest.mark.parametrize("max_change_folders", [1, 16])
 def test_upserts_replace_and_delete_whole_keys(output, rows, monkeypatch, max_change_folders):
     monkeypatch.setattr(store, "MAX_CHANGE_FOLDERS", max_change_folders)
