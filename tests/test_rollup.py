@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.features import application, bureau, credit_card, installments, previous
 from riskloom.features.encoding import fit_encoding, fit_history_encoding
+from riskloom.features.settings import FeatureSettings
 from riskloom.features.table import encode_applications
 from riskloom.operators.encoding import fit_vocabulary
 from riskloom.operators.rollup import level_columns, roll_up, spec_columns
@@ -92,7 +93,8 @@ def test_application_rules(spark):
         [(2, 0, 0, 45.0, 1, 0, None), (5, 2, 1, None, 0, 0, None), (1, 0, -1, None, 0, 0, -INF)],
     )
 
-    options = fit_encoding(applications, {}, application_missing_level=True, true_age_bands=True)
+    settings = FeatureSettings(application_missing_level=True, true_age_bands=True)
+    options = fit_encoding(applications, {}, settings)
     row = encode_applications(applications, options).frame.where("sk_id_curr = 2").first()
     assert (row.new_app_age_range, row.sales_channel_nan) == (3, 1)
 
