@@ -43,6 +43,7 @@ _KEY = list(DOCUMENT_KEY)
 _DIGEST = ["holder", "digest_rest"]
 _SEVERAL_HOLDERS = 0
 _SEGMENTS = "fragment int, holders array<long>, lengths array<int>, codes array<int>"
+_COUNTS = "tally long, holders array<long>, counts array<int>"
 
 
 def near_duplicate_groups(
@@ -113,14 +114,17 @@ def _hopeful_sets(
     texts: DataFrame, sets: DataFrame, width: int, jaccard: Jaccard, fragment_shingles: int
 ) -> DataFrame:
     """The sets that share enough of their shingles with other sets to be similar to one."""
-    n_shingles = sets.selectExpr("coalesce(sum(size * copies), 0)").first()[0]
-    cut = partial(_cut_into_segments, width=width, n_fragments=n_shingles // fragment_shingles + 1)
+    n_sets, n_shingles = sets.selectExpr("count(*)", "coalesce(sum(size * copies), 0)").first()
+    n_fragments = n_shingles // fragment_shingles + 1
+    # A set gets a count from each fragment, but never more counts than it has shingles.
+    n_tallies = min(n_sets * n_fragments, n_shingles) // (fragment_shingles // 4) + 1
+    cut = partial(_cut_into_segments, width=width, n_fragments=n_fragments)
     private = (
         map_slices(texts.select("text"), cut, _SEGMENTS)
         .groupBy("fragment")
-        .applyInArrow(_count_private_shingles, "holder long, n_private long")
-        .groupBy("holder")
-        .agg(F.sum("n_private").alias("n_private"))
+        .applyInArrow(lambda fragment: _count_private_shingles(fragment, n_tallies), _COUNTS)
+        .groupBy("tally")
+        .applyInArrow(_sum_counts, "holder long, n_private long")
     )
     return (
         sets.join(private, "holder", "left")
@@ -158,18 +162,30 @@ def _cut_into_segments(batch: pa.RecordBatch, width: int, n_fragments: int) -> l
     ]
 
 
-def _count_private_shingles(fragment: pa.Table) -> pa.Table:
-    """For each set, how many shingles of this fragment it alone holds."""
-    holders, lengths, codes = (
-        pc.list_flatten(fragment[name]).to_numpy() for name in ("holders", "lengths", "codes")
-    )
+def _count_private_shingles(fragment: pa.Table, n_tallies: int) -> pa.Table:
+    """How many shingles of this fragment each set alone holds, in one row per group of sets."""
+    holders, lengths, codes = _flattened(fragment, "holders", "lengths", "codes")
     holders, holder = np.unique(holders, return_inverse=True)
     tagged = np.sort(codes.astype(np.int64) << 32 | np.repeat(holder, lengths))
     starts, counts = runs(tagged >> 32)
     private = tagged[starts][tagged[starts] == tagged[starts + counts - 1]]
     n_private = np.bincount(private.astype(np.uint32), minlength=len(holders))
-    counted = (n_private > 0) & (holders != _SEVERAL_HOLDERS)
-    return pa.table({"holder": holders[counted], "n_private": n_private[counted]})
+    counted = np.flatnonzero((n_private > 0) & (holders != _SEVERAL_HOLDERS))
+    counted = counted[np.argsort(holders[counted] % n_tallies)]
+    holders, counts = holders[counted], n_private[counted].astype(np.int32)
+    starts, lengths = runs(holders % n_tallies)
+    lists = (list_array(values, offsets_of(lengths)) for values in (holders, counts))
+    return pa.table([holders[starts] % n_tallies, *lists], ["tally", "holders", "counts"])
+
+
+def _sum_counts(tally: pa.Table) -> pa.Table:
+    holders, counts = _flattened(tally, "holders", "counts")
+    holders, holder = np.unique(holders, return_inverse=True)
+    return pa.table({"holder": holders, "n_private": np.bincount(holder, counts).astype(np.int64)})
+
+
+def _flattened(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(table[name]).to_numpy() for name in names]
 
 
 def _shared_shingles(texts: DataFrame, sets: DataFrame, width: int, scratch: Scratch) -> DataFrame:
