@@ -54,14 +54,14 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Every row with ``n_shingles``, its ``component_id`` and whether it is the one ``kept``.
 
-    Two documents link if their sets of ``width``-word shingles (see ``shingle_sets``) have a Jaccard
-    similarity of at least ``threshold``. A component is named after its smallest ``doc_id``, and
-    that document is kept. ``fragment_shingles`` bounds what a task counts at once.
+    Two documents link if their sets of ``width``-word shingles (see ``shingle_sets``) have a
+    Jaccard similarity of at least ``threshold``. A component is named after its smallest
+    ``doc_id``, and that document is kept. ``fragment_shingles`` bounds what a task counts at once.
 
     A text that is NULL or has no word links with nothing. NULL ids sort last, and name a component
-    only if it has no other. Rows with the same id and text are one document and get the same result;
-    different texts under one id are ordered by their hash. Texts are shingled whole, however long.
-    Columns named like the three results are replaced.
+    only if it has no other. Rows with the same id and text are one document and get the same
+    result; different texts under one id are ordered by their hash. Texts are shingled whole,
+    however long. Columns named like the three results are replaced.
     """
     jaccard = Jaccard(threshold, _SIGNATURE_WORDS)
     texts = documents.select(
