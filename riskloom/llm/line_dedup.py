@@ -5,8 +5,8 @@ similar enough if they share one of their first few tokens (prefix filter), have
 from that one on (positional filter) and are of similar size (length filter). See Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008.
 
-The filters work on hashes of the words, whose collisions can only let too many pairs through, and
-what passes is verified on the words themselves. No step runs Python on the executors.
+The filters work on 64-bit hashes of the words, and what passes them is verified on the words
+themselves. No step runs Python on the executors.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from riskloom.llm.text import (
     has_word,
     let,
     lines,
-    single_spaced,
+    space_separated,
     unboxed,
 )
 from riskloom.operators.joins import Lookup
@@ -73,19 +73,20 @@ def dedup_lines(
 
 
 def _first_occurrences(documents: DataFrame) -> DataFrame:
-    """Each different line once, single-spaced, with the place where it first stands."""
+    """Each different line once, with spaces as its only blanks, and where it first stands."""
     numbered = documents.select(*document_key(), "text").select(
         *DOCUMENT_KEY, F.posexplode(lines(F.col("text"))).alias("number", "line")
     )
     return (
         numbered.where(has_word(F.col("line")))
-        .groupBy(single_spaced(F.col("line")).alias("line"))
+        .groupBy(space_separated(F.col("line")).alias("line"))
         .agg(F.min(F.struct(*DOCUMENT_KEY, "number")).alias("place"))
         .withColumn("line_id", F.monotonically_increasing_id())
     )
 
 
-def _words() -> Column:
+def _fields() -> Column:
+    """The words of a stored line, and an empty string for each space too many."""
     return F.split("line", " ")
 
 
@@ -96,29 +97,33 @@ def _rarity_order(distinct: DataFrame, bits: int) -> Callable[[Column], Column]:
     """
 
     def slot(word_hash: Column) -> Column:
-        return F.shiftrightunsigned(word_hash, 32 - bits)
+        return F.shiftrightunsigned(word_hash, 64 - bits)
 
-    occurrences = distinct.select(F.explode(_words()).alias("word"))
-    counts = occurrences.groupBy(slot(F.hash("word")).alias("slot")).count().toArrow()
+    occurrences = distinct.select(F.explode(_fields()).alias("word"))
+    counts = occurrences.groupBy(slot(F.xxhash64("word")).alias("slot")).count().toArrow()
     levels = np.zeros(1 << bits, np.int64)
     levels[counts["slot"].to_numpy()] = 2 * np.log2(counts["count"].to_numpy())
     table = F.from_json(F.lit(json.dumps(levels.tolist())), "array<long>")
-    return lambda word_hash: F.shiftleft(table[slot(word_hash)], 32) + word_hash
+
+    def token_of(word_hash: Column) -> Column:
+        # Spark sorts an array without boxing it only if it knows that no element is NULL.
+        level = F.coalesce(table[slot(word_hash)], F.lit(0))
+        return F.shiftleft(level, 32).bitwiseOR(word_hash.bitwiseAND(0xFFFFFFFF))
+
+    return token_of
 
 
 def _token_sets(
     distinct: DataFrame, jaccard: Jaccard, token_of: Callable[[Column], Column]
 ) -> DataFrame:
     """Each line's number of different words, its rarest tokens in order, and its signature."""
-
-    def describe(hashes: Column) -> Column:
-        size, tokens = F.size(hashes), F.sort_array(F.transform(hashes, token_of))
-        prefix = F.slice(tokens, 1, jaccard.prefix_length(size))
-        return F.struct(size.alias("size"), prefix.alias("prefix"), *jaccard.signature(hashes))
-
-    hashes = F.transform(F.array_distinct(_words()), lambda word: F.hash(word))
-    described = F.inline(F.transform(F.array(hashes), describe))
-    return distinct.select("line_id", "place.doc_order", described)
+    hashes = F.array_distinct(F.transform(_fields(), lambda word: F.xxhash64(word)))
+    hashed = distinct.withColumn("hashes", F.array_remove(hashes, F.xxhash64(F.lit(""))))
+    size, tokens = F.size("hashes"), F.sort_array(F.transform("hashes", token_of))
+    return hashed.select(
+        *("line_id", "place.doc_order", size.alias("size"), *jaccard.signature(F.col("hashes"))),
+        F.slice(tokens, 1, jaccard.prefix_length(size)).alias("prefix"),
+    )
 
 
 def _postings(sets: DataFrame, length: Column, *carried: str) -> DataFrame:
@@ -175,7 +180,7 @@ def _later_matches(
     pairs = scratch.table(pairs)
     ids = pairs.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct()
     needed = Lookup(ids, ["line_id"]).restrict(distinct)
-    spelled = F.array_distinct(_words()).alias("words")
+    spelled = F.array_distinct(F.array_remove(_fields(), "")).alias("words")
     needed = scratch.table(needed.select("line_id", "place", spelled))
     overlap = F.size(F.array_intersect("words", "other_words"))
     return scratch.table(

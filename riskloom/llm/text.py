@@ -32,10 +32,9 @@ def words(text: Column) -> Column:
     return F.array_remove(parts, "")
 
 
-def single_spaced(text: Column) -> Column:
-    """The text's words with one space between them."""
-    is_loose = _has_other_blanks(text) | text.contains("  ")
-    return F.when(is_loose, F.concat_ws(" ", words(text))).otherwise(F.trim(text))
+def space_separated(text: Column) -> Column:
+    """The text with a space in place of all other ASCII white space."""
+    return F.when(_has_other_blanks(text), F.regexp_replace(text, _BLANK, " ")).otherwise(text)
 
 
 def _has_other_blanks(text: Column) -> Column:
