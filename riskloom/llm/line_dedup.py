@@ -40,7 +40,7 @@ RARITY_BITS = 20
 _CROWD = 16
 _SIGNATURE_WORDS = 2
 # The tokens are joined in this many passes, so that only a part of them is on disk at a time.
-_PASSES = 3
+_PASSES = 2
 
 
 def dedup_lines(
