@@ -21,10 +21,13 @@ from riskloom.llm.scratch import Scratch, stored
 from riskloom.llm.suffix_sort import sort_suffixes
 from riskloom.llm.tasks import arrow_schema, map_slices, sliced_udf
 from riskloom.llm.text import DOCUMENT_KEY, boxed, document_key, let, text_or_empty, unboxed
+from riskloom.operators.rows import union_all
 
 ANCHOR_BYTES = 32
 BLOCK_RUNS = 1 << 13
 
+# Buckets are sorted in this many passes, so that only a part of their text is on disk at a time.
+_PASSES = 2
 _MAX_RUN = 128
 _HASHING_SLICE_BYTES = 1 << 16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -55,9 +58,10 @@ def remove_repeated_passages(
     texts = documents.select(*document_key(), text)
     with Scratch(spark, "suffix-dedup") as scratch:
         suspects = scratch.table(_suspect_runs(texts, min_bytes, block_runs, scratch))
-        fragments = _distinct_fragments(texts, suspects, min_bytes)
-        n_blocks = suspects.count() // block_runs + 1
-        originals = scratch.table(_block_originals(fragments, n_blocks, min_bytes))
+        passes = (suspects.where(f"pmod(anchor, {_PASSES}) = {n}") for n in range(_PASSES))
+        originals = union_all(
+            scratch.table(_block_originals(texts, part, block_runs, min_bytes)) for part in passes
+        )
         marks = _marks(suspects, 1).union(_marks(_settled(originals, min_bytes), -1))
         marks = stored(marks.groupBy(_KEY).agg(F.collect_set("mark").alias("marks")), "repeats")
 
@@ -142,7 +146,9 @@ def _distinct_fragments(texts: DataFrame, suspects: DataFrame, min_bytes: int) -
     )
 
 
-def _block_originals(fragments: DataFrame, n_blocks: int, min_bytes: int) -> DataFrame:
+def _block_originals(
+    texts: DataFrame, suspects: DataFrame, block_runs: int, min_bytes: int
+) -> DataFrame:
     """The runs of suffixes that are the earliest of their kind within their block.
 
     Those of a bucket that is split over several blocks bring their text along as ``contested``.
@@ -173,7 +179,8 @@ def _block_originals(fragments: DataFrame, n_blocks: int, min_bytes: int) -> Dat
         places = found["start"].to_numpy() + starts - offsets[rows]
         return pa.table([*found.select(_KEY).columns, places, lengths, contested], schema=fields)
 
-    part = F.pmod(F.xxhash64("fragment"), "parts")
+    fragments = _distinct_fragments(texts, suspects, min_bytes)
+    part, n_blocks = F.pmod(F.xxhash64("fragment"), "parts"), suspects.count() // block_runs + 1
     blocks = fragments.withColumn("block", F.pmod(F.xxhash64("anchor", part), F.lit(n_blocks)))
     return blocks.groupBy("block").applyInArrow(sort_block, _ORIGINALS)
 
