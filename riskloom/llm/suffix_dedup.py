@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.ragged import changes, flat_bytes, list_array, offsets_of, owners, ranges, runs
+from riskloom.llm.ragged import changes, flat_bytes, list_array, offsets_of, ranges, runs
 from riskloom.llm.scratch import Scratch, stored
 from riskloom.llm.suffix_sort import sort_suffixes
 from riskloom.llm.tasks import arrow_schema, map_slices, sliced_udf
