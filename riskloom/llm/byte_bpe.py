@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from riskloom.llm.ragged import distinct_chunks, flat_bytes, list_array, offsets_of
 
 _CACHE_BYTES = 48 << 20
-_CHUNKS_PER_CALL = 2048
+_CHUNKS_PER_CALL = 64
 _SPACE = ord(" ")
 
 
@@ -28,7 +28,11 @@ class CachingTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.vocabulary = max(self._tokenizer.get_vocab().values()) + 1
+        ids = self._tokenizer.get_vocab()
+        self.vocabulary = max(ids.values()) + 1
+        # A byte-level token is spelled with one character per byte.
+        self._token_bytes = np.zeros(self.vocabulary, np.int64)
+        self._token_bytes[list(ids.values())] = list(map(len, ids))
         self._allows_cut = _bytes_that_allow_cuts(json.loads(definition))
         self._known_chunks = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
@@ -57,20 +61,31 @@ class CachingTokenizer:
         is_new = places < 0
         new = chunks.filter(is_new)
         places[is_new] = len(self._known_chunks) + np.arange(len(new))
-        self._known_ids = pa.concat_arrays([self._known_ids, *self._tokenized(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenized(new)])
         self._known_chunks = pa.concat_arrays([self._known_chunks, new])
         return self._known_ids.take(places)
 
-    def _tokenized(self, chunks: pa.Array) -> list[pa.Array]:
-        parts = []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            raw = chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False)
-            texts = [chunk.decode(errors="replace") for chunk in raw]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            values = np.fromiter(chain.from_iterable(ids), np.int32)
-            parts.append(list_array(values, offsets_of(list(map(len, ids)))))
-        return parts
+    def _tokenized(self, chunks: pa.Array, per_call: int = _CHUNKS_PER_CALL) -> pa.Array:
+        """The ids of each chunk.
+
+        A call costs more than a word does, so chunks are joined wherever a text could be cut, and
+        the ids are parted again by the bytes that they spell.
+        """
+        data, offsets = flat_bytes(chunks)
+        starts, padded = offsets[:-1], np.append(data, np.uint8(0))
+        is_visible = self._allows_cut[padded[starts + 1]] & (np.diff(offsets) > 1)
+        joins = (padded[starts] == _SPACE) & is_visible & (np.arange(len(chunks)) % per_call > 0)
+        edges, raw = np.append(starts[~joins], len(data)), data.tobytes()
+        texts = (raw[start:stop].decode(errors="replace") for start, stop in pairwise(edges))
+        encode = self._tokenizer.encode_batch_fast
+        lists = [encode([text], add_special_tokens=False)[0].ids for text in texts]
+        ids, firsts = np.fromiter(chain(*lists), np.int32), offsets_of(list(map(len, lists)))
+        if not joins.any():
+            return list_array(ids, firsts)
+        spelled = offsets_of(self._token_bytes[ids])
+        if np.array_equal(spelled[firsts], edges):
+            return list_array(ids, spelled.searchsorted(offsets))
+        return self._tokenized(chunks, per_call=1)
 
 
 def _bytes_that_allow_cuts(definition: dict) -> np.ndarray:

@@ -81,6 +81,14 @@ def test_cached_chunks_give_the_ids_of_whole_texts(both, texts):
     ]
 
 
+def test_broken_utf8_does_not_shift_the_ids_of_other_words(both):
+    # The broken bytes are made up for the test.
+    text = b"first bro\xffken second\xc3 third"
+    ids, _ = both[1].encode(pa.array([text]))
+    assert ids.tolist() == ids_of(both[0], text.decode(errors="replace"))
+    assert both[1].encode(pa.array([" third"]))[0].tolist() == ids_of(both[0], " third")
+
+
 def test_a_full_cache_changes_no_id(both, monkeypatch):
     monkeypatch.setattr("riskloom.llm.byte_bpe._CACHE_BYTES", 2000)
     for text in (prose(random.Random(seed), 200, 300) for seed in range(5)):
