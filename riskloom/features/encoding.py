@@ -82,13 +82,15 @@ def application_text(
     return {"application": TextColumns(kept, application.indicator_columns(kept), missing_level)}
 
 
-def history_text(tables: Tables, missing_level: bool = True) -> dict[str, TextColumns]:
+def history_text(
+    tables: Tables, settings: FeatureSettings = FeatureSettings()
+) -> dict[str, TextColumns]:
     """The text columns of whichever history tables are given, as the blocks will see them."""
     frames = {name: tables[name] for name in HISTORY_TABLES if name in tables}
     if "bureau" in frames:
         frames["bureau"] = recoded(frames["bureau"])
     return {
-        name: TextColumns(rows, string_columns(rows), missing_level)
+        name: TextColumns(rows, string_columns(rows), settings.missing_level(name))
         for name, rows in frames.items()
     }
 
@@ -98,7 +100,7 @@ def encoded_text(
 ) -> dict[str, TextColumns]:
     """All columns that get indicators, of the applications and of the given history tables."""
     text = application_text(applications, settings.application_missing_level)
-    return text | history_text(tables, settings.history_missing_level)
+    return text | history_text(tables, settings)
 
 
 def store_levels(text: Mapping[str, TextColumns], table: StoredTable) -> DataFrame:
@@ -130,7 +132,7 @@ def fit_application_codes(
 
 def fit_history_encoding(tables: Tables, settings: FeatureSettings = FeatureSettings()) -> Encoding:
     """An encoding of just the history tables that are given."""
-    text = history_text(tables, settings.history_missing_level)
+    text = history_text(tables, settings)
     return Encoding(vocabularies=fit_vocabularies(text, settings.max_levels))
 
 

@@ -16,6 +16,11 @@ class FeatureSettings:
     # Whether a missing value gets an indicator of its own.
     application_missing_level: bool = False
     history_missing_level: bool = True
+    # The same for a single history block. Left unset, it follows ``history_missing_level``.
+    bureau_missing_level: bool | None = None
+    previous_missing_level: bool | None = None
+    pos_cash_missing_level: bool | None = None
+    credit_card_missing_level: bool | None = None
     # Five age bands, instead of only telling a known age from an unknown one.
     true_age_bands: bool = False
     # Every level becomes a column, so more than this many, in all tables together, are an error.
@@ -23,3 +28,14 @@ class FeatureSettings:
     # Whether payments and card months are brought together by applicant before they are rolled up.
     # That shuffles less if the tables are large and stored by time. It changes no result.
     gather_histories: bool = False
+
+    def missing_level(self, history_table: str) -> bool:
+        """Whether a missing value is a level in the block that this history table goes into."""
+        own = {
+            "bureau": self.bureau_missing_level,
+            "bureau_balance": self.bureau_missing_level,
+            "previous_application": self.previous_missing_level,
+            "pos_cash_balance": self.pos_cash_missing_level,
+            "credit_card_balance": self.credit_card_missing_level,
+        }.get(history_table)
+        return self.history_missing_level if own is None else own
