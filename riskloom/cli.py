@@ -75,7 +75,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if is_dataclass(default):
         for field in _parameters(type(default)):
-            _add_option(parser, field)
+            _add_option(parser, field.replace(default=getattr(default, field.name)))
         return
     reading = _READINGS.get(parameter.annotation.split(" | ")[0], {})
     if default is parameter.empty:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.features.application import SOURCE, eligible
 from riskloom.features.encoding import fit_encoding
@@ -28,7 +29,7 @@ from riskloom.models.training_set import FoldSettings, TrainingSet
 from riskloom.operators.folds import FOLD
 from riskloom.operators.rows import union_tagged
 from riskloom.plans.inputs import read_feature_inputs, read_feature_table
-from riskloom.sources.files import full_path
+from riskloom.sources.files import full_path, join_path
 from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL
 from riskloom.sources.store import OutputFolder
 from riskloom.sources.tables import read_table
@@ -67,8 +68,27 @@ def credit_scoring_run(
     rather than replaced, provided that it has the same input folder and settings.
     """
     output = OutputFolder(spark, output_dir)
+    dealing = FoldSettings(folds, stratified=stratified)
+    _reported_run(data_dir, output, dealing, boosting, features, row_cap, resume)
+    scores = output["mean_scores"].read()
+    if row_cap is not None:
+        return scores.withColumnRenamed("mean_score", LABEL)
+    return write_score_file(scores, "mean_score", output)
+
+
+def _reported_run(
+    data_dir: str,
+    output: OutputFolder,
+    folds: FoldSettings,
+    boosting: BoostingSettings,
+    features: FeatureSettings,
+    row_cap: int | None = None,
+    resume: bool = False,
+) -> CrossValidation:
+    """A run with every fold fitted, and its block shapes and reports stored."""
+    spark = output.spark
     inputs = _inputs(spark, data_dir, features, row_cap)
-    settings = FoldSettings(folds, stratified=stratified), boosting, inputs
+    settings = folds, boosting, inputs
     if resume and output["training_set"].exists():
         run = CrossValidation.resume(output, *settings)
     else:
@@ -76,10 +96,7 @@ def credit_scoring_run(
         with table.reporting_shapes(output["block_shapes"]):
             run = CrossValidation.start(output, table, *settings)
     run.fit().store_reports()
-    scores = output["mean_scores"].read()
-    if row_cap is not None:
-        return scores.withColumnRenamed("mean_score", LABEL)
-    return write_score_file(scores, "mean_score", output)
+    return run
 
 
 def _inputs(
@@ -262,11 +279,71 @@ def boosting_parameter_search(
     boosting: BoostingSettings = BoostingSettings(),
     features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
-    """Rank the current boosting settings and random alternatives by cross-validated AUC."""
+    """Rank the current boosting settings and random alternatives by cross-validated AUC.
+
+    The ranking is stored as ``candidates``. Its notes hold all settings of every candidate and of
+    the winner, which ``score_with_tuned_settings`` loads.
+    """
+    output = OutputFolder(spark, output_dir)
     table = read_feature_table(spark, data_dir, features)
-    stored = OutputFolder(spark, output_dir)["training_set"]
-    training_set = TrainingSet.create(stored, table, FoldSettings(folds, stratified=True))
-    return search_settings(training_set, draw_candidates(boosting, candidates))
+    dealing = FoldSettings(folds, stratified=True)
+    drawn = draw_candidates(boosting, candidates)
+    ranking = search_settings(TrainingSet.create(output["training_set"], table, dealing), drawn)
+    winner = drawn[ranking.where("is_best").first().candidate - 1]
+    notes = {"settings": list(map(asdict, drawn)), "winner": asdict(winner)}
+    return output["candidates"].replace(ranking, notes)
+
+
+def score_with_tuned_settings(
+    spark: SparkSession,
+    data_dir: str,
+    search_dir: str,
+    output_dir: str | None = None,
+    folds: int = 10,
+    stratified: bool = True,
+    features: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
+    """Do the work of ``credit_scoring_run`` with the winner of the search in ``search_dir``.
+
+    The same reports and score file are written. The result has a row for every application: a
+    labelled one has its fold and the score of the model that held it out, an unlabelled one the
+    mean of all models. Each row also names the main settings and the number of features.
+    """
+    winner = BoostingSettings(**OutputFolder(spark, search_dir)["candidates"].notes()["winner"])
+    output = OutputFolder(spark, output_dir)
+    dealing = FoldSettings(folds, stratified=stratified)
+    run = _reported_run(data_dir, output, dealing, winner, features)
+    unlabelled = output["mean_scores"].read().withColumnRenamed("mean_score", "score")
+    write_score_file(unlabelled, "score", output)
+    scores = union_tagged({"train": run.out_of_fold_scores(), "test": unlabelled}, SOURCE)
+    return scores.select(
+        *(SOURCE, APPLICANT, LABEL, FOLD, "score"),
+        F.lit(float(winner.learning_rate)).alias("learning_rate"),
+        F.lit(winner.max_depth).alias("max_depth"),
+        F.lit(winner.round_cap).alias("round_cap"),
+        F.lit(len(run.training_set.feature_names)).alias("feature_count"),
+    )
+
+
+def tuned_scoring_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: int = 10,
+    stratified: bool = True,
+    search_folds: int = 5,
+    candidates: int = 10,
+    boosting: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(application_missing_level=True),
+) -> DataFrame:
+    """Run ``boosting_parameter_search``, then ``score_with_tuned_settings`` on what it stored.
+
+    Unlike in the other jobs, a missing application category by default gets its own indicator.
+    """
+    folder = OutputFolder(spark, output_dir).path
+    search = join_path(folder, "search")
+    boosting_parameter_search(spark, data_dir, search, search_folds, candidates, boosting, features)
+    return score_with_tuned_settings(spark, data_dir, search, folder, folds, stratified, features)
 
 
 def train_models(
