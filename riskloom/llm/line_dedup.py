@@ -74,13 +74,18 @@ def dedup_lines(
 
 def _first_occurrences(documents: DataFrame) -> DataFrame:
     """Each different line once, with spaces as its only blanks, and where it first stands."""
-    numbered = documents.select(*document_key(), "text").select(
-        *DOCUMENT_KEY, F.posexplode(lines(F.col("text"))).alias("number", "line")
-    )
+
+    def placed(line: Column, number: Column) -> Column:
+        place = F.struct(*DOCUMENT_KEY, number.alias("number"))
+        return F.struct(line.alias("line"), place.alias("place"))
+
+    # The key goes into the array. Beside it, Spark would hash the whole text anew for every line.
+    keyed = documents.select(*document_key(), "text")
     return (
-        numbered.where(has_word(F.col("line")))
+        keyed.select(F.inline(F.transform(lines(F.col("text")), placed)))
+        .where(has_word(F.col("line")))
         .groupBy(space_separated(F.col("line")).alias("line"))
-        .agg(F.min(F.struct(*DOCUMENT_KEY, "number")).alias("place"))
+        .agg(F.min("place").alias("place"))
         .withColumn("line_id", F.monotonically_increasing_id())
     )
 
