@@ -7,8 +7,9 @@ the triangle inequality and fall as the cosine rises.
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, fields
 
 import numpy as np
 
@@ -22,6 +23,12 @@ _PAIRS_AT_ONCE = 1 << 14
 # From this many pairs of children on, a pair of nodes is expanded by matrix products.
 _DENSE_PAIRS = 256
 _DENSE_ROWS = 64
+# Matrix products go down to the nodes whose radius is at most this share of the linking distance.
+_TIGHT_SHARE = 1 / 4
+# Distances are first bounded from below on this share of the coordinates, in single precision.
+_SKETCH_SHARE = 1 / 3
+# Rounding changes a product of two sketches by less than this for each of its terms.
+_SKETCH_SLACK = 2e-6
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -45,6 +52,7 @@ class CoverTree:
     radius: np.ndarray
     first_child: np.ndarray
     n_children: np.ndarray
+    _sketches: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def build(cls, points: np.ndarray, tags: np.ndarray) -> CoverTree:
@@ -71,7 +79,7 @@ class CoverTree:
     def to_bytes(self) -> bytes:
         """The tree as one value of a binary column."""
         content = io.BytesIO()
-        np.savez(content, **vars(self))
+        np.savez(content, **{f.name: getattr(self, f.name) for f in fields(self) if f.init})
         return content.getvalue()
 
     def centres(self, nodes: np.ndarray) -> np.ndarray:
@@ -82,6 +90,26 @@ class CoverTree:
         """The children of one node."""
         return self.first_child[node] + np.arange(self.n_children[node])
 
+    def sketched(self, node: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """The highest tight nodes below one node, and a sketch of each one's ball.
+
+        A sketch holds the centre's leading coordinates ``p``, the ``reach`` of radius plus half the
+        limit, ``(reach ** 2 - p @ p) / 2`` and 1. With the last two swapped on one side, a product
+        of sketches is negative only if the balls are more than ``limit`` apart.
+        """
+        if (node, limit) not in self._sketches:
+            nodes = self.children(node)
+            while (is_wide := self.radius[nodes] > _TIGHT_SHARE * limit).any():
+                below = ranges(self.first_child[nodes[is_wide]], self.n_children[nodes[is_wide]])
+                nodes = np.concatenate([nodes[~is_wide], below])
+            width = math.ceil(_SKETCH_SHARE * self.points.shape[1])
+            leading = self.points[self.first[nodes], :width]
+            reach = self.radius[nodes] + limit / 2 + SLACK
+            spare = (reach**2 - (leading**2).sum(axis=1)) / 2
+            sketches = np.column_stack([leading, reach, spare, np.ones(len(nodes))])
+            self._sketches[node, limit] = nodes, sketches.astype(np.float32)
+        return self._sketches[node, limit]
+
 
 def close_nodes(
     left: CoverTree, right: CoverTree, threshold: float
@@ -102,7 +130,7 @@ def close_nodes(
         these, those = these[undecided], those[undecided]
         is_dense = left.n_children[these] * right.n_children[those] >= _DENSE_PAIRS
         for this, that in zip(these[is_dense], those[is_dense]):
-            for pairs in _dense_children(left, right, this, that, limit):
+            for pairs in _dense_descendants(left, right, this, that, limit):
                 yield from visit(*pairs)
         for pairs in _sparse_children(left, right, these[~is_dense], those[~is_dense]):
             yield from visit(*pairs)
@@ -111,18 +139,27 @@ def close_nodes(
     return visit(root, root, left.centres(root) @ right.points[0])
 
 
-def _dense_children(
+def _dense_descendants(
     left: CoverTree, right: CoverTree, this: int, that: int, limit: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The pairs of two nodes' children, with their cosines, less many that are too far apart."""
-    these, those = left.children(this), right.children(that)
-    these, centres = these[np.argsort(left.radius[these])], right.centres(those).T
-    for start in range(0, len(these), _DENSE_ROWS):
-        rows = these[start : start + _DENSE_ROWS]
-        cosines = left.centres(rows) @ centres
-        reach = limit + left.radius[rows[-1]] + right.radius[those] + SLACK
-        row, column = np.divmod(np.flatnonzero(cosines >= 1 - reach**2 / 2), len(those))
-        yield rows[row], those[column], cosines[row, column]
+    """The pairs of tight nodes below two nodes, with their cosines, less those too far apart.
+
+    Wide balls are passed over: in many dimensions most of them touch, so they would rule out little
+    and leave their points to be compared one pair at a time.
+    """
+    (these, ours), (those, theirs) = left.sketched(this, limit), right.sketched(that, limit)
+    theirs = np.vstack([theirs.T[:-2], theirs.T[-1], theirs.T[-2]])
+    least = -_SKETCH_SLACK * len(theirs)
+    starts = range(0, len(these), _DENSE_ROWS)
+    nearest = [(ours[start : start + _DENSE_ROWS] @ theirs).max(axis=1) for start in starts]
+    hopeful = np.flatnonzero(np.concatenate(nearest) >= least)
+    for start in range(0, len(hopeful), _DENSE_ROWS):
+        places = hopeful[start : start + _DENSE_ROWS]
+        rows, columns = these[places], those[(ours[places] @ theirs).max(axis=0) >= least]
+        cosines = left.centres(rows) @ right.centres(columns).T
+        reach = limit + left.radius[rows].max() + right.radius[columns] + SLACK
+        row, column = np.nonzero(cosines >= 1 - reach**2 / 2)
+        yield rows[row], columns[column], cosines[row, column]
 
 
 def _sparse_children(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from riskloom.llm import cover_tree, embedding_dedup
 from riskloom.llm.cover_tree import SLACK, CoverTree, chord, close_nodes
 from riskloom.llm.embedding_dedup import near_duplicate_vectors
 from riskloom.llm.queries import embedding_groups
@@ -48,6 +49,49 @@ def test_a_tight_group_is_one_pair_of_nodes():
     assert list(close_nodes(tree, opposite, 0.95)) == []
 
 
+def test_evenly_spread_vectors_are_not_compared_one_pair_at_a_time(monkeypatch):
+    points = np.random.default_rng(3).normal(size=(4000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    left, right = (CoverTree.build(half, np.arange(2000)) for half in np.split(points, 2))
+    measured = []
+
+    def noting_chord(cosine):
+        measured.append(np.size(cosine))
+        return chord(cosine)
+
+    monkeypatch.setattr(cover_tree, "chord", noting_chord)
+    assert list(close_nodes(left, right, 0.95)) == []
+    assert sum(measured) < 100
+
+
+@pytest.mark.parametrize("margin", [1e-12, -1e-12])
+def test_pairs_at_the_threshold_are_judged_in_double_precision(margin):
+    points, aside = np.random.default_rng(4).normal(size=(2, 500, 21))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    aside -= (aside * points).sum(axis=1, keepdims=True) * points
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    twins = (0.95 + margin) * points + np.sqrt(1 - (0.95 + margin) ** 2) * aside
+    padded = (np.pad(side, [(0, 0), (0, 43)]) for side in (points, twins))
+    left, right = (CoverTree.build(side, np.arange(500)) for side in padded)
+    assert sum(len(these) for these, _ in close_nodes(left, right, 0.95)) == 500 * (margin > 0)
+
+
+def test_a_tree_is_sent_once_per_bundle_and_meets_every_partner_once(spark):
+    rows = [(number, list(range(number, 60)), b"tree") for number in range(60)]
+    trees = small_frame(spark, rows, "tree long, partners array<long>, content binary")
+    copies = [row for part in embedding_dedup._meetings(trees) for row in part.collect()]
+    pairs = [(number, partner) for number, partners, _ in rows for partner in partners]
+    assert sorted((row.tree, partner) for row in copies for partner in row.partners) == pairs
+    assert len(copies) == 60 * len({row.low for row in copies}) < len(pairs)
+
+
+def test_several_passes_find_what_one_does(spark, monkeypatch):
+    embeddings = small_frame(spark, enumerate(clustered(16).tolist()), SCHEMA)
+    at_once = near_duplicate_vectors(embeddings, 0.95, 100).drop("embedding")
+    monkeypatch.setattr(embedding_dedup, "_BUNDLE_BYTES", 1)
+    assert_rows(near_duplicate_vectors(embeddings, 0.95, 100).drop("embedding"), at_once)
+
+
 @pytest.mark.parametrize(("n_dimensions", "block"), [(4, 40), (32, 300)])
 def test_matches_brute_force(spark, n_dimensions, block):
     points = clustered(n_dimensions)
