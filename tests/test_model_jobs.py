@@ -11,7 +11,7 @@ from riskloom.features.block import Block
 from riskloom.features.table import FeatureTable
 from riskloom.models.boosting import BoostingSettings
 from riskloom.models.cross_validation import CrossValidation
-from riskloom.models.training_set import FoldSettings
+from riskloom.models.training_set import FoldSettings, _fits_at_once, _task_count
 from riskloom.plans import modelling
 from riskloom.session import build_session
 from riskloom.sources.store import OutputFolder
@@ -116,3 +116,11 @@ def test_many_unlabelled_rows_are_scored_in_many_tasks(spark, output, as_if_larg
     assert run.training_set.notes["tasks"] == 1
     assert max(rows for _file, rows in files.collect()) <= 21_000
     assert run.mean_scores().count() == 40_000
+
+
+@pytest.mark.parametrize(
+    ("megabytes", "tasks", "fits"), [(7, 1, 36), (70, 2, 18), (7_000, 6, 2), (42_000, 33, 1)]
+)
+def test_few_tasks_send_histograms_and_few_large_fits_run_at_once(megabytes, tasks, fits):
+    assert _task_count(megabytes << 20) == tasks
+    assert _fits_at_once(megabytes << 20, tasks, cores=12) == fits
