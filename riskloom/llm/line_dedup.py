@@ -11,7 +11,6 @@ themselves. No step runs Python on the executors.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import numpy as np
@@ -106,13 +105,15 @@ def _rarity_order(distinct: DataFrame, bits: int) -> Callable[[Column], Column]:
 
     occurrences = distinct.select(F.explode(_fields()).alias("word"))
     counts = occurrences.groupBy(slot(F.xxhash64("word")).alias("slot")).count().toArrow()
-    levels = np.zeros(1 << bits, np.int64)
+    levels = np.zeros(1 << bits, np.uint8)
     levels[counts["slot"].to_numpy()] = 2 * np.log2(counts["count"].to_numpy())
-    table = F.from_json(F.lit(json.dumps(levels.tolist())), "array<long>")
+    # Every task unpacks its own copy: a byte per slot, where an array would take an object each.
+    table = F.lit(levels.tobytes())
 
     def token_of(word_hash: Column) -> Column:
+        byte = F.substring(table, slot(word_hash).cast("int") + 1, 1)
         # Spark sorts an array without boxing it only if it knows that no element is NULL.
-        level = F.coalesce(table[slot(word_hash)], F.lit(0))
+        level = F.coalesce(F.ascii(byte.cast("string")).cast("long"), F.lit(0))
         return F.shiftleft(level, 32).bitwiseOR(word_hash.bitwiseAND(0xFFFFFFFF))
 
     return token_of

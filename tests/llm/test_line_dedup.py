@@ -6,8 +6,9 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.llm.line_dedup import dedup_lines
+from riskloom.llm.line_dedup import RARITY_BITS, _rarity_order, dedup_lines
 from tests.llm.support import (
     ODD_TEXTS,
     clashes_survive,
@@ -65,3 +66,13 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(corpus(spark, []), rarity_bits=4).count() == 0
+
+
+def test_the_rarity_table_reaches_a_task_as_a_byte_per_slot(spark):
+    spelled = spark.range(1024).selectExpr("if(id = 0, 'rare', if(id < 5, 'few', 'many')) AS line")
+    tokens = spelled.select("line", _rarity_order(spelled, RARITY_BITS)(F.xxhash64("line")))
+    levels = {line: token >> 32 for line, token in tokens.collect()}
+    assert levels == {"rare": 0, "few": 4, "many": 19}
+    expression = tokens._jdf.queryExecution().optimizedPlan().expressions().last()
+    sent = spark._jvm.org.apache.commons.lang3.SerializationUtils.serialize(expression)
+    assert len(sent) < 1.1 * 2**RARITY_BITS
