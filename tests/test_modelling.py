@@ -17,6 +17,8 @@ from riskloom.plans import modelling, streams
 from riskloom.plans.inputs import full_feature_table, read_sources
 from riskloom.sources.store import OutputFolder
 from riskloom.sources.tables import read_table
+from riskloom.streaming.applications import score_applications
+from riskloom.streaming.runner import finish, read_stream
 from tests.support import assert_rows, auc_of_pairs, run_sql
 
 ROUND_CAP = 3
@@ -237,3 +239,10 @@ def test_a_stream_gives_the_batch_scores(spark, models, arrivals, scores, tmp_pa
             spark, f"{tmp_path}/inbox", models.path, models.path, output.path
         )
     assert_rows(stored, scores)
+
+
+def test_a_scored_batch_is_read_once(spark, models, arrivals, scores, tmp_path, output):
+    arrivals.write.parquet(f"{tmp_path}/inbox")
+    arriving = read_stream(spark, f"{tmp_path}/inbox", "application_test")
+    finish(query := score_applications(arriving, models, models, output))
+    assert sum(batch.numInputRows for batch in query.recentProgress) == arrivals.count()
