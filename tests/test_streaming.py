@@ -14,7 +14,8 @@ from riskloom.plans import features, features_sql, profiles_sql, streams
 from riskloom.plans.ingest_sql import checked_lines
 from riskloom.sources.store import StoredTable
 from riskloom.sources.tables import MissingColumnError, read_table
-from riskloom.streaming.runner import append_once
+from riskloom.streaming.applications import enrich_applications
+from riskloom.streaming.runner import append_once, finish, read_stream
 from tests.support import assert_matches_sql, assert_rows, table
 
 
@@ -162,6 +163,15 @@ def test_application_enrichment(spark, odd_dir, output, feed):
     assert_matches_sql(stored.select(columns), expected, odd_dir)
 
 
+def test_an_enriched_batch_is_read_once(spark, odd_dir, output, tmp_path):
+    features.history_features(spark, odd_dir, output.path)
+    arrivals = read_table(spark, odd_dir, "application_test")
+    arrivals.write.parquet(f"{tmp_path}/inbox")
+    arriving = read_stream(spark, f"{tmp_path}/inbox", "application_test")
+    finish(query := enrich_applications(arriving, output, output))
+    assert 0 < sum(batch.numInputRows for batch in query.recentProgress) <= arrivals.count()
+
+
 def test_lost_progress_is_an_error_rather_than_a_silent_skip(spark, output):
     append_once(output["t"], spark.range(1), batch_id=5)
     with pytest.raises(RuntimeError, match="ahead of its stream"):
