@@ -70,7 +70,8 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_rarity_table_reaches_a_task_as_a_byte_per_slot(spark):
     spelled = spark.range(1024).selectExpr("if(id = 0, 'rare', if(id < 5, 'few', 'many')) AS line")
-    tokens = spelled.select("line", _rarity_order(spelled, RARITY_BITS)(F.xxhash64("line")))
+    token_of = _rarity_order(spelled, RARITY_BITS)
+    tokens = spelled.select("line", token_of(F.xxhash64("line")).alias("token"))
     levels = {line: token >> 32 for line, token in tokens.collect()}
     assert levels == {"rare": 0, "few": 4, "many": 19}
     expression = tokens._jdf.queryExecution().optimizedPlan().expressions().last()
