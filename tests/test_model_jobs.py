@@ -124,3 +124,16 @@ def test_many_unlabelled_rows_are_scored_in_many_tasks(spark, output, as_if_larg
 def test_few_tasks_send_histograms_and_few_large_fits_run_at_once(megabytes, tasks, fits):
     assert _task_count(megabytes << 20) == tasks
     assert _fits_at_once(megabytes << 20, tasks, cores=12) == fits
+
+
+def test_cached_vectors_take_a_fraction_of_their_full_size(spark, output):
+    def held() -> dict[int, int]:
+        caches = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {cache.id(): cache.memSize() + cache.diskSize() for cache in caches}
+
+    run = fitted_run(spark, output.path, labelled=2_000, unlabelled=0, width=100)
+    before = held()
+    with run.training_set.vectors():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        size = sum(size for cache, size in held().items() if cache not in before)
+    assert 0 < size < 8 * 100 * 2_000 / 4
