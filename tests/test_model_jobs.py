@@ -6,12 +6,13 @@ from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.features.block import Block
 from riskloom.features.table import FeatureTable
 from riskloom.models.boosting import BoostingSettings
 from riskloom.models.cross_validation import CrossValidation
-from riskloom.models.training_set import FoldSettings, _fits_at_once, _task_count
+from riskloom.models.training_set import FoldSettings, TrainingSet, _fits_at_once, _task_count
 from riskloom.plans import modelling
 from riskloom.session import build_session
 from riskloom.sources.store import OutputFolder
@@ -137,3 +138,15 @@ def test_cached_vectors_take_a_fraction_of_their_full_size(spark, output):
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         size = sum(size for cache, size in held().items() if cache not in before)
     assert 0 < size < 8 * 100 * 2_000 / 4
+
+
+def test_unlabelled_rows_are_read_once_for_all_folds(spark, output, monkeypatch):
+    reads, unlabelled_vectors = spark.sparkContext.accumulator(0), TrainingSet.unlabelled_vectors
+    counted = F.udf(lambda _id: reads.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        TrainingSet,
+        "unlabelled_vectors",
+        lambda training_set: unlabelled_vectors(training_set).where(counted("sk_id_curr")),
+    )
+    run = fitted_run(spark, output.path, labelled=500, unlabelled=70, width=3)
+    assert (run.unlabelled_scores().count(), reads.value) == (140, 70)
