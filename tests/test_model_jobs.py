@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from riskloom.features.block import Block
 from riskloom.features.table import FeatureTable
-from riskloom.models.boosting import BoostingSettings
+from riskloom.models.boosting import Booster, BoostingSettings
 from riskloom.models.cross_validation import CrossValidation
+from riskloom.models.experiments import search_settings
 from riskloom.models.training_set import FoldSettings, TrainingSet, _fits_at_once, _task_count
 from riskloom.plans import modelling
 from riskloom.session import build_session
@@ -150,3 +151,14 @@ def test_unlabelled_rows_are_read_once_for_all_folds(spark, output, monkeypatch)
     )
     run = fitted_run(spark, output.path, labelled=500, unlabelled=70, width=3)
     assert (run.unlabelled_scores().count(), reads.value) == (140, 70)
+
+
+def test_a_search_gives_the_aucs_of_a_full_run_without_fitting_intercepts(
+    spark, output, monkeypatch
+):
+    run = fitted_run(spark, output.path, labelled=2_000, unlabelled=0, width=3)
+    monkeypatch.delattr(Booster, "centred_on")
+    assert_rows(
+        search_settings(run.training_set, [run.boosting]).select("mean_valid_auc"),
+        run.auc_by_fold().where("fold > 0").selectExpr("avg(auc)"),
+    )
