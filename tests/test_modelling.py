@@ -8,7 +8,7 @@ from functools import partialmethod
 import pytest
 
 from riskloom.features.settings import FeatureSettings
-from riskloom.features.table import load_histories
+from riskloom.features.table import history_blocks, load_histories, narrow_histories
 from riskloom.models.boosting import BoostingSettings
 from riskloom.models.cross_validation import CrossValidation, SettingsMismatchError, top_features
 from riskloom.models.scorer import Scorer, saved_encoding
@@ -16,7 +16,7 @@ from riskloom.models.training_set import FoldSettings, TrainingSet
 from riskloom.plans import modelling, streams
 from riskloom.plans.inputs import full_feature_table, read_sources
 from riskloom.sources.store import OutputFolder
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, read_tables
 from riskloom.streaming.applications import score_applications
 from riskloom.streaming.runner import finish, read_stream
 from tests.support import assert_rows, auc_of_pairs, run_sql
@@ -213,6 +213,28 @@ def test_loaded_models_score_as_before(spark, sample_dir, models, scores, output
     assert_scores_fall_as_outside_scores_rise(scores, sample_dir)
 
 
+def test_scoring_rolls_up_the_histories_of_its_own_applicants_alone(
+    spark, sample_dir, models, arrivals, scores, monkeypatch
+):
+    blocks = []
+
+    def noting_blocks(*arguments):
+        blocks.extend(history_blocks(*arguments))
+        return blocks
+
+    monkeypatch.setattr(modelling, "history_blocks", noting_blocks)
+    modelling.score_new_applications(spark, sample_dir, models.path)
+    for block, whole in zip(blocks, load_histories(models), strict=True):
+        assert_rows(block.frame, whole.frame.join(arrivals, "sk_id_curr", "left_semi"))
+
+
+def test_histories_stay_whole_for_more_applicants_than_can_be_broadcast(
+    spark, sample_dir, arrivals, as_if_large
+):
+    tables = read_tables(spark, sample_dir)
+    assert narrow_histories(tables, arrivals) is tables
+
+
 def test_an_unseen_value_is_counted_and_scores_like_a_missing_one(models, arrivals, scores):
     scorer, histories = Scorer.load(models), load_histories(models)
     rest = arrivals.drop("code_gender", "occupation_type")
