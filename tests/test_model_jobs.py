@@ -17,7 +17,7 @@ from riskloom.models.training_set import FoldSettings, TrainingSet, _fits_at_onc
 from riskloom.plans import modelling
 from riskloom.session import build_session
 from riskloom.sources.store import OutputFolder
-from tests.support import assert_rows, auc_of_pairs, data_folder, rows_of
+from tests.support import assert_rows, auc_of_pairs, data_folder, plan_of, rows_of
 
 QUICK = {"folds": 2, "boosting": BoostingSettings(round_cap=2, min_leaf_hessian=1)}
 
@@ -162,3 +162,23 @@ def test_a_search_gives_the_aucs_of_a_full_run_without_fitting_intercepts(
         search_settings(run.training_set, [run.boosting]).select("mean_valid_auc"),
         run.auc_by_fold().where("fold > 0").selectExpr("avg(auc)"),
     )
+
+
+def test_stored_parts_give_each_task_its_rows_in_order_without_a_shuffle(
+    spark, output, monkeypatch
+):
+    monkeypatch.setattr("riskloom.models.training_set._MIN_TASK_BYTES", 16_000)
+    monkeypatch.setattr("riskloom.models.training_set._MAX_PART_BYTES", 4_000)
+    fitted_run(spark, output.path, labelled=2_000, unlabelled=50, width=3)
+    parts = output["training_set"].read().groupBy("part").count().collect()
+    assert len(parts) == 3 * 4 + 1 and max(rows for _part, rows in parts) < 250
+
+    reopened = TrainingSet(output["training_set"])
+    by_id = reopened.matrix.where("target IS NOT NULL").repartition(3, "sk_id_curr")
+    places = "sk_id_curr", "monotonically_increasing_id()"
+    with reopened.vectors() as vectors:
+        assert "Exchange" not in plan_of(vectors)
+        assert_rows(
+            vectors.selectExpr(*places),
+            by_id.sortWithinPartitions("sk_id_curr").selectExpr(*places),
+        )

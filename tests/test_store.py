@@ -104,3 +104,11 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, output,
     assert table.folders()[:-1] == [whole] and table.read().count() == 9999
     assert_rows(table.snapshot().rows_of(spark.range(1, 4).toDF("k")), [(1, "c"), (2, "b")])
     assert_rows(table.snapshot().rows_of(spark.range(0).toDF("k")), [])
+
+
+def test_a_table_in_parts_reads_back_whole_and_can_only_be_replaced(spark, output):
+    rows = spark.range(9).selectExpr("id", "int(id % 3) AS third")
+    output["thirds"].replace_in_parts(rows, "third")
+    assert_rows(output["thirds"].read(), rows)
+    with pytest.raises(ValueError, match="kept in parts"):
+        output["thirds"].append(rows)
