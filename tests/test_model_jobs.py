@@ -16,6 +16,7 @@ from riskloom.models.experiments import search_settings
 from riskloom.models.training_set import FoldSettings, TrainingSet, _fits_at_once, _task_count
 from riskloom.plans import modelling
 from riskloom.session import build_session
+from riskloom.sources.files import total_bytes
 from riskloom.sources.store import OutputFolder
 from tests.support import assert_rows, auc_of_pairs, data_folder, plan_of, rows_of
 
@@ -182,3 +183,10 @@ def test_stored_parts_give_each_task_its_rows_in_order_without_a_shuffle(
             vectors.selectExpr(*places),
             by_id.sortWithinPartitions("sk_id_curr").selectExpr(*places),
         )
+
+
+def test_the_stored_matrix_is_smaller_than_with_the_default_compression(spark, output):
+    fitted_run(spark, output.path, labelled=5_000, unlabelled=0, width=100)
+    output["plain"].replace(output["training_set"].read().coalesce(1))
+    stored, plain = (total_bytes(spark, output[name].path) for name in ("training_set", "plain"))
+    assert stored < 0.8 * plain
