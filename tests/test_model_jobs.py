@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from riskloom.features.block import Block
 from riskloom.features.table import FeatureTable
-from riskloom.models.boosting import Booster, BoostingSettings
+from riskloom.models.boosting import Booster, BoostingSettings, fit_fold
 from riskloom.models.cross_validation import CrossValidation
-from riskloom.models.experiments import search_settings
+from riskloom.models.experiments import compare_feature_sets, search_settings
 from riskloom.models.training_set import FoldSettings, TrainingSet, _fits_at_once, _task_count
 from riskloom.plans import modelling
 from riskloom.session import build_session
@@ -190,3 +190,21 @@ def test_the_stored_matrix_is_smaller_than_with_the_default_compression(spark, o
     output["plain"].replace(output["training_set"].read().coalesce(1))
     stored, plain = (total_bytes(spark, output[name].path) for name in ("training_set", "plain"))
     assert stored < 0.8 * plain
+
+
+def test_the_widest_feature_set_is_fitted_first_and_the_first_stays_the_baseline(
+    spark, output, monkeypatch
+):
+    run, widths = fitted_run(spark, output.path, labelled=2_000, unlabelled=0, width=3), []
+
+    def noting_fit(rows, *arguments, **options):
+        widths.append(len(rows.first().vector))
+        return fit_fold(rows, *arguments, **options)
+
+    monkeypatch.setattr("riskloom.models.experiments.fit_fold", noting_fit)
+    monkeypatch.setattr("riskloom.models.training_set._fits_at_once", lambda *_sizes: 1)
+    monkeypatch.delattr(Booster, "centred_on")
+    sets = {"noise": ["f1"], "all": ["f0", "f1", "f2"]}
+    noise, whole = compare_feature_sets(run.training_set, sets, run.boosting).collect()
+    assert widths == [3, 1]
+    assert (noise.feature_set, noise.auc_gain) == ("noise", 0) and whole.auc_gain > 0.2
