@@ -11,6 +11,7 @@ themselves. No step runs Python on the executors.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -58,7 +59,7 @@ def dedup_lines(
     named ``n_removed_lines``.
     """
     jaccard = Jaccard(threshold, _SIGNATURE_WORDS)
-    with Scratch(documents.sparkSession, "line-dedup") as scratch:
+    with Scratch(documents.sparkSession, "line-dedup", dictionaries=False) as scratch:
         distinct = scratch.table(_first_occurrences(documents))
         token_of = _rarity_order(distinct, rarity_bits)
         sets = scratch.table(_token_sets(distinct, jaccard, token_of))
@@ -107,13 +108,16 @@ def _rarity_order(distinct: DataFrame, bits: int) -> Callable[[Column], Column]:
     counts = occurrences.groupBy(slot(F.xxhash64("word")).alias("slot")).count().toArrow()
     levels = np.zeros(1 << bits, np.uint8)
     levels[counts["slot"].to_numpy()] = 2 * np.log2(counts["count"].to_numpy())
+    # A checksum is Spark's cheapest way from a byte to a number. The checksums of the 256 bytes all
+    # begin differently, so a level is held as the byte whose checksum begins with it.
+    codes = np.argsort([zlib.crc32(bytes([code])) for code in range(256)]).astype(np.uint8)
     # Every task unpacks its own copy: a byte per slot, where an array would take an object each.
-    table = F.lit(levels.tobytes())
+    table = F.lit(codes[levels[1:]].tobytes())
 
     def token_of(word_hash: Column) -> Column:
-        byte = F.substring(table, slot(word_hash).cast("int") + 1, 1)
-        # Spark sorts an array without boxing it only if it knows that no element is NULL.
-        level = F.coalesce(F.ascii(byte.cast("string")).cast("long"), F.lit(0))
+        # Positions count from 1, and 0 reads as 1, so the first two slots share a level.
+        byte = F.substring(table, slot(word_hash).cast("int"), 1)
+        level = F.shiftright(F.crc32(byte), 24)
         return F.shiftleft(level, 32).bitwiseOR(word_hash.bitwiseAND(0xFFFFFFFF))
 
     return token_of

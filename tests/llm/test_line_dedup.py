@@ -19,7 +19,7 @@ from tests.llm.support import (
     with_clashes,
     words_of,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def brute_force(texts: list[str | None], threshold: Fraction) -> list[tuple]:
@@ -77,3 +77,11 @@ def test_the_rarity_table_reaches_a_task_as_a_byte_per_slot(spark):
     expression = tokens._jdf.queryExecution().optimizedPlan().expressions().last()
     sent = spark._jvm.org.apache.commons.lang3.SerializationUtils.serialize(expression)
     assert len(sent) < 1.1 * 2**RARITY_BITS
+
+
+def test_rarity_levels_are_looked_up_without_decoding_text(spark):
+    spelled = spark.range(1, 4096).selectExpr("concat('word', int(log2(id + 0.5))) AS line")
+    tokens = spelled.select("line", _rarity_order(spelled, 14)(F.xxhash64("line")).alias("token"))
+    levels = {line: token >> 32 for line, token in tokens.collect()}
+    assert levels == {f"word{power}": 2 * power for power in range(12)}
+    assert "ascii(" not in plan_of(tokens) and not tokens.schema["token"].nullable
