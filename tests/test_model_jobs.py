@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.features.block import Block
 from riskloom.features.table import FeatureTable
-from riskloom.models.boosting import Booster, BoostingSettings, fit_fold
+from riskloom.models.boosting import Booster, BoostingSettings, RoundScore, fit_fold
 from riskloom.models.cross_validation import CrossValidation
 from riskloom.models.experiments import compare_feature_sets, search_settings
 from riskloom.models.training_set import FoldSettings, TrainingSet, _fits_at_once, _task_count
@@ -208,3 +209,26 @@ def test_the_widest_feature_set_is_fitted_first_and_the_first_stays_the_baseline
     noise, whole = compare_feature_sets(run.training_set, sets, run.boosting).collect()
     assert widths == [3, 1]
     assert (noise.feature_set, noise.auc_gain) == ("noise", 0) and whole.auc_gain > 0.2
+
+
+def test_a_search_starts_its_slowest_fits_first_and_each_candidate_keeps_its_scores(
+    spark, output, monkeypatch
+):
+    run, started = fitted_run(spark, output.path, labelled=500, unlabelled=0, width=3), []
+    candidates = [
+        BoostingSettings(max_leaves=leaves, feature_share=share)
+        for leaves, share in [(8, 0.9), (128, 0.3), (64, 0.8)]
+    ]
+
+    def noting_fit(_rows, fold, settings, **_options):
+        started.append((number := candidates.index(settings) + 1, fold))
+        return SimpleNamespace(best=RoundScore(1, 0.9, number / 10 + fold / 100))
+
+    monkeypatch.setattr("riskloom.models.experiments.fit_fold", noting_fit)
+    monkeypatch.setattr("riskloom.models.training_set._fits_at_once", lambda *_sizes: 1)
+    ranking = search_settings(run.training_set, candidates)
+    assert started == [(3, 1), (3, 2), (1, 1), (1, 2), (2, 1), (2, 2)]
+    assert_rows(
+        ranking.select("candidate", "max_leaves", "mean_valid_auc", "candidate_rank"),
+        [(1, 8, 0.115, 3), (2, 128, 0.215, 2), (3, 64, 0.315, 1)],
+    )
